@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType, VariantType
 
 from nightaudit.functions.parsing import converted
 from nightaudit.functions.predicates import all_of
@@ -25,10 +25,7 @@ def with_json_fields(rows: DataFrame, column: str, schema: StructType, flag: str
     after the object and accept partial dates.
     """
     members = schema_of(**dict.fromkeys(schema.names, VariantType()))
-    # In brackets, anything after the first value either fails the parse or becomes a second element.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), column, F.lit("]")))
-    parsed = rows.withColumn(column, bracketed.try_cast(f"array<{members.simpleString()}>"))
-    parsed = parsed.withColumn(column, F.when(F.size(column) == 1, F.get(column, 0)))
+    parsed = rows.withColumn(column, _sole_value(F.col(column), members))
 
     member = {name: F.col(f"{column}.{name}") for name in schema.names}
     typed = parsed.withColumns({field.name: _value(member[field.name], field.dataType) for field in schema})
@@ -36,6 +33,21 @@ def with_json_fields(rows: DataFrame, column: str, schema: StructType, flag: str
     return typed.withColumn(flag, F.isnotnull(column) & all_of(fits)).drop(column)
 
 
+def _sole_value(text: Column, data_type: DataType) -> Column:
+    """The text's JSON value as the type; null if it has another type or is followed by anything.
+
+    Spark's parser stops after the first value. In square brackets, whatever follows fails the parse or becomes a
+    second element, unless it closes the bracket itself, and then it cannot also close a curly one.
+    """
+
+    def parsed_between(opening: str, closing: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(opening), text, F.lit(closing)))
+
+    values = parsed_between("[", "]").try_cast(ArrayType(data_type))
+    is_enclosed = ~text.contains("]") | parsed_between('{"value":', "}").isNotNull()
+    return F.when((F.size(values) == 1) & is_enclosed, F.get(values, 0))
+
+
 def _value(member: Column, data_type: DataType) -> Column:
     if not isinstance(data_type, NumericType):
         return converted(member.cast("string"), data_type)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from nightaudit.functions.dates import utc_literal
 from nightaudit.incremental import history
 from nightaudit.incremental.ledger import BookingLedger
-from nightaudit.incremental.revenue import RevenueRollup, restate_months
+from nightaudit.incremental.revenue import RevenueRollup, reconcile_months, restate_months
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import BOOKINGS, HOTELS
-from nightaudit.plans.reconciliation import reconcile_by_month
 from nightaudit.refresh.steps import rebuild_tables
 from nightaudit.warehouse import Extract, Warehouse
 
@@ -52,18 +51,15 @@ def bookings_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 def gold_month_backfill(spark: SparkSession, folder: str, months: Sequence[date] = OPEN_MONTHS) -> DataFrame:
     """The revenue table with the given months restated for the feed, and closed months as first reported."""
     data = Extract(spark, folder)
-    revenue = _reported_before_feed(data).monthly_revenue
-    restate_months(revenue, _bookings_with_feed(data), months)
-    return revenue.read()
+    warehouse = _reported_before_feed(data)
+    restate_months(warehouse, _bookings_with_feed(data), months)
+    return warehouse.monthly_revenue.read()
 
 
 def reconcile_stale_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The saved report of how far the feed has left each month of the stored revenue table out of date."""
     data = Extract(spark, folder)
-    warehouse = _reported_before_feed(data)
-    report = reconcile_by_month(_bookings_with_feed(data), warehouse.monthly_revenue.read())
-    warehouse.monthly_reconciliation.replace(report)
-    return warehouse.monthly_reconciliation.read()
+    return reconcile_months(_reported_before_feed(data), _bookings_with_feed(data))
 
 
 def booking_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ from nightaudit.functions.numbers import sum_if
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.operators.frames import literal_frame
 from nightaudit.plans import gold
+from nightaudit.plans.reconciliation import reconcile_by_month
 from nightaudit.schemas import BOOKINGS, DATE, MONEY_SUM, MONTHLY_REVENUE, schema_of, types_of
-from nightaudit.sources.tables import KeyedTable
+from nightaudit.warehouse import Warehouse
 
 
 class RevenueRollup:
@@ -57,12 +58,18 @@ class RevenueRollup:
         )
 
 
-def restate_months(revenue: KeyedTable, bookings: DataFrame, months: Iterable[date]) -> None:
-    """Recompute the given months of a monthly revenue table from clean bookings, and leave all others as reported.
+def restate_months(warehouse: Warehouse, bookings: DataFrame, months: Iterable[date]) -> None:
+    """Recompute the given months of the stored revenue table from clean bookings, and leave all others as reported.
 
     A month that no longer has any booking loses its row.
     """
     starts = sorted({month.replace(day=1) for month in months})
     figures = gold.monthly_revenue(bookings).where(F.col("month").isin(starts))
-    chosen = literal_frame(revenue.spark, [(start,) for start in starts], schema_of(month=DATE))
-    revenue.merge(chosen.join(figures, "month", "left"), deleted=F.isnull("total_bookings"))
+    chosen = literal_frame(warehouse.spark, [(start,) for start in starts], schema_of(month=DATE))
+    warehouse.monthly_revenue.merge(chosen.join(figures, "month", "left"), deleted=F.isnull("total_bookings"))
+
+
+def reconcile_months(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
+    """Save and return the month-by-month comparison of the stored revenue table with newer clean bookings."""
+    warehouse.monthly_reconciliation.replace(reconcile_by_month(bookings, warehouse.monthly_revenue.read()))
+    return warehouse.monthly_reconciliation.read()

@@ -17,7 +17,7 @@ from nightaudit.functions.text import translated
 from nightaudit.operators.joins import lookup
 from nightaudit.plans.entities import ENTITIES, Entity
 from nightaudit.schemas import BIGINT, INT, TEXT
-from nightaudit.sources.csv_text import has_unclosed_quote, split_records
+from nightaudit.sources.csv_text import has_unclosed_quote, split_records, without_byte_order_mark
 from nightaudit.sources.scratch import materialized
 
 OK = "ok"
@@ -73,7 +73,7 @@ def _parsed(files: DataFrame) -> DataFrame:
 
 @cache
 def _parsing_stages() -> tuple[dict[str, Column], ...]:
-    content = F.col("content")
+    content = without_byte_order_mark(F.col("content"))
     type_names = {column: data_type.simpleString() for column, data_type in _COLUMN_TYPES.items()}
     return (
         {"_unclosed": has_unclosed_quote(content)},

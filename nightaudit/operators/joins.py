@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to ``rows``. Null keys match nothing."""
-    key_hash = F.xxhash64(*keys)
-    renamed = {key: f"_other_{key}" for key in keys}
-    other = table.withColumn("_other_hash", key_hash).withColumnsRenamed(renamed)
-    same_key = " AND ".join(["_hash = _other_hash", *(f"`{key}` = `{name}`" for key, name in renamed.items())])
-    joined = rows.withColumn("_hash", key_hash).join(other, F.expr(same_key), how)
-    return joined.drop("_hash", "_other_hash", *renamed.values())
+    other_keys = [f"_other_{key}" for key in keys]
+    for key, other_key in zip(keys, other_keys, strict=True):
+        table = table.withColumnRenamed(key, other_key)
+    hashed = rows.withColumn("_hash", F.expr(f"xxhash64({', '.join(keys)})"))
+    equalities = [f"_hash = xxhash64({', '.join(other_keys)})", *(f"{key} = _other_{key}" for key in keys)]
+    return hashed.join(table, F.expr(" AND ".join(equalities)), how).drop("_hash", *other_keys)
 
 
 def keep_known(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -37,5 +37,5 @@ def keep_unknown(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """All rows, with a ``flag`` that says whether their key is in ``table``, which has one row per key."""
-    marked = lookup(rows, table.select(key, F.lit(True).alias(flag)), key)
+    marked = lookup(rows, table.selectExpr(key, f"true AS {flag}"), key)
     return marked.withColumn(flag, F.isnotnull(flag))

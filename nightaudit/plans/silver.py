@@ -52,7 +52,7 @@ def accepted(entity: Entity, rows: DataFrame, parent: DataFrame | None, rules: R
 def with_validity(entity: Entity, rows: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
     """All normalised rows, with a column ``valid`` that says whether ``accepted`` would keep them."""
     flagged = with_parent_flag(entity, rows, parent, "valid")
-    return flagged.withColumn("valid", F.col("valid") & passes_checks(entity, rules))
+    return flagged.withColumn("valid", F.col("valid") & holds(passes_checks(entity, rules)))
 
 
 def with_parent_flag(entity: Entity, rows: DataFrame, parent: DataFrame | None, flag: str) -> DataFrame:
@@ -62,8 +62,8 @@ def with_parent_flag(entity: Entity, rows: DataFrame, parent: DataFrame | None,
 
 @cache
 def passes_checks(entity: Entity, rules: Rules) -> Column:
-    """Whether a normalised row's own values are acceptable. Never null."""
-    return holds(all_of(entity.checks(rules).values()))
+    """Whether a normalised row's own values are acceptable; unknown if a check meets a null and none fails."""
+    return all_of(entity.checks(rules).values())
 
 
 @cache

@@ -16,7 +16,7 @@ from nightaudit.operators.frames import literal_frame
 from nightaudit.plans import gold, rejects
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.refresh import steps
-from nightaudit.refresh.status import compare_tables, stored_tables
+from nightaudit.refresh.status import compare_tables
 from nightaudit.rules import Rules
 from nightaudit.schemas import BIGINT, DASHBOARD, INT, TEXT, schema_of
 from nightaudit.sources.csv_files import read_csv
@@ -140,7 +140,7 @@ def refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
         run = warehouse.run_log.start_run()
         steps.build_silver(warehouse, run)
         steps.build_gold(warehouse, run)
-        return stored_tables(warehouse)
+        return warehouse.tables("silver", "gold", "audit")
 
     first = build()
     return compare_tables(first, build())

@@ -37,14 +37,13 @@ def load_manifest(warehouse: Warehouse, loads: Sequence[DatasetLoad]) -> DataFra
 
 def step_status(warehouse: Warehouse, run: Run) -> DataFrame:
     """Per step: its logged successes and failures, the rows now in its layer, and for silver the run's rejects."""
-    tables = {f"bronze.{entity.dataset}": warehouse.raw(entity) for entity in ENTITIES} | stored_tables(warehouse)
-    layers = {LOAD_BRONZE: "bronze.", BUILD_SILVER: "silver.", BUILD_GOLD: "gold."}
-    layered = {name: rows for name, rows in tables.items() if name.startswith(tuple(layers.values()))}
-    counts = row_counts({**layered, BUILD_SILVER: warehouse.rejects.of_run(run)})
-    sizes = [
-        (step, WHOLE_STEP[step], sum(counts[name] for name in layered if name.startswith(layer)), counts.get(step))
-        for step, layer in layers.items()
-    ]
+    layers = {LOAD_BRONZE: "bronze", BUILD_SILVER: "silver", BUILD_GOLD: "gold"}
+    tables = warehouse.tables(*layers.values())
+    counts = row_counts({**tables, "rejects": warehouse.rejects.of_run(run)})
+    sizes = []
+    for step, layer in layers.items():
+        stored = sum(counts[name] for name in tables if name.startswith(layer))
+        sizes.append((step, WHOLE_STEP[step], stored, counts["rejects"] if step == BUILD_SILVER else None))
     size_schema = schema_of(step=TEXT, dataset=TEXT, stored_rows=BIGINT, rejected_rows=BIGINT)
     outcomes = warehouse.run_events().groupBy("step", "dataset").agg(
         F.count_if(F.col("status") == SUCCESS).alias("successes"),
@@ -55,21 +54,6 @@ def step_status(warehouse: Warehouse, run: Run) -> DataFrame:
     return shown.fillna(0, ["successes", "failures"])
 
 
-def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The silver, gold and audit tables as they are now.
-
-    A DataFrame lists its files when it is made and no later run changes a file, so these keep showing this state.
-    """
-    return {
-        **{f"silver.{entity.name}": warehouse.clean(entity) for entity in ENTITIES},
-        "gold.agg_monthly_revenue": warehouse.monthly_revenue.read(),
-        "gold.agg_occupancy_monthly": warehouse.monthly_occupancy.read(),
-        "gold.dashboard_monthly": warehouse.dashboard.read(),
-        "audit.rejected_rows": warehouse.reject_history(),
-        "audit.etl_run_log": warehouse.run_events(),
-    }
-
-
 def compare_tables(first: Mapping[str, DataFrame], second: Mapping[str, DataFrame]) -> DataFrame:
     """For each table, its rows in both states and how many of the first are missing or changed in the second.
 

@@ -9,7 +9,6 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightaudit.operators.frames import row_counts, stacked
 from nightaudit.plans import gold
@@ -73,12 +72,8 @@ def build_gold(warehouse: Warehouse, run: Run | None = None) -> DataFrame:
             partial(warehouse.monthly_occupancy.replace, gold.monthly_occupancy(inventory)),
         ]
         run_together(warehouse.spark, aggregates)
-        revenue, occupancy = warehouse.monthly_revenue.read(), warehouse.monthly_occupancy.read()
-        summaries = [
-            partial(warehouse.dashboard.replace, gold.dashboard(revenue, occupancy)),
-            partial(warehouse.reconciliation.replace, reconcile(bookings, revenue)),
-        ]
-        run_together(warehouse.spark, summaries)
+        save_report = partial(warehouse.reconciliation.replace, reconcile(bookings, warehouse.monthly_revenue.read()))
+        run_together(warehouse.spark, [partial(rebuild_dashboard, warehouse), save_report])
         record.message = "Replaced monthly revenue, monthly occupancy, the dashboard and the reconciliation report"
     return warehouse.reconciliation.read()
 
@@ -97,6 +92,11 @@ def rebuild_tables(warehouse: Warehouse, *entities: Entity) -> None:
     run_together(warehouse.spark, [partial(rebuild, entity) for entity in entities])
 
 
+def rebuild_dashboard(warehouse: Warehouse) -> None:
+    """Replace the dashboard from the stored revenue and occupancy tables."""
+    warehouse.dashboard.replace(gold.dashboard(warehouse.monthly_revenue.read(), warehouse.monthly_occupancy.read()))
+
+
 def quarantine(warehouse: Warehouse, entities: Iterable[Entity], run: Run) -> None:
     """Append the entities' rejected bronze rows to the reject table, in one write."""
     warehouse.rejects.append(stacked(map(warehouse.reject_records, entities)), run)

@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Fixed when the session starts. Call-site capture makes every Column operation several times slower.
+# Fixed when the session starts. Call-site capture makes every Column operation several times slower, and a single
+# refresh compiles more classes than Spark's default cache of 100 holds.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Tuning only: no result depends on these, and a value that the cluster or the caller sets takes precedence.

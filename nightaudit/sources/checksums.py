@@ -7,9 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.sources.storage import Location
-
-IN_MEMORY_BYTES = 128 * 1024 * 1024
+from nightaudit.sources.storage import IN_MEMORY_BYTES, Location
 
 
 def file_checksums(spark: SparkSession, path: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:

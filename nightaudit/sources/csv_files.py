@@ -14,18 +14,22 @@ from pyspark.sql.types import StructField, StructType
 
 from nightaudit.functions.parsing import converted_or_fail, without_null_tokens
 from nightaudit.schemas import TEXT, schema_of
-from nightaudit.sources.csv_text import fits_width, has_unclosed_quote
+from nightaudit.sources.csv_parts import cut_into_parts
+from nightaudit.sources.csv_text import CsvInputError, fits_width, has_unclosed_quote, without_byte_order_mark
 from nightaudit.sources.scratch import scratch_folder
-from nightaudit.sources.storage import Location
+from nightaudit.sources.storage import IN_MEMORY_BYTES, DataFile, Location
 
 _MISSHAPEN = "_misshapen_record"
 _HEADER_BYTES = 64 * 1024
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {**_DIALECT, "enforceSchema": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISSHAPEN}
-
-
-class CsvInputError(ValueError):
-    """An input cannot be loaded because of its header or its quoting."""
+_READING = {
+    **_DIALECT,
+    "enforceSchema": False,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _MISSHAPEN,
+    # The default is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,13 @@ class CsvOptions:
     """How a source writes its files.
 
     ``date_format`` is a Spark datetime pattern, for sources that do not write ``yyyy-MM-dd``. ``multiline`` says
-    whether quoted fields may hold line breaks, which rules out cutting a file into pieces for several tasks. Left
-    open, a parallel scan settles it for inputs that have a file of more than ``split_above`` bytes.
+    whether quoted fields may hold line breaks; left open, a quick parallel scan finds out. Spark reads such files in
+    one task each, so those of more than ``cut_above`` bytes that would hold up the job are first cut into parts.
     """
 
     date_format: str | None = None
     multiline: bool | None = None
-    split_above: int = 256 * 1024 * 1024
+    cut_above: int = IN_MEMORY_BYTES
 
 
 class _Header(NamedTuple):
@@ -62,20 +66,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
         raise CsvInputError(f"Empty input: {path}")
     header = _read_header(Location(spark, files[0].path), schema)
 
-    # An open quote in a last column of text swallows the rest of its file and still looks like a good record.
-    hides_open_quotes = schema[header.names[-1]].dataType == TEXT
-    multiline = options.multiline
-    if multiline is None:
-        worth_a_scan = hides_open_quotes or max(file.size for file in files) > options.split_above
-        multiline = not worth_a_scan or _any_unclosed_quote(spark.read.text(path))
-    if hides_open_quotes and multiline and _any_unclosed_quote(spark.read.text(path, wholetext=True)):
-        raise CsvInputError(f"Unclosed quote in {path}")
-
-    reader = spark.read.schema(_text_schema(header.names)).options(**_READING)
-    if multiline:
+    reader, paths = spark.read.schema(_text_schema(header.names)).options(**_READING), [path]
+    if _any_unclosed_quote(spark.read.text(path)) if options.multiline is None else options.multiline:
         # Naming the line end stops the parser from rewriting the line breaks inside quotes.
         reader = reader.options(multiLine=True, lineSep=header.line_end)
-    return _conformed(reader.csv(path), header.names, schema, options.date_format)
+        paths = _evenly_sized(spark, files, schema, options.cut_above) or paths
+        # The parser lets an open quote swallow the rest of a file without complaint if it is in the last column.
+        whole_files = spark.read.text(paths, wholetext=True).where(F.col("_metadata.file_size") <= IN_MEMORY_BYTES)
+        if _any_unclosed_quote(whole_files.withColumn("value", without_byte_order_mark(F.col("value")))):
+            raise CsvInputError(f"Unclosed quote in {path}")
+    return _conformed(reader.csv(paths), header.names, schema, options.date_format)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -118,6 +118,19 @@ def _read_header(file: Location, schema: StructType) -> _Header:
     return _Header(names, first_line[2] or "\n")
 
 
+def _evenly_sized(spark: SparkSession, files: list[DataFile], schema: StructType, cut_above: int) -> list[str] | None:
+    """Paths to read instead of the files if some are larger than one core's share of the input; otherwise None."""
+    limit = max(cut_above, sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
+    if all(file.size <= limit for file in files):
+        return None
+
+    def parts_of(path: str) -> str:
+        header = _read_header(Location(spark, path), schema)
+        return cut_into_parts(spark, path, ",".join(header.names), header.line_end)
+
+    return [parts_of(file.path) if file.size > limit else file.path for file in files]
+
+
 def _any_unclosed_quote(texts: DataFrame) -> bool:
     return not texts.where(has_unclosed_quote(F.col("value"))).isEmpty()
 
@@ -129,7 +142,7 @@ def _text_schema(names: list[str]) -> StructType:
 def _conformed(fields: DataFrame, names: list[str], schema: StructType, date_format: str | None) -> DataFrame:
     # Spark marks short and long records alike. Short ones are harmless, so the marked text is looked at again.
     record = F.col(_MISSHAPEN)
-    complaint = F.concat(F.lit("Record is longer than the header or has an unclosed quote: "), record)
+    complaint = F.format_string("Record %s is longer than the header or has an unclosed quote: %s", names[0], record)
     checked = fields.where(F.assert_true(record.isNull() | fits_width(record, len(names)), complaint).isNull())
     texts = checked.select(*(_text_column(name, name in names) for name in schema.names))
     return texts.select(*(_typed_column(column, date_format) for column in schema))

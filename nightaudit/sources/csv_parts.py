@@ -1,0 +1,56 @@
+"""Cutting one very large CSV file with line breaks inside quotes into parts that can be read in parallel.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside a
+quoted field. It can, however, work out where its block would end up in either case. Chaining those two answers from
+the start of the file shows which blocks begin with a new record; any other block is kept with the one before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nightaudit.operators.frames import literal_frame, stacked
+from nightaudit.schemas import BIGINT, schema_of
+from nightaudit.sources.csv_text import CsvInputError, has_unclosed_quote
+from nightaudit.sources.scratch import scratch_folder
+
+
+def cut_into_parts(spark: SparkSession, file: str, header: str, line_end: str) -> str:
+    """Rewrite the file as headed parts of whole records in scratch space, and return a pattern that matches them."""
+    separator = line_end[-1]
+    lines = spark.read.text(file, lineSep=separator).selectExpr(
+        "_metadata.file_block_start AS block", "monotonically_increasing_id() AS position", "value"
+    )
+    parts, part, inside_quotes = [], 0, False
+    # One small row for each task of the scan.
+    for block, from_outside, from_inside in sorted(_block_endings(lines).collect()):
+        part = part if inside_quotes else block
+        parts.append((block, part))
+        inside_quotes = from_inside if inside_quotes else from_outside
+    if inside_quotes:
+        raise CsvInputError(f"Unclosed quote in {file}")
+
+    assignment = literal_frame(spark, parts, schema_of(block=BIGINT, part=BIGINT))
+    headers = assignment.where("block = part AND part > 0").withColumn("value", F.lit(header + line_end[:-1]))
+    grouped = stacked([headers, lines.join(assignment, "block")]).repartition(len(parts), "part")
+    ordered = grouped.sortWithinPartitions("part", "block", F.asc_nulls_first("position"))
+    folder = (scratch_folder(spark, "csv") / "parts").path
+    ordered.select("part", "value").write.partitionBy("part").text(folder, lineSep=separator)
+    return f"{folder}/*/part-*"
+
+
+def _block_endings(lines: DataFrame) -> DataFrame:
+    """For each block, whether it ends inside quotes if it starts outside them, and if it starts inside."""
+    line = F.col("value")
+    endings = F.struct(
+        "position",
+        has_unclosed_quote(line).alias("from_outside"),
+        has_unclosed_quote(F.concat(F.lit('"'), line)).alias("from_inside"),
+    )
+    quoted_lines = F.sort_array(F.collect_list(F.when(line.contains('"'), endings)))
+
+    def after_line(inside: Column, ending: Column) -> Column:
+        return F.when(inside, ending["from_inside"]).otherwise(ending["from_outside"])
+
+    return lines.groupBy("block").agg(*(F.aggregate(quoted_lines, F.lit(start), after_line) for start in (False, True)))

@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ALL_QUOTES_CLOSED = rf"\A\x{{FEFF}}?+{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
+_ALL_QUOTES_CLOSED = rf'\A(?:[^"]++|(?<=[^,\r\n])"|"{_INSIDE_QUOTES}")*+\z'
 _QUOTED_START = rf'\A"({_INSIDE_QUOTES})"'
-_BYTE_ORDER_MARK = "\ufeff"
+
+
+class CsvInputError(ValueError):
+    """An input cannot be loaded because of its header or its quoting."""
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def has_unclosed_quote(text: Column) -> Column:
@@ -27,8 +34,7 @@ def has_unclosed_quote(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of well-quoted text, header first, each as an array of its unquoted fields."""
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.transform(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), _split_fields)
+    return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_fields)
 
 
 def fits_width(record: Column, width: int) -> Column:

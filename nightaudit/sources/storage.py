@@ -12,6 +12,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The largest file that a task takes in as a single value.
+IN_MEMORY_BYTES = 64 * 1024 * 1024
+
 
 class DataFile(NamedTuple):
     path: str

@@ -76,12 +76,7 @@ class SnapshotTable:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        found = []
-        for marker in Location(self.spark, self.path).glob(f"v*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("/v")[2].split("-")
-            found.append(Version(int(number), kind == _FULL, folder))
-        return sorted(found)
+        return _published_versions(self.spark, self.path)
 
     def version_number(self) -> int:
         """The number of the newest version; 0 if the table was never written."""
@@ -103,11 +98,6 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         self.stage(rows, number).publish()
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader uses. They are left for the storage's own retention rules to expire."""
-        versions = self.versions()
-        return [version.folder for version in versions[: _newest_full(versions)]]
-
     def _current(self) -> list[Version]:
         versions = self.versions()
         if not versions:
@@ -204,5 +194,20 @@ class KeyedTable(SnapshotTable):
         return schema_of(**types_of(self.schema), **{DELETED: BOOLEAN, _VERSION: BIGINT})
 
 
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at the path that lie before its newest full version."""
+    versions = _published_versions(spark, path)
+    return [version.folder for version in versions[: _newest_full(versions)]]
+
+
+def _published_versions(spark: SparkSession, path: str) -> list[Version]:
+    found = []
+    for marker in Location(spark, path).glob(f"v*/{_MARKER}"):
+        folder = marker.removesuffix(f"/{_MARKER}")
+        number, kind, _ = folder.rpartition("/v")[2].split("-")
+        found.append(Version(int(number), kind == _FULL, folder))
+    return sorted(found)
+
+
 def _newest_full(versions: Sequence[Version]) -> int:
     return max((index for index, version in enumerate(versions) if version.is_full), default=0)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from contextlib import suppress
+from functools import cached_property, partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightaudit import schemas
 from nightaudit.plans import rejects, silver
-from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
+from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.rules import Rules
 from nightaudit.sources.scratch import materialized, scratch_folder
 from nightaudit.sources.storage import Location
-from nightaudit.sources.tables import KeyedTable, SnapshotTable
+from nightaudit.sources.tables import KeyedTable, SnapshotTable, TableNotBuiltError, superseded
 from nightaudit.warehouse.reject_table import RejectTable
 from nightaudit.warehouse.run_log import RunLog
 
@@ -111,7 +113,11 @@ class Extract(HotelData):
 
     def landed_files(self) -> DataFrame:
         """Delivered CSV files, one per row, with their whole content."""
-        return self._read("csv_files", schemas.LANDED_FILES)
+        files = self._read("csv_files", schemas.LANDED_FILES)
+        # Parsing a row costs far more than reading it, so a table too small to give every core a file is spread out.
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = list(islice(Location(self.spark, f"{self.folder}/csv_files.parquet").data_files(), cores))
+        return files.repartition(cores, "file_id") if 0 < len(parts) < cores else files
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -132,8 +138,8 @@ class Warehouse(HotelData):
         self.monthly_revenue = self.keyed_table("gold/agg_monthly_revenue", schemas.MONTHLY_REVENUE, "month")
         self.monthly_occupancy = self.table("gold/agg_occupancy_monthly", schemas.MONTHLY_OCCUPANCY)
         self.dashboard = self.table("gold/dashboard_monthly", schemas.DASHBOARD)
-        self.reconciliation = self.table("audit/reconciliation", schemas.RECONCILIATION)
-        self.monthly_reconciliation = self.table("audit/monthly_reconciliation", schemas.MONTHLY_RECONCILIATION)
+        self.reconciliation = self.table("reports/reconciliation", schemas.RECONCILIATION)
+        self.monthly_reconciliation = self.table("reports/monthly_reconciliation", schemas.MONTHLY_RECONCILIATION)
         self.rejects = RejectTable(spark, f"{root}/audit/rejected_rows")
         self.run_log = RunLog(spark, f"{root}/audit/etl_run_log")
 
@@ -177,6 +183,43 @@ class Warehouse(HotelData):
     def reject_history(self) -> DataFrame:
         return self.rejects.read()
 
+    def tables(self, *layers: str) -> dict[str, DataFrame]:
+        """The tables that refreshes have built so far, in the given layers or all, by names like ``silver.hotels``.
+
+        A DataFrame lists its files when it is made and no run changes a file, so these keep showing the present state.
+        """
+        readers = {
+            **{f"bronze.{entity.dataset}": partial(self.raw, entity) for entity in ENTITIES},
+            **{f"silver.{entity.name}": partial(self.clean, entity) for entity in ENTITIES},
+            "gold.agg_monthly_revenue": self.monthly_revenue.read,
+            "gold.agg_occupancy_monthly": self.monthly_occupancy.read,
+            "gold.dashboard_monthly": self.dashboard.read,
+            "audit.rejected_rows": self.reject_history,
+            "audit.etl_run_log": self.run_events,
+            "reports.reconciliation": self.reconciliation.read,
+        }
+        built = {}
+        for name, read in readers.items():
+            if not layers or name.partition(".")[0] in layers:
+                with suppress(TableNotBuiltError):
+                    built[name] = read()
+        return built
+
+    def create_views(self) -> None:
+        """Make the built tables available to ``spark.sql``, each under its ``view_name``."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(view_name(name))
+
+    def superseded(self) -> list[str]:
+        """The folders of table versions that no new reader uses. Expiring them is left to the storage's owner."""
+        paths = Location(self.spark, self.root).glob("*/*")
+        return [folder for path in paths for folder in superseded(self.spark, path)]
+
+
+def view_name(table: str) -> str:
+    """The name of a table such as ``silver.hotels`` where there are no layers: ``silver_hotels``."""
+    return table.replace(".", "_")
+
 
 def open_data(spark: SparkSession, folder: str) -> HotelData:
     """The warehouse at the folder if a run has ever been logged there, and otherwise the folder as an extract."""

@@ -14,6 +14,7 @@ _MONTH = "rejected_month"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
 _MAX_PARTITIONS = 2**24
+_CROWDED = 2**62
 
 
 class RejectTable:
@@ -43,12 +44,16 @@ class RejectTable:
         self.adopt(records.withColumns(stamps))
 
     def _new_ids(self) -> Column:
-        """Ids above all stored ones, handed out without a shuffle. They are unique but not consecutive.
+        """Ids beyond all stored ones, handed out without a shuffle. They are unique but not consecutive.
 
         Partitions take turns instead of owning a block of 2^33 ids each, so a run uses up ids in proportion to its
-        longest task. With blocks, a few thousand runs of a million tasks would exhaust 64 bits.
+        longest task. With blocks, a few thousand runs of a million tasks would exhaust 64 bits. Ids count upwards,
+        unless an adopted history has left no room at the top.
         """
-        highest = self._table.read().agg(F.max("rejected_id")).first()[0] if self._table.exists() else None
+        lowest = highest = 0
+        if self._table.exists():
+            lowest, highest = self.read().agg(F.min("rejected_id"), F.max("rejected_id")).fillna(0).first()
+        start, direction = (highest, 1) if highest < _CROWDED else (lowest, -1)
         position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-        offset = position * _MAX_PARTITIONS + F.spark_partition_id() + 1
-        return F.coalesce(F.try_add(F.lit(highest or 0), offset), F.raise_error("The reject table has run out of ids"))
+        new_id = F.try_add(F.lit(start), (position * _MAX_PARTITIONS + F.spark_partition_id() + 1) * direction)
+        return F.coalesce(new_id, F.raise_error("The reject table has run out of ids"))

@@ -9,23 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "hotels_raw",
-    "room_types_raw",
-    "bookings_raw",
-    "payments_raw",
-    "room_inventory_raw",
-    "booking_feed",
-    "csv_files",
-    "past_run_log",
-    "past_rejects",
-)
+from tests.rows import EXTRACT_SCHEMAS
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The statement's result over the extract in the folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in EXTRACT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
