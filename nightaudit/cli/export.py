@@ -1,7 +1,7 @@
 """Hand a warehouse's tables to other tools.
 
   dashboard   write the monthly dashboard as one CSV file
-  database    copy tables to the database that the Spark setting spark.nightaudit.database.url names
+  database    copy tables, under the same names, to the database in the Spark setting spark.nightaudit.database.url
   sql         run a Spark SQL query, in which a table such as gold.dashboard_monthly is called gold_dashboard_monthly
   superseded  list the folders of old table versions, which can be deleted once no running job reads them
 """
@@ -15,7 +15,6 @@ from nightaudit.refresh import export_dashboard
 from nightaudit.session import build_session
 from nightaudit.sources.database import Database
 from nightaudit.warehouse import Warehouse
-from nightaudit.warehouse.layout import view_name
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if not set(args.tables) <= set(tables):
             parser.error(f"the warehouse has only these tables: {', '.join(tables)}")
         for name in args.tables:
-            print(f"{view_name(name)}: {database.replace(view_name(name), tables[name])} rows")
+            print(f"{name}: {database.replace(name, tables[name])} rows")
     elif args.command == "sql":
         warehouse.create_views()
         preview(warehouse.spark.sql(args.query))

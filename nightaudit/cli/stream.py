@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = warehouse_parser(__doc__)
     parser.add_argument("job", choices=[_INGEST, *_PARQUET_JOBS])
     parser.add_argument("folders", nargs="+", help="the folder to watch, one for each stream of the job")
-    parser.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; default: catch up and stop")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: catch up, stop")
     args = parser.parse_args(argv)
     streams = 1 if args.job == _INGEST else len(_PARQUET_JOBS[args.job][1])
     if len(args.folders) != streams:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -33,6 +34,12 @@ def clamped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def banded(value: Column, upper_ends: Mapping[str, int], beyond: str) -> Column:
+    """The name of the first band whose upper end the value does not exceed, else ``beyond``; null for null."""
+    within = (F.when(value <= upper_end, name) for name, upper_end in upper_ends.items())
+    return F.coalesce(*within, F.when(value.isNotNull(), beyond))
+
+
 def sum_if(condition: Column, amount: str) -> Column:
     """Aggregate: the sum of a column over the rows that meet the condition; null if there is none."""
     return F.sum(F.when(condition, F.col(amount)))

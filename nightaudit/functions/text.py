@@ -53,6 +53,9 @@ class Labels:
         """The label for a known spelling, ignoring case and surrounding spaces; otherwise null."""
         return translated(F.lower(F.trim(text)), self.spellings)
 
-    def normalised(self, text: Column | str) -> Column:
+    def normalised(self, column: str) -> Column:
         """The recognised label, or the default for unknown, blank and null text."""
-        return F.coalesce(self.recognised(text), F.lit(self.default))
+        text = F.col(column)
+        # Most text is a label already, and passing it through is much cheaper than trimming and recasing it.
+        is_label = text.isin(*dict.fromkeys(self.spellings.values()))
+        return F.when(is_label, text).otherwise(F.coalesce(self.recognised(text), F.lit(self.default)))

@@ -1,5 +1,6 @@
 SELECT booking_id,
-       CASE WHEN was.body IS NULL THEN 'inserted' WHEN now.body IS NULL THEN 'deleted' ELSE 'updated' END AS change_type,
+       CASE WHEN was.body IS NULL THEN 'inserted' WHEN now.body IS NULL THEN 'deleted' ELSE 'updated' END
+           AS change_type,
        if(change_type = 'updated',
           array_to_string(list_filter(json_keys(was.body),
                                       lambda name: (was.body ->> name) IS DISTINCT FROM (now.body ->> name)), ','),

@@ -17,7 +17,7 @@ from nightaudit.functions.text import translated
 from nightaudit.operators.joins import lookup
 from nightaudit.plans.entities import ENTITIES, Entity
 from nightaudit.schemas import BIGINT, INT, TEXT
-from nightaudit.sources.csv_text import has_unclosed_quote, split_records, without_byte_order_mark
+from nightaudit.sources.csv_text import first_record, has_unclosed_quote, split_records, without_byte_order_mark
 from nightaudit.sources.scratch import materialized
 
 OK = "ok"
@@ -46,6 +46,25 @@ def with_verdicts(files: DataFrame) -> DataFrame:
     return judged.select(*files.columns, "verdict", record_count.alias("record_count"))
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each header that the files of a known dataset came with: how it differs from the schema, how often and when."""
+    known = files.where(F.col("dataset").isin([entity.dataset for entity in ENTITIES]))
+    header = first_record(without_byte_order_mark(F.col("content"))).alias("header")
+    layouts = known.groupBy("dataset", header).agg(
+        F.count("*").alias("files"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+    )
+    declared = translated(F.col("dataset"), {entity.dataset: entity.schema.names for entity in ENTITIES})
+    return layouts.select(
+        "dataset",
+        F.array_join("header", ",").alias("header"),
+        F.array_join(F.array_except(declared, "header"), ",").alias("absent_columns"),
+        F.array_join(F.array_except("header", declared), ",").alias("unknown_columns"),
+        "files",
+        "first_seen",
+        "last_seen",
+    )
+
+
 def content_checksum() -> Column:
     """The SHA-256 of a file's content in UTF-8, byte order mark and line ends included."""
     return F.sha2("content", 256)

@@ -34,6 +34,11 @@ def bronze_delivery_load(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_outcomes(Extract(spark, folder).landed_files())
 
 
+def landed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The different headers that each dataset has arrived with, to see when a source dropped or added a column."""
+    return files.header_layouts(Extract(spark, folder).landed_files())
+
+
 def file_checksum(spark: SparkSession, folder: str) -> DataFrame:
     """The size and SHA-256 of each landed file, and the file that first delivered the same content."""
     return files.fingerprints(Extract(spark, folder).landed_files())

@@ -1,18 +1,12 @@
-WITH declared (dataset, name, kind) AS (
-    SELECT 'hotels_raw', column_name, column_type FROM (DESCRIBE hotels_raw)
-    UNION ALL SELECT 'room_types_raw', column_name, column_type FROM (DESCRIBE room_types_raw)
-    UNION ALL SELECT 'bookings_raw', column_name, column_type FROM (DESCRIBE bookings_raw)
-    UNION ALL SELECT 'payments_raw', column_name, column_type FROM (DESCRIBE payments_raw)
-    UNION ALL SELECT 'room_inventory_raw', column_name, column_type FROM (DESCRIBE room_inventory_raw)
-), badly_headed AS (
+WITH badly_headed AS (
     SELECT file_id
     FROM (SELECT file_id, dataset, unnest(fields) AS name FROM landed_records WHERE record_no = 1)
-    LEFT JOIN declared USING (dataset, name)
+    LEFT JOIN declared_columns USING (dataset, name)
     GROUP BY file_id
     HAVING count(kind) < count(*) OR count(DISTINCT name) < count(*)
 ), badly_valued AS (
     SELECT file_id
-    FROM (SELECT *, trim(value, ' ') AS text FROM landed_cells JOIN declared USING (dataset, name))
+    FROM (SELECT *, trim(value, ' ') AS text FROM landed_cells JOIN declared_columns USING (dataset, name))
     WHERE text IS NOT NULL AND NOT CASE kind
         WHEN 'VARCHAR' THEN true
         WHEN 'DATE' THEN text SIMILAR TO '\d{4}-\d\d-\d\d' AND text >= '0001' AND try_cast(text AS DATE) IS NOT NULL
@@ -24,9 +18,10 @@ SELECT file_id, dataset, verdict, if(verdict = 'ok', records - 1, NULL) AS recor
 FROM (
     SELECT file_id, dataset, records,
            CASE
-               WHEN dataset NOT IN (SELECT dataset FROM declared) THEN 'unknown_dataset'
+               WHEN dataset NOT IN (SELECT dataset FROM declared_columns) THEN 'unknown_dataset'
                WHEN content SIMILAR TO '\x{FEFF}?[\r\n]*' THEN 'empty'
-               WHEN records IS NULL OR file_id IN (SELECT file_id FROM landed_cells WHERE name IS NULL) THEN 'bad_record'
+               WHEN records IS NULL THEN 'bad_record'
+               WHEN file_id IN (SELECT file_id FROM landed_cells WHERE name IS NULL) THEN 'bad_record'
                WHEN file_id IN (SELECT file_id FROM badly_headed) THEN 'unknown_column'
                WHEN file_id IN (SELECT file_id FROM badly_valued) THEN 'bad_value'
                ELSE 'ok'

@@ -17,12 +17,11 @@ from nightaudit.functions.text import translated
 from nightaudit.operators.joins import lookup
 from nightaudit.plans.gold import is_cancelled, lead_days
 from nightaudit.reports.payments import with_payment_totals
-from nightaudit.reports.prices import PRICE, PRODUCT
+from nightaudit.reports.prices import PRICE, PRODUCT, usual_prices
 from nightaudit.sources.scratch import materialized
 
 # Values beyond this many bins on either side of zero share the outermost bin.
 _OUTERMOST_BIN = 16
-_MEDIAN_ACCURACY = 200
 
 
 def anomaly_scores(bookings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -31,10 +30,9 @@ def anomaly_scores(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     Each trait adds the log of how much rarer the booking's value is than the commonest one among bookings of the
     same status. A booking that is ordinary in every way scores 0 and has no reason.
     """
-    usual = bookings.groupBy(*PRODUCT).agg(F.percentile_approx(PRICE, 0.5, _MEDIAN_ACCURACY).alias("usual_price"))
     shown = ["booking_id", "hotel_id", "booking_status", PRICE, "usual_price", "total_amount", "paid", "refunded"]
     bins = {name: _bin(value) for name, value in _traits().items()}
-    facts = lookup(with_payment_totals(bookings, payments), usual, *PRODUCT)
+    facts = lookup(with_payment_totals(bookings, payments), usual_prices(bookings), *PRODUCT)
     binned = materialized(facts.select(*shown, *(value.alias(name) for name, value in bins.items())))
 
     surprises = _surprises(binned, list(bins))

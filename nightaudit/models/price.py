@@ -13,13 +13,12 @@ from nightaudit.functions.numbers import clamped
 from nightaudit.functions.text import translated
 from nightaudit.models.linear import BUSINESS_MIX, booking_features, fitted_predictor, indicators, with_lead_weeks
 from nightaudit.operators.joins import lookup
-from nightaudit.reports.prices import PRICE, PRODUCT, list_rates
+from nightaudit.reports.prices import PRICE, PRODUCT, list_rates, usual_prices
 from nightaudit.rules import Bounds
 from nightaudit.sources.scratch import materialized
 
 # A price further than this from its product's median, in natural log units, pulls on the fit no harder.
 _LARGEST_PULL = 0.5
-_MEDIAN_ACCURACY = 200
 
 
 @dataclass(frozen=True)
@@ -36,18 +35,17 @@ class PriceModel:
     @classmethod
     def fit(cls, history: DataFrame) -> PriceModel:
         """Learn from clean bookings. With none to learn from, every prediction is null."""
-        log_price = F.log(PRICE)
-        median = F.percentile_approx(log_price, 0.5, _MEDIAN_ACCURACY)
-        levels = materialized(history.groupBy(*PRODUCT).agg(median.alias("level")))
+        levels = materialized(usual_prices(history).select(*PRODUCT, F.log("usual_price").alias("level")))
         # One row for each room type that the rules allow.
         type_levels = dict(levels.groupBy("room_type").avg("level").collect())
         if not type_levels:
             return cls(levels, type_levels, F.lit(None))
 
-        pull = clamped(log_price - F.col("level"), -_LARGEST_PULL, _LARGEST_PULL)
+        pull = clamped(F.log(PRICE) - F.col("level"), -_LARGEST_PULL, _LARGEST_PULL)
         alike = with_lead_weeks(lookup(history, levels, *PRODUCT)).groupBy(*BUSINESS_MIX, "lead_weeks", "checkin_date")
         cells = alike.agg(F.avg(pull).alias("label"), F.count("*").alias("weight"))
-        features = [*booking_features(), *indicators(F.weekday("checkin_date"), range(1, 7)), F.unix_date("checkin_date")]
+        weekdays = indicators(F.weekday("checkin_date"), range(1, 7))
+        features = [*booking_features(), *weekdays, F.unix_date("checkin_date")]
         return cls(levels, type_levels, fitted_predictor(LinearRegression(regParam=1e-4), cells, features))
 
     def score(self, bookings: DataFrame, room_types: DataFrame, limits: Bounds) -> DataFrame:
@@ -58,7 +56,8 @@ class PriceModel:
         """
         if not self.type_levels:
             return bookings.withColumn("predicted_price", F.lit(None).cast("double"))
-        type_level = F.coalesce(translated(F.col("room_type"), self.type_levels), F.lit(fmean(self.type_levels.values())))
+        overall_level = F.lit(fmean(self.type_levels.values()))
+        type_level = F.coalesce(translated(F.col("room_type"), self.type_levels), overall_level)
         premiums = self.levels.groupBy("hotel_id").agg(F.avg(F.col("level") - type_level).alias("premium"))
         products = self.levels.join(list_rates(room_types), list(PRODUCT), "full")
         known = lookup(lookup(with_lead_weeks(bookings), products, *PRODUCT), premiums, "hotel_id")

@@ -12,7 +12,7 @@ from nightaudit.models.anomalies import anomaly_scores
 from nightaudit.models.cancellation import CancellationModel
 from nightaudit.models.price import PriceModel
 from nightaudit.models.price_index import price_index
-from nightaudit.plans.entities import BOOKINGS
+from nightaudit.plans.entities import BOOKINGS, PAYMENTS
 from nightaudit.plans.gold import is_cancelled
 from nightaudit.warehouse import open_data
 
@@ -54,7 +54,7 @@ def mix_adjusted_price_index(spark: SparkSession, folder: str) -> DataFrame:
 def booking_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """All clean bookings in order of how much they deserve a second look, each with the main reason."""
     data = open_data(spark, folder)
-    return anomaly_scores(data.stored(BOOKINGS), data.payments)
+    return anomaly_scores(data.stored(BOOKINGS), data.clean_or_orphaned(PAYMENTS))
 
 
 def _split(bookings: DataFrame, scored_from: date) -> tuple[DataFrame, DataFrame]:

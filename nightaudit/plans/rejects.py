@@ -27,7 +27,7 @@ def breaks_rules(entity: Entity, rules: Rules) -> Column:
 
 def rejected_rows(entity: Entity, raw: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
     """The raw rows, unchanged and with their repeats, that break a rule or lack a row in the clean ``parent``."""
-    if not entity.parent:
+    if parent is None:
         return raw.where(breaks_rules(entity, rules))
     key = entity.parent.key
     pointing = raw.withColumn("_parent", F.trim(key))

@@ -22,7 +22,7 @@ from nightaudit.schemas import DATE
 
 
 def clean_table(entity: Entity, raw: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
-    """The entity's clean table. ``parent`` is the clean table of its parent, if it has one."""
+    """The entity's clean table. Rows must belong to ``parent``, the clean table of its parent, if one is given."""
     return accepted(entity, winners(entity, normalised(entity, raw)), parent, rules)
 
 
@@ -44,9 +44,9 @@ def winners(entity: Entity, rows: DataFrame, *last_tie_breaks: Column) -> DataFr
 
 
 def accepted(entity: Entity, rows: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
-    """The normalised rows that pass the entity's checks and belong to a clean parent."""
+    """The normalised rows that pass the entity's checks and belong to the clean ``parent``, if one is given."""
     passed = rows.where(passes_checks(entity, rules))
-    return keep_known(passed, parent, entity.parent.key) if entity.parent else passed
+    return passed if parent is None else keep_known(passed, parent, entity.parent.key)
 
 
 def with_validity(entity: Entity, rows: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
@@ -57,7 +57,7 @@ def with_validity(entity: Entity, rows: DataFrame, parent: DataFrame | None, rul
 
 def with_parent_flag(entity: Entity, rows: DataFrame, parent: DataFrame | None, flag: str) -> DataFrame:
     """All normalised rows, with a flag that is false for orphans."""
-    return flag_known(rows, parent, entity.parent.key, flag) if entity.parent else rows.withColumn(flag, F.lit(True))
+    return rows.withColumn(flag, F.lit(True)) if parent is None else flag_known(rows, parent, entity.parent.key, flag)
 
 
 @cache

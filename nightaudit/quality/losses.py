@@ -14,6 +14,7 @@ from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, Entity
 from nightaudit.plans.gold import is_confirmed
 from nightaudit.plans.rejects import breaks_rules
+from nightaudit.rules import Rules
 from nightaudit.warehouse import HotelData
 
 
@@ -23,11 +24,17 @@ def dispositions(data: HotelData) -> DataFrame:
     A row's fate is ``no_key``, ``lost_duplicate``, ``invalid`` or ``kept``. Only winners are ever ranked: the losers
     are the rows with a key less the winners, so a key with very many rows is counted without being gathered.
     """
-    tallies = stacked(_tally(data, entity).withColumn("dataset", F.lit(entity.dataset)) for entity in ENTITIES)
+    tallies, clean = [], {}
+    for entity in ENTITIES:
+        rows = silver.normalised(entity, data.raw(entity), breaks_rules(entity, data.rules).alias("faulty"))
+        winners, parent = silver.winners(entity, rows, F.asc("faulty")), clean.get(entity.parent)
+        clean[entity] = silver.accepted(entity, winners, parent, data.rules)
+        tallies.append(_tally(entity, rows, winners, parent, data.rules).withColumn("dataset", F.lit(entity.dataset)))
+
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows", "keyed", "winners", "kept")]
     fates = {"no_key": "rows - keyed", "lost_duplicate": "keyed - winners", "invalid": "winners - kept", "kept": "kept"}
     by_fate = labelled_rows("fate", {fate: {"row_count": F.expr(count)} for fate, count in fates.items()})
-    counted = tallies.groupBy("dataset", "rejected").agg(*sums).select("dataset", "rejected", by_fate)
+    counted = stacked(tallies).groupBy("dataset", "rejected").agg(*sums).select("dataset", "rejected", by_fate)
     return counted.where("row_count > 0").select("dataset", "fate", "rejected", "row_count")
 
 
@@ -51,9 +58,8 @@ def hotel_cascade(data: HotelData) -> DataFrame:
     dropped = keep_unknown(sent, data.hotels, "hotel_id")
     bookings = silver.clean_table(BOOKINGS, data.raw(BOOKINGS), dropped, data.rules)
     inventory = silver.clean_table(ROOM_INVENTORY, data.raw(ROOM_INVENTORY), dropped, data.rules)
-    latest_payments = silver.winners(PAYMENTS, silver.normalised(PAYMENTS, data.raw(PAYMENTS)))
-    valid_payments = latest_payments.where(silver.passes_checks(PAYMENTS, data.rules))
-    paid = lookup(bookings, valid_payments.groupBy("booking_id").agg(F.count("*").alias("payments")), "booking_id")
+    payments = silver.clean_table(PAYMENTS, data.raw(PAYMENTS), None, data.rules)
+    paid = lookup(bookings, payments.groupBy("booking_id").agg(F.count("*").alias("payments")), "booking_id")
     return (
         stacked([dropped, paid, inventory])
         .groupBy("hotel_id")
@@ -66,15 +72,14 @@ def hotel_cascade(data: HotelData) -> DataFrame:
     )
 
 
-def _tally(data: HotelData, entity: Entity) -> DataFrame:
+def _tally(entity: Entity, rows: DataFrame, winners: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
     """Partial counts of all ``rows``, ``keyed`` ones, ``winners`` and ``kept`` ones, with the flag ``rejected``."""
-    rows = silver.normalised(entity, data.raw(entity), breaks_rules(entity, data.rules).alias("faulty"))
     kind = ["faulty", *([entity.parent.key] if entity.parent else [])]
     has_key = is_present(entity.key) if entity.key else F.lit(True)
+    passes = silver.passes_checks(entity, rules)
     seen = rows.groupBy(*kind).agg(F.count("*").alias("rows"), F.count_if(has_key).alias("keyed"))
-    winners = silver.winners(entity, rows, F.asc("faulty")).groupBy(*kind)
-    won = winners.agg(F.count("*").alias("winners"), F.count_if(silver.passes_checks(entity, data.rules)).alias("kept"))
-    flagged = silver.with_parent_flag(entity, stacked([seen, won]), data.clean_parent(entity), "has_parent")
+    won = winners.groupBy(*kind).agg(F.count("*").alias("winners"), F.count_if(passes).alias("kept"))
+    flagged = silver.with_parent_flag(entity, stacked([seen, won]), parent, "has_parent")
     return flagged.selectExpr(
         "faulty OR NOT has_parent AS rejected", "rows", "keyed", "winners", "if(has_parent, kept, 0) AS kept"
     )

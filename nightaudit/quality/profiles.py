@@ -59,13 +59,12 @@ def key_cardinality(data: HotelData) -> DataFrame:
 
 def hot_keys(data: HotelData, share: Fraction = Fraction(2, 1000)) -> DataFrame:
     """The hotel and booking ids that hold at least ``share`` of raw bookings or payments. Missing ids count as one."""
-    watched = {BOOKINGS: ["hotel_id", "booking_id"], PAYMENTS: ["booking_id"]}
+    watched = [(BOOKINGS, "hotel_id"), (BOOKINGS, "booking_id"), (PAYMENTS, "booking_id")]
     ids = stacked(
         data.raw(entity).select(
-            F.lit(entity.dataset).alias("dataset"),
-            labelled_rows("column_name", {name: {"key_value": key_text(name)} for name in names}),
+            F.lit(entity.dataset).alias("dataset"), F.lit(name).alias("column_name"), key_text(name).alias("key_value")
         )
-        for entity, names in watched.items()
+        for entity, name in watched
     )
     hitters = heavy_hitters(ids, ["dataset", "column_name"], "key_value", share)
     return hitters.withColumnRenamed("rows", "estimated_rows")

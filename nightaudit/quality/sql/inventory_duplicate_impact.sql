@@ -1,6 +1,7 @@
 WITH reports AS (
     SELECT *,
-           1 = row_number() OVER (PARTITION BY hotel_id, date ORDER BY occupied_rooms DESC, available_rooms DESC) AS fullest,
+           1 = row_number() OVER (PARTITION BY hotel_id, date ORDER BY occupied_rooms DESC, available_rooms DESC)
+               AS fullest,
            count(DISTINCT (occupied_rooms, available_rooms)) OVER (PARTITION BY hotel_id, date) > 1 AS conflicting
     FROM silver_room_inventory
 ), months AS (

@@ -1,17 +1,11 @@
-WITH declared (dataset, column_name, kind) AS (
-    SELECT 'hotels_raw', column_name, column_type FROM (DESCRIBE hotels_raw)
-    UNION ALL SELECT 'room_types_raw', column_name, column_type FROM (DESCRIBE room_types_raw)
-    UNION ALL SELECT 'bookings_raw', column_name, column_type FROM (DESCRIBE bookings_raw)
-    UNION ALL SELECT 'payments_raw', column_name, column_type FROM (DESCRIBE payments_raw)
-    UNION ALL SELECT 'room_inventory_raw', column_name, column_type FROM (DESCRIBE room_inventory_raw)
-), sent (dataset, body) AS (
+WITH sent (dataset, body) AS (
     SELECT 'hotels_raw', to_json(r) FROM hotels_raw r
     UNION ALL SELECT 'room_types_raw', to_json(r) FROM room_types_raw r
     UNION ALL SELECT 'bookings_raw', to_json(r) FROM bookings_raw r
     UNION ALL SELECT 'payments_raw', to_json(r) FROM payments_raw r
     UNION ALL SELECT 'room_inventory_raw', to_json(r) FROM room_inventory_raw r
 )
-SELECT dataset, column_name,
+SELECT dataset, name AS column_name,
        count(body) AS row_count,
        count(body) - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
@@ -19,5 +13,5 @@ SELECT dataset, column_name,
        if(kind = 'VARCHAR', count(*) FILTER (trim(value, ' ') <> '' AND (value LIKE ' %' OR value LIKE '% ')), NULL)
            AS padded_count,
        if(kind = 'VARCHAR', max(length(value)), NULL)::INTEGER AS max_length
-FROM (SELECT *, body ->> column_name AS value FROM declared LEFT JOIN sent USING (dataset))
-GROUP BY dataset, column_name, kind
+FROM (SELECT *, body ->> name AS value FROM declared_columns LEFT JOIN sent USING (dataset))
+GROUP BY dataset, name, kind

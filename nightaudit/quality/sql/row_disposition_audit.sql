@@ -11,13 +11,16 @@ WITH hotel_rows AS (
 ), booking_rows AS (
     SELECT *, raw::JSON IN (
         SELECT sent::JSON
-        FROM (SELECT * EXCLUDE (layer, source_table, target_table, reason), 'table' AS origin FROM rejects_bookings) sent
+        FROM (
+            SELECT * EXCLUDE (layer, source_table, target_table, reason), 'table' AS origin FROM rejects_bookings
+        ) sent
     ) AS rejected
     FROM judged_booking_rows
     WHERE scope = 'table'
 ), payment_rows AS (
     SELECT *, raw::JSON IN (
-        SELECT struct_pack(payment_id, booking_id, payment_status, paid_amount, payment_date)::JSON FROM rejects_payments
+        SELECT struct_pack(payment_id, booking_id, payment_status, paid_amount, payment_date)::JSON
+        FROM rejects_payments
     ) AS rejected
     FROM normalised_payments
 ), ranked (dataset, id, rejected, survives, place) AS (

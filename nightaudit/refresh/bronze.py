@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +16,7 @@ from nightaudit.sources.checksums import input_checksum
 from nightaudit.sources.csv_files import CsvOptions, read_csv
 from nightaudit.sources.tables import StagedVersion
 from nightaudit.warehouse import Warehouse
-from nightaudit.warehouse.run_log import FAILED, LOAD_BRONZE, LOADED_MESSAGE, SUCCESS, Run, utc_now
+from nightaudit.warehouse.run_log import FAILED, LOAD_BRONZE, LOADED_MESSAGE, SUCCESS, Run, StepRecord, utc_now
 
 
 @dataclass(frozen=True)
@@ -35,35 +35,42 @@ class DatasetLoad:
 def load_bronze(
     warehouse: Warehouse, inputs: str, run: Run | None = None, options: CsvOptions = CsvOptions()
 ) -> list[DatasetLoad]:
-    """Replace the five bronze tables from ``<inputs>/<dataset>.csv``, each a file or a folder of parts."""
-    return load_datasets(warehouse, {entity: f"{inputs}/{entity.dataset}.csv" for entity in ENTITIES}, run, options)
+    """Replace the five bronze tables from ``<inputs>/<dataset>.csv``, each a file or a folder of parts.
 
-
-def load_datasets(
-    warehouse: Warehouse, paths: Mapping[Entity, str], run: Run | None = None, options: CsvOptions = CsvOptions()
-) -> list[DatasetLoad]:
-    """Replace bronze tables in the order given, logging each with its row count and checksum.
-
-    The first missing or faulty input is logged and raised: its table and all later ones stay as they were. The inputs
-    are parsed side by side so that a small one does not leave the cluster idle, and only published in order.
+    Each dataset is logged with its row count and checksum. The first missing or faulty input is logged and raised:
+    its table and all later ones stay as they were. The inputs are parsed side by side so that a small one does not
+    leave the cluster idle, and only published in order.
     """
     with warehouse.run_log.step(run or warehouse.run_log.start_run(), LOAD_BRONZE) as record:
-        staging = [partial(_stage, warehouse, entity, path, options) for entity, path in paths.items()]
+        staging = [partial(_stage, warehouse, entity, f"{inputs}/{entity.dataset}.csv", options) for entity in ENTITIES]
         loads = run_together(warehouse.spark, staging)
-        for position, load in enumerate(loads):
-            if load.error:
-                record.note(load.entity.dataset, FAILED, str(load.error), None, load.checksum, load.ended_at)
-                for unwanted in loads[position:]:
-                    if unwanted.staged:
-                        unwanted.staged.discard()
-                raise load.error
-            load.staged.publish()
-            message = LOADED_MESSAGE % (load.row_count, load.entity.dataset, load.path)
-            record.note(load.entity.dataset, SUCCESS, message, load.row_count, load.checksum, load.ended_at)
+        _publish_in_order(loads, record)
         record.message = f"Loaded {sum(load.row_count for load in loads)} rows into {len(loads)} bronze tables"
     return loads
 
 
+def reload_table(warehouse: Warehouse, entity: Entity, path: str, options: CsvOptions = CsvOptions()) -> DatasetLoad:
+    """Replace a single bronze table in a run of its own. A faulty input is logged and raised, and changes nothing."""
+    with warehouse.run_log.recording(warehouse.run_log.start_run(), LOAD_BRONZE) as record:
+        load = _stage(warehouse, entity, path, options)
+        _publish_in_order([load], record)
+    return load
+
+
+def _publish_in_order(loads: Sequence[DatasetLoad], record: StepRecord) -> None:
+    for position, load in enumerate(loads):
+        dataset = load.entity.dataset
+        if load.error:
+            record.note(dataset, FAILED, str(load.error), None, load.checksum, load.ended_at)
+            for unwanted in loads[position:]:
+                if unwanted.staged:
+                    unwanted.staged.discard()
+            raise load.error
+        load.staged.publish()
+        message = LOADED_MESSAGE % (load.row_count, dataset, load.path)
+        record.note(dataset, SUCCESS, message, load.row_count, load.checksum, load.ended_at)
+
+
 def _stage(warehouse: Warehouse, entity: Entity, path: str, options: CsvOptions) -> DatasetLoad:
     spark = warehouse.spark
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.frames import literal_frame, row_counts, stacked
-from nightaudit.plans.entities import ENTITIES
 from nightaudit.refresh.bronze import DatasetLoad
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from nightaudit.warehouse import Warehouse

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.functions.numbers import or_zero, ratio, sum_if
+from nightaudit.functions.numbers import banded, or_zero, ratio, sum_if
 from nightaudit.operators.frames import labelled_rows
 from nightaudit.plans import gold
 from nightaudit.schemas import RATE
 
 PACE_DAYS = (90, 60, 30, 14, 7, 0)
-# Each band of lead time with its last day; anything longer is "91+".
+# Each band of lead time with its last day.
 LEAD_BANDS = {"negative": -1, "0-7": 7, "8-30": 30, "31-90": 90}
 
 
@@ -34,10 +34,8 @@ def pace(bookings: DataFrame, checkpoints: Sequence[int] = PACE_DAYS) -> DataFra
 
 def cancellations_by_lead(bookings: DataFrame) -> DataFrame:
     """Bookings, cancellations and the cancelled amount by channel, segment and band of lead time."""
-    band = F.when(gold.lead_days().isNull(), "unknown")
-    for name, last_day in LEAD_BANDS.items():
-        band = band.when(gold.lead_days() <= last_day, name)
-    totals = bookings.groupBy("booking_channel", "market_segment", band.otherwise("91+").alias("lead_band")).agg(
+    band = F.coalesce(banded(gold.lead_days(), LEAD_BANDS, beyond="91+"), F.lit("unknown"))
+    totals = bookings.groupBy("booking_channel", "market_segment", band.alias("lead_band")).agg(
         F.count("*").alias("total_bookings"),
         F.count_if(gold.is_cancelled()).alias("cancelled_bookings"),
         or_zero(sum_if(gold.is_cancelled(), "total_amount")).alias("cancelled_amount"),

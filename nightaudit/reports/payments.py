@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import month_label, month_start
-from nightaudit.functions.numbers import or_zero, sum_if
+from nightaudit.functions.numbers import banded, or_zero, sum_if
 from nightaudit.operators.frames import stacked
 from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold
@@ -15,6 +17,8 @@ from nightaudit.schemas import MONEY, MONEY_SUM
 PAID = "Paid"
 FAILED = "Failed"
 REFUNDED = "Refunded"
+# Each band of a debt's age with its last day.
+AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
 
 
 def with_payment_totals(bookings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -43,6 +47,39 @@ def balances(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def receivables(bookings: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """The unpaid balances of confirmed stays that had ended by a date, per hotel and band of days since check-out.
+
+    Payments made after that date do not count; those without a date do.
+    """
+    ended = bookings.where(gold.is_confirmed() & (F.col("checkout_date") <= as_of))
+    received = payments.where(F.isnull("payment_date") | (F.col("payment_date") <= as_of))
+    owed = F.col("total_amount") - F.col("paid") + F.col("refunded")
+    age = banded(F.datediff(F.lit(as_of), "checkout_date"), AGE_BANDS, beyond="91+").alias("age_band")
+    debts = with_payment_totals(ended, received).where(owed > 0).groupBy("hotel_id", age)
+    return debts.agg(F.count("*").alias("open_bookings"), F.sum(owed).cast(MONEY_SUM).alias("amount_owed"))
+
+
+def duplicate_charges(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Bookings with equal successful payments under different ids that hold more than their total after refunds.
+
+    Two equal instalments that add up to the total are no fault. ``refund_due`` is the part of the excess that the
+    repeats explain.
+    """
+    amounts = payments.groupBy("booking_id", "payment_status", "paid_amount").count()
+    repeats = F.when(_has_status(PAID), F.col("count") - 1)
+    held = F.when(_has_status(PAID), F.col("count")).when(_has_status(REFUNDED), -F.col("count"))
+    accounts = amounts.groupBy("booking_id").agg(
+        F.sum(repeats).alias("repeated_charges"),
+        F.sum(repeats * F.col("paid_amount")).cast(MONEY_SUM).alias("repeated_amount"),
+        F.sum(held * F.col("paid_amount")).cast(MONEY_SUM).alias("net_paid"),
+    )
+    charged = lookup(bookings, accounts.where("repeated_amount > 0"), "booking_id", how="inner")
+    refund_due = F.least("repeated_amount", F.col("net_paid") - F.col("total_amount")).cast(MONEY_SUM)
+    shown = ["booking_id", "hotel_id", "total_amount", "net_paid", "repeated_charges"]
+    return charged.where("net_paid > total_amount").select(*shown, refund_due.alias("refund_due"))
+
+
 def net_cash(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Cash by month of payment beside revenue by month of check-in. Payments without a date form a row of their own."""
     cash = payments.select(month_start("payment_date").alias("month"), "payment_status", "paid_amount")

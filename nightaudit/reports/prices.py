@@ -22,6 +22,11 @@ def list_rates(room_types: DataFrame) -> DataFrame:
     return room_types.groupBy(*PRODUCT).agg(F.max("base_rate").alias("base_rate"))
 
 
+def usual_prices(bookings: DataFrame) -> DataFrame:
+    """The median price of each hotel and room type, as ``usual_price``."""
+    return exact_quantiles(bookings, PRODUCT, PRICE, {"usual_price": Fraction(1, 2)}).drop("group_size")
+
+
 def against_list_rate(bookings: DataFrame, room_types: DataFrame) -> DataFrame:
     """The rate per room-night that each hotel achieved for a room type, and how it compares with the list rate."""
     priced = lookup(bookings.where(gold.is_confirmed()), list_rates(room_types), *PRODUCT)

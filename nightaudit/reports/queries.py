@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.plans import gold
+from nightaudit.plans.entities import PAYMENTS
 from nightaudit.reports import demand, occupancy, payments, prices, revenue
 from nightaudit.warehouse import open_data
 
 
 def kpi_trend_series(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly series behind the bookings, revenue and ADR charts, in long form."""
-    return gold.trend_series(gold.monthly_revenue(open_data(spark, folder).bookings))
+    return gold.trend_series(open_data(spark, folder).reported_revenue())
 
 
 def hotel_monthly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +69,19 @@ def lead_time_cancellation(spark: SparkSession, folder: str) -> DataFrame:
 def booking_payment_balance(spark: SparkSession, folder: str) -> DataFrame:
     """What is still owed, or was overpaid, on every clean booking."""
     data = open_data(spark, folder)
-    return payments.balances(data.bookings, data.payments)
+    return payments.balances(data.bookings, data.clean_or_orphaned(PAYMENTS))
+
+
+def receivables_aging(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """What each hotel was still owed for finished stays at the end of the reporting window, by age of the debt."""
+    data = open_data(spark, folder)
+    return payments.receivables(data.bookings, data.clean_or_orphaned(PAYMENTS), as_of or data.rules.window[1])
+
+
+def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that were charged the same amount more than once and have not had the excess back."""
+    data = open_data(spark, folder)
+    return payments.duplicate_charges(data.bookings, data.clean_or_orphaned(PAYMENTS))
 
 
 def monthly_net_cash(spark: SparkSession, folder: str) -> DataFrame:

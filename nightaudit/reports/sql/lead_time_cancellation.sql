@@ -10,6 +10,7 @@ SELECT booking_channel, market_segment,
        count(*) AS total_bookings,
        count(*) FILTER (booking_status = 'Cancelled') AS cancelled_bookings,
        coalesce(sum(total_amount) FILTER (booking_status = 'Cancelled'), 0)::DECIMAL(28, 2) AS cancelled_amount,
-       ((20000 * cancelled_bookings + total_bookings) // (2 * total_bookings) * 0.0001)::DECIMAL(5, 4) AS cancellation_rate
+       ((20000 * cancelled_bookings + total_bookings) // (2 * total_bookings) * 0.0001)::DECIMAL(5, 4)
+           AS cancellation_rate
 FROM (SELECT *, checkin_date - booking_date AS lead_days FROM silver_bookings)
 GROUP BY booking_channel, market_segment, lead_band

@@ -37,6 +37,11 @@ def split_records(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_fields)
 
 
+def first_record(text: Column) -> Column:
+    """The unquoted fields of the text's header; a single empty one if it has none."""
+    return _split_fields(F.regexp_extract(text, _RECORD, 0))
+
+
 def fits_width(record: Column, width: int) -> Column:
     """Whether the text is one well-quoted record of at most ``width`` fields."""
     return record.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+[\r\n]*+\z")

@@ -38,7 +38,7 @@ def city_occupancy(warehouse: Warehouse, raw_inventory: DataFrame) -> StreamJob:
         weeks = located.groupBy("city", week_start("date").alias("week_start")).agg(*gold.room_totals())
         table.merge(table.plus(weeks).withColumn("occupancy_rate", gold.occupancy_rate()), number=batch_id + 1)
 
-    valid = silver.normalised(ROOM_INVENTORY, raw_inventory).where(silver.passes_checks(ROOM_INVENTORY, warehouse.rules))
+    valid = silver.clean_table(ROOM_INVENTORY, raw_inventory, None, warehouse.rules)
     return StreamJob(warehouse, name, valid.writeStream.foreachBatch(add), table.read_or_empty)
 
 

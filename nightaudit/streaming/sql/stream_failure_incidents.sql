@@ -1,6 +1,7 @@
 WITH moments AS (
     SELECT step, dataset, started_at, count(*) AS failures,
-           started_at > lag(started_at) OVER (PARTITION BY step, dataset ORDER BY started_at) + INTERVAL 10 MINUTES AS opens
+           started_at > lag(started_at) OVER (PARTITION BY step, dataset ORDER BY started_at) + INTERVAL 10 MINUTES
+               AS opens
     FROM past_run_log
     WHERE status = 'failed' AND started_at IS NOT NULL
     GROUP BY step, dataset, started_at

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightaudit import schemas
-from nightaudit.plans import rejects, silver
+from nightaudit.plans import gold, rejects, silver
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.rules import Rules
 from nightaudit.sources.scratch import materialized, scratch_folder
@@ -38,6 +38,10 @@ class HotelData(ABC):
     def clean(self, entity: Entity) -> DataFrame:
         """The entity's deduplicated, validated rows."""
 
+    @abstractmethod
+    def reported_revenue(self) -> DataFrame:
+        """The monthly revenue table behind the dashboard."""
+
     @abstractmethod
     def run_events(self) -> DataFrame:
         """The run log of earlier runs."""
@@ -50,6 +54,10 @@ class HotelData(ABC):
         """``clean``, for a job that reads the table several times: the rows come from storage, not from a plan."""
         return self.clean(entity)
 
+    def clean_or_orphaned(self, entity: Entity) -> DataFrame:
+        """``clean``, for a job that joins the rows to their clean parent anyway and so does not mind orphans."""
+        return self.clean(entity)
+
     def clean_parent(self, entity: Entity) -> DataFrame | None:
         return self.clean(entity.parent) if entity.parent else None
 
@@ -101,6 +109,12 @@ class Extract(HotelData):
         self._clean_plans[entity] = materialized(self.clean(entity))
         return self._clean_plans[entity]
 
+    def clean_or_orphaned(self, entity: Entity) -> DataFrame:
+        return silver.clean_table(entity, self.raw(entity), None, self.rules)
+
+    def reported_revenue(self) -> DataFrame:
+        return gold.monthly_revenue(self.bookings)
+
     def run_events(self) -> DataFrame:
         return self._read("past_run_log", schemas.RUN_LOG)
 
@@ -177,6 +191,9 @@ class Warehouse(HotelData):
     def clean(self, entity: Entity) -> DataFrame:
         return self.silver(entity).read()
 
+    def reported_revenue(self) -> DataFrame:
+        return self.monthly_revenue.read()
+
     def run_events(self) -> DataFrame:
         return self.run_log.read()
 
@@ -206,9 +223,9 @@ class Warehouse(HotelData):
         return built
 
     def create_views(self) -> None:
-        """Make the built tables available to ``spark.sql``, each under its ``view_name``."""
+        """Make the built tables available to ``spark.sql``, where ``silver.hotels`` is called ``silver_hotels``."""
         for name, rows in self.tables().items():
-            rows.createOrReplaceTempView(view_name(name))
+            rows.createOrReplaceTempView(name.replace(".", "_"))
 
     def superseded(self) -> list[str]:
         """The folders of table versions that no new reader uses. Expiring them is left to the storage's owner."""
@@ -216,11 +233,6 @@ class Warehouse(HotelData):
         return [folder for path in paths for folder in superseded(self.spark, path)]
 
 
-def view_name(table: str) -> str:
-    """The name of a table such as ``silver.hotels`` where there are no layers: ``silver_hotels``."""
-    return table.replace(".", "_")
-
-
 def open_data(spark: SparkSession, folder: str) -> HotelData:
     """The warehouse at the folder if a run has ever been logged there, and otherwise the folder as an extract."""
     is_warehouse = Location(spark, f"{folder}/audit/etl_run_log").exists()

@@ -84,22 +84,28 @@ class RunLog:
         self._table.append(events.withColumn("message", clipped("message", MESSAGE_LENGTH)))
 
     def start_run(self, now: datetime | None = None) -> Run:
-        """A run with an id that this log has not handed out before. If the second is taken, it gets the next free one."""
+        """A run with an id that this log has not handed out before: that of the next free second."""
         run = Run(now or utc_now())
         while not Location(self._table.spark, f"{self._table.path}/_run_ids/{run.id}").claim():
             run = Run(run.started_at + timedelta(seconds=1))
         return run
 
     @contextmanager
-    def step(self, run: Run, step: str) -> Iterator[StepRecord]:
-        """Log the block as one step of the run. An error is logged as the step's failure and raised again."""
+    def recording(self, run: Run, step: str) -> Iterator[StepRecord]:
+        """Gather the events that the block notes and append them in one write, also if the block fails."""
         record = StepRecord(run, step)
         try:
             yield record
-        except BaseException as error:
-            record.note(WHOLE_STEP[step], FAILED, str(error) or type(error).__name__)
-            raise
-        else:
-            record.note(WHOLE_STEP[step], SUCCESS, record.message)
         finally:
             self.append(literal_frame(self._table.spark, record.events, RUN_LOG).coalesce(1))
+
+    @contextmanager
+    def step(self, run: Run, step: str) -> Iterator[StepRecord]:
+        """``recording``, with a last event for the step as a whole. An error is logged and raised again."""
+        with self.recording(run, step) as record:
+            try:
+                yield record
+            except BaseException as error:
+                record.note(WHOLE_STEP[step], FAILED, str(error) or type(error).__name__)
+                raise
+            record.note(WHOLE_STEP[step], SUCCESS, record.message)

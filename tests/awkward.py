@@ -1,4 +1,4 @@
-"""Made-up rows that are as awkward as the schemas allow: few ids, many ties, nulls anywhere and values at the limits."""
+"""Made-up rows as awkward as the schemas allow: few ids, many ties, nulls anywhere and values at the limits."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     outcomes = {"started_at": [*TIMES, None], "ended_at": [*TIMES, None], "status": ["success", "failed", "Failed"]}
     loads = {"checksum": ["aa", "bb", None], "row_count": [0, 5, None]}
     stored = varied(booking, 40, {"booking_id": booking_ids}, {k: BOOKING_VALUES[k] for k in list(BOOKING_VALUES)[:10]})
-    contents = ["", "\N{BOM}\r\n", 'hotel_id\n"open', "city,city\na,b", "hotel_id\na,", "total_rooms\n 3.0 \r+4", "x" * 2000]
+    contents = ["", "\N{BOM}\r\n", 'hotel_id\n"open', "city,city\na,b", "hotel_id\na,"]
+    contents += ["total_rooms\n 3.0 \r+4", "x" * 2000]
     return {
         "hotels_raw": [hotel(), hotel(hotel_id="H2", city="mumbai"), hotel(hotel_id="H3", total_rooms=900), {}]
         + varied(hotel, 80, {"hotel_id": ids("X", 30)}, {"hotel_name": names, "city": CITIES, "total_rooms": sizes}),

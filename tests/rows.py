@@ -63,7 +63,8 @@ def room_count(**changes) -> dict:
 
 
 def message(**changes) -> dict:
-    return {"message_id": 1, "sent_at": "2025-08-01 09:00:00", "received_at": "2025-08-01 09:00:05"} | booking() | changes
+    envelope = {"message_id": 1, "sent_at": "2025-08-01 09:00:00", "received_at": "2025-08-01 09:00:05"}
+    return envelope | booking() | changes
 
 
 def landed_file(**changes) -> dict:

@@ -39,7 +39,8 @@ def test_a_run_adds_its_rejects_and_leaves_the_history_alone(spark, extracts, ex
     stored = queries.reject_table_append(spark, folder)
     is_new = "run_id = '20260901T020000Z' AND rejected_at = TIMESTAMP_NTZ '2026-09-01 02:00:00'"
     assert bag(stored.where(f"NOT ({is_new})")) == bag(Extract(spark, folder).reject_history().drop("row_data"))
-    expected = {tuple(row.values())[:3]: row["row_count"] for row in run_sql(statement("reject_counts"), folder).to_pylist()}
+    counts = run_sql(statement("reject_counts"), folder).to_pylist()
+    expected = {(row["source_table"], row["target_table"], row["reason"]): row["row_count"] for row in counts}
     assert bag(stored.where(is_new), "source_table", "target_table", "reason") == expected
     assert set(bag(stored, "rejected_id").values()) <= {1}
 
@@ -56,8 +57,8 @@ def test_replay_reads_stored_json_strictly(spark):
 
     # The damaged JSON is made up for the test.
     unreadable = [None, "", "null", "3", '"text"', "[]", f"[{stored()}]", stored()[:-1], stored() + " x", stored() * 2]
-    unreadable += [f"{stored()}, {stored()}", f"{stored()}] x", "{'booking_id': 'B1'}", stored(total_amount=float("nan"))]
-    unreadable += [stored(nights=value) for value in (1.5, 2**31, "3", True, [3])]
+    unreadable += [f"{stored()}, {stored()}", f"{stored()}] x", "{'booking_id': 'B1'}"]
+    unreadable += [stored(nights=value) for value in (1.5, 2**31, "3", True, [3], float("nan"))]
     unreadable += [stored(total_amount=0.001), stored(checkin_date="2025-02-30"), stored(booking_date=20250801)]
     expected = dict.fromkeys(unreadable, ("unreadable", None, None)) | {
         f" {stored(booking_id=' B1 ', extra={'a': 1}, nights=3.0)}\n": ("accepted", "B1", 3000),

@@ -71,4 +71,5 @@ def test_restating_leaves_closed_months_and_can_be_repeated(warehouse, rows):
     now = rows(booking(checkin_date=JULY, total_amount=1), booking(checkin_date=SEPTEMBER, total_amount=2))
     for _ in range(2):
         restate_months(warehouse, now, [date(2025, 8, 15), SEPTEMBER])
-        assert bag(warehouse.monthly_revenue.read(), "month", "total_revenue") == Counter([(JULY, 3000), (SEPTEMBER, 2)])
+        stored = bag(warehouse.monthly_revenue.read(), "month", "total_revenue")
+        assert stored == Counter([(JULY, 3000), (SEPTEMBER, 2)])

@@ -156,7 +156,7 @@ def test_the_price_index_is_the_least_squares_fit(spark):
         for product, day, price in [*sales, (7, 183, 500)]
     ]
     stays.append(booking(hotel_id="H7", checkin_date=first, booking_status="Cancelled"))
-    found = {row.checkin_date: row.price_index for row in price_index(frame(spark, BOOKINGS, stays), Rules.window).collect()}
+    found = dict(price_index(frame(spark, BOOKINGS, stays), Rules.window).drop("bookings").collect())
     assert found.pop(date(2025, 12, 31)) is None
     assert found == pytest.approx(expected, rel=1e-9)
 
@@ -179,7 +179,8 @@ def test_planted_anomalies_come_first_with_their_reasons(spark):
         booking(booking_id="total_for_stay", total_amount=0),
         *(booking(booking_id=name) for name in ("share_paid", "share_refunded", "failed_payments")),
     ]
-    payments += [payment(booking_id="share_paid")] * 2 + [payment(booking_id="share_refunded", payment_status="Refunded")]
+    payments += [payment(booking_id="share_paid")] * 2
+    payments += [payment(booking_id="share_refunded", payment_status="Refunded")]
     payments += [payment(booking_id="failed_payments", payment_status="Failed")] * 6
     ranked = anomaly_scores(frame(spark, BOOKINGS, stays), frame(spark, PAYMENTS, payments)).collect()
     assert len(ranked) == len(stays)

@@ -27,7 +27,8 @@ def pairs_frame(spark, pairs):
 
 def test_first_per_key_keeps_one_row_of_each_key_including_null(spark):
     rows = pairs_frame(spark, [("a", 1), ("a", 2), ("a", 2), ("a", None), ("b", None), (None, 1), (None, 3)])
-    assert bag(first_per_key(rows, ["key"], [F.desc_nulls_last("value")])) == Counter([("a", 2), ("b", None), (None, 3)])
+    firsts = first_per_key(rows, ["key"], [F.desc_nulls_last("value")])
+    assert bag(firsts) == Counter([("a", 2), ("b", None), (None, 3)])
 
 
 def test_joins_keep_repeats_and_never_match_null_keys(spark):
@@ -36,7 +37,8 @@ def test_joins_keep_repeats_and_never_match_null_keys(spark):
     assert bag(lookup(rows, table, "key")) == {("a", 1, 10): 2, ("b", 2, None): 1, (None, 3, None): 1}
     assert bag(keep_known(rows, table, "key")) == {("a", 1): 2}
     assert bag(keep_unknown(rows, table, "key")) == {("b", 2): 1, (None, 3): 1}
-    assert bag(flag_known(rows, table, "key", "known"), "value", "known") == {(1, True): 2, (2, False): 1, (3, False): 1}
+    flagged = flag_known(rows, table, "key", "known")
+    assert bag(flagged, "value", "known") == {(1, True): 2, (2, False): 1, (3, False): 1}
 
 
 def test_looking_back_carries_values_across_blocks(spark):

@@ -63,7 +63,9 @@ def test_a_landed_file_is_split_into_records_once(data, plan_of):
 
 @pytest.mark.parametrize("job", [silver.clean_table, rejects.rejected_rows])
 def test_a_hot_hotel_is_split_when_hotels_are_too_many_to_broadcast(spark, plan_of, job):
-    hotels = spark.range(3000).selectExpr("string(id) AS hotel_id", "'' AS hotel_name", "'Delhi' AS city", "50 AS total_rooms")
+    hotels = spark.range(3000).selectExpr(
+        "string(id) AS hotel_id", "'' AS hotel_name", "'Delhi' AS city", "50 AS total_rooms"
+    )
     counts = spark.range(0, 120_000, numPartitions=16).select(
         F.expr("string(if(id % 3 = 0, 0, id % 3001)) AS hotel_id"),
         F.expr("DATE '2025-07-01' + pmod(hash(id), 184) AS date"),

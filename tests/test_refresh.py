@@ -18,6 +18,7 @@ from nightaudit.cli import export, report, update
 from nightaudit.cli.refresh import main
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS
 from nightaudit.refresh.status import compare_tables, load_manifest, step_status
+from nightaudit.sources.csv_text import CsvInputError
 from nightaudit.sources.tables import TableNotBuiltError
 from tests.rows import bag, booking, frame, hotel, payment, room_count, room_type
 
@@ -96,7 +97,7 @@ def test_exports(refreshed, tmp_path, capsys):
     export.main(["--warehouse", refreshed.root, "sql", "SELECT revpar + 1 FROM gold_dashboard_monthly"])
     export.main(["--warehouse", refreshed.root, "database", "silver.bookings", "audit.etl_run_log"])
     printed = capsys.readouterr().out
-    assert "1801.00" in printed and "silver_bookings: 2 rows" in printed
+    assert "1801.00" in printed and "silver.bookings: 2 rows" in printed
 
 
 @pytest.mark.parametrize("arguments", [["rebuild"], ["all"]])
@@ -106,7 +107,9 @@ def test_unknown_or_incomplete_commands_are_refused(arguments, tmp_path):
 
 
 # The impossible date is made up for the test.
-@pytest.mark.parametrize(("bookings", "complaint"), [(None, "Missing"), ([booking(booking_date="2025-02-30")], "02-30")])
+@pytest.mark.parametrize(
+    ("bookings", "complaint"), [(None, "Missing"), ([booking(booking_date="2025-02-30")], "02-30")]
+)
 def test_a_load_stops_at_the_first_bad_input(warehouse, inputs, tmp_path, bookings, complaint):
     manifest = load_manifest(warehouse, refresh.load_bronze(warehouse, inputs))
     assert tuple(manifest.where("load_order = 1").first())[:6] == ("hotels_raw", 1, "success", 3, 1, 36)
@@ -128,6 +131,16 @@ def test_a_load_stops_at_the_first_bad_input(warehouse, inputs, tmp_path, bookin
     assert complaint in events["bookings_raw"].message
 
 
+def test_reloading_one_table_logs_just_that_table(warehouse, inputs):
+    for _ in range(2):
+        refresh.reload_table(warehouse, HOTELS, f"{inputs}/hotels_raw.csv")
+    with pytest.raises(CsvInputError):
+        refresh.reload_table(warehouse, HOTELS, f"{inputs}/payments_raw.csv")
+    assert warehouse.raw(HOTELS).count() == 3
+    events = bag(warehouse.run_events(), "dataset", "status", "length(checksum)")
+    assert events == {("hotels_raw", "success", 64): 2, ("hotels_raw", "failed", 64): 1}
+
+
 def test_a_refresh_that_broke_in_silver_resumes_from_stored_bronze(warehouse, inputs, monkeypatch):
     def break_at_bookings(entity):
         if entity is BOOKINGS:
@@ -137,7 +150,8 @@ def test_a_refresh_that_broke_in_silver_resumes_from_stored_bronze(warehouse, in
     monkeypatch.setattr(warehouse, "cleaned_afresh", break_at_bookings)
     with pytest.raises(RuntimeError):
         refresh.run_command("all", warehouse, inputs)
-    assert bag(warehouse.run_events().where("status = 'failed'"), "step", "message") == {("build_silver", "x" * 1000): 1}
+    failures = warehouse.run_events().where("status = 'failed'")
+    assert bag(failures, "step", "message") == {("build_silver", "x" * 1000): 1}
     assert not warehouse.tables("gold")
 
     monkeypatch.undo()
