@@ -4,31 +4,42 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.audit import queries as audit
 from nightaudit.cli.common import parser_for, preview
+from nightaudit.incremental import queries as incremental
+from nightaudit.landing import queries as landing
 from nightaudit.models import queries as models
 from nightaudit.quality import queries as quality
+from nightaudit.refresh import queries as refresh
 from nightaudit.reports import queries as reports
 from nightaudit.session import build_session
 from nightaudit.sources.csv_files import write_csv
+from nightaudit.streaming import queries as streaming
 
 
-def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
-        for module in (reports, quality, audit, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    known = available_reports()
-    listing = "\n".join(f"  {name:28}{inspect.getdoc(report).splitlines()[0]}" for name, report in known.items())
-    parser = parser_for(__doc__, f"reports:\n{listing}")
+    groups = {
+        "reports": queries_in(reports, quality, audit, models),
+        "for extract folders only": queries_in(landing, refresh, incremental, streaming),
+    }
+    known, listing = {}, []
+    for title, queries in groups.items():
+        known |= queries
+        listing += [f"\n{title}:", *(f"  {name:28}{query.__doc__.splitlines()[0]}" for name, query in queries.items())]
+    parser = parser_for(__doc__, "\n".join(listing))
     parser.add_argument("report", choices=known, metavar="REPORT")
     parser.add_argument("--data", required=True, help="a warehouse or an extract folder")
     parser.add_argument("--out", help="a new folder for the whole result; without it, the first rows are printed")

@@ -21,6 +21,7 @@ from nightaudit import schemas
 from nightaudit.cli.common import warehouse_parser
 from nightaudit.plans.entities import BOOKINGS
 from nightaudit.session import build_session
+from nightaudit.sources.file_streams import file_stream
 from nightaudit.streaming import bookings, intake, monitors
 from nightaudit.streaming.job import StreamJob
 from nightaudit.warehouse import Warehouse
@@ -61,7 +62,7 @@ def _job(warehouse: Warehouse, name: str, folders: Sequence[str]) -> StreamJob:
         return intake.ingest_files(warehouse, BOOKINGS, *folders)
     define, stream_schemas = _PARQUET_JOBS[name]
     sources = zip(stream_schemas, folders, strict=True)
-    return define(warehouse, *(warehouse.spark.readStream.schema(schema).parquet(path) for schema, path in sources))
+    return define(warehouse, *(file_stream(warehouse.spark, schema).parquet(path) for schema, path in sources))
 
 
 if __name__ == "__main__":

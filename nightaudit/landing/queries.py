@@ -44,6 +44,14 @@ def file_checksum(spark: SparkSession, folder: str) -> DataFrame:
     return files.fingerprints(Extract(spark, folder).landed_files())
 
 
+def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log as it stands once the outcome of every landed file is recorded in it. Works on a copy."""
+    data, log = Extract(spark, folder), Warehouse.temporary(spark).run_log
+    log.adopt(data.run_events())
+    log.append(deliveries.load_events(data.landed_files()))
+    return log.read()
+
+
 def database_roundtrip(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Acceptance check for a database: load raw payments into it twice and return what it then holds.
 

@@ -30,7 +30,8 @@ def anomaly_scores(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     Each trait adds the log of how much rarer the booking's value is than the commonest one among bookings of the
     same status. A booking that is ordinary in every way scores 0 and has no reason.
     """
-    shown = ["booking_id", "hotel_id", "booking_status", PRICE, "usual_price", "total_amount", "paid", "refunded"]
+    prices = ["nights", PRICE, "usual_price", "total_amount"]
+    shown = ["booking_id", "hotel_id", "booking_status", *prices, "paid", "refunded", "failed_attempts"]
     bins = {name: _bin(value) for name, value in _traits().items()}
     facts = lookup(with_payment_totals(bookings, payments), usual_prices(bookings), *PRODUCT)
     binned = materialized(facts.select(*shown, *(value.alias(name) for name, value in bins.items())))
@@ -48,17 +49,20 @@ def anomaly_scores(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 def _traits() -> dict[str, Column]:
     """What is looked at, each scaled so that one unit is one bin."""
 
-    def log_ratio(amount: str, expected: str) -> Column:
-        return F.expr(f"ln((double({amount}) + 1) / (double({expected}) + 1))")
+    def share(amount: str, expected: Column) -> Column:
+        return (F.col(amount).cast("double") + 1) / (expected.cast("double") + 1)
 
+    # A mistyped number of nights is one oddity, so the other traits use whichever length makes more sense.
+    stated, by_dates = F.col("nights"), F.datediff("checkout_date", "checkin_date")
+    gap_stated, gap_by_dates = (F.log(share("total_amount", F.col(PRICE) * nights)) for nights in (stated, by_dates))
     return {
-        "price_for_room": log_ratio(PRICE, "usual_price") * 4,
-        "total_for_stay": log_ratio("total_amount", f"{PRICE} * nights") * 4,
-        "share_paid": F.exp(log_ratio("paid", "total_amount")) * 4,
+        "price_for_room": F.log(share(PRICE, F.col("usual_price"))) * 4,
+        "total_for_stay": F.when(F.abs(gap_by_dates) < F.abs(gap_stated), gap_by_dates).otherwise(gap_stated) * 4,
+        "share_paid": share("paid", F.col("total_amount")) * 4,
         "share_refunded": F.expr("double(refunded) / (double(paid) + 1)") * 4,
         "failed_payments": F.col("failed_attempts"),
-        "length_of_stay": F.log2("nights"),
-        "nights_against_dates": F.col("nights") - F.datediff("checkout_date", "checkin_date"),
+        "length_of_stay": F.log2(F.greatest(F.least(stated, by_dates), F.lit(1))),
+        "nights_against_dates": F.signum(stated - by_dates),
         "lead_time": F.floor(lead_days() / 30),
     }
 

@@ -65,6 +65,7 @@ def _publish_in_order(loads: Sequence[DatasetLoad], record: StepRecord) -> None:
             for unwanted in loads[position:]:
                 if unwanted.staged:
                     unwanted.staged.discard()
+            load.error.add_note(f"The load stopped at {dataset}, read from {load.path}")
             raise load.error
         load.staged.publish()
         message = LOADED_MESSAGE % (load.row_count, dataset, load.path)

@@ -7,14 +7,14 @@ tables in use.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.operators.frames import literal_frame
+from nightaudit.operators.frames import literal_frame, stacked
 from nightaudit.plans import gold, rejects
-from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
+from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.refresh import steps
 from nightaudit.refresh.status import compare_tables
 from nightaudit.rules import Rules
@@ -73,6 +73,14 @@ def rejects_room_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_rejects(Extract(spark, folder), ROOM_INVENTORY)
 
 
+def reject_table_append(spark: SparkSession, folder: str, at: datetime = datetime(2026, 9, 1, 2)) -> DataFrame:
+    """The folder's reject history, less the stored rows, as it stands after one more run at the given time."""
+    data, warehouse = Extract(spark, folder), Warehouse.temporary(spark)
+    warehouse.rejects.adopt(data.reject_history())
+    warehouse.rejects.append(stacked(map(data.reject_records, ENTITIES)), warehouse.run_log.start_run(at))
+    return warehouse.reject_history().drop("row_data")
+
+
 def gold_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, confirmed revenue and revenue per confirmed booking for each check-in month."""
     table = Warehouse.temporary(spark).monthly_revenue

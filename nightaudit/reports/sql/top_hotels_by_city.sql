@@ -1,7 +1,6 @@
 SELECT city, month, revenue_rank, hotel_id, total_revenue,
-
-           AS        ((((2000000 * total_revenue)::HUGEINT + city_cents) // nullif(2 * city_cents, 0))::BIGINT * 0.0001)::DECIMAL(5, 4)
-           AS city_share
+       ((((2000000 * total_revenue)::HUGEINT + city_cents) // nullif(2 * city_cents, 0))::BIGINT
+        * 0.0001)::DECIMAL(5, 4) AS city_share
 FROM (
     SELECT *,
            (row_number() OVER (PARTITION BY city, month ORDER BY total_revenue DESC, hotel_id))::INTEGER

@@ -19,7 +19,7 @@ def file_checksums(spark: SparkSession, path: str, in_memory_bytes: int = IN_MEM
     files = spark.read.format("binaryFile").load(path)
     fits = F.col("length") <= in_memory_bytes
     small = files.where(fits).select("path", "length", F.sha2("content", 256).alias("checksum"))
-    if all(file.size <= in_memory_bytes for file in Location(spark, path).data_files()):
+    if Location(spark, path).total_bytes() <= in_memory_bytes:
         return small
     large = files.where(~fits).select("path", "length", _streamed_sha256("_metadata.file_path").alias("checksum"))
     return small.unionByName(large)

@@ -8,16 +8,18 @@ from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nightaudit.functions.parsing import converted_or_fail, without_null_tokens
+from nightaudit.operators.frames import stacked
 from nightaudit.schemas import TEXT, schema_of
 from nightaudit.sources.csv_parts import cut_into_parts
 from nightaudit.sources.csv_text import CsvInputError, fits_width, has_unclosed_quote, without_byte_order_mark
+from nightaudit.sources.file_streams import file_stream
 from nightaudit.sources.scratch import scratch_folder
-from nightaudit.sources.storage import IN_MEMORY_BYTES, DataFile, Location
+from nightaudit.sources.storage import IN_MEMORY_BYTES, Location
 
 _MISSHAPEN = "_misshapen_record"
 _HEADER_BYTES = 64 * 1024
@@ -61,21 +63,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"Missing input: {path}")
-    files = [file for file in location.data_files() if file.size]
-    if not files:
+    first_file = next((file.path for file in location.data_files() if file.size), None)
+    if not first_file:
         raise CsvInputError(f"Empty input: {path}")
-    header = _read_header(Location(spark, files[0].path), schema)
+    header = _read_header(Location(spark, first_file), schema)
 
-    reader, paths = spark.read.schema(_text_schema(header.names)).options(**_READING), [path]
-    if _any_unclosed_quote(spark.read.text(path)) if options.multiline is None else options.multiline:
+    reader = spark.read.schema(_text_schema(header.names)).options(**_READING)
+    multiline = _any_unclosed_quote(spark.read.text(path)) if options.multiline is None else options.multiline
+    if multiline:
         # Naming the line end stops the parser from rewriting the line breaks inside quotes.
         reader = reader.options(multiLine=True, lineSep=header.line_end)
-        paths = _evenly_sized(spark, files, schema, options.cut_above) or paths
-        # The parser lets an open quote swallow the rest of a file without complaint if it is in the last column.
-        whole_files = spark.read.text(paths, wholetext=True).where(F.col("_metadata.file_size") <= IN_MEMORY_BYTES)
-        if _any_unclosed_quote(whole_files.withColumn("value", without_byte_order_mark(F.col("value")))):
-            raise CsvInputError(f"Unclosed quote in {path}")
-    return _conformed(reader.csv(paths), header.names, schema, options.date_format)
+        fields = _read_multiline(reader, location, schema, options.cut_above)
+    else:
+        fields = reader.csv(path)
+    return _conformed(fields, header.names, schema, options.date_format)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -84,7 +85,7 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: Cs
     A stream's layout is fixed before its files exist, so each header must name the schema's columns in order; any
     other header stops the stream.
     """
-    reader = spark.readStream.schema(_text_schema(schema.names))
+    reader = file_stream(spark, _text_schema(schema.names))
     fields = reader.options(**_READING, multiLine=options.multiline is not False).csv(folder)
     return _conformed(fields, schema.names, schema, options.date_format)
 
@@ -118,17 +119,23 @@ def _read_header(file: Location, schema: StructType) -> _Header:
     return _Header(names, first_line[2] or "\n")
 
 
-def _evenly_sized(spark: SparkSession, files: list[DataFile], schema: StructType, cut_above: int) -> list[str] | None:
-    """Paths to read instead of the files if some are larger than one core's share of the input; otherwise None."""
-    limit = max(cut_above, sum(file.size for file in files) / spark.sparkContext.defaultParallelism)
-    if all(file.size <= limit for file in files):
-        return None
-
-    def parts_of(path: str) -> str:
-        header = _read_header(Location(spark, path), schema)
-        return cut_into_parts(spark, path, ",".join(header.names), header.line_end)
-
-    return [parts_of(file.path) if file.size > limit else file.path for file in files]
+def _read_multiline(reader: DataFrameReader, source: Location, schema: StructType, cut_above: int) -> DataFrame:
+    """Read files in one task each, after cutting up those that exceed one core's share of the input."""
+    spark, file_size, total = source.spark, F.col("_metadata.file_size"), source.total_bytes()
+    # The parser lets an open quote swallow the rest of a file without complaint if it is in the last column.
+    contents = spark.read.text(source.path, wholetext=True).where(file_size <= cut_above)
+    if _any_unclosed_quote(contents.withColumn("value", without_byte_order_mark(F.col("value")))):
+        raise CsvInputError(f"Unclosed quote in {source.path}")
+
+    limit = max(cut_above, total // spark.sparkContext.defaultParallelism)
+    pieces = [reader.csv(source.path).where(file_size <= limit)]
+    if total > limit:
+        # There are fewer of these files than cores.
+        oversized = spark.read.format("binaryFile").load(source.path).where(file_size > limit).select("path")
+        for (file,) in oversized.collect():
+            header = _read_header(Location(spark, file), schema)
+            pieces.append(reader.csv(cut_into_parts(spark, file, ",".join(header.names), header.line_end)))
+    return stacked(pieces)
 
 
 def _any_unclosed_quote(texts: DataFrame) -> bool:

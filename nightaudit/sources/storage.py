@@ -42,7 +42,7 @@ class Location:
         return sorted(match.getPath().toString() for match in matches)
 
     def data_files(self) -> Iterator[DataFile]:
-        """This file, or the files in this folder that Spark would read."""
+        """This file, or the files in this folder that Spark would read. They are listed only as far as asked for."""
         listing = self._fs.listStatusIterator(self._path)
         while listing.hasNext():
             status = listing.next()
@@ -50,6 +50,9 @@ class Location:
             if not path.rpartition("/")[2].startswith(("_", ".")) and status.isFile():
                 yield DataFile(path, status.getLen())
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_start(self, length: int) -> bytes:
         """Up to ``length`` bytes from the start of the file, decompressed if its suffix names a codec."""
         codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())

@@ -118,8 +118,9 @@ class KeyedTable(SnapshotTable):
     """A table with one row per non-null key that also takes batches of inserts, updates and deletes.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table. Reading lays the changes
-    over the last full version, and after ``compact_after`` merges they are folded into a new full version. A deleted
-    row stays behind as a tombstone with its last values, which only ``entries`` and ``changes_since`` show.
+    over the last full version. Every ``compact_after`` merges they are folded into a new one, provided that they have
+    reached a tenth of its size. A deleted row stays behind as a tombstone with its last values, which only
+    ``entries`` and ``changes_since`` show.
     """
 
     def __init__(
@@ -145,10 +146,10 @@ class KeyedTable(SnapshotTable):
         return amounts.union(stored).groupBy(*self.keys).agg(*sums)
 
     def changes_since(self, number: int) -> DataFrame | None:
-        """Every row merged after the given version, or None if the table has been replaced as a whole since."""
+        """Every row merged after the given version; None if the table was replaced since or a merge has expired."""
         later = [version for version in self.versions() if version.number > number]
         merges = [version for version in later if not version.is_full]
-        if {version.number for version in merges} != {version.number for version in later}:
+        if later and len(merges) != later[-1].number - number:
             return None
         return self._scan(merges).drop(_VERSION)
 
@@ -161,8 +162,11 @@ class KeyedTable(SnapshotTable):
         versions = self.versions()
         number = number or (versions[-1].number + 1 if versions else 1)
         self._publish(rows, F.lit(False) if deleted is None else deleted, number, _CHANGES)
-        if len(versions) - _newest_full(versions) >= self.compact_after:
-            self.compact()
+        merges = len(versions) - _newest_full(versions)
+        if merges and merges % self.compact_after == 0:
+            full_bytes, *change_bytes = (Location(self.spark, each.folder).total_bytes() for each in self._current())
+            if sum(change_bytes) * 10 >= full_bytes:
+                self.compact()
 
     def compact(self) -> None:
         """Fold the merged batches into one full version with the same contents and number."""

@@ -9,6 +9,7 @@ import pytest
 
 from nightaudit import Extract, Rules
 from nightaudit.audit import quarantine, queries
+from nightaudit.refresh.queries import reject_table_append
 from nightaudit.schemas import HOTELS, REJECTED_ROWS
 from nightaudit.sqltext import statement
 from tests.oracle import run_sql
@@ -36,7 +37,7 @@ def test_reject_ids_stay_unique_over_runs_with_identical_rows(spark, warehouse,
 @pytest.mark.parametrize("extract", ["awkward", "empty"])
 def test_a_run_adds_its_rejects_and_leaves_the_history_alone(spark, extracts, extract):
     folder = extracts[extract]
-    stored = queries.reject_table_append(spark, folder)
+    stored = reject_table_append(spark, folder)
     is_new = "run_id = '20260901T020000Z' AND rejected_at = TIMESTAMP_NTZ '2026-09-01 02:00:00'"
     assert bag(stored.where(f"NOT ({is_new})")) == bag(Extract(spark, folder).reject_history().drop("row_data"))
     counts = run_sql(statement("reject_counts"), folder).to_pylist()

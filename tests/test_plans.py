@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit import Extract, Rules
+from nightaudit.cli.report import queries_in
 from nightaudit.landing import files
 from nightaudit.plans import gold, rejects, silver
 from nightaudit.plans.entities import BOOKINGS, HOTELS, ROOM_INVENTORY
@@ -81,7 +82,6 @@ def test_a_hot_hotel_is_split_when_hotels_are_too_many_to_broadcast(spark, plan_
 
 @pytest.mark.parametrize("module", [reports, quality], ids=["reports", "quality"])
 def test_no_query_pairs_all_rows_calls_python_or_sorts_in_one_task(data, plan_of, module):
-    for name, query in vars(module).items():
-        if getattr(query, "__module__", None) == module.__name__:
-            plan = plan_of(query(data.spark, data.folder))
-            assert not re.search(r"Cartesian|NestedLoop|Python|Sort .*\n.*Exchange SinglePartition", plan), name
+    for name, query in queries_in(module).items():
+        plan = plan_of(query(data.spark, data.folder))
+        assert not re.search(r"Cartesian|NestedLoop|Python|Sort .*\n.*Exchange SinglePartition", plan), name
