@@ -90,9 +90,10 @@ def ranked_row(entity: Entity) -> Column:
     return F.struct(*fields)
 
 
-def unranked(entity: Entity, rows: DataFrame, ranked: str, *extras: str) -> DataFrame:
-    """Back from a key column and a ``ranked_row`` column to the entity's own columns."""
-    return rows.selectExpr(*(n if n == entity.key else f"{ranked}.{n}" for n in entity.schema.names), *extras)
+def unranked(entity: Entity, key: Column, ranked: Column) -> Column:
+    """Back from a key and its ``ranked_row`` to a struct of the entity's own columns; null if there is no row."""
+    fields = [(key if name == entity.key else ranked[name]).alias(name) for name in entity.schema.names]
+    return F.when(ranked.isNotNull(), F.struct(*fields))
 
 
 def _tie_columns(entity: Entity) -> list[str]:

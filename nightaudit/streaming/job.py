@@ -13,11 +13,13 @@ from nightaudit.sources.tables import AppendTable
 from nightaudit.warehouse import Warehouse
 
 # State with an entry per message or booking belongs on disk, and should be checkpointed by its changes alone.
+# Keeping count of its rows would cost an extra read for every write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -87,5 +87,6 @@ def test_winners_depend_neither_on_row_order_nor_on_how_they_are_chosen(spark, e
     rows = awkward_rows()[entity.dataset]
     by_window = silver.winners(entity, silver.normalised(entity, frame(spark, entity.schema, rows)))
     mixed = silver.normalised(entity, frame(spark, entity.schema, rows[::-1] * 2).repartition(3))
-    best = silver.keyed(entity, mixed).groupBy(entity.key).agg(F.min(silver.ranked_row(entity)).alias("best"))
-    assert bag(silver.unranked(entity, best, "best")) == bag(by_window) == bag(silver.winners(entity, mixed))
+    smallest = silver.unranked(entity, F.col(entity.key), F.min(silver.ranked_row(entity))).alias("best")
+    by_minimum = silver.keyed(entity, mixed).groupBy(entity.key).agg(smallest).select("best.*")
+    assert bag(by_minimum) == bag(by_window) == bag(silver.winners(entity, mixed))
