@@ -23,23 +23,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, and for text also blanks, padding and greatest length.
 
     Each table is scanned once. Cells are counted per distinct value and everything else is derived from those counts.
+    A cell keeps its value in a slot of its own type, as turning dates and amounts into text would cost the most.
     """
+    types = dict.fromkeys([TEXT, *(field.dataType for rows in tables.values() for field in rows.schema)])
+    slots = {data_type: "text" if data_type == TEXT else f"slot_{number}" for number, data_type in enumerate(types)}
+    empty = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
     columns, cells = [], []
     for dataset, rows in tables.items():
         values = {}
         for field in rows.schema:
-            values[len(columns)] = {"value": F.col(field.name).cast(TEXT)}
+            values[len(columns)] = empty | {slots[field.dataType]: F.col(field.name)}
             columns.append((len(columns), dataset, field.name, field.dataType == TEXT))
         cells.append(rows.select(labelled_rows("column_no", values)))
 
-    counts = stacked(cells).groupBy("column_no", "value").agg(F.count("*").alias("cells"))
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in empty)
+    counts = stacked(cells).groupBy("column_no", *empty).agg(F.count("*").alias("cells"))
     measured = counts.groupBy("column_no").agg(
         F.expr("sum(cells) AS row_count"),
-        F.expr("sum(cells) FILTER (WHERE value IS NULL) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("sum(cells) FILTER (WHERE trim(value) = '') AS blank_count"),
-        F.expr("sum(cells) FILTER (WHERE trim(value) NOT IN ('', value)) AS padded_count"),
-        F.expr("max(length(value)) AS max_length"),
+        F.expr(f"sum(cells) FILTER (WHERE {is_null}) AS null_count"),
+        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+        F.expr("sum(cells) FILTER (WHERE trim(text) = '') AS blank_count"),
+        F.expr("sum(cells) FILTER (WHERE trim(text) NOT IN ('', text)) AS padded_count"),
+        F.expr("max(length(text)) AS max_length"),
     )
     names = schema_of(column_no=INT, dataset=TEXT, column_name=TEXT, is_text=BOOLEAN)
     described = literal_frame(measured.sparkSession, columns, names).join(measured, "column_no", "left")

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructField, StructType
 from nightaudit.functions.parsing import converted_or_fail, without_null_tokens
 from nightaudit.operators.frames import stacked
 from nightaudit.schemas import TEXT, schema_of
-from nightaudit.sources.csv_parts import cut_into_parts
-from nightaudit.sources.csv_text import CsvInputError, fits_width, has_unclosed_quote, without_byte_order_mark
+from nightaudit.sources.csv_parts import cut_into_parts, has_multiline_records, require_closed_quotes
+from nightaudit.sources.csv_text import CsvInputError, fits_width
 from nightaudit.sources.file_streams import file_stream
 from nightaudit.sources.scratch import scratch_folder
 from nightaudit.sources.storage import IN_MEMORY_BYTES, Location
@@ -57,8 +57,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     """A CSV file, or a folder of parts with the same header, as rows of the schema.
 
     Columns are bound by name. Absent columns, the missing fields of short records and null tokens are null. A missing
-    or empty input or an unknown column raises at once. A value that does not fit its type, or a record longer than
-    the header, fails the job that reads it.
+    or empty input, an unknown column or an unclosed quote raises at once. A value that does not fit its type, or a
+    record longer than the header, fails the job that reads it.
     """
     location = Location(spark, path)
     if not location.exists():
@@ -69,8 +69,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     header = _read_header(Location(spark, first_file), schema)
 
     reader = spark.read.schema(_text_schema(header.names)).options(**_READING)
-    multiline = _any_unclosed_quote(spark.read.text(path)) if options.multiline is None else options.multiline
+    multiline = has_multiline_records(spark, path) if options.multiline is None else options.multiline
     if multiline:
+        require_closed_quotes(spark, path, header.line_end)
         # Naming the line end stops the parser from rewriting the line breaks inside quotes.
         reader = reader.options(multiLine=True, lineSep=header.line_end)
         fields = _read_multiline(reader, location, schema, options.cut_above)
@@ -122,11 +123,6 @@ def _read_header(file: Location, schema: StructType) -> _Header:
 def _read_multiline(reader: DataFrameReader, source: Location, schema: StructType, cut_above: int) -> DataFrame:
     """Read files in one task each, after cutting up those that exceed one core's share of the input."""
     spark, file_size, total = source.spark, F.col("_metadata.file_size"), source.total_bytes()
-    # The parser lets an open quote swallow the rest of a file without complaint if it is in the last column.
-    contents = spark.read.text(source.path, wholetext=True).where(file_size <= cut_above)
-    if _any_unclosed_quote(contents.withColumn("value", without_byte_order_mark(F.col("value")))):
-        raise CsvInputError(f"Unclosed quote in {source.path}")
-
     limit = max(cut_above, total // spark.sparkContext.defaultParallelism)
     pieces = [reader.csv(source.path).where(file_size <= limit)]
     if total > limit:
@@ -138,10 +134,6 @@ def _read_multiline(reader: DataFrameReader, source: Location, schema: StructTyp
     return stacked(pieces)
 
 
-def _any_unclosed_quote(texts: DataFrame) -> bool:
-    return not texts.where(has_unclosed_quote(F.col("value"))).isEmpty()
-
-
 def _text_schema(names: list[str]) -> StructType:
     return schema_of(**dict.fromkeys([*names, _MISSHAPEN], TEXT))
 

@@ -1,8 +1,8 @@
-"""Cutting one very large CSV file with line breaks inside quotes into parts that can be read in parallel.
+"""Checking and cutting CSV files that have line breaks inside quotes, with many tasks per file.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside a
 quoted field. It can, however, work out where its block would end up in either case. Chaining those two answers from
-the start of the file shows which blocks begin with a new record; any other block is kept with the one before it.
+the start of the file shows which blocks begin with a new record, and whether the last quote is ever closed.
 """
 
 from __future__ import annotations
@@ -16,41 +16,68 @@ from nightaudit.sources.csv_text import CsvInputError, has_unclosed_quote
 from nightaudit.sources.scratch import scratch_folder
 
 
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """Whether some line of the input ends inside quotes. Text that is not UTF-8 fails the scan."""
+    return not spark.read.text(path).where(has_unclosed_quote(F.validate_utf8("value"))).isEmpty()
+
+
+def require_closed_quotes(spark: SparkSession, path: str, line_end: str) -> None:
+    """Raise if a file ends inside quotes. Spark's parser would take the rest of such a file as one last field."""
+    files = _chained(_block_endings(_lines(spark, path, line_end)), ["file"], order="block")
+    unclosed = files.where("from_outside").first()
+    if unclosed:
+        raise CsvInputError(f"Unclosed quote in {unclosed.file}")
+
+
 def cut_into_parts(spark: SparkSession, file: str, header: str, line_end: str) -> str:
-    """Rewrite the file as headed parts of whole records in scratch space, and return a pattern that matches them."""
-    separator = line_end[-1]
-    lines = spark.read.text(file, lineSep=separator).selectExpr(
-        "_metadata.file_block_start AS block", "monotonically_increasing_id() AS position", "value"
-    )
+    """Rewrite the file as headed parts of whole records in scratch space, and return a pattern that matches them.
+
+    A block that starts inside quotes stays in one part with the block before it.
+    """
+    lines = _lines(spark, file, line_end)
     parts, part, inside_quotes = [], 0, False
     # One small row for each task of the scan.
-    for block, from_outside, from_inside in sorted(_block_endings(lines).collect()):
+    for _, block, from_outside, from_inside in sorted(_block_endings(lines).collect()):
         part = part if inside_quotes else block
         parts.append((block, part))
         inside_quotes = from_inside if inside_quotes else from_outside
-    if inside_quotes:
-        raise CsvInputError(f"Unclosed quote in {file}")
 
     assignment = literal_frame(spark, parts, schema_of(block=BIGINT, part=BIGINT))
     headers = assignment.where("block = part AND part > 0").withColumn("value", F.lit(header + line_end[:-1]))
     grouped = stacked([headers, lines.join(assignment, "block")]).repartition(len(parts), "part")
     ordered = grouped.sortWithinPartitions("part", "block", F.asc_nulls_first("position"))
     folder = (scratch_folder(spark, "csv") / "parts").path
-    ordered.select("part", "value").write.partitionBy("part").text(folder, lineSep=separator)
+    ordered.select("part", "value").write.partitionBy("part").text(folder, lineSep=line_end[-1])
     return f"{folder}/*/part-*"
 
 
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Lines with their place in their file. Only the last character of a line end is cut off, so nothing is lost."""
+    return spark.read.text(path, lineSep=line_end[-1]).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "validate_utf8(value) AS value",
+    )
+
+
 def _block_endings(lines: DataFrame) -> DataFrame:
-    """For each block, whether it ends inside quotes if it starts outside them, and if it starts inside."""
+    """For each block, whether it ends inside quotes when entered ``from_outside`` them and ``from_inside``."""
     line = F.col("value")
-    endings = F.struct(
-        "position",
-        has_unclosed_quote(line).alias("from_outside"),
-        has_unclosed_quote(F.concat(F.lit('"'), line)).alias("from_inside"),
-    )
-    quoted_lines = F.sort_array(F.collect_list(F.when(line.contains('"'), endings)))
+    stays_inside = ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line))
+    endings = lines.withColumns({"from_outside": has_unclosed_quote(line), "from_inside": stays_inside})
+    return _chained(endings, ["file", "block"], order="position")
 
-    def after_line(inside: Column, ending: Column) -> Column:
-        return F.when(inside, ending["from_inside"]).otherwise(ending["from_outside"])
 
-    return lines.groupBy("block").agg(*(F.aggregate(quoted_lines, F.lit(start), after_line) for start in (False, True)))
+def _chained(endings: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Combine the endings of consecutive pieces: the lines of one block, or the blocks of one file."""
+    has_effect = F.expr("from_outside OR NOT from_inside")
+    pieces = F.sort_array(F.collect_list(F.when(has_effect, F.struct(order, "from_outside", "from_inside"))))
+
+    def after(inside: Column, piece: Column) -> Column:
+        return F.when(inside, piece["from_inside"]).otherwise(piece["from_outside"])
+
+    return endings.groupBy(*within).agg(
+        F.aggregate(pieces, F.lit(False), after).alias("from_outside"),
+        F.aggregate(pieces, F.lit(True), after).alias("from_inside"),
+    )

@@ -1,7 +1,7 @@
-"""Parquet tables that are replaced, appended to or merged into without a reader ever seeing half a write.
+"""Parquet tables that are appended to, replaced or merged into. A table has one writer at a time.
 
-Spark's overwrite mode empties a folder before it writes, so a failed job would leave no table. Here every write goes
-to a new numbered folder, which counts only once a marker file is put in it. A table has one writer at a time.
+Spark's overwrite mode empties a folder before it writes, so a failed job would leave no table. Here a replacement or
+a merge goes to a new numbered folder, which counts only once a marker file is put in it.
 """
 
 from __future__ import annotations

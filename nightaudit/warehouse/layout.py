@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from contextlib import suppress
 from functools import cached_property, partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +21,7 @@ from nightaudit.warehouse.run_log import RunLog
 
 _RULES_FILE = "silver/rules.json"
 _RULES_BYTES = 16 * 1024 * 1024
+_SPLIT_BYTES = 32 * 1024 * 1024
 
 
 class HotelData(ABC):
@@ -128,10 +128,10 @@ class Extract(HotelData):
     def landed_files(self) -> DataFrame:
         """Delivered CSV files, one per row, with their whole content."""
         files = self._read("csv_files", schemas.LANDED_FILES)
-        # Parsing a row costs far more than reading it, so a table too small to give every core a file is spread out.
+        # Parsing a row costs far more than reading it, so a table too small to give every core a split is spread out.
         cores = self.spark.sparkContext.defaultParallelism
-        parts = list(islice(Location(self.spark, f"{self.folder}/csv_files.parquet").data_files(), cores))
-        return files.repartition(cores, "file_id") if 0 < len(parts) < cores else files
+        is_small = Location(self.spark, f"{self.folder}/csv_files.parquet").total_bytes() < cores * _SPLIT_BYTES
+        return files.repartition(cores, "file_id") if is_small else files
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

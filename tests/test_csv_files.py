@@ -70,6 +70,13 @@ def test_bad_records_fail_the_read(load, record, complaint):
         load(f"{HEADER}H0,a,b,1\n{record}").collect()
 
 
+@pytest.mark.parametrize("first_name", [b"Inn", b'"Inn\nAnnexe"'])
+def test_text_in_another_encoding_is_refused_instead_of_garbled(spark, tmp_path, first_name):
+    (tmp_path / "input.csv").write_bytes(b"hotel_name\n" + first_name + b"\nCaf\xe9\n")
+    with pytest.raises(Exception, match="INVALID_UTF8"):
+        read_csv(spark, str(tmp_path), HOTELS)
+
+
 def test_another_date_format(load):
     rows = load("date\n31/12/2025\n", ROOM_INVENTORY, date_format="dd/MM/yyyy")
     assert bag(rows, "date") == {(date(2025, 12, 31),): 1}
