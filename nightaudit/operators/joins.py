@@ -7,22 +7,25 @@ Spark makes that split only if both inputs come straight from a shuffle and noth
 partitioning, which a plain join next to a ``groupBy`` on the same key does not satisfy. Joining on the key's hash as
 well as the key gives the join a partitioning of its own, so the split always applies and later aggregates combine
 their rows before they shuffle. The hash also makes a far better sort prefix than the ids do.
+
+In a session whose settings rule that split out, hot keys are salted instead, at the price of a counting pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.operators.salting import needs_salt, salted
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to ``rows``. Null keys match nothing."""
-    other_keys = [f"_other_{key}" for key in keys]
-    for key, other_key in zip(keys, other_keys, strict=True):
-        table = table.withColumnRenamed(key, other_key)
-    hashed = rows.withColumn("_hash", F.expr(f"xxhash64({', '.join(keys)})"))
-    equalities = [f"_hash = xxhash64({', '.join(other_keys)})", *(f"{key} = _other_{key}" for key in keys)]
-    return hashed.join(table, F.expr(" AND ".join(equalities)), how).drop("_hash", *other_keys)
+    if needs_salt(rows, table):
+        return _joined(*salted(rows, table, *keys), [*keys, "_salt"], how).drop("_salt")
+    return _joined(rows, table, keys, how)
 
 
 def keep_known(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -39,3 +42,12 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
     """All rows, with a ``flag`` that says whether their key is in ``table``, which has one row per key."""
     marked = lookup(rows, table.selectExpr(key, f"true AS {flag}"), key)
     return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    other_keys = [f"_other_{key}" for key in keys]
+    for key, other_key in zip(keys, other_keys, strict=True):
+        table = table.withColumnRenamed(key, other_key)
+    hashed = rows.withColumn("_hash", F.expr(f"xxhash64({', '.join(keys)})"))
+    equalities = [f"_hash = xxhash64({', '.join(other_keys)})", *(f"{key} = _other_{key}" for key in keys)]
+    return hashed.join(table, F.expr(" AND ".join(equalities)), how).drop("_hash", *other_keys)

@@ -60,7 +60,8 @@ def _outside(column: str, bounds: tuple) -> Column:
 
 
 def _unlisted(column: str, labels: tuple[str, ...]) -> Column:
-    return ~title_case(column).isin(*labels)
+    # The first test settles most rows and spares them the recasing.
+    return ~(F.col(column).isin(*labels) | title_case(column).isin(*labels))
 
 
 def _repaired_nights() -> Column:

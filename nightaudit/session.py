@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Fixed when the session starts. Call-site capture makes every Column operation several times slower, and a single
-# refresh compiles more classes than Spark's default cache of 100 holds.
+# These cannot be changed once the session has started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # With over 2,000 shuffle partitions Spark otherwise reports average block sizes, which hides a hot key from
+    # adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Capturing call sites makes every Column operation several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single refresh compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
@@ -24,6 +28,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 

@@ -31,8 +31,7 @@ class RejectTable:
         return self._table.read().drop(_MONTH)
 
     def of_run(self, run: Run) -> DataFrame:
-        month = run.started_at.date().replace(day=1)
-        return self._table.read().where((F.col(_MONTH) == month) & (F.col("run_id") == run.id)).drop(_MONTH)
+        return self._partition_of(run).read().where(F.col("run_id") == run.id)
 
     def adopt(self, history: DataFrame) -> None:
         """Take over complete records that were stored elsewhere, ids included."""
@@ -41,7 +40,12 @@ class RejectTable:
     def append(self, records: DataFrame, run: Run) -> None:
         """Add a run's reject records, each with the run's id and time and an id that no other record has."""
         stamps = {"rejected_id": self._new_ids(), "run_id": F.lit(run.id), "rejected_at": utc_literal(run.started_at)}
-        self.adopt(records.withColumns(stamps))
+        self._partition_of(run).append(records.withColumns(stamps))
+
+    def _partition_of(self, run: Run) -> AppendTable:
+        # A partitioned write would sort all records by month although they share one.
+        folder = f"{self._table.path}/{_MONTH}={run.started_at.date().replace(day=1)}"
+        return AppendTable(self._table.spark, folder, REJECTED_ROWS)
 
     def _new_ids(self) -> Column:
         """Ids beyond all stored ones, handed out without a shuffle. They are unique but not consecutive.

@@ -19,6 +19,8 @@ from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from tests.rows import bag, frame, session_settings
 
+WITHOUT_SPARKS_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def pairs_frame(spark, pairs):
     rows = [{"key": key, "value": value} for key, value in pairs]
@@ -31,7 +33,24 @@ def test_first_per_key_keeps_one_row_of_each_key_including_null(spark):
     assert bag(firsts) == Counter([("a", 2), ("b", None), (None, 3)])
 
 
-def test_joins_keep_repeats_and_never_match_null_keys(spark):
+@pytest.fixture(params=[{}, WITHOUT_SPARKS_HELP], ids=["adaptive", "salted"])
+def join_settings(request, spark):
+    with session_settings(spark, request.param):
+        yield
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_copies_of_a_hot_key_and_of_null_and_changes_no_result(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"
+    rows, table = spark.range(0, 9000, numPartitions=16).selectExpr(key), spark.range(500).selectExpr("id AS key", "id")
+    expected = bag(rows.join(table, "key", how))
+    with session_settings(spark, WITHOUT_SPARKS_HELP | {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup(rows, table, "key", how=how)
+        assert bag(joined) == expected
+        assert max(bag(joined, "spark_partition_id()").values()) < 1200
+
+
+def test_joins_keep_repeats_and_never_match_null_keys(spark, join_settings):
     rows = pairs_frame(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)])
     table = pairs_frame(spark, [("a", 10), ("c", 30), (None, 40)]).toDF("key", "extra")
     assert bag(lookup(rows, table, "key")) == {("a", 1, 10): 2, ("b", 2, None): 1, (None, 3, None): 1}
