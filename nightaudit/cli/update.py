@@ -2,6 +2,7 @@
 
   seed       start the live bookings and their revenue tables from bronze
   merge      merge a CSV file of new and amended bookings into them
+  recheck    admit or withdraw live bookings after silver was rebuilt with other hotels or rules
   reconcile  show, month by month, how far the reported revenue is behind the live bookings
   restate    bring chosen months of the reported revenue and dashboard up to date, leaving the others closed
 """
@@ -31,6 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("seed")
     commands.add_parser("merge").add_argument("file", help="a CSV file or folder with the booking columns")
+    commands.add_parser("recheck")
     commands.add_parser("reconcile")
     commands.add_parser("restate").add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
     args = parser.parse_args(argv)
@@ -46,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "merge":
         ledger.merge(materialized(read_csv(warehouse.spark, args.file, BOOKINGS.schema)))
         _catch_up(ledger)
+    elif args.command == "recheck":
+        ledger.recheck()
+        _catch_up(ledger)
     elif args.command == "reconcile":
         preview(reconcile_months(warehouse, ledger.bookings()).orderBy("month", "check_name"))
     else:

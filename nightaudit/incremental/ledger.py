@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.joins import lookup
@@ -22,7 +22,7 @@ class BookingLedger:
 
     An invalid winner is kept as a tombstone, so an older valid version that arrives later still loses to it. Since
     only the winning version matters, batches may come in any order and any number of times. Bookings are checked
-    against the warehouse's stored silver hotels; when those or the rules change, ``load`` the ledger again.
+    against the warehouse's stored silver hotels; when those or the rules change, call ``recheck``.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -41,14 +41,20 @@ class BookingLedger:
         """Insert, update or delete the bookings for which the batch has a better version than the stored one."""
         rows = silver.normalised(BOOKINGS, raw)
         held = self.table.entries(rows.select(BOOKINGS.key).distinct()).select(
-            BOOKINGS.key,
-            silver.ranked_row(BOOKINGS).alias("held"),
-            F.when(~F.col(DELETED), F.struct(*_SHARE.names)).alias("replaced"),
+            BOOKINGS.key, silver.ranked_row(BOOKINGS).alias("held"), _current_share().alias("replaced")
         )
         contest = lookup(silver.winners(BOOKINGS, rows), held, BOOKINGS.key)
         better = contest.where(F.isnull("held") | (silver.ranked_row(BOOKINGS) < F.col("held")))
         self.table.merge(self._judged(better), deleted=~F.col("valid"))
 
+    def recheck(self) -> None:
+        """Admit or withdraw the bookings whose validity has changed with the hotels or the rules.
+
+        Which version wins depends on neither, and tombstones keep their values, so no raw row is needed.
+        """
+        stored = self.table.entries().withColumn("replaced", _current_share())
+        self.table.merge(self._judged(stored).where(F.col("valid") == F.col(DELETED)), deleted=~F.col("valid"))
+
     def movements(self, since: int) -> DataFrame | None:
         """What entered (``sign`` 1) and left (``sign`` -1) the bookings after a version; None if they were reloaded."""
         changes = self.table.changes_since(since)
@@ -59,3 +65,7 @@ class BookingLedger:
 
     def _judged(self, winners: DataFrame) -> DataFrame:
         return silver.with_validity(BOOKINGS, winners, self.warehouse.hotels, self.warehouse.rules)
+
+
+def _current_share() -> Column:
+    return F.when(~F.col(DELETED), F.struct(*_SHARE.names))

@@ -132,8 +132,10 @@ class KeyedTable(SnapshotTable):
     def read(self) -> DataFrame:
         return self._overlaid().where(f"NOT {DELETED}").drop(DELETED, _VERSION)
 
-    def entries(self, wanted: DataFrame) -> DataFrame:
-        """The stored row or tombstone of each of the distinct keys in ``wanted``, with the ``DELETED`` flag."""
+    def entries(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The row or tombstone of every key, or of the distinct keys in ``wanted``, with the ``DELETED`` flag."""
+        if wanted is None:
+            return self._overlaid().drop(_VERSION)
         versions = self.versions()
         current = versions[_newest_full(versions) :]
         found = keep_known(self._scan(current), wanted, *self.keys)

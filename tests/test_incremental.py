@@ -8,8 +8,9 @@ import pytest
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup, restate_months
 from nightaudit.plans import gold
+from nightaudit.plans.entities import HOTELS
 from nightaudit.schemas import BOOKINGS
-from tests.rows import bag, booking, frame
+from tests.rows import bag, booking, frame, hotel
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
 
@@ -66,6 +67,17 @@ def test_the_rollup_catches_up_over_missed_merges_a_compaction_and_a_reload(ledg
     assert bag(rollup.read()) == {(AUGUST, 1, 0, 1, 5, 5): 1}
 
 
+def test_a_late_hotel_admits_its_bookings_and_a_dropped_one_withdraws_them(spark, ledger, rows):
+    rollup = RevenueRollup(ledger, per_hotel=True)
+    ledger.load(rows(*(booking(booking_id=f"B{number}", hotel_id=f"H{number}") for number in (1, 2, 3, 4))))
+    rollup.catch_up()
+    ledger.warehouse.silver(HOTELS).replace(frame(spark, HOTELS.schema, [hotel(), hotel(hotel_id="H3")]))
+    ledger.recheck()
+    rollup.catch_up()
+    assert bag(ledger.table.changes_since(1), "booking_id") == Counter([("B2",), ("B3",)])
+    assert bag(rollup.read(), "hotel_id", "total_revenue") == Counter([("H1", 3000), ("H3", 3000)])
+
+
 def test_restating_leaves_closed_months_and_can_be_repeated(warehouse, rows):
     warehouse.monthly_revenue.replace(gold.monthly_revenue(rows(booking(checkin_date=JULY), booking())))
     now = rows(booking(checkin_date=JULY, total_amount=1), booking(checkin_date=SEPTEMBER, total_amount=2))
