@@ -39,7 +39,9 @@ def peer_groups(mix: DataFrame, groups: int = 4) -> DataFrame:
     if hotels.isEmpty():
         return hotels.select(*mix.columns, F.lit(0).alias("peer_group"))
 
-    starts = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-3) for seed in range(_STARTS)]
+    # The block solver, which Spark would choose, fails when there are fewer distinct hotels than groups.
+    kmeans = partial(KMeans, k=groups, initSteps=groups, maxIter=100, tol=1e-3, solver="row")
+    starts = [kmeans(seed=seed) for seed in range(_STARTS)]
     best = min(run_together(mix.sparkSession, [partial(start.fit, hotels) for start in starts]), key=_badness)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

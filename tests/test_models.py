@@ -139,7 +139,8 @@ def test_peer_groups_are_tight_and_each_hotel_is_in_its_nearest(spark, data_dir,
 
 @pytest.mark.parametrize("shares", [[0.5] * 3, [0.1, 0.9] * 3, [0.5] * 300 + [0.500001, 0.500002, 1.0]])
 def test_as_many_peer_groups_are_used_as_there_are_distinct_hotels(spark, shares):
-    mix = frame(spark, schema_of(hotel_id=TEXT, share=DOUBLE), [{"hotel_id": "H", "share": share} for share in shares])
+    hotels = [{"hotel_id": "H", "share": share, "b": 0.1, "c": 0.2, "d": 0.3} for share in shares]
+    mix = frame(spark, schema_of(hotel_id=TEXT, share=DOUBLE, b=DOUBLE, c=DOUBLE, d=DOUBLE), hotels)
     assert set(bag(peers.peer_groups(mix), "peer_group", "share")) == set(enumerate(sorted(set(shares))))
 
 
