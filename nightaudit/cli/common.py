@@ -1,10 +1,13 @@
-"""Arguments and output that the command lines share."""
+"""Arguments, the session and output that the command lines share."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from nightaudit.session import build_session, size_shuffles
+from nightaudit.sources.storage import Location
 
 PREVIEW_ROWS = 50
 
@@ -19,5 +22,13 @@ def warehouse_parser(description: str) -> ArgumentParser:
     return parser
 
 
+def session_for(*folders: str | None) -> SparkSession:
+    """A session whose shuffles are sized for what the folders hold."""
+    spark = build_session()
+    locations = [Location(spark, folder) for folder in folders if folder]
+    size_shuffles(spark, sum(location.total_bytes() for location in locations if location.exists()))
+    return spark
+
+
 def preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=80)

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from nightaudit.cli.common import preview, warehouse_parser
+from nightaudit.cli.common import preview, session_for, warehouse_parser
 from nightaudit.refresh import export_dashboard
-from nightaudit.session import build_session
 from nightaudit.sources.database import Database
 from nightaudit.warehouse import Warehouse
 
@@ -26,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands.add_parser("superseded")
     args = parser.parse_args(argv)
 
-    warehouse = Warehouse(build_session(), args.warehouse)
+    warehouse = Warehouse(session_for(args.warehouse), args.warehouse)
     if args.command == "dashboard":
         export_dashboard(warehouse, args.file)
     elif args.command == "database":

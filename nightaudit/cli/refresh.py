@@ -14,10 +14,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from nightaudit.cli.common import preview, warehouse_parser
+from nightaudit.cli.common import preview, session_for, warehouse_parser
 from nightaudit.refresh.steps import ALL, COMMANDS, run_command
 from nightaudit.rules import Rules
-from nightaudit.session import build_session
 from nightaudit.sources.csv_files import CsvOptions
 from nightaudit.warehouse import Warehouse
 from nightaudit.warehouse.run_log import BUILD_GOLD, LOAD_BRONZE
@@ -35,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{args.command} needs --inputs")
 
     rules = Rules.from_json(args.rules.read_text(encoding="utf-8")) if args.rules else None
-    warehouse = Warehouse(build_session(), args.warehouse, rules)
+    warehouse = Warehouse(session_for(args.warehouse, args.inputs), args.warehouse, rules)
     run = run_command(args.command, warehouse, args.inputs, CsvOptions(args.date_format, args.multiline))
 
     events = warehouse.run_events().where(F.col("run_id") == run.id).orderBy("ended_at")

@@ -9,14 +9,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.audit import queries as audit
-from nightaudit.cli.common import parser_for, preview
+from nightaudit.cli.common import parser_for, preview, session_for
 from nightaudit.incremental import queries as incremental
 from nightaudit.landing import queries as landing
 from nightaudit.models import queries as models
 from nightaudit.quality import queries as quality
 from nightaudit.refresh import queries as refresh
 from nightaudit.reports import queries as reports
-from nightaudit.session import build_session
 from nightaudit.sources.csv_files import write_csv
 from nightaudit.streaming import queries as streaming
 
@@ -46,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)
 
-    rows = known[args.report](build_session(), args.data)
+    rows = known[args.report](session_for(args.data), args.data)
     if not args.out:
         preview(rows)
     elif args.format == "csv":

@@ -18,9 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from nightaudit import schemas
-from nightaudit.cli.common import warehouse_parser
+from nightaudit.cli.common import session_for, warehouse_parser
 from nightaudit.plans.entities import BOOKINGS
-from nightaudit.session import build_session
 from nightaudit.sources.file_streams import file_stream
 from nightaudit.streaming import bookings, intake, monitors
 from nightaudit.streaming.job import StreamJob
@@ -50,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if len(args.folders) != streams:
         parser.error(f"{args.job} takes {streams} folder(s)")
 
-    job = _job(Warehouse(build_session(), args.warehouse), args.job, args.folders)
+    job = _job(Warehouse(session_for(args.warehouse, *args.folders), args.warehouse), args.job, args.folders)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:

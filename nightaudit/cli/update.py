@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from nightaudit.cli.common import preview, warehouse_parser
+from nightaudit.cli.common import preview, session_for, warehouse_parser
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup, reconcile_months, restate_months
 from nightaudit.plans.entities import BOOKINGS
 from nightaudit.refresh.steps import rebuild_dashboard
-from nightaudit.session import build_session
 from nightaudit.sources.csv_files import read_csv
 from nightaudit.sources.scratch import materialized
 from nightaudit.warehouse import Warehouse
@@ -37,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands.add_parser("restate").add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
     args = parser.parse_args(argv)
 
-    warehouse = Warehouse(build_session(), args.warehouse)
+    warehouse = Warehouse(session_for(args.warehouse), args.warehouse)
     ledger = BookingLedger(warehouse)
     if args.command != "seed" and not ledger.table.version_number():
         parser.error("the warehouse has no live bookings yet; run seed first")

@@ -1,11 +1,15 @@
-"""Spreading the hot keys of a join over several tasks, for sessions in which Spark would not."""
+"""Spreading the hot keys of a join over several tasks where Spark would not."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SALT = "_salt"
 _BUCKETS_PER_PARTITION = 8
+# Pieces are hashed to partitions and may collide, so they are made smaller than a partition.
+_PIECES_PER_SHARE = 4
 
 
 def needs_salt(rows: DataFrame, table: DataFrame) -> bool:
@@ -14,37 +18,41 @@ def needs_salt(rows: DataFrame, table: DataFrame) -> bool:
 
 
 def salted(rows: DataFrame, table: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a further key, ``_salt``, on which they join to the same result with no oversized partition.
+    """Both sides with a further key, ``SALT``, on which they join to the same result with no oversized partition.
 
-    Rows are counted per hash bucket. A bucket with n times a partition's fair share is split n ways, and the table's
-    rows in it are repeated n times. Fewer buckets than there are partitions can exceed that share, which bounds what
-    is broadcast. A row's salt comes from its input partition, which stays the same if a task is run again.
+    Rows are counted per hash bucket. A bucket with more than a partition's fair share is split into pieces, and the
+    table's rows in it are repeated for each. Fewer buckets than there are partitions can exceed that share, which
+    bounds what is broadcast. A row's salt comes from its input partition, which stays the same if a task is rerun.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _sql_settings(rows.sparkSession).numShufflePartitions()
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    ways = F.ceil(F.col("count") * partitions / F.sum("count").over(Window.partitionBy())).cast("int")
     counts = rows.groupBy(bucket.alias("_bucket")).count()
-    hot = F.broadcast(counts.select("_bucket", ways.alias("_ways")).where("_ways > 1"))
+    shares = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    ways = F.ceil(shares * _PIECES_PER_SHARE).cast("int")
+    hot = F.broadcast(counts.select("_bucket", ways.alias("_ways")).where(F.col("_ways") > _PIECES_PER_SHARE))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna(1, "_ways")
-        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
+        return marked.selectExpr(*side.columns, f"{salt} AS {SALT}")
 
     return with_salt(rows, "spark_partition_id() % _ways"), with_salt(table, "explode(sequence(0, _ways - 1))")
 
 
 def _splits_hot_keys(spark: SparkSession) -> bool:
-    setting = spark.conf.get
-    is_adaptive = setting("spark.sql.adaptive.enabled") == setting("spark.sql.adaptive.skewJoin.enabled") == "true"
+    settings = _sql_settings(spark)
+    if not settings.adaptiveExecutionEnabled() or spark.conf.get("spark.sql.adaptive.skewJoin.enabled") != "true":
+        return False
     # Beyond this many partitions, map tasks report average block sizes unless told to single out the skewed ones.
-    exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
-    return is_adaptive and (
-        int(setting("spark.sql.shuffle.partitions")) <= exact_up_to
-        or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1.0")) > 0
-    )
+    exact_up_to = int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    singles_out = float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1.0")) > 0
+    return singles_out or settings.numShufflePartitions() <= exact_up_to
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """The planner's own test, which PySpark does not expose."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
+
+
+def _sql_settings(spark: SparkSession) -> JavaObject:
+    """The settings as the planner resolves them. Like its size estimates, PySpark has no public way to them."""
+    return spark._jsparkSession.sessionState().conf()

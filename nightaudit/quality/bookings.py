@@ -9,6 +9,7 @@ from nightaudit.functions.numbers import or_zero, sum_if
 from nightaudit.functions.predicates import holds, is_present
 from nightaudit.operators.frames import labelled_rows
 from nightaudit.operators.joins import keep_known, lookup
+from nightaudit.operators.salting import SALT, salted
 from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKING_LABELS, BOOKINGS
 from nightaudit.plans.gold import checkin_month, is_confirmed
@@ -23,7 +24,9 @@ def duplicates(raw: DataFrame, hotels: DataFrame, rules: Rules) -> DataFrame:
     tie rule decided. ``valid_version_lost`` marks ids that are gone although one of their versions was valid.
     """
     rows = silver.keyed(BOOKINGS, silver.normalised(BOOKINGS, raw))
-    repeated = keep_known(rows, rows.groupBy("booking_id").count().where("count > 1"), "booking_id")
+    repeated_ids = rows.groupBy("booking_id").count().where("count > 1")
+    # Flooded ids are the very subject here, so they are spread out even below the size at which Spark would step in.
+    repeated = keep_known(*salted(rows, repeated_ids, "booking_id"), "booking_id", SALT)
     versions = repeated.groupBy(*BOOKINGS.schema.names).agg(F.count("*").alias("copies"))
     judged = silver.with_validity(BOOKINGS, versions, hotels, rules)
     dates = judged.groupBy("booking_id", "booking_date").agg(
@@ -83,21 +86,23 @@ def label_mappings(raw: DataFrame) -> DataFrame:
 def repair_impact(raw: DataFrame, hotels: DataFrame, rules: Rules) -> DataFrame:
     """Per check-in month, the clean bookings and revenue that rest on a defaulted status or on repaired nights.
 
-    A value counts as stated if any raw row that cleans to the kept booking states it.
+    A value counts as stated if any raw row that cleans to the kept booking states it. Such rows tie as winners, so
+    ranking them once more by each flag finds that out in the same single shuffle that picks the winner.
     """
-    status_known = BOOKING_LABELS["booking_status"].recognised("booking_status").isNotNull().alias("status_stated")
-    rows = silver.normalised(BOOKINGS, raw, status_known, holds(F.col("nights") > 0).alias("nights_stated"))
-    versions = rows.groupBy(*BOOKINGS.schema.names).agg(
-        F.bool_or("status_stated").alias("status_stated"), F.bool_or("nights_stated").alias("nights_stated")
-    )
-    bookings = silver.accepted(BOOKINGS, silver.winners(BOOKINGS, versions), hotels, rules)
-    stated = F.col("status_stated")
-    return bookings.groupBy(checkin_month()).agg(
+    defaulted = BOOKING_LABELS["booking_status"].recognised("booking_status").isNull().alias("defaulted")
+    rows = silver.normalised(BOOKINGS, raw, defaulted, (~holds(F.col("nights") > 0)).alias("repaired"))
+    ranked = silver.ranked_row(BOOKINGS).alias("row")
+    by_booking = silver.keyed(BOOKINGS, rows).groupBy(F.xxhash64("booking_id"), "booking_id")
+    best = by_booking.agg(*(F.min(F.struct(ranked, flag)).alias(f"by_{flag}") for flag in ("defaulted", "repaired")))
+    winners = best.select("by_defaulted.row.*", "by_defaulted.defaulted", "by_repaired.repaired")
+
+    months = silver.accepted(BOOKINGS, winners, hotels, rules).groupBy(checkin_month())
+    return months.agg(
         F.count("*").alias("total_bookings"),
-        F.count_if(~stated).alias("status_defaulted"),
-        F.count_if(~F.col("nights_stated")).alias("nights_repaired"),
-        or_zero(sum_if(~stated, "total_amount")).alias("defaulted_revenue"),
-        or_zero(sum_if(stated & is_confirmed(), "total_amount")).alias("stated_revenue"),
+        F.count_if("defaulted").alias("status_defaulted"),
+        F.count_if("repaired").alias("nights_repaired"),
+        or_zero(sum_if(F.col("defaulted"), "total_amount")).alias("defaulted_revenue"),
+        or_zero(sum_if(~F.col("defaulted") & is_confirmed(), "total_amount")).alias("stated_revenue"),
     )
 
 

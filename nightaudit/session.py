@@ -32,6 +32,10 @@ TUNING = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Rows take up about fifteen times as much room in a sort as they do in Parquet.
+_STORED_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -43,6 +47,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions from the size of the data, unless the cluster or the caller has set it.
+
+    It errs on the high side, since adaptive execution merges small partitions but cannot split those of a window.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(wanted, spark.sparkContext.defaultParallelism))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master
