@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightaudit.functions.dates import MICROS_PER_SECOND, micros_between
 from nightaudit.functions.numbers import ratio
 from nightaudit.functions.predicates import holds
-from nightaudit.operators.ordered import OrderedGroups
+from nightaudit.operators.ordered import OrderedGroups, sorted_evenly
 from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.schemas import RATE
 from nightaudit.sources.scratch import materialized
@@ -22,7 +22,7 @@ SHORT_CHECKSUM = 12
 def history(events: DataFrame) -> DataFrame:
     """All events with their messages, newest first."""
     shown = events.select("run_id", "step", "dataset", "status", "message", "started_at")
-    return shown.orderBy(F.desc_nulls_last("started_at"))
+    return sorted_evenly(shown, F.desc_nulls_last("started_at"))
 
 
 def load_history(events: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def load_history(events: DataFrame) -> DataFrame:
     prefix = F.substring("checksum", 1, SHORT_CHECKSUM).alias("checksum_prefix")
     loads = events.where(F.col("step") == LOAD_BRONZE)
     shown = loads.select("run_id", "step", "dataset", "status", "row_count", prefix, "started_at", "ended_at")
-    return shown.orderBy(F.desc_nulls_last("started_at"))
+    return sorted_evenly(shown, F.desc_nulls_last("started_at"))
 
 
 def step_health(events: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Choosing one row per key."""
+"""Dropping repeats without sending all copies of a row to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,3 +18,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop exact copies within each Arrow batch of some thousand rows, without a shuffle.
+
+    On a stream, ``dropDuplicates`` shuffles every row before it drops any. This is the step that it lacks.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -1,4 +1,4 @@
-"""Looking back along an ordered group that is too large for one task.
+"""Sorting, and looking back along an ordered group, when a group is too large for one task.
 
 A window hands each group to a single task, which is no use when there are only a few groups. Here the order is cut
 into blocks of similar size. Windows run inside the blocks, and one summary row per block links each to the next.
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from nightaudit.sources.scratch import materialized
 
 
+def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
+    """``orderBy`` that spreads a long run of ties over several tasks, by keeping apart those from different inputs."""
+    return rows.withColumn("_input", F.spark_partition_id()).orderBy(*order, "_input").drop("_input")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows that are ready for look-backs. Group columns are not null, and the order has no ties within a group."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.json_rows import row_to_json
+from nightaudit.operators.dedupe import without_nearby_copies
 from nightaudit.plans.entities import BOOKINGS, Entity
 from nightaudit.plans.rejects import reject_records
 from nightaudit.sources.csv_files import CsvOptions, stream_csv
@@ -25,7 +26,7 @@ def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     Copies differ only in ``received_at``. The state holds a message's id and a 256-bit digest of its content instead
     of the content itself, so it grows by a fixed 40 bytes of key per message.
     """
-    messages = feed.drop("received_at")
+    messages = without_nearby_copies(feed.drop("received_at"))
     digested = messages.withColumn("_digest", F.unhex(F.sha2(row_to_json(messages.schema), 256)))
     unique = digested.dropDuplicates(["message_id", "_digest"]).drop("_digest")
     return appending(warehouse, "bronze/booking_messages", unique, large_state=True)

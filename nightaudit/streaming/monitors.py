@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import micros_between, week_start
+from nightaudit.operators.frames import stacked
 from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import ROOM_INVENTORY
@@ -24,19 +25,20 @@ _FAILURE_SLOTS = schema_of(
 
 
 def city_occupancy(warehouse: Warehouse, raw_inventory: DataFrame) -> StreamJob:
-    """Keep each city's weekly occupancy current. The stored totals are the only state.
+    """Keep each city's weekly occupancy current. The stored totals, a row per city and week, are the only state.
 
     Adding a batch twice would count it twice, so each version of the table is numbered after the batch it includes.
     """
     name = "gold/weekly_city_occupancy"
-    table = warehouse.keyed_table(name, _CITY_WEEKS, "city", "week_start")
+    table = warehouse.table(name, _CITY_WEEKS)
 
     def add(counts: DataFrame, batch_id: int) -> None:
         if table.version_number() > batch_id:
             return
-        located = lookup(counts, warehouse.hotels.select("hotel_id", "city"), "hotel_id", how="inner")
-        weeks = located.groupBy("city", week_start("date").alias("week_start")).agg(*gold.room_totals())
-        table.merge(table.plus(weeks).withColumn("occupancy_rate", gold.occupancy_rate()), number=batch_id + 1)
+        hotel_weeks = counts.groupBy("hotel_id", week_start("date").alias("week_start")).agg(*gold.room_totals())
+        located = lookup(hotel_weeks, warehouse.hotels.select("hotel_id", "city"), "hotel_id", how="inner")
+        weeks = stacked([located, table.read_or_empty()]).groupBy("city", "week_start").agg(*gold.room_totals())
+        table.replace(weeks.withColumn("occupancy_rate", gold.occupancy_rate()), number=batch_id + 1)
 
     valid = silver.clean_table(ROOM_INVENTORY, raw_inventory, None, warehouse.rules)
     return StreamJob(warehouse, name, valid.writeStream.foreachBatch(add), table.read_or_empty)

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit.operators.components import component_roots
-from nightaudit.operators.dedupe import first_per_key
+from nightaudit.operators.dedupe import first_per_key, without_nearby_copies
 from nightaudit.operators.heavy_hitters import heavy_hitters
 from nightaudit.operators.joins import flag_known, keep_known, keep_unknown, lookup
-from nightaudit.operators.ordered import OrderedGroups
+from nightaudit.operators.ordered import OrderedGroups, sorted_evenly
 from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from tests.rows import bag, frame, session_settings
@@ -33,6 +33,20 @@ def test_first_per_key_keeps_one_row_of_each_key_including_null(spark):
     assert bag(firsts) == Counter([("a", 2), ("b", None), (None, 3)])
 
 
+def test_a_flood_of_copies_is_thinned_out_where_it_is_read(spark):
+    odd = [("a", None), ("", 1), (None, 1), (None, None)]
+    thinned = bag(without_nearby_copies(pairs_frame(spark, [("a", 1)] * 5000 + odd)))
+    assert thinned == Counter([("a", 1)] * 5 + odd)
+
+
+def test_sorting_spreads_a_long_run_of_ties(spark):
+    rows = spark.range(0, 9000, numPartitions=16).selectExpr("if(id % 3 = 0, id, 5) AS value")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sorted_evenly(rows, F.desc("value")).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.value for row in found] == sorted((row.value for row in rows.collect()), reverse=True)
+    assert max(Counter(row.task for row in found).values()) < 2000
+
+
 @pytest.fixture(params=[{}, WITHOUT_SPARKS_HELP], ids=["adaptive", "salted"])
 def join_settings(request, spark):
     with session_settings(spark, request.param):
