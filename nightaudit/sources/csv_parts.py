@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.operators.frames import literal_frame, stacked
-from nightaudit.schemas import BIGINT, schema_of
+from nightaudit.schemas import BIGINT, INT, schema_of
 from nightaudit.sources.csv_text import CsvInputError, has_unclosed_quote
 from nightaudit.sources.scratch import scratch_folder
 
@@ -35,17 +35,17 @@ def cut_into_parts(spark: SparkSession, file: str, header: str, line_end: str) -
     A block that starts inside quotes stays in one part with the block before it.
     """
     lines = _lines(spark, file, line_end)
-    parts, part, inside_quotes = [], 0, False
+    parts, part, inside_quotes = [], -1, False
     # One small row for each task of the scan.
     for _, block, from_outside, from_inside in sorted(_block_endings(lines).collect()):
-        part = part if inside_quotes else block
+        part = part if inside_quotes else part + 1
         parts.append((block, part))
         inside_quotes = from_inside if inside_quotes else from_outside
 
-    assignment = literal_frame(spark, parts, schema_of(block=BIGINT, part=BIGINT))
-    headers = assignment.where("block = part AND part > 0").withColumn("value", F.lit(header + line_end[:-1]))
-    grouped = stacked([headers, lines.join(assignment, "block")]).repartition(len(parts), "part")
-    ordered = grouped.sortWithinPartitions("part", "block", F.asc_nulls_first("position"))
+    assignment = literal_frame(spark, parts, schema_of(block=BIGINT, part=INT))
+    headers = spark.range(1, part + 1).selectExpr("int(id) AS part").withColumn("value", F.lit(header + line_end[:-1]))
+    grouped = stacked([headers, lines.join(assignment, "block")]).repartitionById(part + 1, "part")
+    ordered = grouped.sortWithinPartitions("part", F.asc_nulls_first("block"), "position")
     folder = (scratch_folder(spark, "csv") / "parts").path
     ordered.select("part", "value").write.partitionBy("part").text(folder, lineSep=line_end[-1])
     return f"{folder}/*/part-*"

@@ -10,7 +10,7 @@ from nightaudit.operators.dedupe import without_nearby_copies
 from nightaudit.plans.entities import BOOKINGS, Entity
 from nightaudit.plans.rejects import reject_records
 from nightaudit.sources.csv_files import CsvOptions, stream_csv
-from nightaudit.streaming.job import StreamJob, appending
+from nightaudit.streaming.job import State, StreamJob, appending
 from nightaudit.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     messages = without_nearby_copies(feed.drop("received_at"))
     digested = messages.withColumn("_digest", F.unhex(F.sha2(row_to_json(messages.schema), 256)))
     unique = digested.dropDuplicates(["message_id", "_digest"]).drop("_digest")
-    return appending(warehouse, "bronze/booking_messages", unique, large_state=True)
+    return appending(warehouse, "bronze/booking_messages", unique, State.LARGE)
 
 
 def quarantine_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum, auto
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nightaudit.session import session_settings
 from nightaudit.sources.tables import AppendTable
 from nightaudit.warehouse import Warehouse
 
-# State with an entry per message or booking belongs on disk, and should be checkpointed by its changes alone.
-# Keeping count of its rows would cost an extra read for every write.
+# Kept on disk, checkpointed by its changes alone, and without a row count, which would cost a read for every write.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +22,17 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every partition of the state writes files in every batch, however few rows it has.
+_SMALL_STATE_PARTITIONS = 8
+_STARTING = Lock()
+
+
+class State(Enum):
+    """What a stream keeps between batches: nothing, a row per stretch of time, or a row per message or booking."""
+
+    NONE = auto()
+    SMALL = auto()
+    LARGE = auto()
 
 
 @dataclass(frozen=True)
@@ -31,12 +43,14 @@ class StreamJob:
     name: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    large_state: bool = False
+    state: State = State.NONE
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start in the background, with the arguments of ``DataStreamWriter.trigger``."""
+        spark = self.warehouse.spark
         writer = self.writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-        with _defaults(self.warehouse.spark, _LARGE_STATE if self.large_state else {}):
+        # A stream takes its own copy of the session's settings as it starts.
+        with _STARTING, session_settings(spark, _settings_for(self.state, spark)):
             return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
 
     def drain(self) -> None:
@@ -48,11 +62,11 @@ class StreamJob:
             query.stop()
 
 
-def appending(warehouse: Warehouse, name: str, rows: DataFrame, large_state: bool = False) -> StreamJob:
+def appending(warehouse: Warehouse, name: str, rows: DataFrame, state: State = State.NONE) -> StreamJob:
     """A job that appends a stream to the named table. Spark's file sink commits each batch exactly once."""
     table = AppendTable(warehouse.spark, f"{warehouse.root}/{name}", rows.schema)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    return StreamJob(warehouse, name, writer, table.read, large_state)
+    return StreamJob(warehouse, name, writer, table.read, state)
 
 
 def updates_to(changed_rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -60,14 +74,9 @@ def updates_to(changed_rows: DataFrame, apply: Callable[[DataFrame], None]) -> D
     return changed_rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, just long enough for a starting stream to take its copy of the settings."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _settings_for(state: State, spark: SparkSession) -> dict[str, str]:
+    if state is State.LARGE:
+        return {name: value for name, value in _LARGE_STATE.items() if spark.conf.get(name, None) is None}
+    if state is State.SMALL and int(spark.conf.get("spark.sql.shuffle.partitions")) > _SMALL_STATE_PARTITIONS:
+        return {"spark.sql.shuffle.partitions": str(_SMALL_STATE_PARTITIONS)}
+    return {}

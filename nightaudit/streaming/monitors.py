@@ -13,7 +13,7 @@ from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import ROOM_INVENTORY
 from nightaudit.schemas import BIGINT, DATE, RATE, TEXT, UTC_TIME, schema_of
-from nightaudit.streaming.job import StreamJob, updates_to
+from nightaudit.streaming.job import State, StreamJob, updates_to
 from nightaudit.warehouse import Warehouse
 from nightaudit.warehouse.run_log import FAILED
 
@@ -55,7 +55,7 @@ def feed_lateness(warehouse: Warehouse, feed: DataFrame, late_after: timedelta =
         F.max(delay).alias("max_delay_micros"),
     )
     writer = updates_to(hours.withColumn("hour_start", F.col("window.start")), table.merge)
-    return StreamJob(warehouse, name, writer, table.read_or_empty)
+    return StreamJob(warehouse, name, writer, table.read_or_empty, State.SMALL)
 
 
 def failure_incidents(warehouse: Warehouse, events: DataFrame, gap_minutes: int = 10) -> StreamJob:
@@ -74,7 +74,7 @@ def failure_incidents(warehouse: Warehouse, events: DataFrame, gap_minutes: int
         F.count("*").alias("failures"),
     )
     writer = updates_to(slots.withColumn("slot", F.col("window.start")), table.merge)
-    return StreamJob(warehouse, name, writer, lambda: _incidents(table.read_or_empty(), gap_minutes))
+    return StreamJob(warehouse, name, writer, lambda: _incidents(table.read_or_empty(), gap_minutes), State.SMALL)
 
 
 def _incidents(slots: DataFrame, gap_minutes: int) -> DataFrame:

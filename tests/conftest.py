@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",
+        # Lets even the small test tables be read by several tasks.
+        "spark.sql.files.openCostInBytes": "32k",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -12,11 +12,12 @@ from datetime import date
 import pytest
 
 from nightaudit.schemas import DASHBOARD, HOTELS, ROOM_INVENTORY
+from nightaudit.session import session_settings
 from nightaudit.sources.checksums import file_checksums, input_checksum
 from nightaudit.sources.csv_files import CsvOptions, export_csv, read_csv, write_csv
 from nightaudit.sources.csv_text import CsvInputError
 from tests.csv_by_hand import records_of
-from tests.rows import bag, frame, hotel, session_settings
+from tests.rows import bag, frame, hotel
 
 HEADER = "hotel_id,hotel_name,city,total_rooms\n"
 

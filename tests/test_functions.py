@@ -16,7 +16,8 @@ from nightaudit.functions.numbers import ratio
 from nightaudit.functions.parsing import NULL_TOKENS, converted, without_null_tokens
 from nightaudit.rules import Rules
 from nightaudit.schemas import BIGINT, DATE, INT, MONEY, MONEY_SUM, PAYMENTS, TEXT, UTC_TIME, schema_of
-from tests.rows import frame, payment, session_settings
+from nightaudit.session import session_settings
+from tests.rows import frame, payment
 
 
 def applied(spark, function, texts):

@@ -17,7 +17,8 @@ from nightaudit.operators.joins import flag_known, keep_known, keep_unknown, loo
 from nightaudit.operators.ordered import OrderedGroups, sorted_evenly
 from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.schemas import BIGINT, TEXT, schema_of
-from tests.rows import bag, frame, session_settings
+from nightaudit.session import session_settings
+from tests.rows import bag, frame
 
 WITHOUT_SPARKS_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -14,7 +14,7 @@ from nightaudit.plans import gold, rejects, silver
 from nightaudit.plans.entities import BOOKINGS, HOTELS, ROOM_INVENTORY
 from nightaudit.quality import queries as quality
 from nightaudit.reports import queries as reports
-from tests.rows import session_settings
+from nightaudit.session import session_settings
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make an oversized partition.
 NO_BROADCAST = {

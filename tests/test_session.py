@@ -2,8 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from nightaudit.session import run_together, size_shuffles
-from tests.rows import session_settings
+from nightaudit.session import run_together, session_settings, size_shuffles
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 

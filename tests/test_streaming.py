@@ -12,6 +12,7 @@ import pytest
 from nightaudit import schemas
 from nightaudit.cli import stream
 from nightaudit.plans.entities import BOOKINGS
+from nightaudit.session import session_settings
 from nightaudit.streaming import bookings, intake, monitors
 from tests.rows import arrow_table, bag, booking, event, message, payment, room_count
 
@@ -135,7 +136,9 @@ def test_a_late_message_counts_in_the_hour_it_was_sent(warehouse, source):
     feed = source(schemas.BOOKING_FEED)
     job = monitors.feed_lateness(warehouse, feed.stream)
     feed.send(message(received_at="2025-08-01 10:00:00"), message(sent_at=None))
-    job.drain()
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": "5000"}):
+        job.drain()
+    assert len(list(Path(warehouse.root, "checkpoints", job.name, "state", "0").glob("[0-9]*"))) == 8
     feed.send(message(received_at="2025-08-01 10:00:00.000001"))
     drain_with_crash(job)
     assert bag(job.read()) == {(datetime(2025, 8, 1, 9), 2, 1, 3_600_000_001): 1}
