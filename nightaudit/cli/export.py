@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "dashboard":
         export_dashboard(warehouse, args.file)
     elif args.command == "database":
-        tables, database = warehouse.tables(), Database.from_session(warehouse.spark)
+        tables, database = warehouse.tables() | warehouse.audit_tables(), Database.from_session(warehouse.spark)
         if not set(args.tables) <= set(tables):
             parser.error(f"the warehouse has only these tables: {', '.join(tables)}")
         for name in args.tables:

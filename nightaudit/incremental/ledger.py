@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from nightaudit.operators.joins import lookup
 from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKINGS
-from nightaudit.schemas import schema_of, types_of
+from nightaudit.schemas import REVENUE_SHARE
 from nightaudit.sources.tables import DELETED
-from nightaudit.warehouse import Warehouse
-
-# What a booking contributes to revenue. A change records these values of the version it replaced.
-_SHARE = schema_of(**types_of(BOOKINGS.schema, "hotel_id", "checkin_date", "booking_status", "total_amount"))
-_ENTRY = schema_of(**types_of(BOOKINGS.schema), replaced=_SHARE)
+from nightaudit.warehouse import Warehouse, catalog
 
 
 class BookingLedger:
-    """The table ``silver/live_bookings``, which always equals a full cleaning of all the raw rows it was given.
+    """The table ``silver.live_bookings``, which always equals a full cleaning of all the raw rows it was given.
 
     An invalid winner is kept as a tombstone, so an older valid version that arrives later still loses to it. Since
     only the winning version matters, batches may come in any order and any number of times. Bookings are checked
@@ -27,7 +23,7 @@ class BookingLedger:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.table = warehouse.keyed_table("silver/live_bookings", _ENTRY, BOOKINGS.key)
+        self.table = warehouse.table(catalog.LIVE_BOOKINGS)
 
     def bookings(self) -> DataFrame:
         return self.table.read_or_empty().drop("replaced")
@@ -60,7 +56,7 @@ class BookingLedger:
         changes = self.table.changes_since(since)
         if changes is None:
             return None
-        entered = changes.where(~F.col(DELETED)).selectExpr(*_SHARE.names, "1 AS sign")
+        entered = changes.where(~F.col(DELETED)).selectExpr(*REVENUE_SHARE.names, "1 AS sign")
         return entered.union(changes.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign"))
 
     def _judged(self, winners: DataFrame) -> DataFrame:
@@ -68,4 +64,4 @@ class BookingLedger:
 
 
 def _current_share() -> Column:
-    return F.when(~F.col(DELETED), F.struct(*_SHARE.names))
+    return F.when(~F.col(DELETED), F.struct(*REVENUE_SHARE.names))

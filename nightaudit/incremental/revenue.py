@@ -13,8 +13,8 @@ from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.operators.frames import literal_frame
 from nightaudit.plans import gold
 from nightaudit.plans.reconciliation import reconcile_by_month
-from nightaudit.schemas import BOOKINGS, DATE, MONEY_SUM, MONTHLY_REVENUE, schema_of, types_of
-from nightaudit.warehouse import Warehouse
+from nightaudit.schemas import DATE, MONEY_SUM, schema_of
+from nightaudit.warehouse import Warehouse, catalog
 
 
 class RevenueRollup:
@@ -26,10 +26,8 @@ class RevenueRollup:
 
     def __init__(self, ledger: BookingLedger, per_hotel: bool = False) -> None:
         self.ledger = ledger
-        self.by = types_of(BOOKINGS, "hotel_id") if per_hotel else {}
-        name = "gold/live_hotel_revenue" if per_hotel else "gold/live_monthly_revenue"
-        schema = schema_of(**self.by, **types_of(MONTHLY_REVENUE))
-        self.table = ledger.warehouse.keyed_table(name, schema, *self.by, "month")
+        self.by = ["hotel_id"] if per_hotel else []
+        self.table = ledger.warehouse.table(catalog.LIVE_HOTEL_REVENUE if per_hotel else catalog.LIVE_REVENUE)
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightaudit.landing import deliveries, files
 from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS
 from nightaudit.sources.database import Database
-from nightaudit.warehouse import Extract, Warehouse, open_data
+from nightaudit.warehouse import Extract, Warehouse, catalog, open_data
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +23,8 @@ def csv_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_conform(spark: SparkSession, folder: str) -> DataFrame:
     """All loadable booking files stored as one typed bronze table, each row with the file it came from."""
-    records = files.typed_records(Extract(spark, folder).landed_files(), BOOKINGS)
-    table = Warehouse.temporary(spark).table(f"bronze/landed_{BOOKINGS.dataset}", records.schema)
-    table.replace(records)
+    table = Warehouse.temporary(spark).table(catalog.LANDED[BOOKINGS])
+    table.replace(files.typed_records(Extract(spark, folder).landed_files(), BOOKINGS))
     return table.read()
 
 

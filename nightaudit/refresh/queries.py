@@ -20,7 +20,7 @@ from nightaudit.refresh.status import compare_tables
 from nightaudit.rules import Rules
 from nightaudit.schemas import BIGINT, DASHBOARD, INT, TEXT, schema_of
 from nightaudit.sources.csv_files import read_csv
-from nightaudit.warehouse import Extract, HotelData, Warehouse
+from nightaudit.warehouse import Extract, HotelData, Warehouse, catalog
 
 
 def silver_hotels(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
         run = warehouse.run_log.start_run()
         steps.build_silver(warehouse, run)
         steps.build_gold(warehouse, run)
-        return warehouse.tables("silver", "gold", "audit")
+        return warehouse.tables([*catalog.SILVER.values(), *catalog.GOLD]) | warehouse.audit_tables()
 
     first = build()
     return compare_tables(first, build())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from nightaudit.operators.frames import literal_frame, row_counts, stacked
 from nightaudit.refresh.bronze import DatasetLoad
 from nightaudit.schemas import BIGINT, TEXT, schema_of
-from nightaudit.warehouse import Warehouse
+from nightaudit.warehouse import Warehouse, catalog
 from nightaudit.warehouse.run_log import BUILD_GOLD, BUILD_SILVER, FAILED, LOAD_BRONZE, SUCCESS, WHOLE_STEP, Run
 
 
@@ -36,12 +37,11 @@ def load_manifest(warehouse: Warehouse, loads: Sequence[DatasetLoad]) -> DataFra
 
 def step_status(warehouse: Warehouse, run: Run) -> DataFrame:
     """Per step: its logged successes and failures, the rows now in its layer, and for silver the run's rejects."""
-    layers = {LOAD_BRONZE: "bronze", BUILD_SILVER: "silver", BUILD_GOLD: "gold"}
-    tables = warehouse.tables(*layers.values())
-    counts = row_counts({**tables, "rejects": warehouse.rejects.of_run(run)})
+    layers = {LOAD_BRONZE: catalog.BRONZE.values(), BUILD_SILVER: catalog.SILVER.values(), BUILD_GOLD: catalog.GOLD}
+    counts = row_counts({**warehouse.tables(chain(*layers.values())), "rejects": warehouse.rejects.of_run(run)})
     sizes = []
     for step, layer in layers.items():
-        stored = sum(counts[name] for name in tables if name.startswith(layer))
+        stored = sum(counts.get(entry.name, 0) for entry in layer)
         sizes.append((step, WHOLE_STEP[step], stored, counts["rejects"] if step == BUILD_SILVER else None))
     size_schema = schema_of(step=TEXT, dataset=TEXT, stored_rows=BIGINT, rejected_rows=BIGINT)
     outcomes = warehouse.run_events().groupBy("step", "dataset").agg(

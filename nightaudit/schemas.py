@@ -105,3 +105,25 @@ RUN_LOG = schema_of(
     checksum=TEXT,
     message=TEXT,
 )
+
+# What a booking contributes to revenue. A live booking records these values of the version that it replaced.
+REVENUE_SHARE = schema_of(**types_of(BOOKINGS, "hotel_id", "checkin_date", "booking_status", "total_amount"))
+LIVE_BOOKINGS = schema_of(**types_of(BOOKINGS), replaced=REVENUE_SHARE)
+HOTEL_REVENUE = schema_of(hotel_id=TEXT, **types_of(MONTHLY_REVENUE))
+
+MESSAGES = schema_of(message_id=BIGINT, sent_at=UTC_TIME, **types_of(BOOKINGS))
+REJECTED_MESSAGES = schema_of(
+    **types_of(BOOKING_FEED, "message_id", "received_at", "booking_id", "hotel_id"),
+    **types_of(REJECTED_ROWS, "reason", "row_data"),
+)
+MATCHABLE_STAYS = schema_of(**types_of(BOOKINGS, "booking_id", "hotel_id", "checkin_date"))
+MATCHED_PAYMENTS = schema_of(
+    **types_of(PAYMENTS, "payment_id", "booking_id", "payment_status", "paid_amount"),
+    matched=BOOLEAN,
+    **types_of(BOOKINGS, "hotel_id", "checkin_date"),
+)
+CITY_OCCUPANCY = schema_of(
+    city=TEXT, week_start=DATE, occupied_rooms=BIGINT, available_rooms=BIGINT, occupancy_rate=RATE
+)
+FEED_LATENESS = schema_of(hour_start=UTC_TIME, deliveries=BIGINT, late_deliveries=BIGINT, max_delay_micros=BIGINT)
+INCIDENTS = schema_of(step=TEXT, dataset=TEXT, first_failed_at=UTC_TIME, last_failed_at=UTC_TIME, failures=BIGINT)

@@ -6,6 +6,7 @@ a merge goes to a new numbered folder, which counts only once a marker file is p
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -50,33 +51,60 @@ class StagedVersion:
         self.folder.discard()
 
 
-class AppendTable:
-    """A Parquet folder that only grows. It reads as empty until the first append creates it."""
+class Table(ABC):
+    """Rows of a declared schema under one folder, which the first write creates."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    @abstractmethod
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The present rows. Raises ``TableNotBuiltError`` if the table has never been written."""
+
+    def read_or_empty(self) -> DataFrame:
+        try:
+            return self.read()
+        except TableNotBuiltError:
+            return literal_frame(self.spark, [], self.schema)
+
+
+class AppendTable(Table):
+    """A Parquet folder that only grows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
         if not self.exists():
-            return literal_frame(self.spark, [], self.schema)
+            raise TableNotBuiltError(self.path)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         rows.to(self.schema).write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
 
-class SnapshotTable:
+class SnapshotTable(Table):
     """A table that is replaced as a whole. Readers keep seeing the old rows until the new ones are complete."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        return _published_versions(self.spark, self.path)
+        found = []
+        for marker in Location(self.spark, self.path).glob(f"v*/{_MARKER}"):
+            folder = marker.removesuffix(f"/{_MARKER}")
+            number, kind, _ = folder.rpartition("/v")[2].split("-")
+            found.append(Version(int(number), kind == _FULL, folder))
+        return sorted(found)
+
+    def exists(self) -> bool:
+        return bool(self.versions())
 
     def version_number(self) -> int:
         """The number of the newest version; 0 if the table was never written."""
@@ -85,12 +113,6 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._current()[0].folder)
 
-    def read_or_empty(self) -> DataFrame:
-        try:
-            return self.read()
-        except TableNotBuiltError:
-            return literal_frame(self.spark, [], self.schema)
-
     def stage(self, rows: DataFrame, number: int | None = None) -> StagedVersion:
         """Write the table's next contents without making them visible."""
         return self._write(rows.to(self.schema), number or self.version_number() + 1, _FULL)
@@ -98,10 +120,15 @@ class SnapshotTable:
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         self.stage(rows, number).publish()
 
+    def superseded(self) -> list[str]:
+        """The folders that lie before the newest full version."""
+        versions = self.versions()
+        return [version.folder for version in versions[: _newest_full(versions)]]
+
     def _current(self) -> list[Version]:
         versions = self.versions()
         if not versions:
-            raise TableNotBuiltError(f"No table has been built at {self.path}")
+            raise TableNotBuiltError(self.path)
         return versions[_newest_full(versions) :]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> StagedVersion:
@@ -200,20 +227,5 @@ class KeyedTable(SnapshotTable):
         return schema_of(**types_of(self.schema), **{DELETED: BOOLEAN, _VERSION: BIGINT})
 
 
-def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the table at the path that lie before its newest full version."""
-    versions = _published_versions(spark, path)
-    return [version.folder for version in versions[: _newest_full(versions)]]
-
-
-def _published_versions(spark: SparkSession, path: str) -> list[Version]:
-    found = []
-    for marker in Location(spark, path).glob(f"v*/{_MARKER}"):
-        folder = marker.removesuffix(f"/{_MARKER}")
-        number, kind, _ = folder.rpartition("/v")[2].split("-")
-        found.append(Version(int(number), kind == _FULL, folder))
-    return sorted(found)
-
-
 def _newest_full(versions: Sequence[Version]) -> int:
     return max((index for index, version in enumerate(versions) if version.is_full), default=0)

@@ -11,13 +11,13 @@ from nightaudit.plans.entities import BOOKINGS, Entity
 from nightaudit.plans.rejects import reject_records
 from nightaudit.sources.csv_files import CsvOptions, stream_csv
 from nightaudit.streaming.job import State, StreamJob, appending
-from nightaudit.warehouse import Warehouse
+from nightaudit.warehouse import Warehouse, catalog
 
 
 def ingest_files(warehouse: Warehouse, entity: Entity, inbox: str, options: CsvOptions = CsvOptions()) -> StreamJob:
     """Append each CSV file that lands in the inbox to a bronze table, once. A faulty file stops the stream."""
     records = stream_csv(warehouse.spark, inbox, entity.schema, options)
-    return appending(warehouse, f"bronze/streamed_{entity.dataset}", records)
+    return appending(warehouse, catalog.INGESTED[entity], records)
 
 
 def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
@@ -28,12 +28,12 @@ def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """
     messages = without_nearby_copies(feed.drop("received_at"))
     digested = messages.withColumn("_digest", F.unhex(F.sha2(row_to_json(messages.schema), 256)))
-    unique = digested.dropDuplicates(["message_id", "_digest"]).drop("_digest")
-    return appending(warehouse, "bronze/booking_messages", unique, State.LARGE)
+    unique = digested.dropDuplicates(["message_id", "_digest"])
+    return appending(warehouse, catalog.MESSAGES, unique, State.LARGE)
 
 
 def quarantine_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Append a reject record for each delivery whose booking breaks a rule or has no stored clean hotel. Stateless."""
     envelope = ["message_id", "received_at", "booking_id", "hotel_id"]
     records = reject_records(BOOKINGS, feed, warehouse.hotels, warehouse.rules, *envelope)
-    return appending(warehouse, "audit/rejected_messages", records)
+    return appending(warehouse, catalog.REJECTED_MESSAGES, records)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightaudit.session import session_settings
 from nightaudit.sources.tables import AppendTable
-from nightaudit.warehouse import Warehouse
+from nightaudit.warehouse import Warehouse, catalog
 
 # Kept on disk, checkpointed by its changes alone, and without a row count, which would cost a read for every write.
 _LARGE_STATE = {
@@ -37,18 +37,25 @@ class State(Enum):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that feeds one stored table. Starting it again resumes from its checkpoint; ``read`` gives the table."""
+    """A stream that feeds one table of a warehouse. Starting it again resumes from its checkpoint."""
 
     warehouse: Warehouse
-    name: str
+    target: catalog.Entry
     writer: DataStreamWriter
-    read: Callable[[], DataFrame]
     state: State = State.NONE
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.root}/checkpoints/{self.target.folder}"
+
+    def read(self) -> DataFrame:
+        """The table as it stands; empty before the first batch."""
+        return self.warehouse.table(self.target).read_or_empty()
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start in the background, with the arguments of ``DataStreamWriter.trigger``."""
         spark = self.warehouse.spark
-        writer = self.writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
+        writer = self.writer.option("checkpointLocation", self.checkpoint)
         # A stream takes its own copy of the session's settings as it starts.
         with _STARTING, session_settings(spark, _settings_for(self.state, spark)):
             return writer.trigger(**trigger or {"processingTime": "0 seconds"}).start()
@@ -62,11 +69,13 @@ class StreamJob:
             query.stop()
 
 
-def appending(warehouse: Warehouse, name: str, rows: DataFrame, state: State = State.NONE) -> StreamJob:
-    """A job that appends a stream to the named table. Spark's file sink commits each batch exactly once."""
-    table = AppendTable(warehouse.spark, f"{warehouse.root}/{name}", rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    return StreamJob(warehouse, name, writer, table.read, state)
+def appending(
+    warehouse: Warehouse, target: catalog.Entry[AppendTable], rows: DataFrame, state: State = State.NONE
+) -> StreamJob:
+    """A job that appends a stream to a table. Spark's file sink commits each batch exactly once."""
+    table = warehouse.table(target)
+    writer = rows.to(table.schema).writeStream.format("parquet").option("path", table.path)
+    return StreamJob(warehouse, target, writer, state)
 
 
 def updates_to(changed_rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:

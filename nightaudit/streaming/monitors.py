@@ -12,25 +12,17 @@ from nightaudit.operators.frames import stacked
 from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import ROOM_INVENTORY
-from nightaudit.schemas import BIGINT, DATE, RATE, TEXT, UTC_TIME, schema_of
 from nightaudit.streaming.job import State, StreamJob, updates_to
-from nightaudit.warehouse import Warehouse
+from nightaudit.warehouse import Warehouse, catalog
 from nightaudit.warehouse.run_log import FAILED
 
-_CITY_WEEKS = schema_of(city=TEXT, week_start=DATE, occupied_rooms=BIGINT, available_rooms=BIGINT, occupancy_rate=RATE)
-_FEED_HOURS = schema_of(hour_start=UTC_TIME, deliveries=BIGINT, late_deliveries=BIGINT, max_delay_micros=BIGINT)
-_FAILURE_SLOTS = schema_of(
-    step=TEXT, dataset=TEXT, slot=UTC_TIME, first_failed_at=UTC_TIME, last_failed_at=UTC_TIME, failures=BIGINT
-)
-
 
 def city_occupancy(warehouse: Warehouse, raw_inventory: DataFrame) -> StreamJob:
     """Keep each city's weekly occupancy current. The stored totals, a row per city and week, are the only state.
 
     Adding a batch twice would count it twice, so each version of the table is numbered after the batch it includes.
     """
-    name = "gold/weekly_city_occupancy"
-    table = warehouse.table(name, _CITY_WEEKS)
+    table = warehouse.table(catalog.CITY_OCCUPANCY)
 
     def add(counts: DataFrame, batch_id: int) -> None:
         if table.version_number() > batch_id:
@@ -41,13 +33,12 @@ def city_occupancy(warehouse: Warehouse, raw_inventory: DataFrame) -> StreamJob:
         table.replace(weeks.withColumn("occupancy_rate", gold.occupancy_rate()), number=batch_id + 1)
 
     valid = silver.clean_table(ROOM_INVENTORY, raw_inventory, None, warehouse.rules)
-    return StreamJob(warehouse, name, valid.writeStream.foreachBatch(add), table.read_or_empty)
+    return StreamJob(warehouse, catalog.CITY_OCCUPANCY, valid.writeStream.foreachBatch(add))
 
 
 def feed_lateness(warehouse: Warehouse, feed: DataFrame, late_after: timedelta = timedelta(hours=1)) -> StreamJob:
     """Keep the deliveries, late deliveries and longest delay of each hour of sending. The state has a row per hour."""
-    name = "audit/feed_lateness"
-    table = warehouse.keyed_table(name, _FEED_HOURS, "hour_start")
+    table = warehouse.table(catalog.FEED_LATENESS)
     delay = micros_between("sent_at", "received_at")
     hours = feed.groupBy(F.window("sent_at", "1 hour")).agg(
         F.count("*").alias("deliveries"),
@@ -55,30 +46,33 @@ def feed_lateness(warehouse: Warehouse, feed: DataFrame, late_after: timedelta =
         F.max(delay).alias("max_delay_micros"),
     )
     writer = updates_to(hours.withColumn("hour_start", F.col("window.start")), table.merge)
-    return StreamJob(warehouse, name, writer, table.read_or_empty, State.SMALL)
+    return StreamJob(warehouse, catalog.FEED_LATENESS, writer, State.SMALL)
 
 
 def failure_incidents(warehouse: Warehouse, events: DataFrame, gap_minutes: int = 10) -> StreamJob:
     """Group the failures of a step and dataset into incidents, in which each follows the last within the gap.
 
-    A session window would send all failures of a step to one task and write every incident again after each batch.
-    Instead the state sums failures in fixed slots as long as the gap. No incident can end inside a slot, so joining
-    neighbouring slots on reading gives the exact incidents, from a number of rows that is bounded by the calendar.
+    A session window would send all failures of a step to one task. Instead the state sums failures in fixed slots as
+    long as the gap. No incident can end inside a slot, so joining neighbouring slots gives the exact incidents, from
+    a number of rows that is bounded by the calendar.
     """
-    name = "audit/failure_slots"
-    table = warehouse.keyed_table(name, _FAILURE_SLOTS, "step", "dataset", "slot")
+    table = warehouse.table(catalog.INCIDENTS)
     failures = events.where(F.col("status") == FAILED)
     slots = failures.groupBy("step", "dataset", F.window("started_at", f"{gap_minutes} minutes")).agg(
         F.min("started_at").alias("first_failed_at"),
         F.max("started_at").alias("last_failed_at"),
         F.count("*").alias("failures"),
     )
-    writer = updates_to(slots.withColumn("slot", F.col("window.start")), table.merge)
-    return StreamJob(warehouse, name, writer, lambda: _incidents(table.read_or_empty(), gap_minutes), State.SMALL)
+
+    def store(all_slots: DataFrame, _batch_id: int) -> None:
+        table.replace(_incidents(all_slots, gap_minutes))
+
+    writer = slots.writeStream.outputMode("complete").foreachBatch(store)
+    return StreamJob(warehouse, catalog.INCIDENTS, writer, State.SMALL)
 
 
 def _incidents(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    timeline = Window.partitionBy("step", "dataset").orderBy("slot")
+    timeline = Window.partitionBy("step", "dataset").orderBy("first_failed_at")
     quiet = F.col("first_failed_at") - F.lag("last_failed_at").over(timeline)
     marked = slots.withColumn("opens", quiet > F.make_dt_interval(mins=F.lit(gap_minutes)))
     numbered = marked.withColumn("incident", F.count_if("opens").over(timeline))

@@ -22,8 +22,7 @@ def stream_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def stream_booking_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's deliveries that were quarantined on arrival."""
     data = Extract(spark, folder)
-    records = backfill(partial(intake.quarantine_feed, _with_hotels(data)), data.booking_feed())
-    return records.select("message_id", "received_at", "booking_id", "hotel_id", "reason")
+    return backfill(partial(intake.quarantine_feed, _with_hotels(data)), data.booking_feed()).drop("row_data")
 
 
 def stream_silver_bookings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import suppress
-from functools import cached_property, partial
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightaudit import schemas
 from nightaudit.plans import gold, rejects, silver
-from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
+from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.rules import Rules
 from nightaudit.sources.scratch import materialized, scratch_folder
 from nightaudit.sources.storage import Location
-from nightaudit.sources.tables import KeyedTable, SnapshotTable, TableNotBuiltError, superseded
+from nightaudit.sources.tables import SnapshotTable
+from nightaudit.warehouse import catalog
 from nightaudit.warehouse.reject_table import RejectTable
 from nightaudit.warehouse.run_log import RunLog
 
@@ -149,11 +150,11 @@ class Warehouse(HotelData):
     ) -> None:
         self.spark, self.root = spark, root
         self._given_rules, self._external_bronze = rules, external_bronze
-        self.monthly_revenue = self.keyed_table("gold/agg_monthly_revenue", schemas.MONTHLY_REVENUE, "month")
-        self.monthly_occupancy = self.table("gold/agg_occupancy_monthly", schemas.MONTHLY_OCCUPANCY)
-        self.dashboard = self.table("gold/dashboard_monthly", schemas.DASHBOARD)
-        self.reconciliation = self.table("reports/reconciliation", schemas.RECONCILIATION)
-        self.monthly_reconciliation = self.table("reports/monthly_reconciliation", schemas.MONTHLY_RECONCILIATION)
+        self.monthly_revenue = self.table(catalog.MONTHLY_REVENUE)
+        self.monthly_occupancy = self.table(catalog.MONTHLY_OCCUPANCY)
+        self.dashboard = self.table(catalog.DASHBOARD)
+        self.reconciliation = self.table(catalog.RECONCILIATION)
+        self.monthly_reconciliation = self.table(catalog.MONTHLY_RECONCILIATION)
         self.rejects = RejectTable(spark, f"{root}/audit/rejected_rows")
         self.run_log = RunLog(spark, f"{root}/audit/etl_run_log")
 
@@ -173,17 +174,14 @@ class Warehouse(HotelData):
         text = self.rules.to_json()
         Location(self.spark, f"{self.root}/{_RULES_FILE}").write_text(text)
 
-    def table(self, name: str, schema: StructType) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.root}/{name}", schema)
-
-    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
+    def table(self, entry: catalog.Entry[catalog.T]) -> catalog.T:
+        return entry.open_at(self.spark, f"{self.root}/{entry.folder}")
 
     def bronze(self, entity: Entity) -> SnapshotTable:
-        return self.table(f"bronze/{entity.dataset}", entity.schema)
+        return self.table(catalog.BRONZE[entity])
 
     def silver(self, entity: Entity) -> SnapshotTable:
-        return self.table(f"silver/{entity.name}", entity.schema)
+        return self.table(catalog.SILVER[entity])
 
     def raw(self, entity: Entity) -> DataFrame:
         return self._external_bronze.raw(entity) if self._external_bronze else self.bronze(entity).read()
@@ -200,37 +198,26 @@ class Warehouse(HotelData):
     def reject_history(self) -> DataFrame:
         return self.rejects.read()
 
-    def tables(self, *layers: str) -> dict[str, DataFrame]:
-        """The tables that refreshes have built so far, in the given layers or all, by names like ``silver.hotels``.
+    def tables(self, entries: Iterable[catalog.Entry] = catalog.ALL) -> dict[str, DataFrame]:
+        """Those of the catalog's tables that have been built, by name.
 
         A DataFrame lists its files when it is made and no run changes a file, so these keep showing the present state.
         """
-        readers = {
-            **{f"bronze.{entity.dataset}": partial(self.raw, entity) for entity in ENTITIES},
-            **{f"silver.{entity.name}": partial(self.clean, entity) for entity in ENTITIES},
-            "gold.agg_monthly_revenue": self.monthly_revenue.read,
-            "gold.agg_occupancy_monthly": self.monthly_occupancy.read,
-            "gold.dashboard_monthly": self.dashboard.read,
-            "audit.rejected_rows": self.reject_history,
-            "audit.etl_run_log": self.run_events,
-            "reports.reconciliation": self.reconciliation.read,
-        }
-        built = {}
-        for name, read in readers.items():
-            if not layers or name.partition(".")[0] in layers:
-                with suppress(TableNotBuiltError):
-                    built[name] = read()
-        return built
+        opened = {entry.name: self.table(entry) for entry in entries}
+        return {name: table.read() for name, table in opened.items() if table.exists()}
+
+    def audit_tables(self) -> dict[str, DataFrame]:
+        return {"audit.rejected_rows": self.reject_history(), "audit.etl_run_log": self.run_events()}
 
     def create_views(self) -> None:
         """Make the built tables available to ``spark.sql``, where ``silver.hotels`` is called ``silver_hotels``."""
-        for name, rows in self.tables().items():
+        for name, rows in (self.tables() | self.audit_tables()).items():
             rows.createOrReplaceTempView(name.replace(".", "_"))
 
     def superseded(self) -> list[str]:
         """The folders of table versions that no new reader uses. Expiring them is left to the storage's owner."""
-        paths = Location(self.spark, self.root).glob("*/*")
-        return [folder for path in paths for folder in superseded(self.spark, path)]
+        versioned = [table for table in map(self.table, catalog.ALL) if isinstance(table, SnapshotTable)]
+        return [folder for table in versioned for folder in table.superseded()]
 
 
 def open_data(spark: SparkSession, folder: str) -> HotelData:

@@ -28,10 +28,10 @@ class RejectTable:
         self._table = AppendTable(spark, path, schema_of(**types_of(REJECTED_ROWS), **{_MONTH: DATE}), [_MONTH])
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_MONTH)
+        return self._table.read_or_empty().drop(_MONTH)
 
     def of_run(self, run: Run) -> DataFrame:
-        return self._partition_of(run).read().where(F.col("run_id") == run.id)
+        return self._partition_of(run).read_or_empty().where(F.col("run_id") == run.id)
 
     def adopt(self, history: DataFrame) -> None:
         """Take over complete records that were stored elsewhere, ids included."""

@@ -15,6 +15,7 @@ from nightaudit.schemas import RUN_LOG
 from nightaudit.sources.storage import Location
 from nightaudit.sources.tables import AppendTable
 
+# The statuses, the message limit and the text formats that readers of the log rely on.
 SUCCESS = "success"
 FAILED = "failed"
 MESSAGE_LENGTH = 1_000
@@ -73,7 +74,7 @@ class RunLog:
         self._table = AppendTable(spark, path, RUN_LOG)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read_or_empty()
 
     def adopt(self, history: DataFrame) -> None:
         """Take over events that were logged elsewhere, exactly as they are."""

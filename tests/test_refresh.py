@@ -20,6 +20,7 @@ from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS
 from nightaudit.refresh.status import compare_tables, load_manifest, step_status
 from nightaudit.sources.csv_text import CsvInputError
 from nightaudit.sources.tables import TableNotBuiltError
+from nightaudit.warehouse import catalog
 from tests.rows import bag, booking, frame, hotel, payment, room_count, room_type
 
 SOURCE = {
@@ -152,7 +153,7 @@ def test_a_refresh_that_broke_in_silver_resumes_from_stored_bronze(warehouse, in
         refresh.run_command("all", warehouse, inputs)
     failures = warehouse.run_events().where("status = 'failed'")
     assert bag(failures, "step", "message") == {("build_silver", "x" * 1000): 1}
-    assert not warehouse.tables("gold")
+    assert not warehouse.tables(catalog.GOLD)
 
     monkeypatch.undo()
     run = refresh.run_command("build_silver", warehouse)
@@ -179,6 +180,9 @@ def test_settings_are_remembered_and_late_bookings_restate_a_month(spark, wareho
     for command in (["seed"], ["merge", f"{folder}/bookings_raw.csv"], ["restate", "2025-08"], ["reconcile"]):
         update.main(["--warehouse", warehouse.root, *command])
     assert bag(warehouse.dashboard.read(), "month", "total_revenue") == {(date(2025, 8, 1), 9000): 1}
+    warehouse.create_views()
+    assert bag(spark.sql("SELECT sum(total_revenue) FROM gold_live_hotel_revenue")) == {(12_000,): 1}
+    assert [Path(folder).parent.name for folder in warehouse.superseded()] == ["dashboard_monthly"]
     assert bag(warehouse.monthly_reconciliation.read().where("diff <> 0"), "month") == {(date(2025, 7, 1),): 2}
 
 

@@ -35,7 +35,7 @@ def source(spark, tmp_path):
 def drain_with_crash(job):
     """Run the job, forget that its last batch was committed, and run it again so that the batch comes twice."""
     job.drain()
-    commits = Path(job.warehouse.root, "checkpoints", job.name, "commits")
+    commits = Path(job.checkpoint, "commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -138,7 +138,7 @@ def test_a_late_message_counts_in_the_hour_it_was_sent(warehouse, source):
     feed.send(message(received_at="2025-08-01 10:00:00"), message(sent_at=None))
     with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": "5000"}):
         job.drain()
-    assert len(list(Path(warehouse.root, "checkpoints", job.name, "state", "0").glob("[0-9]*"))) == 8
+    assert len(list(Path(job.checkpoint, "state", "0").glob("[0-9]*"))) == 8
     feed.send(message(received_at="2025-08-01 10:00:00.000001"))
     drain_with_crash(job)
     assert bag(job.read()) == {(datetime(2025, 8, 1, 9), 2, 1, 3_600_000_001): 1}

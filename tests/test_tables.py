@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from nightaudit.sources.scratch import scratch_folder
-from nightaudit.sources.tables import DELETED, AppendTable, KeyedTable, SnapshotTable, TableNotBuiltError, superseded
+from nightaudit.sources.tables import DELETED, AppendTable, KeyedTable, SnapshotTable, TableNotBuiltError
 from tests.rows import bag, frame
 
 SCHEMA = schema_of(key=TEXT, value=BIGINT)
@@ -21,10 +21,12 @@ def rows(spark):
     return lambda **values: frame(spark, SCHEMA, [{"key": key, "value": value} for key, value in values.items()])
 
 
-def test_a_table_that_was_never_built(spark, tmp_path):
+@pytest.mark.parametrize("kind", [SnapshotTable, AppendTable])
+def test_a_table_that_was_never_built(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "table"), SCHEMA)
     with pytest.raises(TableNotBuiltError):
-        SnapshotTable(spark, str(tmp_path / "table"), SCHEMA).read()
-    assert AppendTable(spark, str(tmp_path / "table"), SCHEMA).read().collect() == []
+        table.read()
+    assert not table.exists() and table.read_or_empty().collect() == []
 
 
 def test_failed_and_unpublished_writes_leave_the_table_as_it_was(spark, tmp_path, rows):
@@ -37,7 +39,7 @@ def test_failed_and_unpublished_writes_leave_the_table_as_it_was(spark, tmp_path
     earlier_reader = table.read()
     waiting.publish()
     assert (bag(earlier_reader), bag(table.read())) == ({("a", 1): 1}, {("c", 3): 1})
-    assert superseded(spark, table.path) == [table.versions()[0].folder]
+    assert table.superseded() == [table.versions()[0].folder]
 
 
 def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path, rows):
