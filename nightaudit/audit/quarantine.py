@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.json_rows import with_json_fields
 from nightaudit.functions.predicates import is_present
+from nightaudit.operators.joins import lookup
+from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKINGS
 from nightaudit.plans.rejects import source_table
@@ -28,6 +32,19 @@ def recurring(records: DataFrame) -> DataFrame:
     ).where("run_count >= 2")
 
 
+def spikes(records: DataFrame, factor: int = 3) -> DataFrame:
+    """The runs that rejected over ``factor`` times a table's usual number of rows.
+
+    The usual number is the median over the runs that rejected any. A broken export seldom fails a run; this is where
+    it shows.
+    """
+    runs = records.groupBy("source_table", "run_id").agg(
+        F.min("rejected_at").alias("rejected_at"), F.count("*").alias("rejected_rows")
+    )
+    usual = exact_quantiles(runs, ["source_table"], "rejected_rows", {"usual_rows": Fraction(1, 2)}).drop("group_size")
+    return lookup(runs, usual, "source_table").where(F.col("rejected_rows") > F.col("usual_rows") * factor)
+
+
 def replayed_bookings(records: DataFrame, hotels: DataFrame, rules: Rules) -> DataFrame:
     """Each quarantined booking judged again on its own: ``accepted``, ``still_invalid`` or ``unreadable``.
 

@@ -38,6 +38,11 @@ def recurring_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.recurring(open_data(spark, folder).reject_history())
 
 
+def reject_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that quarantined far more rows of a table than is usual."""
+    return quarantine.spikes(open_data(spark, folder).reject_history())
+
+
 def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Which quarantined bookings today's rules and hotels would accept."""
     data = open_data(spark, folder)

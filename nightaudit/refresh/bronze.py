@@ -14,6 +14,7 @@ from nightaudit.plans.entities import ENTITIES, Entity
 from nightaudit.session import attempt_together, run_together
 from nightaudit.sources.checksums import input_checksum
 from nightaudit.sources.csv_files import CsvOptions, read_csv
+from nightaudit.sources.storage import Location
 from nightaudit.sources.tables import StagedVersion
 from nightaudit.warehouse import Warehouse
 from nightaudit.warehouse.run_log import FAILED, LOAD_BRONZE, LOADED_MESSAGE, SUCCESS, Run, StepRecord, utc_now
@@ -42,7 +43,12 @@ def load_bronze(
     leave the cluster idle, and only published in order.
     """
     with warehouse.run_log.step(run or warehouse.run_log.start_run(), LOAD_BRONZE) as record:
-        staging = [partial(_stage, warehouse, entity, f"{inputs}/{entity.dataset}.csv", options) for entity in ENTITIES]
+        staging = []
+        for entity in ENTITIES:
+            path = f"{inputs}/{entity.dataset}.csv"
+            staging.append(partial(_stage, warehouse, entity, path, options))
+            if not Location(warehouse.spark, path).exists():
+                break
         loads = run_together(warehouse.spark, staging)
         _publish_in_order(loads, record)
         record.message = f"Loaded {sum(load.row_count for load in loads)} rows into {len(loads)} bronze tables"

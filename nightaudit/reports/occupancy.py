@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from nightaudit.functions.dates import month_start
 from nightaudit.functions.numbers import quotient, ratio
 from nightaudit.operators.frames import stacked
 from nightaudit.plans import gold
@@ -34,9 +35,17 @@ def stay_nights(bookings: DataFrame) -> DataFrame:
 
 def nightly_revenue(bookings: DataFrame) -> DataFrame:
     """Rooms sold, revenue and the rate per room-night for each hotel and date."""
-    nights = stay_nights(bookings).groupBy("hotel_id", "stay_date")
-    sold = nights.agg(F.count("*").alias("rooms_sold"), F.sum("earned").alias("room_revenue"))
-    return sold.withColumn("nightly_rate", ratio("room_revenue", "rooms_sold", MONEY))
+    return _sales(stay_nights(bookings).groupBy("hotel_id", "stay_date"))
+
+
+def room_night_kpis(bookings: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Monthly ADR and RevPAR as the hotel trade defines them: per room-night, in the month of each night.
+
+    The dashboard's ADR is per booking, so it rises with the length of stays and cannot be compared with market figures.
+    """
+    sold = _sales(stay_nights(bookings).groupBy(month_start("stay_date").alias("month")))
+    rated = sold.join(gold.monthly_occupancy(inventory).select("month", "occupancy_rate"), "month", "left")
+    return rated.withColumn("nightly_revpar", (F.col("nightly_rate") * F.col("occupancy_rate")).cast(MONEY))
 
 
 def overbooking(bookings: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -60,3 +69,8 @@ def rolling_week(inventory: DataFrame) -> DataFrame:
         ratio(F.sum("occupied_rooms").over(week), F.sum("available_rooms").over(week), RATE).alias("occupancy_7d"),
         F.count("*").over(week).cast("int").alias("days_reported"),
     )
+
+
+def _sales(nights: GroupedData) -> DataFrame:
+    sold = nights.agg(F.count("*").alias("rooms_sold"), F.sum("earned").alias("room_revenue"))
+    return sold.withColumn("nightly_rate", ratio("room_revenue", "rooms_sold", MONEY))

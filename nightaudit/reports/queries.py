@@ -45,6 +45,12 @@ def stay_night_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.nightly_revenue(open_data(spark, folder).bookings)
 
 
+def room_night_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rate and RevPAR per room-night, which unlike the dashboard's can be compared with market figures."""
+    data = open_data(spark, folder)
+    return occupancy.room_night_kpis(data.bookings, data.inventory)
+
+
 def booked_vs_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Rooms booked for each night against the hotel's reported capacity."""
     data = open_data(spark, folder)

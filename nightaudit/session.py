@@ -24,12 +24,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# Tuning only: no result depends on these, and a value that the cluster or the caller sets takes precedence.
+# A value that the cluster or the caller sets takes precedence over these.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # ICU takes seconds to set up in every JVM, and the JVM's own case mappings serve as well for these labels.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 

@@ -52,6 +52,14 @@ def test_histories_come_newest_first_with_unknown_times_last(spark, extracts, qu
     assert times == sorted(times, reverse=True)
 
 
+def test_a_spike_is_measured_against_the_median_run_of_its_own_table(spark):
+    sizes = {"a": 1, "b": 2, "c": 2, "d": 6, "e": 7}
+    records = [reject(run_id=run_id) for run_id, size in sizes.items() for _ in range(size)]
+    records += [reject(source_table="bronze.hotels_raw")] * 50
+    found = quarantine.spikes(frame(spark, REJECTED_ROWS, records))
+    assert bag(found, "run_id", "rejected_rows", "usual_rows") == {("e", 7, 2): 1}
+
+
 def test_replay_reads_stored_json_strictly(spark):
     def stored(**changes):
         return json.dumps(booking(**changes))

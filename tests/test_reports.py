@@ -30,6 +30,12 @@ def test_the_last_night_takes_the_remainder_even_after_the_window(stays):
     assert bag(nights, "day(stay_date)", "room_revenue") == Counter(expected)
 
 
+def test_a_stay_across_a_month_end_counts_in_both_months(spark, stays):
+    sold, counts = stays(booking(checkin_date="2025-07-31")), frame(spark, ROOM_INVENTORY, [room_count()])
+    found = bag(occupancy.room_night_kpis(sold, counts), "month(month)", "rooms_sold", "nightly_rate", "nightly_revpar")
+    assert found == Counter([(7, 1, 1000, None), (8, 2, 1000, 600)])
+
+
 def test_overbooking_uses_the_largest_capacity_and_frees_the_day_of_departure(spark, stays):
     counts = [room_count(available_rooms=1), room_count(available_rooms=2), room_count(date="2025-08-13")]
     nights = occupancy.overbooking(stays(*[booking()] * 3), frame(spark, ROOM_INVENTORY, counts))
