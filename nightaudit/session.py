@@ -28,8 +28,10 @@ STARTUP_SETTINGS = {
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Both limits are in compressed bytes, of files and of shuffles. Ids compress so well that each admits about a
+    # million keys; Spark's default would broadcast five million bookings.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # ICU takes seconds to set up in every JVM, and the JVM's own case mappings serve as well for these labels.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
