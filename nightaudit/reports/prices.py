@@ -1,4 +1,7 @@
-"""Nightly prices against list rates and against each other."""
+"""Nightly prices against list rates and against each other.
+
+Clean prices are whole cents within fixed limits, which bounds what the exact quantiles rank for even the largest hotel.
+"""
 
 from __future__ import annotations
 

@@ -91,6 +91,12 @@ def test_reports_read_the_stored_tables(spark, refreshed, tmp_path):
     assert found == Counter([("B1", "settled"), ("B3", "settled")])
 
 
+def test_the_report_command_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        report.main(["--help"])
+    assert re.search(r"reject_spikes +Runs that quarantined", capsys.readouterr().out)
+
+
 def test_exports(refreshed, tmp_path, capsys):
     export.main(["--warehouse", refreshed.root, "dashboard", str(tmp_path / "months.csv")])
     last_line = (tmp_path / "months.csv").read_text().splitlines()[-1]
@@ -177,7 +183,8 @@ def test_settings_are_remembered_and_late_bookings_restate_a_month(spark, wareho
 
     late = [booking(booking_id="B4", city="Pune"), booking(booking_id="B5", checkin_date="2025-07-30")]
     folder = write_inputs(tmp_path / "late", bookings_raw=late)
-    for command in (["seed"], ["merge", f"{folder}/bookings_raw.csv"], ["restate", "2025-08"], ["reconcile"]):
+    merge = ["merge", f"{folder}/bookings_raw.csv"]
+    for command in (["seed"], merge, ["recheck"], ["restate", "2025-08"], ["reconcile"]):
         update.main(["--warehouse", warehouse.root, *command])
     assert bag(warehouse.dashboard.read(), "month", "total_revenue") == {(date(2025, 8, 1), 9000): 1}
     warehouse.create_views()
