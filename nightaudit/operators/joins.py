@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from nightaudit.operators.salting import SALT, needs_salt, salted
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", always_salt: bool = False) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to ``rows``. Null keys match nothing."""
-    if needs_salt(rows, table):
+    if always_salt or needs_salt(rows, table):
         return _joined(*salted(rows, table, *keys), [*keys, SALT], how).drop(SALT)
     return _joined(rows, table, keys, how)
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from nightaudit.functions.numbers import or_zero, sum_if
 from nightaudit.functions.predicates import holds, is_present
 from nightaudit.operators.frames import labelled_rows
-from nightaudit.operators.joins import keep_known, lookup
-from nightaudit.operators.salting import SALT, salted
+from nightaudit.operators.joins import lookup
 from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKING_LABELS, BOOKINGS
 from nightaudit.plans.gold import checkin_month, is_confirmed
@@ -26,7 +25,7 @@ def duplicates(raw: DataFrame, hotels: DataFrame, rules: Rules) -> DataFrame:
     rows = silver.keyed(BOOKINGS, silver.normalised(BOOKINGS, raw))
     repeated_ids = rows.groupBy("booking_id").count().where("count > 1")
     # Flooded ids are the very subject here, so they are spread out even below the size at which Spark would step in.
-    repeated = keep_known(*salted(rows, repeated_ids, "booking_id"), "booking_id", SALT)
+    repeated = lookup(rows, repeated_ids, "booking_id", how="left_semi", always_salt=True)
     versions = repeated.groupBy(*BOOKINGS.schema.names).agg(F.count("*").alias("copies"))
     judged = silver.with_validity(BOOKINGS, versions, hotels, rules)
     dates = judged.groupBy("booking_id", "booking_date").agg(

@@ -28,6 +28,8 @@ STARTUP_SETTINGS = {
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default of 256 MB leaves some nine million payments of one booking in a single task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     # Both limits are in compressed bytes, of files and of shuffles. Ids compress so well that each admits about a
     # million keys; Spark's default would broadcast five million bookings.
     "spark.sql.autoBroadcastJoinThreshold": "2m",

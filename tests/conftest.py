@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from nightaudit import Warehouse, build_session
 from nightaudit.plans.entities import HOTELS
+from nightaudit.session import session_settings
 from tests.awkward import awkward_rows
-from tests.rows import frame, hotel, write_extract
+from tests.rows import WITHOUT_SPARKS_HELP, frame, hotel, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,13 @@ def extracts(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[s
     }
 
 
+@pytest.fixture(params=[{}, WITHOUT_SPARKS_HELP], ids=["adaptive", "salted"])
+def join_settings(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Runs a test once with Spark's own join handling and once with every lookup salted."""
+    with session_settings(spark, request.param):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -24,6 +24,8 @@ EXTRACT_SCHEMAS = {
     "past_run_log": schemas.RUN_LOG,
     "past_rejects": schemas.REJECTED_ROWS,
 }
+# Session settings under which Spark neither broadcasts a join nor splits its hot keys.
+WITHOUT_SPARKS_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def hotel(**changes) -> dict:

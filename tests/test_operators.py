@@ -18,9 +18,7 @@ from nightaudit.operators.ordered import OrderedGroups, sorted_evenly
 from nightaudit.operators.quantiles import exact_quantiles
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from nightaudit.session import session_settings
-from tests.rows import bag, frame
-
-WITHOUT_SPARKS_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.rows import WITHOUT_SPARKS_HELP, bag, frame
 
 
 def pairs_frame(spark, pairs):
@@ -48,12 +46,6 @@ def test_sorting_spreads_a_long_run_of_ties(spark):
     assert max(Counter(row.task for row in found).values()) < 2000
 
 
-@pytest.fixture(params=[{}, WITHOUT_SPARKS_HELP], ids=["adaptive", "salted"])
-def join_settings(request, spark):
-    with session_settings(spark, request.param):
-        yield
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_spreads_copies_of_a_hot_key_and_of_null_and_changes_no_result(spark, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"

@@ -49,11 +49,11 @@ def test_orphans_are_told_apart_by_cause(spark, extract):
     }
 
 
-def test_a_dropped_hotel_takes_bookings_payments_and_inventory_with_it(spark, extract):
+def test_a_dropped_hotel_takes_bookings_payments_and_inventory_with_it(spark, extract, join_settings):
     assert bag(queries.hotel_loss_cascade(spark, extract)) == {("dropped", 1, 3000, 1, 1): 1}
 
 
-def test_an_undated_tie_won_by_an_invalid_version_loses_the_valid_one(spark, hotels):
+def test_an_undated_tie_won_by_an_invalid_version_loses_the_valid_one(spark, hotels, join_settings):
     rows = [booking(booking_date=None, **change) for change in ({}, {"city": "DELHI "}, {"total_amount": -1})]
     assert bag(bookings.duplicates(frame(spark, BOOKINGS, rows), hotels, Rules())) == {("B1", 3, 2, 2, False, True): 1}
 
