@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.joins import lookup
-from nightaudit.sources.scratch import materialized
+from nightaudit.sources.scratch import copied, scratch_folder
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,9 +20,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves, and so nodes without links, get no row.
     """
     pairs = links.toDF("a", "b").where("a <> b")
-    edges = materialized(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    folder = scratch_folder(links.sparkSession, "links")
+    edges = copied(pairs.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct(), folder)
     while not _are_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
+        previous, folder = folder, scratch_folder(links.sparkSession, "links")
+        edges = copied(_small_star(_large_star(edges)), folder)
+        previous.discard()
     return edges.toDF("node", "root")
 
 

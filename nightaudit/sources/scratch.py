@@ -33,7 +33,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes any values that would differ on recomputation. Unlike an RDD checkpoint, the copy
     is columnar and has a known size, so later steps prune columns and choose joins as they would for any table.
     """
-    return _copied(rows, scratch_folder(rows.sparkSession, "rows"))
+    return copied(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -45,12 +45,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = scratch_folder(spark, "batch")
     try:
-        yield _copied(rows, folder)
+        yield copied(rows, folder)
     finally:
         folder.discard()
 
 
-def _copied(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+def copied(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    """The rows written to the folder and read back, for a caller that discards the folder when it is done."""
     path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return folder.spark.read.schema(rows.schema).parquet(path)
