@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from nightaudit.functions.parsing import converted
 from nightaudit.functions.predicates import all_of
-from nightaudit.schemas import schema_of
+from nightaudit.schemas import TEXT, schema_of
+
+# From the end of the last match: whatever precedes the next number outside strings, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def row_to_json(schema: StructType) -> Column:
@@ -21,16 +25,25 @@ def with_json_fields(rows: DataFrame, column: str, schema: StructType, flag: str
     """Replace a column of JSON text of unknown quality with the schema's columns and a boolean ``flag``.
 
     The flag is true if the text is exactly one JSON object whose dates and numbers fit their columns without loss.
-    Absent members are null and unknown ones are ignored. ``from_json`` would instead round amounts, overlook text
-    after the object and accept partial dates.
+    Absent members are null, unknown ones are ignored, and of a repeated one the last counts. Numbers are put in
+    quotes before parsing, so they are judged, and read into text columns, exactly as they were written.
     """
-    members = schema_of(**dict.fromkeys(schema.names, VariantType()))
-    parsed = rows.withColumn(column, _sole_value(F.col(column), members))
+    members, text = schema_of(**dict.fromkeys(schema.names, TEXT)), F.col(column)
+    parsed = rows.withColumns(
+        {
+            column: _sole_value(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), members),
+            "_besides_numbers": F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, "$1null"), members),
+        }
+    )
+
+    def value(name: str, data_type: DataType) -> Column:
+        if not isinstance(data_type, NumericType):
+            return converted(text[name], data_type)
+        return F.when(F.col("_besides_numbers")[name].isNull(), _exact_number(text[name], data_type))
 
-    member = {name: F.col(f"{column}.{name}") for name in schema.names}
-    typed = parsed.withColumns({field.name: _value(member[field.name], field.dataType) for field in schema})
-    fits = [F.isnotnull(name) | F.isnull(member[name]) | F.is_variant_null(member[name]) for name in schema.names]
-    return typed.withColumn(flag, F.isnotnull(column) & all_of(fits)).drop(column)
+    typed = parsed.withColumns({field.name: value(field.name, field.dataType) for field in schema})
+    fits = [F.isnotnull(name) | text[name].isNull() for name in schema.names]
+    return typed.withColumn(flag, text.isNotNull() & all_of(fits)).drop(column, "_besides_numbers")
 
 
 def _sole_value(text: Column, data_type: DataType) -> Column:
@@ -40,18 +53,22 @@ def _sole_value(text: Column, data_type: DataType) -> Column:
     second element, unless it closes the bracket itself, and then it cannot also close a curly one.
     """
 
-    def parsed_between(opening: str, closing: str) -> Column:
-        return F.try_parse_json(F.concat(F.lit(opening), text, F.lit(closing)))
-
-    values = parsed_between("[", "]").try_cast(ArrayType(data_type))
-    is_enclosed = ~text.contains("]") | parsed_between('{"value":', "}").isNotNull()
-    return F.when((F.size(values) == 1) & is_enclosed, F.get(values, 0))
-
-
-def _value(member: Column, data_type: DataType) -> Column:
-    if not isinstance(data_type, NumericType):
-        return converted(member.cast("string"), data_type)
-    # The JSON text of a quoted number keeps its quotes, so only bare numbers get through the cast.
-    number = F.to_json(member).try_cast("decimal(38,19)")
-    value = number.try_cast(data_type)
-    return F.when(value == number, value)
+    def parsed_between(opening: str, closing: str, value_type: DataType) -> Column:
+        wrapped = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + "}"))
+        parsed = F.array(F.from_json(wrapped, schema_of(value=value_type, damaged=TEXT), _STRICT))
+        return F.get(F.filter(parsed, lambda outcome: outcome["damaged"].isNull()), 0)["value"]
+
+    values = F.array(parsed_between("[", "]", ArrayType(data_type)))
+    is_enclosed = ~text.contains("]") | parsed_between("", "", data_type).isNotNull()
+    return F.when(is_enclosed, F.get(F.flatten(F.filter(values, lambda found: F.size(found) == 1)), 0))
+
+
+def _exact_number(text: Column, data_type: NumericType) -> Column:
+    """A JSON number as the type; null if it is too large or has a digit beyond the type's decimal places."""
+    scale = getattr(data_type, "scale", 0)
+    whole, fraction, exponent = (F.regexp_extract(text, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3))
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    places = F.length(significant) - F.length(whole) - shift
+    number = F.when(significant == "", 0).when(places <= scale, text.try_cast(f"decimal(38,{scale})"))
+    return number.try_cast(data_type)

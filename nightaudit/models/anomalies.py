@@ -12,7 +12,6 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.functions.numbers import clamped
 from nightaudit.functions.text import translated
 from nightaudit.operators.joins import lookup
 from nightaudit.plans.gold import is_cancelled, lead_days
@@ -20,19 +19,21 @@ from nightaudit.reports.payments import with_payment_totals
 from nightaudit.reports.prices import PRICE, PRODUCT, usual_prices
 from nightaudit.sources.scratch import materialized
 
-# Values beyond this many bins on either side of zero share the outermost bin.
-_OUTERMOST_BIN = 16
+_UNKNOWN_BIN = -(2**31)
 
 
-def anomaly_scores(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+def anomaly_scores(bookings: DataFrame, payments: DataFrame, even_bins: int = 16) -> DataFrame:
     """Every booking with an ``anomaly_score`` and the ``main_reason`` for it, the most unusual first.
 
     Each trait adds the log of how much rarer the booking's value is than the commonest one among bookings of the
     same status. A booking that is ordinary in every way scores 0 and has no reason.
+
+    A trait has ``even_bins`` bins of equal width on either side of zero, and beyond them two for each doubling. So far
+    outliers stay apart while the histograms stay small. Unknown values have a bin of their own.
     """
     prices = ["nights", PRICE, "usual_price", "total_amount"]
     shown = ["booking_id", "hotel_id", "booking_status", *prices, "paid", "refunded", "failed_attempts"]
-    bins = {name: _bin(value) for name, value in _traits().items()}
+    bins = {name: _bin(value, even_bins) for name, value in _traits().items()}
     facts = lookup(with_payment_totals(bookings, payments), usual_prices(bookings), *PRODUCT)
     binned = materialized(facts.select(*shown, *(value.alias(name) for name, value in bins.items())))
 
@@ -67,13 +68,13 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _bin(value: Column) -> Column:
-    """The value's bin; the lowest one if the value is unknown."""
-    return clamped(F.rint(value), -_OUTERMOST_BIN, _OUTERMOST_BIN).cast("int")
+def _bin(value: Column, even_bins: int) -> Column:
+    far = F.signum(value) * (even_bins + 2 * F.log2(F.abs(value) / even_bins))
+    return F.coalesce(F.rint(F.when(F.abs(value) > even_bins, far).otherwise(value)).cast("int"), F.lit(_UNKNOWN_BIN))
 
 
 def _surprises(binned: DataFrame, traits: list[str]) -> dict[str, Column]:
-    """Each trait's surprise as an expression of its bin. The histograms have a fixed, small number of cells."""
+    """Each trait's surprise as an expression of its bin. The histograms have a few hundred cells at most."""
     cells = binned.unpivot([is_cancelled().alias("cancelled")], traits, "trait", "bin")
     histograms = defaultdict(dict)
     for cancelled, trait, number, count in cells.groupBy("cancelled", "trait", "bin").count().collect():

@@ -8,10 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.models.linear import BUSINESS_MIX, booking_features, fitted_predictor, with_lead_weeks
+from nightaudit.models.linear import BUSINESS_MIX, LEAD_WEEKS, booking_features, fitted_predictor, with_lead_weeks
 from nightaudit.operators.frames import labelled_rows
 from nightaudit.operators.joins import lookup
 from nightaudit.plans.gold import is_cancelled
+from nightaudit.rules import Bounds
 from nightaudit.sources.scratch import materialized
 
 # How far hotels are expected to differ from each other, as a standard deviation in log-odds.
@@ -29,13 +30,14 @@ class CancellationModel:
 
     log_odds: Column
     hotel_offsets: DataFrame
+    lead_weeks: Bounds
 
     @classmethod
-    def fit(cls, history: DataFrame) -> CancellationModel:
+    def fit(cls, history: DataFrame, lead_weeks: Bounds = LEAD_WEEKS) -> CancellationModel:
         """Learn from clean bookings. With none to learn from, every probability is one half."""
         kind = [*BUSINESS_MIX, "lead_weeks"]
         counts = [F.count("*").alias("bookings"), F.count_if(is_cancelled()).alias("cancelled")]
-        hotel_cells = materialized(with_lead_weeks(history).groupBy("hotel_id", *kind).agg(*counts))
+        hotel_cells = materialized(with_lead_weeks(history, lead_weeks).groupBy("hotel_id", *kind).agg(*counts))
 
         log_odds = F.lit(0.0)
         if not hotel_cells.isEmpty():
@@ -48,11 +50,11 @@ class CancellationModel:
         surplus = F.sum(F.col("cancelled") - F.col("bookings") * chance)
         evidence = F.sum(F.col("bookings") * chance * (1 - chance))
         offset = surplus / (evidence + _HOTEL_SPREAD**-2)
-        return cls(log_odds, hotel_cells.groupBy("hotel_id").agg(offset.alias("hotel_offset")))
+        return cls(log_odds, hotel_cells.groupBy("hotel_id").agg(offset.alias("hotel_offset")), lead_weeks)
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """The bookings with a ``cancel_probability``. Their own status is not looked at."""
-        known = lookup(with_lead_weeks(bookings), self.hotel_offsets, "hotel_id")
+        known = lookup(with_lead_weeks(bookings, self.lead_weeks), self.hotel_offsets, "hotel_id")
         probability = _probability(self.log_odds + F.zeroifnull("hotel_offset"))
         return known.select(*bookings.columns, probability.alias("cancel_probability"))
 

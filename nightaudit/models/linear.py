@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from nightaudit.functions.numbers import clamped
 from nightaudit.plans.entities import BOOKING_LABELS
 from nightaudit.plans.gold import lead_days
+from nightaudit.rules import Bounds
 
 BUSINESS_MIX = ("booking_channel", "market_segment")
-_LONGEST_LEAD_WEEKS = 52
+# By default a lead time outside these weeks counts as the nearer limit, so that a mistyped year cannot sway a fit.
+LEAD_WEEKS = (0, 52)
 
 
-def with_lead_weeks(bookings: DataFrame) -> DataFrame:
-    """Adds ``lead_weeks``: the lead time in whole weeks from 0 to a year, or null for an undated booking."""
-    weeks = clamped(F.round(lead_days() / 7), 0, _LONGEST_LEAD_WEEKS)
+def with_lead_weeks(bookings: DataFrame, limits: Bounds) -> DataFrame:
+    """Adds ``lead_weeks``: the lead time in whole weeks within the limits, or null for an undated booking."""
+    weeks = clamped(F.round(lead_days() / 7), *limits)
     return bookings.withColumn("lead_weeks", F.when(lead_days().isNotNull(), weeks))
 
 

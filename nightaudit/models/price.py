@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import clamped
 from nightaudit.functions.text import translated
-from nightaudit.models.linear import BUSINESS_MIX, booking_features, fitted_predictor, indicators, with_lead_weeks
+from nightaudit.models.linear import (
+    BUSINESS_MIX,
+    LEAD_WEEKS,
+    booking_features,
+    fitted_predictor,
+    indicators,
+    with_lead_weeks,
+)
 from nightaudit.operators.joins import lookup
 from nightaudit.reports.prices import PRICE, PRODUCT, list_rates, usual_prices
 from nightaudit.rules import Bounds
 from nightaudit.sources.scratch import materialized
 
-# A price further than this from its product's median, in natural log units, pulls on the fit no harder.
-_LARGEST_PULL = 0.5
-
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -31,22 +35,28 @@ class PriceModel:
     levels: DataFrame
     type_levels: dict[str, float]
     circumstances: Column
+    lead_weeks: Bounds
 
     @classmethod
-    def fit(cls, history: DataFrame) -> PriceModel:
-        """Learn from clean bookings. With none to learn from, every prediction is null."""
+    def fit(cls, history: DataFrame, lead_weeks: Bounds = LEAD_WEEKS, largest_pull: float = 0.5) -> PriceModel:
+        """Learn from clean bookings. With none to learn from, every prediction is null.
+
+        A price further than ``largest_pull`` from its product's median, in natural log units, pulls on the fit no
+        harder. Infinity gives plain least squares.
+        """
         levels = materialized(usual_prices(history).select(*PRODUCT, F.log("usual_price").alias("level")))
         # One row for each room type that the rules allow.
         type_levels = dict(levels.groupBy("room_type").avg("level").collect())
         if not type_levels:
-            return cls(levels, type_levels, F.lit(None))
+            return cls(levels, type_levels, F.lit(None), lead_weeks)
 
-        pull = clamped(F.log(PRICE) - F.col("level"), -_LARGEST_PULL, _LARGEST_PULL)
-        alike = with_lead_weeks(lookup(history, levels, *PRODUCT)).groupBy(*BUSINESS_MIX, "lead_weeks", "checkin_date")
+        pull = clamped(F.log(PRICE) - F.col("level"), -largest_pull, largest_pull)
+        known = with_lead_weeks(lookup(history, levels, *PRODUCT), lead_weeks)
+        alike = known.groupBy(*BUSINESS_MIX, "lead_weeks", "checkin_date")
         cells = alike.agg(F.avg(pull).alias("label"), F.count("*").alias("weight"))
         weekdays = indicators(F.weekday("checkin_date"), range(1, 7))
         features = [*booking_features(), *weekdays, F.unix_date("checkin_date")]
-        return cls(levels, type_levels, fitted_predictor(LinearRegression(regParam=1e-4), cells, features))
+        return cls(levels, type_levels, fitted_predictor(LinearRegression(regParam=1e-4), cells, features), lead_weeks)
 
     def score(self, bookings: DataFrame, room_types: DataFrame, limits: Bounds) -> DataFrame:
         """The bookings with a ``predicted_price`` within the limits. Their own amounts are not looked at.
@@ -60,7 +70,8 @@ class PriceModel:
         type_level = F.coalesce(translated(F.col("room_type"), self.type_levels), overall_level)
         premiums = self.levels.groupBy("hotel_id").agg(F.avg(F.col("level") - type_level).alias("premium"))
         products = self.levels.join(list_rates(room_types), list(PRODUCT), "full")
-        known = lookup(lookup(with_lead_weeks(bookings), products, *PRODUCT), premiums, "hotel_id")
+        listed = lookup(with_lead_weeks(bookings, self.lead_weeks), products, *PRODUCT)
+        known = lookup(listed, premiums, "hotel_id")
 
         level = F.coalesce("level", F.log("base_rate"), type_level + F.zeroifnull("premium"))
         price = clamped(F.exp(level + self.circumstances), *limits)

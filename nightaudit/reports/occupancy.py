@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from nightaudit.functions.dates import month_start
 from nightaudit.functions.numbers import quotient, ratio
@@ -39,13 +40,21 @@ def nightly_revenue(bookings: DataFrame) -> DataFrame:
 
 
 def room_night_kpis(bookings: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Monthly ADR and RevPAR as the hotel trade defines them: per room-night, in the month of each night.
+    """Monthly ADR, occupancy and RevPAR as the hotel trade defines them: per room-night, in the month of each night.
 
-    The dashboard's ADR is per booking, so it rises with the length of stays and cannot be compared with market figures.
+    ADR is revenue per room sold, and occupancy and RevPAR are rooms sold and revenue per available room. A hotel's
+    day that is reported twice counts twice, as on the dashboard. ``reported_occupancy`` is the hotels' own count,
+    which need not agree with the bookings. A month without inventory has none of these three.
     """
     sold = _sales(stay_nights(bookings).groupBy(month_start("stay_date").alias("month")))
-    rated = sold.join(gold.monthly_occupancy(inventory).select("month", "occupancy_rate"), "month", "left")
-    return rated.withColumn("nightly_revpar", (F.col("nightly_rate") * F.col("occupancy_rate")).cast(MONEY))
+    supply = gold.monthly_occupancy(inventory).withColumnRenamed("occupancy_rate", "reported_occupancy")
+    return sold.join(supply, "month", "left").select(
+        *sold.columns,
+        "available_rooms",
+        ratio("rooms_sold", "available_rooms", DecimalType(18, 4)).alias("occupancy_rate"),
+        ratio("room_revenue", "available_rooms", MONEY).alias("nightly_revpar"),
+        "reported_occupancy",
+    )
 
 
 def overbooking(bookings: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def with_payment_totals(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 
 def balances(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Every booking settled against its payments and refunds. Nothing is due for a cancelled booking."""
-    due = F.when(gold.is_confirmed(), F.col("total_amount")).otherwise(0).cast(MONEY)
+    due = _amount_due()
     balance = (due - F.col("paid") + F.col("refunded")).cast(MONEY_SUM)
     return with_payment_totals(bookings, payments).select(
         "booking_id",
@@ -61,23 +61,26 @@ def receivables(bookings: DataFrame, payments: DataFrame, as_of: date) -> DataFr
 
 
 def duplicate_charges(bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Bookings with equal successful payments under different ids that hold more than their total after refunds.
+    """Bookings that were charged the same amount more than once, under different ids, and have not had it back.
 
-    Two equal instalments that add up to the total are no fault. ``refund_due`` is the part of the excess that the
-    repeats explain.
+    Equal payments are taken for instalments only if what the booking holds after refunds is exactly its amount due,
+    which for a cancelled booking is nothing. Otherwise ``refund_due`` is what the repeats took, less all refunds. An
+    overpaid booking is owed its whole excess, as far as the repeats explain it.
     """
     amounts = payments.groupBy("booking_id", "payment_status", "paid_amount").count()
     repeats = F.when(_has_status(PAID), F.col("count") - 1)
-    held = F.when(_has_status(PAID), F.col("count")).when(_has_status(REFUNDED), -F.col("count"))
+    taken = F.col("count") * F.col("paid_amount")
     accounts = amounts.groupBy("booking_id").agg(
         F.sum(repeats).alias("repeated_charges"),
         F.sum(repeats * F.col("paid_amount")).cast(MONEY_SUM).alias("repeated_amount"),
-        F.sum(held * F.col("paid_amount")).cast(MONEY_SUM).alias("net_paid"),
+        F.sum(F.when(_has_status(PAID), taken).when(_has_status(REFUNDED), -taken)).cast(MONEY_SUM).alias("net_paid"),
+        F.sum(F.when(_has_status(REFUNDED), taken).otherwise(0)).cast(MONEY_SUM).alias("refunded"),
     )
     charged = lookup(bookings, accounts.where("repeated_amount > 0"), "booking_id", how="inner")
-    refund_due = F.least("repeated_amount", F.col("net_paid") - F.col("total_amount")).cast(MONEY_SUM)
-    shown = ["booking_id", "hotel_id", "total_amount", "net_paid", "repeated_charges"]
-    return charged.where("net_paid > total_amount").select(*shown, refund_due.alias("refund_due"))
+    excess, repeated = F.col("net_paid") - _amount_due(), F.col("repeated_amount")
+    refund_due = F.when(excess >= 0, F.least(repeated, excess)).otherwise(repeated - F.col("refunded"))
+    shown = ["booking_id", "hotel_id", _amount_due().alias("amount_due"), "net_paid", "repeated_charges"]
+    return charged.select(*shown, refund_due.cast(MONEY_SUM).alias("refund_due")).where("refund_due > 0")
 
 
 def net_cash(bookings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -116,6 +119,10 @@ def recoveries(payments: DataFrame) -> DataFrame:
     )
 
 
+def _amount_due() -> Column:
+    return F.when(gold.is_confirmed(), F.col("total_amount")).otherwise(0).cast(MONEY)
+
+
 def _has_status(status: str) -> Column:
     return F.col("payment_status") == status
 

@@ -1,7 +1,4 @@
-"""Nightly prices against list rates and against each other.
-
-Clean prices are whole cents within fixed limits, which bounds what the exact quantiles rank for even the largest hotel.
-"""
+"""Nightly prices against list rates and against each other."""
 
 from __future__ import annotations
 
@@ -18,6 +15,8 @@ from nightaudit.schemas import MONEY
 
 PRICE = "room_price_per_night"
 PRODUCT = ("hotel_id", "room_type")
+# The prices of even the largest hotel are ranked in bands this wide, so no task sees over 100,000 different ones.
+_PRICE_BAND = 1_000
 
 
 def list_rates(room_types: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def list_rates(room_types: DataFrame) -> DataFrame:
 
 def usual_prices(bookings: DataFrame) -> DataFrame:
     """The median price of each hotel and room type, as ``usual_price``."""
-    return exact_quantiles(bookings, PRODUCT, PRICE, {"usual_price": Fraction(1, 2)}).drop("group_size")
+    return exact_quantiles(bookings, PRODUCT, PRICE, {"usual_price": Fraction(1, 2)}, _PRICE_BAND).drop("group_size")
 
 
 def against_list_rate(bookings: DataFrame, room_types: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def against_list_rate(bookings: DataFrame, room_types: DataFrame) -> DataFrame:
 def outliers(bookings: DataFrame, spreads: int = 3, min_bookings: int = 8) -> DataFrame:
     """The bookings priced more than ``spreads`` interquartile ranges outside their hotel and room type's quartiles."""
     fractions = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
-    quartiles = exact_quantiles(bookings, PRODUCT, PRICE, fractions).where(F.col("group_size") >= min_bookings)
+    quartiles = exact_quantiles(bookings, PRODUCT, PRICE, fractions, _PRICE_BAND).where(f"group_size >= {min_bookings}")
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     margin = (upper - lower) * spreads
     compared = lookup(bookings, quartiles, *PRODUCT, how="inner")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.plans import gold
-from nightaudit.plans.entities import PAYMENTS
+from nightaudit.plans.entities import BOOKINGS, PAYMENTS
 from nightaudit.reports import demand, occupancy, payments, prices, revenue
 from nightaudit.warehouse import open_data
 
@@ -93,7 +93,7 @@ def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_net_cash(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's cash net of refunds, beside the revenue that the dashboard reports."""
     data = open_data(spark, folder)
-    return payments.net_cash(data.bookings, data.payments)
+    return payments.net_cash(data.stored(BOOKINGS), data.payments)
 
 
 def failed_payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def rate_vs_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Prices within the fixed limits that lie far outside the usual range of their hotel and room type."""
-    return prices.outliers(open_data(spark, folder).bookings)
+    return prices.outliers(open_data(spark, folder).stored(BOOKINGS))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
-SELECT booking_id, hotel_id, total_amount, (paid - refunded)::DECIMAL(28, 2) AS net_paid, repeated_charges,
-       least(paid - paid_once, net_paid - total_amount)::DECIMAL(28, 2) AS refund_due
-FROM silver_bookings
-JOIN booking_payment_balance USING (booking_id, hotel_id)
+SELECT booking_id, hotel_id, amount_due, (paid - refunded)::DECIMAL(28, 2) AS net_paid, repeated_charges,
+       if(settlement = 'owed', net_paid - paid_once, least(paid - paid_once, -balance))::DECIMAL(28, 2) AS refund_due
+FROM booking_payment_balance
 JOIN (
     SELECT booking_id, count(*) - count(DISTINCT paid_amount) AS repeated_charges,
            sum(DISTINCT paid_amount) AS paid_once

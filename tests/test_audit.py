@@ -69,11 +69,18 @@ def test_replay_reads_stored_json_strictly(spark):
     unreadable += [f"{stored()}, {stored()}", f"{stored()}] x", "{'booking_id': 'B1'}"]
     unreadable += [stored(nights=value) for value in (1.5, 2**31, "3", True, [3], float("nan"))]
     unreadable += [stored(total_amount=0.001), stored(checkin_date="2025-02-30"), stored(booking_date=20250801)]
+    unreadable += [stored().replace("3000", number) for number in ("1e-30", "1e16", "1e99999999999", "03", "3.", "+3")]
+    unreadable += [stored(nights=777).replace("777", "3.00000000000000000001"), stored() + "]} x", stored() + "} x"]
     expected = dict.fromkeys(unreadable, ("unreadable", None, None)) | {
         f" {stored(booking_id=' B1 ', extra={'a': 1}, nights=3.0)}\n": ("accepted", "B1", 3000),
         stored(booking_id=12345678901234567890, booking_date=None): ("accepted", "12345678901234567890", 3000),
         stored().replace("3000", "1234567890123456.78"): ("accepted", "B1", Decimal("1234567890123456.78")),
         stored().replace("3000", "2.5e7"): ("accepted", "B1", 25_000_000),
+        stored().replace("3000", "12500000000000000000000e-22"): ("accepted", "B1", Decimal("1.25")),
+        stored().replace("3000", "-0.0e-99"): ("accepted", "B1", 0),
+        stored().replace('"B1"', '1.50, "x": 1, "x": [2]'): ("accepted", "1.50", 3000),
+        stored().replace('"B1"', "1e3"): ("accepted", "1e3", 3000),
+        stored(booking_id='a": 1 \\'): ("accepted", 'a": 1 \\', 3000),
         stored(hotel_id="H2"): ("still_invalid", "B1", 3000),
         stored(booking_id=" "): ("still_invalid", "", 3000),
         "{}": ("still_invalid", None, None),

@@ -7,11 +7,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightaudit import Rules
 from nightaudit.reports import demand, occupancy, payments, prices, revenue
 from nightaudit.schemas import BOOKINGS, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES
-from tests.rows import bag, booking, frame, hotel, payment, room_count, room_type
+from nightaudit.session import session_settings
+from tests.rows import bag, booking, frame, hotel, many_bookings, payment, room_count, room_type
+from tests.workload import most_rows_shuffled_to_a_task
 
 
 @pytest.fixture
@@ -32,8 +35,10 @@ def test_the_last_night_takes_the_remainder_even_after_the_window(stays):
 
 def test_a_stay_across_a_month_end_counts_in_both_months(spark, stays):
     sold, counts = stays(booking(checkin_date="2025-07-31")), frame(spark, ROOM_INVENTORY, [room_count()])
-    found = bag(occupancy.room_night_kpis(sold, counts), "month(month)", "rooms_sold", "nightly_rate", "nightly_revpar")
-    assert found == Counter([(7, 1, 1000, None), (8, 2, 1000, 600)])
+    july, august = occupancy.room_night_kpis(sold, counts).orderBy("month").collect()
+    assert july[1:] == (1, 1000, 1000, None, None, None, None)
+    assert august[1:] == (2, 2000, 1000, 100, Decimal("0.02"), 20, Decimal("0.6"))
+    assert august.nightly_revpar * august.available_rooms == august.room_revenue
 
 
 def test_overbooking_uses_the_largest_capacity_and_frees_the_day_of_departure(spark, stays):
@@ -102,3 +107,20 @@ def test_equal_instalments_and_refunded_repeats_are_no_duplicate_charges(stays,
     rows += [payment(payment_status="Refunded", paid_amount=500)]
     sold = stays(booking(), booking(booking_id="halves"), booking(booking_id="refunded"))
     assert bag(payments.duplicate_charges(sold, paid(*rows))) == {("B1", "H1", 3000, 5500, 1, 2500): 1}
+
+
+def test_a_deposit_taken_twice_and_a_cancelled_booking_charged_twice_are_listed(stays, paid):
+    rows = [payment(booking_id=name, paid_amount=900) for name in ("deposit", "cancelled", "mended")] * 2
+    rows += [payment(booking_id="mended", payment_status="Refunded", paid_amount=900)]
+    statuses = {"deposit": "Confirmed", "cancelled": "Cancelled", "mended": "Confirmed"}
+    sold = stays(*(booking(booking_id=name, booking_status=status) for name, status in statuses.items()))
+    found = bag(payments.duplicate_charges(sold, paid(*rows)), "booking_id", "amount_due", "refund_due")
+    assert found == Counter([("deposit", 3000, 900), ("cancelled", 0, 900)])
+
+
+def test_the_prices_of_one_hot_product_are_ranked_by_many_tasks(spark):
+    sold = many_bookings(spark, 90_001).withColumn(prices.PRICE, F.expr("decimal(substr(booking_id, 2)) + 500"))
+    medians, found = prices.usual_prices(sold), []
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert most_rows_shuffled_to_a_task(spark, lambda: found.extend(medians.collect())) < 30_000
+    assert [row.usual_price for row in found] == [45_500]
