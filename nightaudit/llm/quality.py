@@ -55,6 +55,7 @@ RULES = (
     Rule("letters", bad="n_letters < 0.7 * word_chars", good="n_letters > 0.9 * word_chars"),
     Rule("letterless_words", bad="n_letterless_words > 0.25 * n_words"),
     Rule("capitals", bad="n_capitals > 0.5 * n_letters"),
+    Rule("exclamations", bad="n_exclamations > 0.3 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.4 * n_lines"),
     Rule("repeated_passages", bad="n_repeat_words > 0.3 * n_words"),
     Rule("stutter", bad="n_stutters > 0.25 * n_words"),
@@ -165,6 +166,7 @@ def _signals(text: Column, tokens: Column, lines: Column) -> Column:
         "n_lines": F.size(lines),
         "n_letters": F.length(text) - occurrences(r"[^\p{L}\p{M}]"),
         "n_capitals": occurrences(r"\p{Lu}"),
+        "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_letterless_words": occurrences(r"[^\p{L}\s](?<!\S.)[^\p{L}\s]*+(?!\S)"),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
         "n_stutters": F.size(F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1))),

@@ -76,7 +76,8 @@ def keep_one_of_each(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
 
 def links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Pairs of distinct values of ``fingerprint`` within the distance, enough of them to connect every such pair."""
-    segments = [range(*ends) for ends in pairwise(BITS * at // method.segments for at in range(method.segments + 1))]
+    borders = [BITS * at // method.segments for at in range(method.segments + 1)]
+    segments = [range(start, end) for start, end in pairwise(borders)]
     entries = _segment_keys(fingerprints, segments, [0] * len(segments))
     sizes = entries.groupBy("segment", "key").agg((F.count("*") > method.crowded_above).alias("crowded"))
     marked = lookup(entries, sizes.where("crowded"), "segment", "key")
@@ -86,8 +87,9 @@ def links(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     # A pair that lay outside all of these radii would differ in more than max_distance bits.
     radii = [(method.max_distance - at) // method.segments for at in range(method.segments)]
     fetched = lookup(_segment_keys(fingerprints, segments, radii), tables, "segment", "key", how="inner")
-    near = F.filter("members", lambda other: _distance(other, F.col("fingerprint")).between(1, method.max_distance))
-    found = materialized(fetched.select("fingerprint", "crowded", near.alias("near")).where("crowded OR size(near) > 0"))
+    near = f"filter(array_remove(members, fingerprint), x -> bit_count(x ^ fingerprint) <= {method.max_distance})"
+    checked = fetched.selectExpr("fingerprint", "crowded", f"{near} AS near")
+    found = materialized(checked.where("crowded OR size(near) > 0"))
 
     in_crowds = found.where("crowded").select("fingerprint").distinct()
     verified = found.select("fingerprint", F.explode("near").alias("other"))
@@ -143,10 +145,6 @@ def _mask(bits: Sequence[int]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
-def _distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
-
-
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
