@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.audit import quarantine, runs
-from nightaudit.warehouse import open_data
+from nightaudit.audit import archive, quarantine, runs
+from nightaudit.warehouse import Warehouse, open_data
 
 
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +49,13 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Which quarantined bookings today's rules and hotels would accept."""
     data = open_data(spark, folder)
     return quarantine.replayed_bookings(data.reject_history(), data.hotels, data.rules)
+
+
+def audit_archive(spark: SparkSession, folder: str, before: datetime = datetime(2026, 6, 1)) -> DataFrame:
+    """Where each run's rows would lie after archiving up to the cut-off, tried twice on a copy of the audit tables."""
+    data, warehouse = open_data(spark, folder), Warehouse.temporary(spark)
+    warehouse.rejects.adopt(data.reject_history())
+    warehouse.run_log.adopt(data.run_events())
+    for _ in range(2):
+        archive.archive_runs(warehouse, before)
+    return archive.rows_by_run(warehouse)

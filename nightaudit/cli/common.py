@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.session import build_session, size_shuffles
 from nightaudit.sources.storage import Location
+from nightaudit.warehouse import Warehouse, open_data
 
 PREVIEW_ROWS = 50
 
@@ -25,10 +26,17 @@ def warehouse_parser(description: str) -> ArgumentParser:
 def session_for(*folders: str | None) -> SparkSession:
     """A session whose shuffles are sized for what the folders hold."""
     spark = build_session()
-    locations = [Location(spark, folder) for folder in folders if folder]
-    size_shuffles(spark, sum(location.total_bytes() for location in locations if location.exists()))
+    size_shuffles(spark, sum(_bytes_in_use(spark, folder) for folder in folders if folder))
     return spark
 
 
 def preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=80)
+
+
+def _bytes_in_use(spark: SparkSession, folder: str) -> int:
+    location = Location(spark, folder)
+    if not location.exists():
+        return 0
+    data = open_data(spark, folder)
+    return data.stored_bytes() if isinstance(data, Warehouse) else location.total_bytes()

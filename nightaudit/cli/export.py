@@ -1,7 +1,7 @@
 """Hand a warehouse's tables to other tools.
 
   dashboard   write the monthly dashboard as one CSV file
-  database    copy tables, under the same names, to the database in the Spark setting spark.nightaudit.database.url
+  database    copy tables, by default all of silver and gold, to the database in spark.nightaudit.database.url
   sql         run a Spark SQL query, in which a table such as gold.dashboard_monthly is called gold_dashboard_monthly
   superseded  list the folders of old table versions, which can be deleted once no running job reads them
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from nightaudit.cli.common import preview, session_for, warehouse_parser
-from nightaudit.refresh import export_dashboard
+from nightaudit.refresh import export_dashboard, export_query, publish_layers
 from nightaudit.sources.database import Database
 from nightaudit.warehouse import Warehouse
 
@@ -20,8 +20,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = warehouse_parser(__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("dashboard").add_argument("file")
-    commands.add_parser("database").add_argument("tables", nargs="+", metavar="LAYER.TABLE")
-    commands.add_parser("sql").add_argument("query")
+    commands.add_parser("database").add_argument("tables", nargs="*", metavar="LAYER.TABLE")
+    sql = commands.add_parser("sql")
+    sql.add_argument("query")
+    sql.add_argument("--out", help="folder for the whole result as CSV; without it, the first rows are printed")
     commands.add_parser("superseded")
     args = parser.parse_args(argv)
 
@@ -29,14 +31,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "dashboard":
         export_dashboard(warehouse, args.file)
     elif args.command == "database":
-        tables, database = warehouse.tables() | warehouse.audit_tables(), Database.from_session(warehouse.spark)
+        tables, database = warehouse.all_tables(), Database.from_session(warehouse.spark)
         if not set(args.tables) <= set(tables):
             parser.error(f"the warehouse has only these tables: {', '.join(tables)}")
-        for name in args.tables:
-            print(f"{name}: {database.replace(name, tables[name])} rows")
+        counts = {name: database.replace(name, tables[name]) for name in args.tables}
+        for name, count in (counts or publish_layers(warehouse, database)).items():
+            print(f"{name}: {count} rows")
+    elif args.command == "sql" and args.out:
+        export_query(warehouse, args.query, args.out)
     elif args.command == "sql":
-        warehouse.create_views()
-        preview(warehouse.spark.sql(args.query))
+        preview(warehouse.sql(args.query))
     else:
         for folder in warehouse.superseded():
             print(folder)

@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-from argparse import BooleanOptionalAction
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -28,14 +27,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--inputs", help="folder that holds hotels_raw.csv and the other four inputs")
     parser.add_argument("--rules", type=Path, help="JSON file of settings; default: those the warehouse was built with")
     parser.add_argument("--date-format", help="Spark pattern of the inputs' dates; default: yyyy-MM-dd")
-    parser.add_argument("--multiline", action=BooleanOptionalAction, help="whether quoted fields may hold line breaks")
     args = parser.parse_args(argv)
     if args.command in (LOAD_BRONZE, ALL) and not args.inputs:
         parser.error(f"{args.command} needs --inputs")
 
     rules = Rules.from_json(args.rules.read_text(encoding="utf-8")) if args.rules else None
     warehouse = Warehouse(session_for(args.warehouse, args.inputs), args.warehouse, rules)
-    run = run_command(args.command, warehouse, args.inputs, CsvOptions(args.date_format, args.multiline))
+    run = run_command(args.command, warehouse, args.inputs, CsvOptions(args.date_format))
 
     events = warehouse.run_events().where(F.col("run_id") == run.id).orderBy("ended_at")
     events.select("run_id", "step", "dataset", "status", "message").show(truncate=False)

@@ -4,8 +4,8 @@
   dedupe      the booking feed without its redeliveries
   quarantine  the feed's bad messages
   lateness    the feed's volume and delays by hour
-  bookings    raw bookings into clean ones
-  revenue     raw bookings into the live bookings and their monthly revenue
+  bookings    raw bookings into silver
+  revenue     raw bookings into silver and the live monthly revenue
   payments    raw payments matched with raw bookings; takes those two folders
   occupancy   raw room counts into weekly occupancy by city
   incidents   run-log events into incidents

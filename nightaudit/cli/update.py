@@ -1,25 +1,31 @@
-"""Apply late bookings to a warehouse without a full refresh.
+"""Change a warehouse without a full refresh.
 
-  seed       start the live bookings and their revenue tables from bronze
-  merge      merge a CSV file of new and amended bookings into them
-  recheck    admit or withdraw live bookings after silver was rebuilt with other hotels or rules
-  reconcile  show, month by month, how far the reported revenue is behind the live bookings
+  apply      carry CSV files of changed hotels and bookings through silver to the reconciled dashboard
+  merge      merge a CSV file of bookings into silver and the live revenue tables, leaving reported months closed
+  reconcile  show, month by month, how far the reported revenue is behind silver
   restate    bring chosen months of the reported revenue and dashboard up to date, leaving the others closed
+  recheck    finish an interrupted merge, by letting every silver table catch up with its parent
+  compact    fold the merges into the silver tables and deal them into buckets, for the cheapest further merges
+  archive    move the runs that ended before a date from the reject table and the run log to their archives
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
+from nightaudit.audit.archive import archive_runs
 from nightaudit.cli.common import preview, session_for, warehouse_parser
+from nightaudit.incremental.batches import apply_batch, update_silver
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup, reconcile_months, restate_months
-from nightaudit.plans.entities import BOOKINGS
-from nightaudit.refresh.steps import rebuild_dashboard
+from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, Entity
+from nightaudit.refresh.steps import publish_reports
 from nightaudit.sources.csv_files import read_csv
 from nightaudit.sources.scratch import materialized
-from nightaudit.warehouse import Warehouse
+from nightaudit.warehouse import Warehouse, catalog
 
 
 def month(text: str) -> date:
@@ -29,40 +35,44 @@ def month(text: str) -> date:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = warehouse_parser(__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("seed")
-    commands.add_parser("merge").add_argument("file", help="a CSV file or folder with the booking columns")
-    commands.add_parser("recheck")
+    batch = commands.add_parser("apply")
+    batch.add_argument("--hotels", help="a CSV file or folder with the hotel columns")
+    batch.add_argument("--bookings", help="a CSV file or folder with the booking columns")
+    commands.add_parser("merge").add_argument("bookings", help="a CSV file or folder with the booking columns")
     commands.add_parser("reconcile")
     commands.add_parser("restate").add_argument("months", nargs="+", type=month, metavar="YYYY-MM")
+    commands.add_parser("recheck").set_defaults(bookings=None)
+    commands.add_parser("compact")
+    commands.add_parser("archive").add_argument("before", type=datetime.fromisoformat, help="a date or time, in UTC")
     args = parser.parse_args(argv)
 
     warehouse = Warehouse(session_for(args.warehouse), args.warehouse)
-    ledger = BookingLedger(warehouse)
-    if args.command != "seed" and not ledger.table.version_number():
-        parser.error("the warehouse has no live bookings yet; run seed first")
+    if args.command != "archive" and not all(warehouse.silver(entity).exists() for entity in ENTITIES):
+        parser.error("the warehouse has no silver tables yet; run build_silver first")
 
-    if args.command == "seed":
-        ledger.load(warehouse.raw(BOOKINGS))
-        _catch_up(ledger)
-    elif args.command == "merge":
-        ledger.merge(materialized(read_csv(warehouse.spark, args.file, BOOKINGS.schema)))
-        _catch_up(ledger)
-    elif args.command == "recheck":
-        ledger.recheck()
-        _catch_up(ledger)
+    if args.command == "apply":
+        hotels, bookings = _read(warehouse, args.hotels, HOTELS), _read(warehouse, args.bookings, BOOKINGS)
+        preview(apply_batch(warehouse, hotels, bookings))
+    elif args.command in ("merge", "recheck"):
+        update_silver(warehouse, bookings=_read(warehouse, args.bookings, BOOKINGS))
+        for target in (catalog.LIVE_HOTEL_REVENUE, catalog.LIVE_REVENUE):
+            RevenueRollup(BookingLedger(warehouse), target).catch_up()
+        preview(warehouse.table(catalog.LIVE_REVENUE).read().orderBy("month"))
     elif args.command == "reconcile":
-        preview(reconcile_months(warehouse, ledger.bookings()).orderBy("month", "check_name"))
-    else:
-        restate_months(warehouse, ledger.bookings(), args.months)
-        rebuild_dashboard(warehouse)
+        preview(reconcile_months(warehouse, warehouse.bookings).orderBy("month", "check_name"))
+    elif args.command == "restate":
+        restate_months(warehouse, warehouse.bookings, args.months)
+        publish_reports(warehouse)
         preview(warehouse.dashboard.read().orderBy("month"))
+    elif args.command == "compact":
+        for entity in ENTITIES:
+            warehouse.silver(entity).compact()
+    else:
+        print(f"Archived {archive_runs(warehouse, args.before)} runs")
 
 
-def _catch_up(ledger: BookingLedger) -> None:
-    RevenueRollup(ledger, per_hotel=True).catch_up()
-    overall = RevenueRollup(ledger)
-    overall.catch_up()
-    preview(overall.read().orderBy("month"))
+def _read(warehouse: Warehouse, path: str | None, entity: Entity) -> DataFrame | None:
+    return materialized(read_csv(warehouse.spark, path, entity.schema)) if path else None
 
 
 if __name__ == "__main__":

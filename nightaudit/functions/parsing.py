@@ -36,9 +36,9 @@ _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _WHOLE_NUMBER = r"\A[+-]?\d+(?:\.0+)?\z"
 
 
-def without_null_tokens(field: Column) -> Column:
-    """The field, or null if it is one of the ``NULL_TOKENS``."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def without_null_tokens(field: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """The field, or null if it is one of the tokens."""
+    return F.when(~field.isin(*tokens), field)
 
 
 def converted(field: Column, data_type: DataType, date_format: str | None = None) -> Column:

@@ -1,57 +1,92 @@
-"""Clean bookings that take batches of new and amended rows."""
+"""Silver tables that take batches of new and amended rows, and follow the changes to their parents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.joins import lookup
+from nightaudit.operators.joins import keep_known, lookup
 from nightaudit.plans import silver
-from nightaudit.plans.entities import BOOKINGS
+from nightaudit.plans.entities import BOOKINGS, PAYMENTS, Entity
 from nightaudit.schemas import REVENUE_SHARE
 from nightaudit.sources.tables import DELETED
-from nightaudit.warehouse import Warehouse, catalog
+from nightaudit.warehouse import Warehouse
 
 
-class BookingLedger:
-    """The table ``silver.live_bookings``, which always equals a full cleaning of all the raw rows it was given.
+class Dependants:
+    """A silver table whose rows come and go with their parents.
 
-    An invalid winner is kept as a tombstone, so an older valid version that arrives later still loses to it. Since
-    only the winning version matters, batches may come in any order and any number of times. Bookings are checked
-    against the warehouse's stored silver hotels; when those or the rules change, call ``recheck``.
+    Rows that lack a clean parent are stored as tombstones, so no raw row is needed to admit them. Each write records
+    the parent's version that it reflects. A job that stops between a parent and its children therefore loses nothing.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.table = warehouse.table(catalog.LIVE_BOOKINGS)
+    def __init__(self, warehouse: Warehouse, entity: Entity) -> None:
+        self.warehouse, self.entity, self.table = warehouse, entity, warehouse.silver(entity)
 
-    def bookings(self) -> DataFrame:
-        return self.table.read_or_empty().drop("replaced")
+    def recheck(self) -> None:
+        """Admit or withdraw the rows whose parent has become clean or been dropped. An unbuilt table stays so."""
+        reflected, latest = self.table.follows(), self.warehouse.parent_version(self.entity)
+        if reflected == latest or not self.table.exists():
+            return
+        parents, key = self.warehouse.silver(self.entity.parent), self.entity.parent.key
+        changes = parents.changes_since(reflected)
+        if changes is None:
+            rows, clean = self.table.entries(), parents.read()
+        else:
+            changed = changes.select(key).distinct()
+            is_filed_by_parent = self.table.keys[0] == key
+            rows = self.table.entries(changed) if is_filed_by_parent else keep_known(self.table.entries(), changed, key)
+            clean = parents.look_up(changed)
+        judged = silver.with_validity(self.entity, rows.withColumns(self._notes()), clean, self.warehouse.rules)
+        self.table.merge(judged.where(F.col("valid") == F.col(DELETED)), ~F.col("valid"), follows=latest)
+
+    def _notes(self) -> dict[str, Column]:
+        """What a new version of a row records about the stored one that it replaces."""
+        return {}
+
+
+class Ledger(Dependants):
+    """Silver hotels or bookings, kept equal to a full cleaning of all the raw rows that they were given.
+
+    An invalid winner is kept as a tombstone, so an older valid version that arrives later still loses to it. Since
+    only the winning version matters, batches may come in any order and any number of times.
+    """
 
     def load(self, raw: DataFrame) -> None:
         """Start over from a complete set of raw rows."""
-        winners = silver.winners(BOOKINGS, silver.normalised(BOOKINGS, raw))
-        self.table.reset(self._judged(winners.withColumn("replaced", F.lit(None))), deleted=~F.col("valid"))
+        self.warehouse.store_clean(self.entity, raw)
 
     def merge(self, raw: DataFrame) -> None:
-        """Insert, update or delete the bookings for which the batch has a better version than the stored one."""
-        rows = silver.normalised(BOOKINGS, raw)
-        held = self.table.entries(rows.select(BOOKINGS.key).distinct()).select(
-            BOOKINGS.key, silver.ranked_row(BOOKINGS).alias("held"), _current_share().alias("replaced")
-        )
-        contest = lookup(silver.winners(BOOKINGS, rows), held, BOOKINGS.key)
-        better = contest.where(F.isnull("held") | (silver.ranked_row(BOOKINGS) < F.col("held")))
-        self.table.merge(self._judged(better), deleted=~F.col("valid"))
+        """Insert, update or delete the keys for which the batch has a better version than the stored one.
 
-    def recheck(self) -> None:
-        """Admit or withdraw the bookings whose validity has changed with the hotels or the rules.
-
-        Which version wins depends on neither, and tombstones keep their values, so no raw row is needed.
+        The raw rows are also added to bronze, so that rebuilding silver does not undo the merge.
         """
-        stored = self.table.entries().withColumn("replaced", _current_share())
-        self.table.merge(self._judged(stored).where(F.col("valid") == F.col(DELETED)), deleted=~F.col("valid"))
+        entity, warehouse = self.entity, self.warehouse
+        warehouse.late_rows(entity).append(raw)
+        self.recheck()
+        rows, ranked, notes = silver.normalised(entity, raw), silver.ranked_row(entity), self._notes()
+        held = self.table.entries(rows).withColumns(notes).select(entity.key, ranked.alias("held"), *notes)
+        contest = lookup(silver.winners(entity, rows), held, entity.key)
+        better = contest.where(F.isnull("held") | (ranked < F.col("held")))
+        judged = silver.with_validity(entity, better, warehouse.clean_parent(entity), warehouse.rules)
+        self.table.merge(judged, ~F.col("valid"), follows=warehouse.parent_version(entity))
+
+
+class BookingLedger(Ledger):
+    """``silver.bookings``, whose changes also say what they took away from revenue."""
 
-    def movements(self, since: int) -> DataFrame | None:
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse, BOOKINGS)
+
+    def bookings(self) -> DataFrame:
+        return self.table.read_or_empty()
+
+    def merge(self, raw: DataFrame) -> None:
+        """Merge the batch, and let the stored payments follow."""
+        super().merge(raw)
+        Dependants(self.warehouse, PAYMENTS).recheck()
+
+    def movements(self, since: int | None) -> DataFrame | None:
         """What entered (``sign`` 1) and left (``sign`` -1) the bookings after a version; None if they were reloaded."""
         changes = self.table.changes_since(since)
         if changes is None:
@@ -59,9 +94,5 @@ class BookingLedger:
         entered = changes.where(~F.col(DELETED)).selectExpr(*REVENUE_SHARE.names, "1 AS sign")
         return entered.union(changes.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1 AS sign"))
 
-    def _judged(self, winners: DataFrame) -> DataFrame:
-        return silver.with_validity(BOOKINGS, winners, self.warehouse.hotels, self.warehouse.rules)
-
-
-def _current_share() -> Column:
-    return F.when(~F.col(DELETED), F.struct(*REVENUE_SHARE.names))
+    def _notes(self) -> dict[str, Column]:
+        return {"replaced": F.when(~F.col(DELETED), F.struct(*REVENUE_SHARE.names))}

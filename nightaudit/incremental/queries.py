@@ -1,4 +1,4 @@
-"""What an extract's booking feed does to its bookings and revenue. Tables are built in a temporary warehouse."""
+"""What an extract's feeds do to its clean tables and its revenue. Tables are built in a temporary warehouse."""
 
 from __future__ import annotations
 
@@ -10,22 +10,49 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import utc_literal
 from nightaudit.incremental import history
+from nightaudit.incremental.batches import apply_batch, update_silver
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup, reconcile_months, restate_months
+from nightaudit.operators.frames import stacked
+from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import BOOKINGS, HOTELS
-from nightaudit.refresh.steps import rebuild_tables
-from nightaudit.warehouse import Extract, Warehouse
+from nightaudit.refresh.steps import build_gold, build_silver, rebuild_tables
+from nightaudit.schemas import MONEY_SUM
+from nightaudit.warehouse import Extract, Warehouse, catalog
 
 BATCH_BOUNDARIES = (datetime(2025, 9, 1), datetime(2025, 11, 1))
 OPEN_MONTHS = (date(2025, 10, 1), date(2025, 11, 1))
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dashboard, with its payments and reconciled revenue, after a build and each batch of both feeds."""
+    data = Extract(spark, folder)
+    warehouse = Warehouse.temporary(spark, data)
+    build_silver(warehouse)
+    build_gold(warehouse)
+    states = [_dashboard_with_checks(warehouse, 0)]
+    for hotels, bookings in zip(_in_batches(data.hotel_feed()), _in_batches(data.booking_feed()), strict=True):
+        apply_batch(warehouse, hotels, bookings)
+        states.append(_dashboard_with_checks(warehouse, len(states)))
+    return stacked(states)
+
+
+def bookings_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored clean bookings after three batches of late and corrected hotels, the second delivered again."""
+    data = Extract(spark, folder)
+    ledger = _loaded_ledger(data)
+    first, second, third = _in_batches(data.hotel_feed())
+    for batch in (first, second, third, second):
+        update_silver(ledger.warehouse, hotels=batch)
+    return ledger.bookings()
+
+
 def bookings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored clean bookings after the feed is merged in three batches and the second one is delivered again."""
     data = Extract(spark, folder)
     ledger = _loaded_ledger(data)
-    first, second, third = _feed_batches(data)
+    first, second, third = _in_batches(data.booking_feed())
     for batch in (first, second, third, second):
         ledger.merge(batch)
     return ledger.bookings()
@@ -34,9 +61,9 @@ def bookings_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stored revenue per hotel and month, brought up to date after each batch of the feed."""
     data = Extract(spark, folder)
-    rollup = RevenueRollup(_loaded_ledger(data), per_hotel=True)
+    rollup = RevenueRollup(_loaded_ledger(data), catalog.LIVE_HOTEL_REVENUE)
     rollup.catch_up()
-    for batch in _feed_batches(data):
+    for batch in _in_batches(data.booking_feed()):
         rollup.ledger.merge(batch)
         rollup.catch_up()
     return rollup.read()
@@ -67,8 +94,18 @@ def booking_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.versions(_raw_with_feed(Extract(spark, folder)))
 
 
-def _feed_batches(data: Extract) -> list[DataFrame]:
-    batches, remaining = [], data.booking_feed()
+def _dashboard_with_checks(warehouse: Warehouse, batch: int) -> DataFrame:
+    per_booking = warehouse.payments.groupBy("booking_id").count()
+    paid = lookup(warehouse.bookings, per_booking, "booking_id", how="inner")
+    payments = paid.groupBy(gold.checkin_month()).agg(F.sum("count").alias("payment_count"))
+    reconciled = warehouse.reconciliation.read().where("check_name = 'revenue_check'").first().silver_value
+    months = warehouse.dashboard.read().join(payments, "month", "left").fillna(0, "payment_count")
+    revenue = F.lit(reconciled).cast(MONEY_SUM).alias("reconciled_revenue")
+    return months.select(F.lit(batch).alias("batch"), "*", revenue)
+
+
+def _in_batches(feed: DataFrame) -> list[DataFrame]:
+    batches, remaining = [], feed
     for boundary in BATCH_BOUNDARIES:
         is_earlier = F.col("received_at") < utc_literal(boundary)
         batches.append(remaining.where(is_earlier))
@@ -79,9 +116,8 @@ def _feed_batches(data: Extract) -> list[DataFrame]:
 def _loaded_ledger(data: Extract) -> BookingLedger:
     warehouse = Warehouse.temporary(data.spark, data)
     rebuild_tables(warehouse, HOTELS)
-    ledger = BookingLedger(warehouse)
-    ledger.load(data.raw(BOOKINGS))
-    return ledger
+    rebuild_tables(warehouse, BOOKINGS)
+    return BookingLedger(warehouse)
 
 
 def _reported_before_feed(data: Extract) -> Warehouse:

@@ -9,42 +9,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import sum_if
+from nightaudit.functions.predicates import any_of
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.operators.frames import literal_frame
 from nightaudit.plans import gold
 from nightaudit.plans.reconciliation import reconcile_by_month
 from nightaudit.schemas import DATE, MONEY_SUM, schema_of
+from nightaudit.sources.tables import KeyedTable
 from nightaudit.warehouse import Warehouse, catalog
 
 
 class RevenueRollup:
-    """Monthly revenue of a ledger's bookings, overall or for each hotel, stored in the ledger's warehouse.
+    """A stored table of the monthly revenue of a ledger's bookings, within the table's other key columns.
 
-    The table's version number is that of the ledger version it reflects. A job that stops between the two writes
-    therefore loses nothing, and no change is ever added twice.
+    Each write records the ledger version that it reflects. A job that stops between the two writes therefore loses
+    nothing, and no change is ever added twice.
     """
 
-    def __init__(self, ledger: BookingLedger, per_hotel: bool = False) -> None:
-        self.ledger = ledger
-        self.by = ["hotel_id"] if per_hotel else []
-        self.table = ledger.warehouse.table(catalog.LIVE_HOTEL_REVENUE if per_hotel else catalog.LIVE_REVENUE)
+    def __init__(self, ledger: BookingLedger, target: catalog.Entry[KeyedTable] = catalog.LIVE_REVENUE) -> None:
+        self.ledger, self.table = ledger, ledger.warehouse.table(target)
+        self.by = [key for key in self.table.keys if key != "month"]
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()
 
     def catch_up(self) -> None:
         """Apply the ledger's changes since the last call, rewriting only the groups they touch."""
-        reflected, latest = self.table.version_number(), self.ledger.table.version_number()
-        if reflected >= latest:
+        reflected, latest = self.table.follows(), self.ledger.table.version_number()
+        if reflected == latest:
             return
         movements = self.ledger.movements(since=reflected)
         if movements is None:
-            self.table.replace(gold.monthly_revenue(self.ledger.bookings(), *self.by), latest)
+            self.table.replace(gold.monthly_revenue(self.ledger.bookings(), *self.by), follows=latest)
             return
         totals = self.table.plus(self._net_change(movements))
         revenue = F.when(F.col("confirmed_bookings") > 0, F.col("total_revenue")).cast(MONEY_SUM)
         restated = totals.withColumn("total_revenue", revenue).withColumn("adr", gold.adr())
-        self.table.merge(restated, deleted=F.col("total_bookings") == 0, number=latest)
+        self.table.merge(restated, deleted=F.col("total_bookings") == 0, follows=latest)
 
     def _net_change(self, movements: DataFrame) -> DataFrame:
         signed = movements.withColumn("total_amount", F.expr("if(sign > 0, total_amount, -total_amount)"))
@@ -62,7 +63,9 @@ def restate_months(warehouse: Warehouse, bookings: DataFrame, months: Iterable[d
     A month that no longer has any booking loses its row.
     """
     starts = sorted({month.replace(day=1) for month in months})
-    figures = gold.monthly_revenue(bookings).where(F.col("month").isin(starts))
+    # Parquet can skip by a range of dates, but not by their month.
+    spans = [F.col("checkin_date").between(start, F.last_day(F.lit(start))) for start in starts]
+    figures = gold.monthly_revenue(bookings.where(any_of([F.lit(False), *spans])))
     chosen = literal_frame(warehouse.spark, [(start,) for start in starts], schema_of(month=DATE))
     warehouse.monthly_revenue.merge(chosen.join(figures, "month", "left"), deleted=F.isnull("total_bookings"))
 

@@ -1,6 +1,16 @@
 """The refresh: CSV files to bronze, bronze to silver and the quarantine, silver to gold and its reconciliation."""
 
 from nightaudit.refresh.bronze import load_bronze, reload_table
+from nightaudit.refresh.exports import export_query, publish_layers
 from nightaudit.refresh.steps import build_gold, build_silver, export_dashboard, run_command
 
-__all__ = ["build_gold", "build_silver", "export_dashboard", "load_bronze", "reload_table", "run_command"]
+__all__ = [
+    "build_gold",
+    "build_silver",
+    "export_dashboard",
+    "export_query",
+    "load_bronze",
+    "publish_layers",
+    "reload_table",
+    "run_command",
+]

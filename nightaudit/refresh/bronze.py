@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from nightaudit.plans.entities import ENTITIES, Entity
-from nightaudit.session import attempt_together, run_together
-from nightaudit.sources.checksums import input_checksum
-from nightaudit.sources.csv_files import CsvOptions, read_csv
-from nightaudit.sources.storage import Location
-from nightaudit.sources.tables import StagedVersion
+from nightaudit.session import cancellable_jobs
+from nightaudit.sources.csv_files import CsvOptions, scan_input, typed_rows
+from nightaudit.sources.versions import Draft
 from nightaudit.warehouse import Warehouse
-from nightaudit.warehouse.run_log import FAILED, LOAD_BRONZE, LOADED_MESSAGE, SUCCESS, Run, StepRecord, utc_now
+from nightaudit.warehouse.run_log import FAILED, LOAD_BRONZE, LOADED_MESSAGE, SUCCESS, Run, StepRecord
 
 
 @dataclass(frozen=True)
@@ -26,11 +22,10 @@ class DatasetLoad:
 
     entity: Entity
     path: str
-    ended_at: datetime
     checksum: str | None
-    row_count: int | None
-    staged: StagedVersion | None
-    error: BaseException | None
+    row_count: int | None = None
+    draft: Draft | None = None
+    error: Exception | None = None
 
 
 def load_bronze(
@@ -38,56 +33,52 @@ def load_bronze(
 ) -> list[DatasetLoad]:
     """Replace the five bronze tables from ``<inputs>/<dataset>.csv``, each a file or a folder of parts.
 
-    Each dataset is logged with its row count and checksum. The first missing or faulty input is logged and raised:
-    its table and all later ones stay as they were. The inputs are parsed side by side so that a small one does not
-    leave the cluster idle, and only published in order.
+    The inputs are parsed side by side, so that a small one does not leave the cluster idle, and published in order.
+    Each is logged with its row count and checksum before the next is published, so even a load that is killed shows
+    what it loaded. The first missing or faulty input is logged and raised: its table and all later ones stay as they
+    were, and the work on them is cancelled.
     """
+    jobs = [partial(_stage, warehouse, entity, f"{inputs}/{entity.dataset}.csv", options) for entity in ENTITIES]
+    loads, pending = [], []
     with warehouse.run_log.step(run or warehouse.run_log.start_run(), LOAD_BRONZE) as record:
-        staging = []
-        for entity in ENTITIES:
-            path = f"{inputs}/{entity.dataset}.csv"
-            staging.append(partial(_stage, warehouse, entity, path, options))
-            if not Location(warehouse.spark, path).exists():
-                break
-        loads = run_together(warehouse.spark, staging)
-        _publish_in_order(loads, record)
+        try:
+            with cancellable_jobs(warehouse.spark, jobs) as pending:
+                for staging in pending:
+                    loads.append(staging.result())
+                    _publish(loads[-1], record)
+        finally:
+            for unwanted in (staging.result() for staging in pending[len(loads) :]):
+                if unwanted.draft:
+                    unwanted.draft.discard()
         record.message = f"Loaded {sum(load.row_count for load in loads)} rows into {len(loads)} bronze tables"
     return loads
 
 
 def reload_table(warehouse: Warehouse, entity: Entity, path: str, options: CsvOptions = CsvOptions()) -> DatasetLoad:
     """Replace a single bronze table in a run of its own. A faulty input is logged and raised, and changes nothing."""
-    with warehouse.run_log.recording(warehouse.run_log.start_run(), LOAD_BRONZE) as record:
-        load = _stage(warehouse, entity, path, options)
-        _publish_in_order([load], record)
+    record = StepRecord(warehouse.run_log, warehouse.run_log.start_run(), LOAD_BRONZE)
+    load = _stage(warehouse, entity, path, options)
+    _publish(load, record)
     return load
 
 
-def _publish_in_order(loads: Sequence[DatasetLoad], record: StepRecord) -> None:
-    for position, load in enumerate(loads):
-        dataset = load.entity.dataset
-        if load.error:
-            record.note(dataset, FAILED, str(load.error), None, load.checksum, load.ended_at)
-            for unwanted in loads[position:]:
-                if unwanted.staged:
-                    unwanted.staged.discard()
-            load.error.add_note(f"The load stopped at {dataset}, read from {load.path}")
-            raise load.error
-        load.staged.publish()
-        message = LOADED_MESSAGE % (load.row_count, dataset, load.path)
-        record.note(dataset, SUCCESS, message, load.row_count, load.checksum, load.ended_at)
+def _publish(load: DatasetLoad, record: StepRecord) -> None:
+    dataset = load.entity.dataset
+    if load.error:
+        record.note(dataset, FAILED, str(load.error), None, load.checksum)
+        load.error.add_note(f"The load stopped at {dataset}, read from {load.path}")
+        raise load.error
+    load.draft.publish()
+    record.note(dataset, SUCCESS, LOADED_MESSAGE % (load.row_count, dataset, load.path), load.row_count, load.checksum)
 
 
 def _stage(warehouse: Warehouse, entity: Entity, path: str, options: CsvOptions) -> DatasetLoad:
-    spark = warehouse.spark
-
-    def write() -> tuple[StagedVersion, int]:
-        written = Observation()
-        rows = read_csv(spark, path, entity.schema, options).observe(written, F.count("*").alias("rows"))
-        return warehouse.bronze(entity).stage(rows), written.get["rows"]
-
-    writing, hashing = attempt_together(spark, [write, partial(input_checksum, spark, path)])
-    staged, row_count = (None, None) if writing.exception() else writing.result()
-    checksum = None if hashing.exception() else hashing.result()
-    error = writing.exception() or hashing.exception()
-    return DatasetLoad(entity, path, utc_now(), checksum, row_count, staged, error)
+    checksum = None
+    try:
+        scanned = scan_input(warehouse.spark, path)
+        checksum, written = scanned.checksum, Observation()
+        rows = typed_rows(scanned, entity.schema, options).observe(written, F.count("*").alias("rows"))
+        draft = warehouse.bronze(entity).stage(rows)
+        return DatasetLoad(entity, path, checksum, written.get["rows"], draft)
+    except Exception as error:
+        return DatasetLoad(entity, path, checksum, error=error)

@@ -7,6 +7,7 @@ tables in use.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,20 @@ from pyspark.sql import functions as F
 from nightaudit.operators.frames import literal_frame, stacked
 from nightaudit.plans import gold, rejects
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
-from nightaudit.refresh import steps
+from nightaudit.refresh import exports, steps
 from nightaudit.refresh.status import compare_tables
 from nightaudit.rules import Rules
 from nightaudit.schemas import BIGINT, DASHBOARD, INT, TEXT, schema_of
-from nightaudit.sources.csv_files import read_csv
+from nightaudit.sources.csv_files import CsvOptions, read_csv
+from nightaudit.sources.database import Database
+from nightaudit.sources.scratch import materialized
 from nightaudit.warehouse import Extract, HotelData, Warehouse, catalog
 
+BOOKINGS_WITH_HOTEL_NAMES = """
+SELECT b.booking_id, b.hotel_id, b.booking_channel, b.checkin_date, b.total_amount, h.hotel_name
+FROM bronze_bookings_raw b LEFT JOIN silver_hotels h ON h.hotel_id = trim(b.hotel_id)
+"""
+
 
 def silver_hotels(spark: SparkSession, folder: str) -> DataFrame:
     """One valid row per hotel: the version with the most rooms."""
@@ -154,6 +162,27 @@ def refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return compare_tables(first, build())
 
 
+def database_publish(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Control totals of the silver and gold tables in a SQL database, after they were published to it twice."""
+    warehouse = Warehouse.temporary(spark, Extract(spark, folder))
+    steps.build_silver(warehouse)
+    steps.build_gold(warehouse)
+    with nullcontext(database) if database else Database.for_trial(spark) as target:
+        exports.publish_layers(warehouse, target)
+        return materialized(exports.control_totals(target, exports.publish_layers(warehouse, target)))
+
+
+def sql_result_export(spark: SparkSession, folder: str, sql: str = BOOKINGS_WITH_HOTEL_NAMES) -> DataFrame:
+    """The whole result of a query over bronze bookings and silver hotels, saved as CSV and read back."""
+    data = Extract(spark, folder)
+    warehouse = Warehouse.temporary(spark, data)
+    warehouse.bronze(BOOKINGS).replace(data.raw(BOOKINGS))
+    steps.rebuild_tables(warehouse, HOTELS)
+    out = f"{warehouse.root}/exports/query"
+    exports.export_query(warehouse, sql, out)
+    return read_csv(spark, out, warehouse.sql(sql).schema, CsvOptions(null_tokens=("",)))
+
+
 def _stored_silver(data: HotelData, entity: Entity) -> DataFrame:
     table = Warehouse.temporary(data.spark).silver(entity)
     table.replace(data.clean(entity))

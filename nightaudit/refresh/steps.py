@@ -66,14 +66,14 @@ def build_silver(warehouse: Warehouse, run: Run | None = None) -> dict[str, int]
 def build_gold(warehouse: Warehouse, run: Run | None = None) -> DataFrame:
     """Replace the three gold tables, then save and return the reconciliation of stored revenue against silver."""
     with warehouse.run_log.step(run or warehouse.run_log.start_run(), BUILD_GOLD) as record:
-        bookings, inventory = warehouse.bookings, warehouse.inventory
+        bookings, inventory = warehouse.silver(BOOKINGS), warehouse.silver(ROOM_INVENTORY)
+        revenue, occupancy = gold.monthly_revenue(bookings.read()), gold.monthly_occupancy(inventory.read())
         aggregates = [
-            partial(warehouse.monthly_revenue.replace, gold.monthly_revenue(bookings)),
-            partial(warehouse.monthly_occupancy.replace, gold.monthly_occupancy(inventory)),
+            partial(warehouse.monthly_revenue.replace, revenue, follows=bookings.version_number()),
+            partial(warehouse.monthly_occupancy.replace, occupancy, follows=inventory.version_number()),
         ]
         run_together(warehouse.spark, aggregates)
-        save_report = partial(warehouse.reconciliation.replace, reconcile(bookings, warehouse.monthly_revenue.read()))
-        run_together(warehouse.spark, [partial(rebuild_dashboard, warehouse), save_report])
+        publish_reports(warehouse)
         record.message = "Replaced monthly revenue, monthly occupancy, the dashboard and the reconciliation report"
     return warehouse.reconciliation.read()
 
@@ -87,14 +87,19 @@ def rebuild_tables(warehouse: Warehouse, *entities: Entity) -> None:
     """Replace some silver tables from bronze, side by side. Their parents must be stored already."""
 
     def rebuild(entity: Entity) -> None:
-        warehouse.silver(entity).replace(warehouse.cleaned_afresh(entity))
+        warehouse.store_clean(entity, warehouse.raw(entity))
 
     run_together(warehouse.spark, [partial(rebuild, entity) for entity in entities])
 
 
-def rebuild_dashboard(warehouse: Warehouse) -> None:
-    """Replace the dashboard from the stored revenue and occupancy tables."""
-    warehouse.dashboard.replace(gold.dashboard(warehouse.monthly_revenue.read(), warehouse.monthly_occupancy.read()))
+def publish_reports(warehouse: Warehouse) -> None:
+    """Replace the dashboard and the reconciliation report, both from the stored revenue table."""
+    revenue = warehouse.monthly_revenue.read()
+    reports = [
+        partial(warehouse.dashboard.replace, gold.dashboard(revenue, warehouse.monthly_occupancy.read())),
+        partial(warehouse.reconciliation.replace, reconcile(warehouse.bookings, revenue)),
+    ]
+    run_together(warehouse.spark, reports)
 
 
 def quarantine(warehouse: Warehouse, entities: Iterable[Entity], run: Run) -> None:

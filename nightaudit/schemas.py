@@ -57,6 +57,7 @@ PAYMENTS = schema_of(payment_id=TEXT, booking_id=TEXT, payment_status=TEXT, paid
 ROOM_INVENTORY = schema_of(hotel_id=TEXT, date=DATE, available_rooms=INT, occupied_rooms=INT)
 
 BOOKING_FEED = schema_of(message_id=BIGINT, sent_at=UTC_TIME, received_at=UTC_TIME, **types_of(BOOKINGS))
+HOTEL_FEED = schema_of(message_id=BIGINT, received_at=UTC_TIME, **types_of(HOTELS))
 LANDED_FILES = schema_of(
     file_id=BIGINT, delivery_id=BIGINT, dataset=TEXT, file_name=TEXT, arrived_at=UTC_TIME, content=TEXT
 )
@@ -106,9 +107,8 @@ RUN_LOG = schema_of(
     message=TEXT,
 )
 
-# What a booking contributes to revenue. A live booking records these values of the version that it replaced.
+# What a booking contributes to revenue. A merged booking records these values of the version that it replaced.
 REVENUE_SHARE = schema_of(**types_of(BOOKINGS, "hotel_id", "checkin_date", "booking_status", "total_amount"))
-LIVE_BOOKINGS = schema_of(**types_of(BOOKINGS), replaced=REVENUE_SHARE)
 HOTEL_REVENUE = schema_of(hotel_id=TEXT, **types_of(MONTHLY_REVENUE))
 
 MESSAGES = schema_of(message_id=BIGINT, sent_at=UTC_TIME, **types_of(BOOKINGS))
@@ -117,6 +117,7 @@ REJECTED_MESSAGES = schema_of(
     **types_of(REJECTED_ROWS, "reason", "row_data"),
 )
 MATCHABLE_STAYS = schema_of(**types_of(BOOKINGS, "booking_id", "hotel_id", "checkin_date"))
+PAYMENT_LINKS = schema_of(**types_of(PAYMENTS, "booking_id", "payment_id"))
 MATCHED_PAYMENTS = schema_of(
     **types_of(PAYMENTS, "payment_id", "booking_id", "payment_status", "paid_amount"),
     matched=BOOLEAN,

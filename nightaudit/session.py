@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -85,13 +86,27 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def attempt_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[Future[T]]:
-    """Submit independent Spark actions at once and wait for all of them, whether they succeed or fail."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once. When all have ended, return their results or raise the first's error."""
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        attempts = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [attempt.result() for attempt in attempts]
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Like ``attempt_together``, but return the results, or raise the error of the first job in order that failed."""
-    return [attempt.result() for attempt in attempt_together(spark, jobs)]
+@contextmanager
+def cancellable_jobs(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions at once. Those still running when the block ends are cancelled and waited for."""
+    tag = uuid4().hex
+
+    def tagged(job: Callable[[], T]) -> T:
+        spark.sparkContext.addJobTag(tag)
+        return job()
+
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        attempts = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        try:
+            yield attempts
+        finally:
+            while wait(attempts, timeout=0.2).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)

@@ -1,47 +1,49 @@
-"""SHA-256 fingerprints of input files, computed on the executors."""
+"""A checksum of input files that many tasks compute together, and that does not depend on how they share the work.
+
+Each line's SHA-256 gives two 60-bit numbers. These are summed as they are and weighted by the line's number, so that
+a changed, added, dropped or moved line shows. A file's digest is the SHA-256 of its size and those sums. It serves to
+notice that an input has changed, and is not proof against forgery.
+"""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from nightaudit.sources.storage import IN_MEMORY_BYTES, Location
-
+_PARTS, _PART_DIGITS = 2, 15
+# monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
+_POSITION_MASK = 2**33 - 1
 
-def file_checksums(spark: SparkSession, path: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
-    """One row of ``path``, ``length`` and ``checksum`` for each non-empty file at the path.
 
-    Files up to ``in_memory_bytes`` are hashed whole in the JVM. Larger ones are streamed through the hash, so no file
-    is too large for an executor.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    fits = F.col("length") <= in_memory_bytes
-    small = files.where(fits).select("path", "length", F.sha2("content", 256).alias("checksum"))
-    if Location(spark, path).total_bytes() <= in_memory_bytes:
-        return small
-    large = files.where(~fits).select("path", "length", _streamed_sha256("_metadata.file_path").alias("checksum"))
-    return small.unionByName(large)
+def line_sums(line: Column, position: Column) -> Column:
+    """Aggregate over the lines of one block, whose positions are consecutive."""
+    digest, weight = F.sha2(line, 256), position.bitwiseAND(_POSITION_MASK).cast("decimal(10)")
+    digits = (F.substring(digest, 1 + at * _PART_DIGITS, _PART_DIGITS) for at in range(_PARTS))
+    parts = (F.conv(part, 16, 10).cast("long").cast("decimal(19)") for part in digits)
+    return F.array(*(F.struct(F.sum(part).alias("plain"), F.sum(part * weight).alias("weighted")) for part in parts))
 
 
-def input_checksum(spark: SparkSession, path: str) -> str:
-    """One SHA-256 for a dataset's input: that of the file's bytes, or for a folder a hash tree over its parts.
+def input_checksum(files: Iterable[Sequence[Row]]) -> str:
+    """One SHA-256 for a dataset's files, whatever their names and order.
 
-    The value does not depend on the names or the order of the parts.
+    Each file is given as its blocks in order, with ``file_size``, the ``first`` and ``last`` position and ``sums``.
     """
-    digests = F.array_sort(F.collect_list("checksum"))
-    combined = F.when(F.count("*") == 1, F.min("checksum")).otherwise(F.sha2(F.concat_ws("", digests), 256))
-    branches = file_checksums(spark, path).groupBy(F.substring("checksum", 1, 3)).agg(combined.alias("checksum"))
-    return branches.agg(combined).first()[0]
+    return _sha256(sorted(map(_file_digest, files)))
 
 
-def _streamed_sha256(uri_column: str) -> Column:
-    def digest(uri: str) -> str:
-        from pyarrow.fs import FileSystem
+def _file_digest(blocks: Sequence[Row]) -> str:
+    lines, plain, weighted = 0, [0] * _PARTS, [0] * _PARTS
+    for block in blocks:
+        shift = lines - (block.first & _POSITION_MASK)
+        for at, part in enumerate(block.sums):
+            plain[at] += int(part.plain)
+            weighted[at] += int(part.weighted) + shift * int(part.plain)
+        lines += block.last - block.first + 1
+    return _sha256([blocks[0].file_size, *plain, *weighted])
 
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
 
-    return F.udf(digest, "string", useArrow=True)(uri_column)
+def _sha256(values: Iterable[int | str]) -> str:
+    return hashlib.sha256(" ".join(map(str, values)).encode()).hexdigest()

@@ -6,94 +6,90 @@ import csv
 import re
 from dataclasses import dataclass
 from functools import cache
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructField, StructType
 
-from nightaudit.functions.parsing import converted_or_fail, without_null_tokens
-from nightaudit.operators.frames import stacked
+from nightaudit.functions.parsing import NULL_TOKENS, converted_or_fail, without_null_tokens
 from nightaudit.schemas import TEXT, schema_of
-from nightaudit.sources.csv_parts import cut_into_parts, has_multiline_records, require_closed_quotes
-from nightaudit.sources.csv_text import CsvInputError, fits_width
+from nightaudit.sources.csv_lines import ScannedLines, placed_lines
+from nightaudit.sources.csv_text import CsvInputError, split_fields
 from nightaudit.sources.file_streams import file_stream
 from nightaudit.sources.scratch import scratch_folder
-from nightaudit.sources.storage import IN_MEMORY_BYTES, Location
+from nightaudit.sources.storage import Location, OwnFolder
 
-_MISSHAPEN = "_misshapen_record"
-_HEADER_BYTES = 64 * 1024
+_GLANCE_BYTES = 64 * 1024
+_EXPORTED_PART = re.compile(r"result-(\d+)\.csv")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {
-    **_DIALECT,
-    "enforceSchema": False,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MISSHAPEN,
-    # The default is the NUL character, which the parser then drops from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-}
 
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How a source writes its files.
-
-    ``date_format`` is a Spark datetime pattern, for sources that do not write ``yyyy-MM-dd``. ``multiline`` says
-    whether quoted fields may hold line breaks; left open, a quick parallel scan finds out. Spark reads such files in
-    one task each, so those of more than ``cut_above`` bytes that would hold up the job are first cut into parts.
-    """
+    """How a source writes its values. ``date_format`` is a Spark pattern, for dates other than ``yyyy-MM-dd``."""
 
     date_format: str | None = None
-    multiline: bool | None = None
-    cut_above: int = IN_MEMORY_BYTES
-
-
-class _Header(NamedTuple):
-    names: list[str]
-    line_end: str
+    null_tokens: tuple[str, ...] = NULL_TOKENS
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """A CSV file, or a folder of parts with the same header, as rows of the schema.
+    """A CSV file, or a folder of headed parts, as rows of the schema under the rules of ``typed_rows``."""
+    return typed_rows(scan_input(spark, path), schema, options)
 
-    Columns are bound by name. Absent columns, the missing fields of short records and null tokens are null. A missing
-    or empty input, an unknown column or an unclosed quote raises at once. A value that does not fit its type, or a
-    record longer than the header, fails the job that reads it.
-    """
+
+def scan_input(spark: SparkSession, path: str) -> ScannedLines:
+    """The first pass over a file or folder, which yields its checksum. A missing input or one without text raises."""
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"Missing input: {path}")
-    first_file = next((file.path for file in location.data_files() if file.size), None)
-    if not first_file:
+    files = (Location(spark, file.path) for file in location.data_files() if file.size)
+    start = next((file.read_start(_GLANCE_BYTES) for file in files), b"")
+    # Either separator gives the same records, but a file that has only the other one would be a single huge line.
+    separator = "\r" if re.match(rb"[\r\n]*[^\r\n]+\r+[^\r\n]", start) else "\n"
+    scanned = ScannedLines.of(placed_lines(spark.read.text(path, lineSep=separator)), separator)
+    if not scanned.files:
         raise CsvInputError(f"Empty input: {path}")
-    header = _read_header(Location(spark, first_file), schema)
-
-    reader = spark.read.schema(_text_schema(header.names)).options(**_READING)
-    multiline = has_multiline_records(spark, path) if options.multiline is None else options.multiline
-    if multiline:
-        require_closed_quotes(spark, path, header.line_end)
-        # Naming the line end stops the parser from rewriting the line breaks inside quotes.
-        reader = reader.options(multiLine=True, lineSep=header.line_end)
-        fields = _read_multiline(reader, location, schema, options.cut_above)
-    else:
-        fields = reader.csv(path)
-    return _conformed(fields, header.names, schema, options.date_format)
+    return scanned
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """The CSV files that land in a folder, as a stream under the rules of ``read_csv``.
+def typed_rows(scanned: ScannedLines, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """The records of scanned files as rows of the schema.
 
-    A stream's layout is fixed before its files exist, so each header must name the schema's columns in order; any
-    other header stops the stream.
+    Each file's columns are bound by name. Absent columns, the missing fields of short records and null tokens are
+    null. A file without a header, an unknown column or an unclosed quote raises at once. A value that does not fit
+    its type, or a record longer than its header, fails the job that reads it.
     """
-    reader = file_stream(spark, _text_schema(schema.names))
-    fields = reader.options(**_READING, multiLine=options.multiline is not False).csv(folder)
-    return _conformed(fields, schema.names, schema, options.date_format)
+    headers = scanned.headers()
+    layouts = {file: _layout(file, headers.get(file), schema) for file in scanned.files}
+    records = scanned.records(layouts).withColumn("fields", split_fields(F.col("record")))
+    complaint = F.concat(F.lit("A record is longer than the header: "), F.col("record"))
+    fits = F.expr("size(fields) <= array_max(layout) + 1")
+    fitting = F.when(fits, F.col("fields")).otherwise(F.raise_error(complaint))
+    texts = (_text_column(at, name, options.null_tokens) for at, name in enumerate(schema.names))
+    named = records.withColumn("fields", fitting).select(*texts)
+    return named.select(*(_typed_column(column, options.date_format) for column in schema))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that land in a folder, as a stream whose batches ``parse_batch`` takes."""
+    return placed_lines(file_stream(spark, schema_of(value=TEXT)).text(folder, lineSep="\n"))
+
+
+def parse_batch(lines: DataFrame, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """A batch of ``stream_lines`` as rows of the schema, by the same parser and checks as ``read_csv``."""
+    return typed_rows(ScannedLines.of(lines, "\n"), schema, options)
 
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
-    """Write a new folder of headed CSV parts in parallel. Nulls become empty fields and padding is kept."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    """Write a new folder of headed CSV parts in parallel.
+
+    Nulls become empty fields and padding is kept. Nested values are written as JSON and binary ones in hexadecimal.
+    """
+    numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+    texts = numbered.select(*(_as_text(F.col(each.name), each.dataType).alias(each.name) for each in numbered.schema))
+    # A lone null would be an empty line, which is no record. Empty text is written as a pair of quotes.
+    visible = texts.fillna("") if len(rows.columns) == 1 else texts
+    visible.toDF(*rows.columns).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def export_csv(summary: DataFrame, file: str, order_by: str) -> None:
@@ -108,48 +104,52 @@ def export_csv(summary: DataFrame, file: str, order_by: str) -> None:
     Location(spark, part.path).copy_to(Location(spark, file))
 
 
-def _read_header(file: Location, schema: StructType) -> _Header:
-    start = file.read_start(_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    first_line = re.search(r"([^\r\n]+)(\r\n|\r|\n)?", start)
-    if not first_line:
-        raise CsvInputError(f"Empty input: {file.path}")
-    names = next(csv.reader([first_line[1]]))
-    unknown = [name for index, name in enumerate(names) if name not in schema.names or name in names[:index]]
-    if unknown:
-        raise CsvInputError(f"Unknown or repeated columns {unknown} in {file.path}")
-    return _Header(names, first_line[2] or "\n")
-
+def export_parts(rows: DataFrame, folder: str) -> None:
+    """Write a table of any size as ``result-000000.csv`` and onwards in the folder, in place of an earlier export.
 
-def _read_multiline(reader: DataFrameReader, source: Location, schema: StructType, cut_above: int) -> DataFrame:
-    """Read files in one task each, after cutting up those that exceed one core's share of the input."""
-    spark, file_size, total = source.spark, F.col("_metadata.file_size"), source.total_bytes()
-    limit = max(cut_above, total // spark.sparkContext.defaultParallelism)
-    pieces = [reader.csv(source.path).where(file_size <= limit)]
-    if total > limit:
-        # There are fewer of these files than cores.
-        oversized = spark.read.format("binaryFile").load(source.path).where(file_size > limit).select("path")
-        for (file,) in oversized.collect():
-            header = _read_header(Location(spark, file), schema)
-            pieces.append(reader.csv(cut_into_parts(spark, file, ",".join(header.names), header.line_end)))
-    return stacked(pieces)
-
-
-def _text_schema(names: list[str]) -> StructType:
-    return schema_of(**dict.fromkeys([*names, _MISSHAPEN], TEXT))
+    The earlier files are overwritten only once all new ones are complete. Any that a shorter result does not need are
+    left with just the header, and other files in the folder are not touched.
+    """
+    spark = rows.sparkSession
+    target, staging = Location(spark, folder), OwnFolder(spark, folder, "_staging")
+    try:
+        write_csv(rows, (staging / "parts").path)
+        write_csv(rows.limit(0), (staging / "header").path)
+        parts = sorted((file.name for file in (staging / "parts").data_files()), key=lambda name: (len(name), name))
+        for number, name in enumerate(parts):
+            staging.hand_over(f"parts/{name}", target / f"result-{number:06d}.csv")
+        (header,) = (staging / "header").data_files()
+        for file in list(target.data_files()):
+            exported = _EXPORTED_PART.fullmatch(file.name)
+            if exported and int(exported[1]) >= len(parts):
+                Location(spark, header.path).copy_to(target / file.name)
+    finally:
+        staging.discard()
+
+
+def _layout(file: str, header: str | None, schema: StructType) -> list[int]:
+    """Where each column of the schema stands in the file's records; -1 if it is absent."""
+    if not header:
+        raise CsvInputError(f"Empty input: {file}")
+    try:
+        names = next(csv.reader([header]))
+    except csv.Error as error:
+        raise CsvInputError(f"Unreadable header in {file}") from error
+    unknown = [name for index, name in enumerate(names) if name not in schema.names or name in names[:index]]
+    if unknown or header.count('"') % 2:
+        raise CsvInputError(f"Unknown or repeated columns {unknown or names[-1:]} in {file}")
+    return [names.index(name) if name in names else -1 for name in schema.names]
 
 
-def _conformed(fields: DataFrame, names: list[str], schema: StructType, date_format: str | None) -> DataFrame:
-    # Spark marks short and long records alike. Short ones are harmless, so the marked text is looked at again.
-    record = F.col(_MISSHAPEN)
-    complaint = F.format_string("Record %s is longer than the header or has an unclosed quote: %s", names[0], record)
-    checked = fields.where(F.assert_true(record.isNull() | fits_width(record, len(names)), complaint).isNull())
-    texts = checked.select(*(_text_column(name, name in names) for name in schema.names))
-    return texts.select(*(_typed_column(column, date_format) for column in schema))
+def _as_text(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.to_json(value, {"ignoreNullFields": "false"})
+    return F.hex(value) if isinstance(data_type, BinaryType) else value.cast(TEXT)
 
 
 @cache
-def _text_column(name: str, in_header: bool) -> Column:
-    return (without_null_tokens(F.col(name)) if in_header else F.lit(None).cast(TEXT)).alias(name)
+def _text_column(at: int, name: str, null_tokens: tuple[str, ...]) -> Column:
+    return without_null_tokens(F.expr(f"get(fields, layout[{at}])"), null_tokens).alias(name)
 
 
 @cache

@@ -1,7 +1,7 @@
-"""Splitting CSV text that is held in a column, such as a table of landed files.
+"""The one CSV grammar, as column expressions: for files, for streams and for tables of landed files.
 
-Spark's CSV reader takes paths and ``from_csv`` takes a single record of a fixed layout, so neither serves a column of
-whole files with a header each. These expressions do, inside the JVM and without a shuffle.
+Spark's own reader treats line ends and blank records differently from one mode to the next, and reads a file with
+line breaks in quotes in a single task.
 
 Records end at LF, CR or CRLF outside quotes, and empty lines are skipped. A double quote opens quoting only at the
 start of a field; inside, two quotes mean one. Backslashes are ordinary characters and nothing is trimmed.
@@ -34,20 +34,23 @@ def has_unclosed_quote(text: Column) -> Column:
 
 def split_records(text: Column) -> Column:
     """The records of well-quoted text, header first, each as an array of its unquoted fields."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _split_fields)
+    return F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), split_fields)
 
 
 def first_record(text: Column) -> Column:
     """The unquoted fields of the text's header; a single empty one if it has none."""
-    return _split_fields(F.regexp_extract(text, _RECORD, 0))
+    return split_fields(F.regexp_extract(text, _RECORD, 0))
 
 
-def fits_width(record: Column, width: int) -> Column:
-    """Whether the text is one well-quoted record of at most ``width`` fields."""
-    return record.rlike(rf"\A[\r\n]*+{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+[\r\n]*+\z")
+def record_texts(text: Column) -> Column:
+    """The records of well-quoted text, unsplit. An empty line may give an empty one."""
+    unquoted = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    several = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(unquoted)
+    return F.when(text.contains("\r") | text.contains("\n"), several).otherwise(F.array(text))
 
 
-def _split_fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from nightaudit.session import is_local
@@ -34,12 +38,42 @@ class Database:
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         return cls(spark, url or _IN_PROCESS_URL)
 
+    @classmethod
+    @contextmanager
+    def for_trial(cls, spark: SparkSession) -> Iterator[Database]:
+        """Like ``from_session``, but an in-process database is a new, empty one that lasts only for the block."""
+        named = cls.from_session(spark)
+        if named.url != _IN_PROCESS_URL:
+            yield named
+            return
+        url = f"jdbc:derby:memory:trial{uuid4().hex}"
+        try:
+            yield cls(spark, f"{url};create=true")
+        finally:
+            # Derby reports a successful drop as an error.
+            with suppress(Py4JJavaError):
+                cls(spark, f"{url};drop=true")._connect()
+
+    def create_schema(self, name: str) -> None:
+        """Create the schema unless the database has one of that name, in whichever case it keeps names."""
+        with closing(self._connect()) as connection:
+            with closing(connection.getMetaData().getSchemas()) as schemas:
+                while schemas.next():
+                    if schemas.getString(1).lower() == name.lower():
+                        return
+            with closing(connection.createStatement()) as statement:
+                statement.executeUpdate(f"CREATE SCHEMA {name}")
+
     def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
-        """Empty the table, keeping its definition, and insert the rows in batches. Creates the table if it is absent.
+        """Empty the table, keeping its definition, and insert the rows in batches.
+
+        The table, and the schema in a name like ``silver.hotels``, are created if they are absent.
 
         Each task is one transaction. A task that commits just before its executor is lost runs again and inserts its
         rows twice, so the load is counted afterwards and done again if the count is off.
         """
+        if "." in table:
+            self.create_schema(table.split(".")[-2])
         expected = rows.count()
         writer = rows.write.format("jdbc").mode("overwrite").options(**self.properties, url=self.url, dbtable=table)
         writer = writer.options(truncate=True, batchsize=BATCH_ROWS, numPartitions=self.connections)
@@ -61,6 +95,14 @@ class Database:
                 )
         return reader.load()
 
+    def _connect(self) -> JavaObject:
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        settings = jvm.java.util.Properties()
+        settings.putAll(dict(self.properties))
+        return jvm.java.sql.DriverManager.getConnection(self.url, settings)
+
     def _reader(self, sql: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self.properties)
         return reader.options(url=self.url, dbtable=f"({sql}) queried", fetchsize=BATCH_ROWS)

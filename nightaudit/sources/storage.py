@@ -5,21 +5,23 @@ This is the only module that talks to Hadoop's file system API. Table contents n
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# The largest file that a task takes in as a single value.
-IN_MEMORY_BYTES = 64 * 1024 * 1024
-
 
 class DataFile(NamedTuple):
     path: str
     size: int
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop configuration and credentials."""
@@ -61,6 +63,16 @@ class Location:
         with closing(codec.createInputStream(stream) if codec else stream) as content:
             return bytes(content.readNBytes(length))
 
+    def read_json(self) -> Any:
+        """The value in a small JSON file; None if the file is absent or its writer did not get to finish it."""
+        if not self.exists():
+            return None
+        with closing(self._fs.open(self._path)) as content:
+            try:
+                return json.loads(bytes(content.readAllBytes()))
+            except json.JSONDecodeError:
+                return None
+
     def write_text(self, text: str) -> None:
         with closing(self._fs.create(self._path, True)) as stream:
             stream.write(text.encode())
@@ -96,3 +108,12 @@ class OwnFolder(Location):
         """Move one of this folder's entries to another place inside it."""
         if not self._fs.rename((self / source)._path, (self / target)._path):
             raise OSError(f"Could not move {source} to {target} in {self.path}")
+
+    def hand_over(self, source: str, target: Location) -> None:
+        """Make one of this folder's files the content of ``target``, on the same file system, without copying it."""
+        hadoop = getattr(self.spark._jvm, "org.apache.hadoop.fs")
+        choice = getattr(self.spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self.spark.sparkContext._gateway.new_array(choice, 1)
+        overwrite[0] = choice.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename((self / source)._path, target._path, overwrite)

@@ -1,56 +1,41 @@
 """Parquet tables that are appended to, replaced or merged into. A table has one writer at a time.
 
 Spark's overwrite mode empties a folder before it writes, so a failed job would leave no table. Here a replacement or
-a merge goes to a new numbered folder, which counts only once a marker file is put in it.
+a merge goes to a new numbered folder, which counts only once it is published.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightaudit.operators.dedupe import first_per_key
-from nightaudit.operators.frames import literal_frame
+from nightaudit.operators.frames import literal_frame, stacked
 from nightaudit.operators.joins import keep_known, keep_unknown
-from nightaudit.schemas import BIGINT, BOOLEAN, schema_of, types_of
-from nightaudit.sources.storage import Location, OwnFolder
+from nightaudit.schemas import BIGINT, BOOLEAN, INT, schema_of, types_of
+from nightaudit.sources.storage import Location
+from nightaudit.sources.versions import Draft, Version, VersionLog
 
 DELETED = "_deleted"
 _VERSION = "_version"
-_MARKER = "_PUBLISHED"
-_FULL = "full"
-_CHANGES = "changes"
+_SLOT = "_slot"
+_BUCKET = "_bucket"
+_SLOT_BITS = 20
+_PAGE_ROWS = 1024
+# Every range is tested against every page's bounds, so neighbouring ones are joined until this many are left.
+_MOST_RANGES = 64
 
 
 class TableNotBuiltError(LookupError):
     """A table was read before the step that builds it had run."""
 
 
-class Version(NamedTuple):
-    number: int
-    is_full: bool
-    folder: str
-
-
-@dataclass(frozen=True)
-class StagedVersion:
-    """Rows that are completely written but not yet visible."""
-
-    folder: OwnFolder
-
-    def publish(self) -> None:
-        (self.folder / _MARKER).claim()
-
-    def discard(self) -> None:
-        self.folder.discard()
-
-
 class Table(ABC):
     """Rows of a declared schema under one folder, which the first write creates."""
 
@@ -58,12 +43,18 @@ class Table(ABC):
         self.spark, self.path, self.schema = spark, path, schema
 
     @abstractmethod
+    def folders(self) -> list[str]:
+        """The folders that hold the present rows; none if the table has never been written."""
+
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
+        return bool(self.folders())
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The present rows. Raises ``TableNotBuiltError`` if the table has never been written."""
+        folders = self.folders()
+        if not folders:
+            raise TableNotBuiltError(self.path)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_or_empty(self) -> DataFrame:
         try:
@@ -79,153 +70,214 @@ class AppendTable(Table):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
-    def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise TableNotBuiltError(self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def folders(self) -> list[str]:
+        return [self.path] if Location(self.spark, self.path).exists() else []
 
     def append(self, rows: DataFrame) -> None:
         rows.to(self.schema).write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
 
+class BatchTable(Table):
+    """A table that grows by the numbered batches of a stream. Each is published on its own, and only once."""
+
+    def folders(self) -> list[str]:
+        batches = Location(self.spark, self.path).glob("batch-*")
+        return [version.folder for batch in batches for version in VersionLog(self.spark, batch).current()]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        batch = SnapshotTable(self.spark, f"{self.path}/batch-{batch_id:08d}", self.schema)
+        if not batch.exists():
+            batch.replace(rows)
+
+
 class SnapshotTable(Table):
     """A table that is replaced as a whole. Readers keep seeing the old rows until the new ones are complete."""
 
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        found = []
-        for marker in Location(self.spark, self.path).glob(f"v*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("/v")[2].split("-")
-            found.append(Version(int(number), kind == _FULL, folder))
-        return sorted(found)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema)
+        self._log = VersionLog(spark, path)
 
-    def exists(self) -> bool:
-        return bool(self.versions())
+    def folders(self) -> list[str]:
+        return [version.folder for version in self._log.current()]
+
+    def versions(self) -> list[Version]:
+        """All versions ever published, oldest first."""
+        return list(self._log.history())[::-1]
 
     def version_number(self) -> int:
         """The number of the newest version; 0 if the table was never written."""
-        return max((version.number for version in self.versions()), default=0)
+        return next((version.number for version in self._log.history()), 0)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._current()[0].folder)
+    def follows(self) -> int | None:
+        """What the last write said that it ``follows``."""
+        return next((version.follows for version in self._log.history()), None)
 
-    def stage(self, rows: DataFrame, number: int | None = None) -> StagedVersion:
+    def stage(self, rows: DataFrame, follows: int | None = None) -> Draft:
         """Write the table's next contents without making them visible."""
-        return self._write(rows.to(self.schema), number or self.version_number() + 1, _FULL)
+        return _filled(self._log.start(is_full=True, follows=follows), rows.to(self.schema).write)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        self.stage(rows, number).publish()
+    def replace(self, rows: DataFrame, follows: int | None = None) -> None:
+        self.stage(rows, follows).publish()
 
     def superseded(self) -> list[str]:
-        """The folders that lie before the newest full version."""
-        versions = self.versions()
-        return [version.folder for version in versions[: _newest_full(versions)]]
-
-    def _current(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise TableNotBuiltError(self.path)
-        return versions[_newest_full(versions) :]
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> StagedVersion:
-        staged = StagedVersion(OwnFolder(self.spark, self.path, f"v{number:08d}-{kind}"))
-        try:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(staged.folder.path)
-        except Exception:
-            staged.discard()
-            raise
-        return staged
+        """The folders that lie before the newest full version and are still there."""
+        earlier = self.versions()[: -len(self.folders())]
+        return [version.folder for version in earlier if Location(self.spark, version.folder).exists()]
 
 
 class KeyedTable(SnapshotTable):
     """A table with one row per non-null key that also takes batches of inserts, updates and deletes.
 
-    A merge writes only the changed rows, so its cost follows the batch and not the table. Reading lays the changes
-    over the last full version. Every ``compact_after`` merges they are folded into a new one, provided that they have
-    reached a tenth of its size. A deleted row stays behind as a tombstone with its last values, which only
-    ``entries`` and ``changes_since`` show.
+    A merge writes only the changed rows, and reading lays the changes over the last full version. Every
+    ``compact_after`` merges they are folded into a new one, provided that they have reached a tenth of its size. A
+    deleted row stays behind as a tombstone with its last values. Tombstones, and the ``hidden`` columns that a writer
+    keeps for itself, show only in ``entries`` and ``changes_since``.
+
+    Looking up keys reads little besides them. Every file is sorted by a hash of the first key column and has small
+    pages, which Parquet skips by their bounds. Compaction also deals the rows into buckets by that hash, so that most
+    files are not even opened. A plain replacement does not, since that would cost it a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        hidden: StructType = StructType(),
+        compact_after: int = 50,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys, self.compact_after = list(keys), compact_after
+        marks = {DELETED: BOOLEAN, _VERSION: BIGINT, _SLOT: INT}
+        self._stored_schema = schema_of(**types_of(schema), **types_of(hidden), **marks)
 
     def read(self) -> DataFrame:
-        return self._overlaid().where(f"NOT {DELETED}").drop(DELETED, _VERSION)
+        return self._overlaid().where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
     def entries(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The row or tombstone of every key, or of the distinct keys in ``wanted``, with the ``DELETED`` flag."""
+        """Rows and tombstones, with the ``DELETED`` flag: all, or those that match the key columns of ``wanted``.
+
+        It needs to have the first key column. Its hash slots are collected, of which there are 2 ** 20.
+        """
         if wanted is None:
-            return self._overlaid().drop(_VERSION)
-        versions = self.versions()
-        current = versions[_newest_full(versions) :]
-        found = keep_known(self._scan(current), wanted, *self.keys)
-        return (self._newest(found) if len(current) > 1 else found).drop(_VERSION)
+            return self._overlaid().drop(_VERSION, _SLOT)
+        current, keys = self._log.current(), [key for key in self.keys if key in wanted.columns]
+        slots = np.sort(wanted.select(self._slot()).distinct().toArrow()[0].to_numpy()) if current else None
+        found = keep_known(self._scan(current, slots), wanted.select(*keys).distinct(), *keys)
+        return (self._newest(found) if len(current) > 1 else found).drop(_VERSION, _SLOT)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The present rows among ``entries``."""
+        return self.entries(wanted).where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
     def plus(self, amounts: DataFrame) -> DataFrame:
         """The amounts, one row per key, with the stored values of the same columns added to them."""
-        stored = self.entries(amounts).where(f"NOT {DELETED}").select(*amounts.columns)
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        return amounts.union(stored).groupBy(*self.keys).agg(*sums)
+        return amounts.union(self.look_up(amounts).select(*amounts.columns)).groupBy(*self.keys).agg(*sums)
 
-    def changes_since(self, number: int) -> DataFrame | None:
-        """Every row merged after the given version; None if the table was replaced since or a merge has expired."""
-        later = [version for version in self.versions() if version.number > number]
-        merges = [version for version in later if not version.is_full]
-        if later and len(merges) != later[-1].number - number:
+    def changes_since(self, number: int | None) -> DataFrame | None:
+        """Every row merged after the given version; None if none is given or the table was replaced since."""
+        if number is None:
+            return None
+        later = list(takewhile(lambda version: version.number > number, self._log.history()))
+        merges = [each for each in later if not each.is_full and Location(self.spark, each.folder).exists()]
+        if later and len(merges) != later[0].number - number:
             return None
-        return self._scan(merges).drop(_VERSION)
+        return self._scan(merges).drop(_VERSION, _SLOT)
 
-    def reset(self, rows: DataFrame, deleted: Column) -> None:
+    def stage(self, rows: DataFrame, follows: int | None = None) -> Draft:
+        return self._written(rows, F.lit(False), self._log.start(is_full=True, follows=follows))
+
+    def reset(self, rows: DataFrame, deleted: Column, follows: int | None = None) -> None:
         """Replace the table, keeping the rows for which ``deleted`` holds as tombstones."""
-        self._publish(rows, deleted, self.version_number() + 1, _FULL)
+        self._written(rows, deleted, self._log.start(is_full=True, follows=follows)).publish()
 
-    def merge(self, rows: DataFrame, deleted: Column | None = None, number: int | None = None) -> None:
+    def merge(self, rows: DataFrame, deleted: Column | None = None, follows: int | None = None) -> None:
         """Insert or update the rows, one per key, and delete the keys of those for which ``deleted`` holds."""
-        versions = self.versions()
-        number = number or (versions[-1].number + 1 if versions else 1)
-        self._publish(rows, F.lit(False) if deleted is None else deleted, number, _CHANGES)
-        merges = len(versions) - _newest_full(versions)
-        if merges and merges % self.compact_after == 0:
-            full_bytes, *change_bytes = (Location(self.spark, each.folder).total_bytes() for each in self._current())
+        draft = self._log.start(is_full=False, follows=follows)
+        self._written(rows, F.lit(False) if deleted is None else deleted, draft).publish()
+        oldest, *later = self.folders()
+        if later and len(later) % self.compact_after == 0:
+            full_bytes, *change_bytes = (Location(self.spark, each).total_bytes() for each in (oldest, *later))
             if sum(change_bytes) * 10 >= full_bytes:
                 self.compact()
 
-    def compact(self) -> None:
-        """Fold the merged batches into one full version with the same contents and number."""
-        self._publish(self._overlaid(), F.col(DELETED), self.version_number(), _FULL)
-
-    def _publish(self, rows: DataFrame, deleted: Column, number: int, kind: str) -> None:
-        stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(number)})
-        self._write(stamped.to(self._stored_schema()), number, kind).publish()
+    def compact(self, buckets: int | None = None) -> None:
+        """Fold the merges into one full version with the same contents and number, by default a bucket a partition."""
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        draft = self._log.start(is_full=True, number=self.version_number(), follows=self.follows(), buckets=buckets)
+        self._written(self._overlaid(), F.col(DELETED), draft).publish()
+
+    def _written(self, rows: DataFrame, deleted: Column, draft: Draft) -> Draft:
+        marks = {DELETED: deleted, _VERSION: F.lit(draft.version.number), _SLOT: self._slot()}
+        stamped = rows.withColumns(marks).to(self._stored_schema)
+        if draft.version.buckets:
+            bucket = F.shiftright(F.col(_SLOT).cast(BIGINT) * draft.version.buckets, _SLOT_BITS)
+            dealt = stamped.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, _SLOT).write.partitionBy(_BUCKET)
+        else:
+            writer = stamped.sortWithinPartitions(_SLOT).write
+        return _filled(draft, writer.option("parquet.page.row.count.limit", _PAGE_ROWS))
 
     def _overlaid(self) -> DataFrame:
-        oldest, *later = self._current()
-        if not later:
-            return self._scan([oldest])
-        changes = self._scan(later)
-        untouched = keep_unknown(self._scan([oldest]), changes, *self.keys)
-        return untouched.unionByName(self._newest(changes) if len(later) > 1 else changes)
+        current = self._log.current()
+        if not current:
+            raise TableNotBuiltError(self.path)
+        if len(current) == 1:
+            return self._scan(current)
+        changes = self._scan(current[1:])
+        untouched = keep_unknown(self._scan(current[:1]), self._keys_of(changes), *self.keys)
+        return untouched.unionByName(self._newest(changes) if len(current) > 2 else changes)
+
+    def _keys_of(self, changes: DataFrame) -> DataFrame:
+        return changes.select(*self.keys)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc(_VERSION)])
+
+    def _slot(self) -> Column:
+        return F.expr(f"int(shiftrightunsigned(xxhash64({self.keys[0]}), {64 - _SLOT_BITS}))")
+
+    def _scan(self, versions: Sequence[Version], slots: np.ndarray | None = None) -> DataFrame:
+        """The stored rows of the versions; if sorted ``slots`` are given, at least those that lie in them."""
+        if not versions or (slots is not None and not len(slots)):
+            return literal_frame(self.spark, [], self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema)
+        plain = [version.folder for version in versions if not version.buckets]
+        scans = [reader.parquet(*plain)] if plain else []
+        for version in filter(lambda each: each.buckets, versions):
+            rows = reader.schema(StructType([*self._stored_schema]).add(_BUCKET, INT)).parquet(version.folder)
+            if slots is not None:
+                touched = np.unique(slots.astype(np.int64) * version.buckets >> _SLOT_BITS)
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, touched))})")
+            scans.append(rows.drop(_BUCKET))
+        return stacked(scans) if slots is None else stacked(scans).where(_covering(slots))
+
+
+class GroupedTable(KeyedTable):
+    """A keyed table in which a key has any number of rows. A merge replaces all rows of the keys that it names."""
+
+    def _keys_of(self, changes: DataFrame) -> DataFrame:
+        return changes.select(*self.keys).distinct()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc_nulls_last(_VERSION)])
+        return keep_known(rows, rows.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION)), *self.keys, _VERSION)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return literal_frame(self.spark, [], self._stored_schema())
-        # A version written by ``replace`` holds the table's own columns only; the other two then read as null.
-        rows = self.spark.read.schema(self._stored_schema()).parquet(*(version.folder for version in versions))
-        return rows.withColumn(DELETED, F.expr(f"{DELETED} IS TRUE"))
 
-    def _stored_schema(self) -> StructType:
-        return schema_of(**types_of(self.schema), **{DELETED: BOOLEAN, _VERSION: BIGINT})
+def _filled(draft: Draft, writer: DataFrameWriter) -> Draft:
+    try:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft.folder.path)
+    except Exception:
+        draft.discard()
+        raise
+    return draft
 
 
-def _newest_full(versions: Sequence[Version]) -> int:
-    return max((index for index, version in enumerate(versions) if version.is_full), default=0)
+def _covering(slots: np.ndarray) -> str:
+    """A condition that holds for the sorted slots and leaves out the widest gaps between them, if that is worth it."""
+    breaks = np.sort(np.argsort(-np.diff(slots))[: _MOST_RANGES - 1])
+    lows, highs = slots[np.append(0, breaks + 1)], slots[np.append(breaks, -1)]
+    if 2 * np.sum(highs - lows) > 1 << _SLOT_BITS:
+        return "true"
+    return " OR ".join(f"({_SLOT} >= {low} AND {_SLOT} <= {high})" for low, high in zip(lows, highs, strict=True))

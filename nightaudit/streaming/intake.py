@@ -9,15 +9,20 @@ from nightaudit.functions.json_rows import row_to_json
 from nightaudit.operators.dedupe import without_nearby_copies
 from nightaudit.plans.entities import BOOKINGS, Entity
 from nightaudit.plans.rejects import reject_records
-from nightaudit.sources.csv_files import CsvOptions, stream_csv
+from nightaudit.sources.csv_files import CsvOptions, parse_batch, stream_lines
 from nightaudit.streaming.job import State, StreamJob, appending
 from nightaudit.warehouse import Warehouse, catalog
 
 
 def ingest_files(warehouse: Warehouse, entity: Entity, inbox: str, options: CsvOptions = CsvOptions()) -> StreamJob:
     """Append each CSV file that lands in the inbox to a bronze table, once. A faulty file stops the stream."""
-    records = stream_csv(warehouse.spark, inbox, entity.schema, options)
-    return appending(warehouse, catalog.INGESTED[entity], records)
+    table = warehouse.table(catalog.INGESTED[entity])
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        table.append(parse_batch(lines, entity.schema, options), batch_id)
+
+    writer = stream_lines(warehouse.spark, inbox).writeStream.foreachBatch(append)
+    return StreamJob(warehouse, catalog.INGESTED[entity], writer)
 
 
 def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:

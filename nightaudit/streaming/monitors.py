@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightaudit.functions.dates import micros_between, week_start
+from nightaudit.functions.dates import micros_between, utc_literal, week_start
 from nightaudit.operators.frames import stacked
 from nightaudit.operators.joins import lookup
 from nightaudit.plans import gold, silver
 from nightaudit.plans.entities import ROOM_INVENTORY
+from nightaudit.sources.scratch import staged
 from nightaudit.streaming.job import State, StreamJob, updates_to
 from nightaudit.warehouse import Warehouse, catalog
 from nightaudit.warehouse.run_log import FAILED
@@ -20,17 +21,17 @@ from nightaudit.warehouse.run_log import FAILED
 def city_occupancy(warehouse: Warehouse, raw_inventory: DataFrame) -> StreamJob:
     """Keep each city's weekly occupancy current. The stored totals, a row per city and week, are the only state.
 
-    Adding a batch twice would count it twice, so each version of the table is numbered after the batch it includes.
+    Adding a batch twice would count it twice, so each version of the table records the last batch it includes.
     """
     table = warehouse.table(catalog.CITY_OCCUPANCY)
 
     def add(counts: DataFrame, batch_id: int) -> None:
-        if table.version_number() > batch_id:
+        if table.follows() == batch_id:
             return
         hotel_weeks = counts.groupBy("hotel_id", week_start("date").alias("week_start")).agg(*gold.room_totals())
         located = lookup(hotel_weeks, warehouse.hotels.select("hotel_id", "city"), "hotel_id", how="inner")
         weeks = stacked([located, table.read_or_empty()]).groupBy("city", "week_start").agg(*gold.room_totals())
-        table.replace(weeks.withColumn("occupancy_rate", gold.occupancy_rate()), number=batch_id + 1)
+        table.replace(weeks.withColumn("occupancy_rate", gold.occupancy_rate()), follows=batch_id)
 
     valid = silver.clean_table(ROOM_INVENTORY, raw_inventory, None, warehouse.rules)
     return StreamJob(warehouse, catalog.CITY_OCCUPANCY, valid.writeStream.foreachBatch(add))
@@ -52,33 +53,43 @@ def feed_lateness(warehouse: Warehouse, feed: DataFrame, late_after: timedelta =
 def failure_incidents(warehouse: Warehouse, events: DataFrame, gap_minutes: int = 10) -> StreamJob:
     """Group the failures of a step and dataset into incidents, in which each follows the last within the gap.
 
-    A session window would send all failures of a step to one task. Instead the state sums failures in fixed slots as
-    long as the gap. No incident can end inside a slot, so joining neighbouring slots gives the exact incidents, from
-    a number of rows that is bounded by the calendar.
+    A session window would send all failures of a step to one task. Instead a batch's failures are summed in fixed
+    slots as long as the gap. No incident can end inside a slot, so joining neighbouring slots and stored incidents
+    gives the exact incidents. The table is the only state. A batch ranks just the incidents within its own stretch of
+    time, and rewrites just those that it touches.
     """
-    table = warehouse.table(catalog.INCIDENTS)
-    failures = events.where(F.col("status") == FAILED)
-    slots = failures.groupBy("step", "dataset", F.window("started_at", f"{gap_minutes} minutes")).agg(
-        F.min("started_at").alias("first_failed_at"),
-        F.max("started_at").alias("last_failed_at"),
-        F.count("*").alias("failures"),
-    )
-
-    def store(all_slots: DataFrame, _batch_id: int) -> None:
-        table.replace(_incidents(all_slots, gap_minutes))
-
-    writer = slots.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamJob(warehouse, catalog.INCIDENTS, writer, State.SMALL)
+    table, gap = warehouse.table(catalog.INCIDENTS), F.make_dt_interval(mins=F.lit(gap_minutes))
 
-
-def _incidents(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    timeline = Window.partitionBy("step", "dataset").orderBy("first_failed_at")
-    quiet = F.col("first_failed_at") - F.lag("last_failed_at").over(timeline)
-    marked = slots.withColumn("opens", quiet > F.make_dt_interval(mins=F.lit(gap_minutes)))
+    def add(failures: DataFrame, batch_id: int) -> None:
+        if table.follows() == batch_id:
+            return
+        summed = failures.groupBy("step", "dataset", F.window("started_at", f"{gap_minutes} minutes")).agg(
+            F.min("started_at").alias("first_failed_at"),
+            F.max("started_at").alias("last_failed_at"),
+            F.count("*").alias("failures"),
+        )
+        with staged(warehouse.spark, summed.drop("window")) as slots:
+            first, last = slots.agg(F.min("first_failed_at"), F.max("last_failed_at")).first()
+            if first:
+                reached = table.read_or_empty().where(F.col("last_failed_at") >= utc_literal(first) - gap)
+                nearby = reached.where(F.col("first_failed_at") <= utc_literal(last) + gap)
+                table.merge(_joined_incidents(nearby, slots, gap), deleted=~F.col("opens"), follows=batch_id)
+
+    writer = events.where(F.col("status") == FAILED).writeStream.foreachBatch(add)
+    return StreamJob(warehouse, catalog.INCIDENTS, writer)
+
+
+def _joined_incidents(stored: DataFrame, slots: DataFrame, gap: Column) -> DataFrame:
+    """The incidents that the new slots open or extend, and the stored ones that these swallow, with ``opens`` false."""
+    timeline = Window.partitionBy("step", "dataset").orderBy("first_failed_at", "is_new")
+    busy_until = F.max("last_failed_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    spans = stacked([stored.withColumn("is_new", F.lit(False)), slots.withColumn("is_new", F.lit(True))])
+    marked = spans.withColumn("opens", F.coalesce(F.col("first_failed_at") > busy_until + gap, F.lit(True)))
     numbered = marked.withColumn("incident", F.count_if("opens").over(timeline))
-    incidents = numbered.groupBy("step", "dataset", "incident").agg(
-        F.min("first_failed_at").alias("first_failed_at"),
-        F.max("last_failed_at").alias("last_failed_at"),
-        F.sum("failures").alias("failures"),
-    )
-    return incidents.drop("incident")
+    incident = Window.partitionBy("step", "dataset", "incident")
+    totals = {
+        "last_failed_at": F.max("last_failed_at").over(incident),
+        "failures": F.sum("failures").over(incident),
+        "is_touched": F.bool_or("is_new").over(incident),
+    }
+    return numbered.withColumns(totals).where("is_touched AND (opens OR NOT is_new)")

@@ -11,12 +11,12 @@ from functools import partial
 from typing import Generic, TypeVar
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from nightaudit import schemas
-from nightaudit.plans.entities import ENTITIES
+from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.schemas import BIGINT, schema_of, types_of
-from nightaudit.sources.tables import AppendTable, KeyedTable, SnapshotTable, Table
+from nightaudit.sources.tables import AppendTable, BatchTable, GroupedTable, KeyedTable, SnapshotTable, Table
 
 T = TypeVar("T", bound=Table)
 
@@ -35,17 +35,27 @@ def _replaced(name: str, schema: StructType) -> Entry[SnapshotTable]:
     return Entry(name, partial(SnapshotTable, schema=schema))
 
 
-def _merged(name: str, schema: StructType, *keys: str) -> Entry[KeyedTable]:
-    return Entry(name, partial(KeyedTable, schema=schema, keys=keys))
+def _merged(name: str, schema: StructType, *keys: str, **hidden: DataType) -> Entry[KeyedTable]:
+    return Entry(name, partial(KeyedTable, schema=schema, keys=keys, hidden=schema_of(**hidden)))
+
+
+def _filed_by_parent(entity: Entity) -> Entry[KeyedTable]:
+    return Entry(f"silver.{entity.name}", partial(GroupedTable, schema=entity.schema, keys=[entity.parent.key]))
 
 
 def _appended(name: str, schema: StructType) -> Entry[AppendTable]:
     return Entry(name, partial(AppendTable, schema=schema))
 
 
-# Built by the refresh.
+# Built by the refresh. Incremental updates and streams change these same silver tables.
 BRONZE = {entity: _replaced(f"bronze.{entity.dataset}", entity.schema) for entity in ENTITIES}
-SILVER = {entity: _replaced(f"silver.{entity.name}", entity.schema) for entity in ENTITIES}
+SILVER = {
+    HOTELS: _merged("silver.hotels", schemas.HOTELS, HOTELS.key),
+    ROOM_TYPES: _filed_by_parent(ROOM_TYPES),
+    BOOKINGS: _merged("silver.bookings", schemas.BOOKINGS, BOOKINGS.key, replaced=schemas.REVENUE_SHARE),
+    PAYMENTS: _filed_by_parent(PAYMENTS),
+    ROOM_INVENTORY: _filed_by_parent(ROOM_INVENTORY),
+}
 MONTHLY_REVENUE = _merged("gold.agg_monthly_revenue", schemas.MONTHLY_REVENUE, "month")
 MONTHLY_OCCUPANCY = _replaced("gold.agg_occupancy_monthly", schemas.MONTHLY_OCCUPANCY)
 DASHBOARD = _replaced("gold.dashboard_monthly", schemas.DASHBOARD)
@@ -59,21 +69,22 @@ LANDED = {
 }
 
 # Kept current by incremental updates.
-LIVE_BOOKINGS = _merged("silver.live_bookings", schemas.LIVE_BOOKINGS, "booking_id")
 LIVE_REVENUE = _merged("gold.live_monthly_revenue", schemas.MONTHLY_REVENUE, "month")
 LIVE_HOTEL_REVENUE = _merged("gold.live_hotel_revenue", schemas.HOTEL_REVENUE, "hotel_id", "month")
 MONTHLY_RECONCILIATION = _replaced("reports.monthly_reconciliation", schemas.MONTHLY_RECONCILIATION)
 
 # Kept current by streams.
-INGESTED = {entity: _appended(f"bronze.streamed_{entity.dataset}", entity.schema) for entity in ENTITIES}
+INGESTED = {
+    entity: Entry(f"bronze.streamed_{entity.dataset}", partial(BatchTable, schema=entity.schema)) for entity in ENTITIES
+}
 MESSAGES = _appended("bronze.booking_messages", schemas.MESSAGES)
-STREAMED_BOOKINGS = _merged("silver.streamed_bookings", schemas.BOOKINGS, "booking_id")
+PAYMENT_LINKS = _merged("silver.payment_links", schemas.PAYMENT_LINKS, "booking_id", "payment_id")
 MATCHABLE_STAYS = _merged("silver.matchable_stays", schemas.MATCHABLE_STAYS, "booking_id")
 MATCHED_PAYMENTS = _merged("silver.matched_payments", schemas.MATCHED_PAYMENTS, "payment_id")
 CITY_OCCUPANCY = _replaced("gold.weekly_city_occupancy", schemas.CITY_OCCUPANCY)
 REJECTED_MESSAGES = _appended("audit.rejected_messages", schemas.REJECTED_MESSAGES)
 FEED_LATENESS = _merged("audit.feed_lateness", schemas.FEED_LATENESS, "hour_start")
-INCIDENTS = _replaced("audit.failure_incidents", schemas.INCIDENTS)
+INCIDENTS = _merged("audit.failure_incidents", schemas.INCIDENTS, "step", "dataset", "first_failed_at")
 
 ALL = (
     *BRONZE.values(),
@@ -81,13 +92,12 @@ ALL = (
     *GOLD,
     RECONCILIATION,
     *LANDED.values(),
-    LIVE_BOOKINGS,
     LIVE_REVENUE,
     LIVE_HOTEL_REVENUE,
     MONTHLY_RECONCILIATION,
     *INGESTED.values(),
     MESSAGES,
-    STREAMED_BOOKINGS,
+    PAYMENT_LINKS,
     MATCHABLE_STAYS,
     MATCHED_PAYMENTS,
     CITY_OCCUPANCY,

@@ -5,24 +5,29 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightaudit import schemas
 from nightaudit.plans import gold, rejects, silver
-from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
+from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.rules import Rules
 from nightaudit.sources.scratch import materialized, scratch_folder
 from nightaudit.sources.storage import Location
-from nightaudit.sources.tables import SnapshotTable
+from nightaudit.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from nightaudit.warehouse import catalog
+from nightaudit.warehouse.audit_folders import EVENTS, REJECTS, AuditFolders
 from nightaudit.warehouse.reject_table import RejectTable
 from nightaudit.warehouse.run_log import RunLog
 
 _RULES_FILE = "silver/rules.json"
 _RULES_BYTES = 16 * 1024 * 1024
 _SPLIT_BYTES = 32 * 1024 * 1024
+# All warehouses of a session share its view names.
+_NAMING_VIEWS = Lock()
 
 
 class HotelData(ABC):
@@ -126,6 +131,10 @@ class Extract(HotelData):
         """Booking messages from the second source: new bookings, amendments and redeliveries."""
         return self._read("booking_feed", schemas.BOOKING_FEED)
 
+    def hotel_feed(self) -> DataFrame:
+        """Hotel rows that came after the raw table: late hotels, corrections and redeliveries."""
+        return self._read("hotel_feed", schemas.HOTEL_FEED)
+
     def landed_files(self) -> DataFrame:
         """Delivered CSV files, one per row, with their whole content."""
         files = self._read("csv_files", schemas.LANDED_FILES)
@@ -155,8 +164,9 @@ class Warehouse(HotelData):
         self.dashboard = self.table(catalog.DASHBOARD)
         self.reconciliation = self.table(catalog.RECONCILIATION)
         self.monthly_reconciliation = self.table(catalog.MONTHLY_RECONCILIATION)
-        self.rejects = RejectTable(spark, f"{root}/audit/rejected_rows")
-        self.run_log = RunLog(spark, f"{root}/audit/etl_run_log")
+        self.audit_folders = AuditFolders(spark, f"{root}/audit")
+        self.rejects = RejectTable(self.audit_folders)
+        self.run_log = RunLog(self.audit_folders)
 
     @classmethod
     def temporary(cls, spark: SparkSession, source: HotelData | None = None) -> Warehouse:
@@ -180,11 +190,33 @@ class Warehouse(HotelData):
     def bronze(self, entity: Entity) -> SnapshotTable:
         return self.table(catalog.BRONZE[entity])
 
-    def silver(self, entity: Entity) -> SnapshotTable:
+    def late_rows(self, entity: Entity) -> AppendTable:
+        """The raw rows merged since bronze was loaded. They count as bronze until the next load replaces it."""
+        folder = f"{self.root}/bronze/late_{entity.dataset}/after-load-{self.bronze(entity).version_number()}"
+        return AppendTable(self.spark, folder, entity.schema)
+
+    def silver(self, entity: Entity) -> KeyedTable:
         return self.table(catalog.SILVER[entity])
 
+    def parent_version(self, entity: Entity) -> int | None:
+        return self.silver(entity.parent).version_number() if entity.parent else None
+
+    def store_clean(self, entity: Entity, raw: DataFrame) -> None:
+        """Replace a silver table with the cleaning of the raw rows. Its parent must be stored already.
+
+        What later batches will need stays behind as tombstones: rows that lack only a clean parent, and in the tables
+        that take amendments, every invalid winner.
+        """
+        table, rows = self.silver(entity), silver.winners(entity, silver.normalised(entity, raw))
+        if table.keys != [entity.key]:
+            rows = silver.accepted(entity, rows, None, self.rules).where(F.isnotnull(entity.parent.key))
+        judged = silver.with_validity(entity, rows, self.clean_parent(entity), self.rules)
+        table.reset(judged, deleted=~F.col("valid"), follows=self.parent_version(entity))
+
     def raw(self, entity: Entity) -> DataFrame:
-        return self._external_bronze.raw(entity) if self._external_bronze else self.bronze(entity).read()
+        loaded = self._external_bronze.raw(entity) if self._external_bronze else self.bronze(entity).read()
+        late = self.late_rows(entity)
+        return loaded.union(late.read()) if late.exists() else loaded
 
     def clean(self, entity: Entity) -> DataFrame:
         return self.silver(entity).read()
@@ -207,20 +239,39 @@ class Warehouse(HotelData):
         return {name: table.read() for name, table in opened.items() if table.exists()}
 
     def audit_tables(self) -> dict[str, DataFrame]:
-        return {"audit.rejected_rows": self.reject_history(), "audit.etl_run_log": self.run_events()}
+        return {f"audit.{REJECTS}": self.reject_history(), f"audit.{EVENTS}": self.run_events()}
+
+    def all_tables(self) -> dict[str, DataFrame]:
+        archives = {REJECTS: self.rejects.archived(), EVENTS: self.run_log.archived()}
+        return self.tables() | self.audit_tables() | {f"audit.archived_{name}": rows for name, rows in archives.items()}
 
     def create_views(self) -> None:
         """Make the built tables available to ``spark.sql``, where ``silver.hotels`` is called ``silver_hotels``."""
-        for name, rows in (self.tables() | self.audit_tables()).items():
+        for name, rows in self.all_tables().items():
             rows.createOrReplaceTempView(name.replace(".", "_"))
 
+    def sql(self, query: str) -> DataFrame:
+        """The result of a Spark SQL query over the tables as they stand, named as in ``create_views``."""
+        with _NAMING_VIEWS:
+            self.create_views()
+            return self.spark.sql(query)
+
+    def stored_bytes(self) -> int:
+        """The size of the tables as they stand, without superseded versions and archives."""
+        folders = [folder for entry in catalog.ALL for folder in self.table(entry).folders()]
+        places = [Location(self.spark, each) for each in (*folders, *map(self.audit_folders.live, (REJECTS, EVENTS)))]
+        return sum(place.total_bytes() for place in places if place.exists())
+
     def superseded(self) -> list[str]:
         """The folders of table versions that no new reader uses. Expiring them is left to the storage's owner."""
         versioned = [table for table in map(self.table, catalog.ALL) if isinstance(table, SnapshotTable)]
-        return [folder for table in versioned for folder in table.superseded()]
+        in_use = tuple(self.late_rows(entity).path.removeprefix(self.root) for entity in ENTITIES)
+        late = Location(self.spark, self.root).glob("bronze/late_*/after-load-*")
+        folders = [folder for table in (*versioned, self.audit_folders) for folder in table.superseded()]
+        return folders + [folder for folder in late if not folder.endswith(in_use)]
 
 
 def open_data(spark: SparkSession, folder: str) -> HotelData:
     """The warehouse at the folder if a run has ever been logged there, and otherwise the folder as an extract."""
-    is_warehouse = Location(spark, f"{folder}/audit/etl_run_log").exists()
+    is_warehouse = Location(spark, AuditFolders(spark, f"{folder}/audit").live(EVENTS)).exists()
     return Warehouse(spark, folder) if is_warehouse else Extract(spark, folder)

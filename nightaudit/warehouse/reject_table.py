@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import month_start, utc_literal
 from nightaudit.schemas import DATE, REJECTED_ROWS, schema_of, types_of
+from nightaudit.sources.storage import Location
 from nightaudit.sources.tables import AppendTable
+from nightaudit.warehouse.audit_folders import REJECTS, AuditFolders
 from nightaudit.warehouse.run_log import Run
 
 _MONTH = "rejected_month"
@@ -24,40 +29,63 @@ class RejectTable:
     That is nearly as selective as a folder per run, without a folder for each of many thousand small runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, schema_of(**types_of(REJECTED_ROWS), **{_MONTH: DATE}), [_MONTH])
+    def __init__(self, folders: AuditFolders) -> None:
+        self._folders = folders
+        self._id_range = Location(folders.spark, f"{folders.root}/_rejected_id_range.json")
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop(_MONTH)
+        return self._table().read_or_empty().drop(_MONTH)
+
+    def archived(self) -> DataFrame:
+        return self._folders.archived(REJECTS, REJECTED_ROWS)
 
     def of_run(self, run: Run) -> DataFrame:
         return self._partition_of(run).read_or_empty().where(F.col("run_id") == run.id)
 
     def adopt(self, history: DataFrame) -> None:
         """Take over complete records that were stored elsewhere, ids included."""
-        self._table.append(history.withColumn(_MONTH, month_start(F.col("rejected_at").cast(DATE))))
+        self._note_ids(None)
+        self._table().append(history.withColumn(_MONTH, month_start(F.col("rejected_at").cast(DATE))))
 
     def append(self, records: DataFrame, run: Run) -> None:
-        """Add a run's reject records, each with the run's id and time and an id that no other record has."""
-        stamps = {"rejected_id": self._new_ids(), "run_id": F.lit(run.id), "rejected_at": utc_literal(run.started_at)}
-        self._partition_of(run).append(records.withColumns(stamps))
+        """Add a run's reject records, each with the run's id and time and an id that no other, archived or not, has."""
+        used, added = self._used_ids(), Observation()
+        stamps = dict(rejected_id=_ids_beyond(*used), run_id=F.lit(run.id), rejected_at=utc_literal(run.started_at))
+        self._note_ids(None)
+        self._partition_of(run).append(records.withColumns(stamps).observe(added, *_id_bounds()))
+        self._note_ids([min(used[0], added.get.get("lowest", 0)), max(used[1], added.get.get("highest", 0))])
+
+    def _table(self) -> AppendTable:
+        schema = schema_of(**types_of(REJECTED_ROWS), **{_MONTH: DATE})
+        return AppendTable(self._folders.spark, self._folders.live(REJECTS), schema, [_MONTH])
 
     def _partition_of(self, run: Run) -> AppendTable:
         # A partitioned write would sort all records by month although they share one.
-        folder = f"{self._table.path}/{_MONTH}={run.started_at.date().replace(day=1)}"
-        return AppendTable(self._table.spark, folder, REJECTED_ROWS)
-
-    def _new_ids(self) -> Column:
-        """Ids beyond all stored ones, handed out without a shuffle. They are unique but not consecutive.
-
-        Partitions take turns instead of owning a block of 2^33 ids each, so a run uses up ids in proportion to its
-        longest task. With blocks, a few thousand runs of a million tasks would exhaust 64 bits. Ids count upwards,
-        unless an adopted history has left no room at the top.
-        """
-        lowest = highest = 0
-        if self._table.exists():
-            lowest, highest = self.read().agg(F.min("rejected_id"), F.max("rejected_id")).fillna(0).first()
-        start, direction = (highest, 1) if highest < _CROWDED else (lowest, -1)
-        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-        new_id = F.try_add(F.lit(start), (position * _MAX_PARTITIONS + F.spark_partition_id() + 1) * direction)
-        return F.coalesce(new_id, F.raise_error("The reject table has run out of ids"))
+        folder = f"{self._folders.live(REJECTS)}/{_MONTH}={run.started_at.date().replace(day=1)}"
+        return AppendTable(self._folders.spark, folder, REJECTED_ROWS)
+
+    def _used_ids(self) -> Sequence[int]:
+        """The lowest and highest id. The note of them is void during a write, so only a broken one leads to a scan."""
+        if not self._id_range.exists() and not self._table().exists():
+            return 0, 0
+        return self._id_range.read_json() or self.read().union(self.archived()).agg(*_id_bounds()).first()
+
+    def _note_ids(self, bounds: Sequence[int] | None) -> None:
+        self._id_range.write_text(json.dumps(bounds))
+
+
+def _id_bounds() -> list[Column]:
+    return [F.expr("coalesce(min(rejected_id), 0) AS lowest"), F.expr("coalesce(max(rejected_id), 0) AS highest")]
+
+
+def _ids_beyond(lowest: int, highest: int) -> Column:
+    """Ids outside the given range, handed out without a shuffle. They are unique but not consecutive.
+
+    Partitions take turns instead of owning a block of 2^33 ids each, so a run uses up ids in proportion to its
+    longest task. With blocks, a few thousand runs of a million tasks would exhaust 64 bits. Ids count upwards,
+    unless an adopted history has left no room at the top.
+    """
+    start, direction = (highest, 1) if highest < _CROWDED else (lowest, -1)
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    new_id = F.try_add(F.lit(start), (position * _MAX_PARTITIONS + F.spark_partition_id() + 1) * direction)
+    return F.coalesce(new_id, F.raise_error("The reject table has run out of ids"))

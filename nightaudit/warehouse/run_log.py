@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from nightaudit.functions.text import clipped
 from nightaudit.operators.frames import literal_frame
 from nightaudit.schemas import RUN_LOG
 from nightaudit.sources.storage import Location
 from nightaudit.sources.tables import AppendTable
+from nightaudit.warehouse.audit_folders import EVENTS, AuditFolders
 
 # The statuses, the message limit and the text formats that readers of the log rely on.
 SUCCESS = "success"
@@ -26,7 +27,13 @@ RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 LOAD_BRONZE = "load_bronze"
 BUILD_SILVER = "build_silver"
 BUILD_GOLD = "build_gold"
-WHOLE_STEP = {LOAD_BRONZE: "all_bronze_tables", BUILD_SILVER: "silver_layer", BUILD_GOLD: "gold_layer"}
+APPLY_BATCH = "incremental_refresh"
+WHOLE_STEP = {
+    LOAD_BRONZE: "all_bronze_tables",
+    BUILD_SILVER: "silver_layer",
+    BUILD_GOLD: "gold_layer",
+    APPLY_BATCH: "silver_and_gold_layers",
+}
 
 
 def utc_now() -> datetime:
@@ -46,67 +53,59 @@ class Run:
 
 @dataclass
 class StepRecord:
-    """The events of a step in progress. ``message`` is logged for the whole step if it succeeds."""
+    """A step in progress. ``message`` is logged for the whole step if it succeeds."""
 
+    log: RunLog
     run: Run
     step: str
     started_at: datetime = field(default_factory=utc_now)
     message: str = ""
-    events: list[tuple] = field(default_factory=list)
 
     def note(
-        self,
-        dataset: str,
-        status: str,
-        message: str,
-        row_count: int | None = None,
-        checksum: str | None = None,
-        ended_at: datetime | None = None,
+        self, dataset: str, status: str, message: str, row_count: int | None = None, checksum: str | None = None
     ) -> None:
-        span = (self.started_at, ended_at or utc_now())
-        self.events.append((self.run.id, self.step, dataset, *span, status, row_count, checksum, message))
+        """Store an event at once."""
+        event = (self.run.id, self.step, dataset, self.started_at, utc_now(), status, row_count, checksum, message)
+        self.log.append(literal_frame(self.log.spark, [event], RUN_LOG))
 
 
 class RunLog:
-    """Every event of every run. Earlier events are never changed."""
+    """Every event of every run that has not been archived. Earlier events are never changed."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, RUN_LOG)
+    def __init__(self, folders: AuditFolders) -> None:
+        self.spark, self._folders = folders.spark, folders
 
     def read(self) -> DataFrame:
-        return self._table.read_or_empty()
+        return self._table().read_or_empty()
+
+    def archived(self) -> DataFrame:
+        return self._folders.archived(EVENTS, RUN_LOG)
 
     def adopt(self, history: DataFrame) -> None:
         """Take over events that were logged elsewhere, exactly as they are."""
-        self._table.append(history)
+        self._table().append(history)
 
     def append(self, events: DataFrame) -> None:
         """Add new events, with their messages cut to ``MESSAGE_LENGTH``."""
-        self._table.append(events.withColumn("message", clipped("message", MESSAGE_LENGTH)))
+        self._table().append(events.withColumn("message", clipped("message", MESSAGE_LENGTH)))
 
     def start_run(self, now: datetime | None = None) -> Run:
         """A run with an id that this log has not handed out before: that of the next free second."""
         run = Run(now or utc_now())
-        while not Location(self._table.spark, f"{self._table.path}/_run_ids/{run.id}").claim():
+        while not Location(self.spark, f"{self._folders.root}/_run_ids/{run.id}").claim():
             run = Run(run.started_at + timedelta(seconds=1))
         return run
 
     @contextmanager
-    def recording(self, run: Run, step: str) -> Iterator[StepRecord]:
-        """Gather the events that the block notes and append them in one write, also if the block fails."""
-        record = StepRecord(run, step)
+    def step(self, run: Run, step: str) -> Iterator[StepRecord]:
+        """Log the block's outcome as an event for the whole step. An error is logged and raised again."""
+        record = StepRecord(self, run, step)
         try:
             yield record
-        finally:
-            self.append(literal_frame(self._table.spark, record.events, RUN_LOG).coalesce(1))
+        except BaseException as error:
+            record.note(WHOLE_STEP[step], FAILED, str(error) or type(error).__name__)
+            raise
+        record.note(WHOLE_STEP[step], SUCCESS, record.message)
 
-    @contextmanager
-    def step(self, run: Run, step: str) -> Iterator[StepRecord]:
-        """``recording``, with a last event for the step as a whole. An error is logged and raised again."""
-        with self.recording(run, step) as record:
-            try:
-                yield record
-            except BaseException as error:
-                record.note(WHOLE_STEP[step], FAILED, str(error) or type(error).__name__)
-                raise
-            record.note(WHOLE_STEP[step], SUCCESS, record.message)
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, self._folders.live(EVENTS), RUN_LOG)

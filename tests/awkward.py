@@ -58,7 +58,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     booking_ids = ids("B", 150)
     envelopes = {"message_id": range(60), "sent_at": [*TIMES, None], "received_at": TIMES, "booking_id": booking_ids}
     names = ["Grand", " grand ", "GRAND", "Ünï", "üNÏ", "\U0001f33f", "Ａ", "", None]
-    sizes = [9, 10, 500, 501, None]
+    listings = {"hotel_name": names, "city": CITIES, "total_rooms": [9, 10, 500, 501, None]}
     counts = {"available_rooms": [0, 1, 1000, 1001, None], "occupied_rooms": [-1, 0, 100, 101, None]}
     outcomes = {"started_at": [*TIMES, None], "ended_at": [*TIMES, None], "status": ["success", "failed", "Failed"]}
     loads = {"checksum": ["aa", "bb", None], "row_count": [0, 5, None]}
@@ -67,7 +67,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     contents += ["total_rooms\n 3.0 \r+4", "x" * 2000]
     return {
         "hotels_raw": [hotel(), hotel(hotel_id="H2", city="mumbai"), hotel(hotel_id="H3", total_rooms=900), {}]
-        + varied(hotel, 80, {"hotel_id": ids("X", 30)}, {"hotel_name": names, "city": CITIES, "total_rooms": sizes}),
+        + varied(hotel, 80, {"hotel_id": ids("X", 30)}, listings),
         "room_types_raw": [{}]
         + varied(
             room_type,
@@ -89,4 +89,10 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             reject(rejected_id=-number, run_id=f"run {number % 3}", row_data=json.dumps(row))
             for number, row in enumerate(stored)
         ],
+        "hotel_feed": [
+            hotel(message_id=1, received_at=TIMES[6], total_rooms=501, hotel_id=" H2"),
+            hotel(message_id=2, received_at=TIMES[6], total_rooms=101, city=None),
+            hotel(message_id=3, received_at=TIMES[4], total_rooms=102),
+            *varied(hotel, 30, {"message_id": range(9), "received_at": TIMES, "hotel_id": HOTEL_IDS[3:]}, listings),
+        ],
     }

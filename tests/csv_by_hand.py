@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 
 def records_of(content: str) -> list[list[str]] | None:
     """All records, header included, or None if a quote is never closed."""
@@ -20,3 +22,18 @@ def records_of(content: str) -> list[list[str]] | None:
         else:
             field, state = field + character, "plain"
     return None if state == "quoted" else records
+
+
+def checksum_of(*contents: bytes) -> str:
+    """The checksum of files whose lines end in LF, worked out line by line."""
+
+    def digest(values: list) -> str:
+        return hashlib.sha256(" ".join(map(str, values)).encode()).hexdigest()
+
+    def of_file(content: bytes) -> str:
+        lines = [hashlib.sha256(line).hexdigest() for line in content.removesuffix(b"\n").split(b"\n")]
+        parts = [[int(line[start : start + 15], 16) for line in lines] for start in (0, 15)]
+        weighted = [sum(number * value for number, value in enumerate(part)) for part in parts]
+        return digest([len(content), *map(sum, parts), *weighted])
+
+    return digest(sorted(map(of_file, contents)))

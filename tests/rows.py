@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -20,6 +21,7 @@ from nightaudit.plans.entities import ENTITIES
 EXTRACT_SCHEMAS = {
     **{entity.dataset: entity.schema for entity in ENTITIES},
     "booking_feed": schemas.BOOKING_FEED,
+    "hotel_feed": schemas.HOTEL_FEED,
     "csv_files": schemas.LANDED_FILES,
     "past_run_log": schemas.RUN_LOG,
     "past_rejects": schemas.REJECTED_ROWS,
@@ -106,6 +108,12 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> D
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def many_bookings(spark: SparkSession, count: int) -> DataFrame:
+    """Valid bookings with the ids B0, B1 and so on."""
+    usual = {name: F.lit(value).cast(schemas.BOOKINGS[name].dataType) for name, value in booking().items()}
+    return spark.range(count).withColumns(usual | {"booking_id": F.expr("concat('B', id)")}).drop("id")
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as tuples with their number of repeats."""
     return Counter(map(tuple, (rows.selectExpr(*columns) if columns else rows).collect()))

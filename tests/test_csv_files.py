@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import gzip
-import hashlib
 import itertools
+import json
 import random
 from collections import Counter
 from datetime import date
 
 import pytest
 
+from nightaudit import refresh
+from nightaudit.plans import entities
 from nightaudit.schemas import DASHBOARD, HOTELS, ROOM_INVENTORY
 from nightaudit.session import session_settings
-from nightaudit.sources.checksums import file_checksums, input_checksum
-from nightaudit.sources.csv_files import CsvOptions, export_csv, read_csv, write_csv
+from nightaudit.sources.csv_files import CsvOptions, export_csv, export_parts, read_csv, scan_input, write_csv
 from nightaudit.sources.csv_text import CsvInputError
-from tests.csv_by_hand import records_of
+from nightaudit.streaming.intake import ingest_files
+from tests.csv_by_hand import checksum_of, records_of
 from tests.rows import bag, frame, hotel
 
 HEADER = "hotel_id,hotel_name,city,total_rooms\n"
@@ -93,14 +95,14 @@ def test_a_large_file_is_read_by_several_tasks(spark, load, line_end, line_break
     records += [f"H{number},plain,Delhi,{number}" for number in range(1000)]
     text = line_end.join(["\N{BOM}" + HEADER.strip(), *records])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        rows = load(text, cut_above=4000)
+        rows = load(text)
         assert bag(rows) == Counter((*record[:3], int(record[3])) for record in records_of(text)[1:])
         assert len(bag(rows, "spark_partition_id()")) > 1
 
 
-def test_an_unclosed_quote_in_a_file_that_is_cut_is_refused(spark, load):
+def test_an_unclosed_quote_in_a_file_of_many_blocks_is_refused(spark, load):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), pytest.raises(CsvInputError):
-        load('city\n"open\n' + "Delhi\n" * 1000, cut_above=1000)
+        load('city\n"open\n' + "Delhi\n" * 1000)
 
 
 def test_every_short_text_survives_writing_and_reading(spark, tmp_path):
@@ -111,11 +113,10 @@ def test_every_short_text_survives_writing_and_reading(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "parts"), HOTELS)) == bag(frame(spark, HOTELS, hotels))
 
 
-def test_parts_with_another_header_are_not_bound_by_position(spark, tmp_path):
+def test_each_part_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("hotel_id,city,total_rooms\nH1,Delhi,1\n")
     (tmp_path / "b.csv").write_text("city,hotel_id,total_rooms\nDelhi,H2,2\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), HOTELS).collect()
+    assert bag(read_csv(spark, str(tmp_path), HOTELS)) == Counter([("H1", None, "Delhi", 1), ("H2", None, "Delhi", 2)])
 
 
 def test_compressed_input(spark, tmp_path):
@@ -133,13 +134,23 @@ def test_export_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     assert file.read_text().splitlines() == [header]
 
 
-def test_small_and_streamed_files_get_their_sha256(spark, tmp_path):
-    contents = {"small.csv": b"a\n", "large one.csv": b"b" * 300_000}
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    expected = Counter((len(content), hashlib.sha256(content).hexdigest()) for content in contents.values())
-    assert bag(file_checksums(spark, str(tmp_path), in_memory_bytes=100), "length", "checksum") == expected
-    assert input_checksum(spark, str(tmp_path / "small.csv")) == hashlib.sha256(b"a\n").hexdigest()
+def test_the_checksum_follows_the_order_of_lines_and_not_the_splits(spark, tmp_path):
+    lines, found = [b"city", *(b"c%d" % number for number in range(2000))], set()
+    for content in (b"\n".join(lines), b"\n".join([*lines[:-2], lines[-1], lines[-2]])):
+        (tmp_path / "input one.csv").write_bytes(content)
+        for split_bytes in ("700", "1m"):
+            with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+                assert scan_input(spark, str(tmp_path)).checksum == checksum_of(content)
+        found.add(checksum_of(content))
+    assert len(found) == 2
+
+
+def test_a_large_file_loads_from_a_file_system_that_only_hadoop_reaches(spark, warehouse, tmp_path):
+    content = HEADER.encode() + b"".join(b"H%d,%s,Delhi,10\n" % (number, b"n" * 1100) for number in range(62_000))
+    (tmp_path / "hotels.csv").write_bytes(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./inbox", tmp_path.as_uri())
+    load = refresh.reload_table(warehouse, entities.HOTELS, "viewfs://mounted/inbox/hotels.csv")
+    assert len(content) > 64 * 2**20 and (load.row_count, load.checksum) == (62_000, checksum_of(content))
 
 
 def test_a_folder_checksum_follows_content_and_not_names(spark, tmp_path):
@@ -148,5 +159,61 @@ def test_a_folder_checksum_follows_content_and_not_names(spark, tmp_path):
         (tmp_path / str(number)).mkdir()
         for part, content in enumerate(contents):
             (tmp_path / str(number) / f"{part}.csv").write_text(content)
-        checksums.append(input_checksum(spark, str(tmp_path / str(number))))
+        checksums.append(scan_input(spark, str(tmp_path / str(number))).checksum)
     assert checksums[0] == checksums[1] != checksums[2]
+
+
+def jumbled_file(seed, line_breaks):
+    rng = random.Random(seed)
+    fields = ["a", " ", "", '5" Inn', '"b, ""c"""', '"x"y']
+    if line_breaks:
+        fields += ['"a\nb"', '"a\r\nb"', '"\r"', '"\n\n"",\n"', '"' + "long\n" * 90 + '"']
+    records = [",".join(rng.choices(fields, k=rng.randint(1, 3))) for _ in range(150)]
+    return "".join(record + rng.choice(["\n", "\r\n", "\r", "\n\n"]) for record in [HEADER.strip(), *records])
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_files_and_streams_share_one_grammar_however_they_are_split(warehouse, tmp_path, split_bytes, line_breaks):
+    inbox, expected = tmp_path / "inbox", Counter()
+    inbox.mkdir()
+    for seed in range(3):
+        (inbox / f"{seed}.csv").write_bytes(jumbled_file(seed, line_breaks).encode())
+        for record in records_of(jumbled_file(seed, line_breaks))[1:]:
+            expected[tuple(field or None for field in [*record, "", "", ""][:4])] += 1
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(warehouse.spark, settings):
+        assert bag(read_csv(warehouse.spark, str(inbox), HOTELS)) == expected
+        job = ingest_files(warehouse, entities.HOTELS, str(inbox))
+        job.drain()
+    assert bag(job.read()) == expected
+
+
+@pytest.mark.parametrize(("content", "complaint"), [(b"city\nCaf\xe9\n", "INVALID_UTF8"), (b'city\n"a\n', "Unclosed")])
+def test_a_stream_refuses_what_a_load_refuses(warehouse, tmp_path, content, complaint):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_bytes(content)
+    with pytest.raises(Exception, match=complaint):
+        ingest_files(warehouse, entities.HOTELS, str(tmp_path / "inbox")).drain()
+
+
+def test_the_header_is_found_after_any_number_of_empty_lines(spark, load):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        assert bag(load("\n" * 70_000 + "city\nDelhi\n"), "city") == {("Delhi",): 1}
+
+
+def test_an_export_keeps_every_row_and_replaces_a_longer_one(spark, tmp_path):
+    def exported():
+        files = [records_of(file.read_bytes().decode()) for file in sorted(tmp_path.glob("*.csv"))]
+        return {tuple(records[0]) for records in files}, [record for records in files for record in records[1:]]
+
+    (tmp_path / "notes.txt").write_text("mine")
+    export_parts(spark.range(0, 300, numPartitions=3).selectExpr("id", "array(repeat('x', 99)) AS id"), str(tmp_path))
+    assert exported() == ({("id", "id")}, [[str(number), json.dumps(["x" * 99])] for number in range(300)])
+    export_parts(spark.sql("VALUES (NULL), ('NULL') AS given (word)").coalesce(1), str(tmp_path))
+    assert exported() == ({("word",)}, [[""], ["NULL"]])
+    with pytest.raises(Exception, match="broken"):
+        export_parts(spark.range(2).selectExpr("string(raise_error('broken')) AS word"), str(tmp_path))
+    assert exported() == ({("word",)}, [[""], ["NULL"]])
+    export_parts(spark.range(0), str(tmp_path))
+    assert exported() == ({("id",)}, []) and (tmp_path / "notes.txt").read_text() == "mine"

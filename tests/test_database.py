@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from nightaudit.plans.entities import ENTITIES
+from nightaudit.refresh.queries import database_publish
 from nightaudit.schemas import PAYMENTS
 from nightaudit.sources.database import Database
+from nightaudit.sqltext import statement
+from tests.oracle import run_sql
 from tests.rows import bag, frame, payment
 
 
@@ -48,3 +54,28 @@ def test_rows_inserted_twice_by_a_repeated_task_are_loaded_again(spark, database
 def test_a_cluster_must_name_its_database():
     with pytest.raises(RuntimeError, match="database.url"):
         Database.from_session(SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn")))
+
+
+def test_a_schema_is_created_once_and_only_if_absent(spark):
+    with Database.for_trial(spark) as fresh:
+        for name in ("silver", "SILVER"):
+            fresh.create_schema(name)
+        assert fresh.query("SELECT * FROM sys.sysschemas WHERE schemaname = 'SILVER'").count() == 1
+
+
+@pytest.mark.parametrize("extract", ["awkward", "empty"])
+def test_published_layers_keep_every_row_null_character_number_and_date(spark, extracts, extract):
+    statements = {f"silver.{entity.name}": f"silver_{entity.name}" for entity in ENTITIES} | {
+        "gold.agg_monthly_revenue": "gold_monthly_revenue",
+        "gold.agg_occupancy_monthly": "gold_monthly_occupancy",
+        "gold.dashboard_monthly": "gold_dashboard_monthly",
+    }
+    expected = {}
+    for table, name in statements.items():
+        rows = run_sql(statement(name), extracts[extract]).to_pylist()
+        cells = [value for row in rows for value in row.values()]
+        characters = sum(len(value) for value in cells if isinstance(value, str))
+        numbers = sum(value for value in cells if isinstance(value, int | Decimal))
+        last_date = max((value for value in cells if isinstance(value, date)), default=None)
+        expected[table, len(rows), cells.count(None), characters, numbers, last_date] = 1
+    assert bag(database_publish(spark, extracts[extract])) == expected

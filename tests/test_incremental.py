@@ -2,15 +2,23 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pytest
 
+from nightaudit import refresh
+from nightaudit.incremental import batches, queries
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup, restate_months
 from nightaudit.plans import gold
-from nightaudit.plans.entities import HOTELS
+from nightaudit.plans.entities import ENTITIES, HOTELS
 from nightaudit.schemas import BOOKINGS
-from tests.rows import bag, booking, frame, hotel
+from nightaudit.sqltext import statement
+from nightaudit.warehouse import Extract, Warehouse, catalog
+from tests.oracle import assert_same_table, run_sql
+from tests.rows import bag, booking, frame, hotel, many_bookings, payment, room_count, room_type, write_extract
+from tests.workload import rows_read_by
 
 JULY, AUGUST, SEPTEMBER = (date(2025, month, 1) for month in (7, 8, 9))
 
@@ -43,7 +51,7 @@ def test_a_repeated_batch_writes_no_change(ledger, rows):
 
 
 def test_the_rollup_rewrites_only_touched_groups_and_drops_emptied_ones(ledger, rows):
-    rollup = RevenueRollup(ledger, per_hotel=True)
+    rollup = RevenueRollup(ledger, catalog.LIVE_HOTEL_REVENUE)
     ledger.load(rows(booking(), booking(booking_id="B2", hotel_id="H2")))
     rollup.catch_up()
     ledger.merge(rows(booking(booking_date="2025-08-02", checkin_date="2025-07-30", booking_status="Cancelled")))
@@ -68,7 +76,7 @@ def test_the_rollup_catches_up_over_missed_merges_a_compaction_and_a_reload(ledg
 
 
 def test_a_late_hotel_admits_its_bookings_and_a_dropped_one_withdraws_them(spark, ledger, rows):
-    rollup = RevenueRollup(ledger, per_hotel=True)
+    rollup = RevenueRollup(ledger, catalog.LIVE_HOTEL_REVENUE)
     ledger.load(rows(*(booking(booking_id=f"B{number}", hotel_id=f"H{number}") for number in (1, 2, 3, 4))))
     rollup.catch_up()
     ledger.warehouse.silver(HOTELS).replace(frame(spark, HOTELS.schema, [hotel(), hotel(hotel_id="H3")]))
@@ -85,3 +93,68 @@ def test_restating_leaves_closed_months_and_can_be_repeated(warehouse, rows):
         restate_months(warehouse, now, [date(2025, 8, 15), SEPTEMBER])
         stored = bag(warehouse.monthly_revenue.read(), "month", "total_revenue")
         assert stored == Counter([(JULY, 3000), (SEPTEMBER, 2)])
+
+
+def test_ten_rows_merged_into_a_million_read_a_small_share_of_them(spark, ledger, rows):
+    def amend(day):
+        amended = [booking(booking_id=f"B{number * 99_991}", booking_date=day, total_amount=1) for number in range(10)]
+        return rows_read_by(spark, lambda: ledger.merge(rows(*amended)))
+
+    ledger.load(many_bookings(spark, 1_000_000))
+    assert amend("2025-08-02") < 100_000
+    ledger.table.compact(buckets=64)
+    assert amend("2025-08-03") < 15_000
+    assert bag(ledger.bookings(), "count(*)", "count_if(booking_date = '2025-08-03')") == {(1_000_000, 10): 1}
+
+
+def test_batches_end_where_a_rebuild_would_even_after_a_failure(spark, rows, tmp_path, monkeypatch):
+    july = {"hotel_id": "H2", "checkin_date": "2025-07-30", "date": "2025-07-30"}
+    tables = {
+        "hotels_raw": [hotel()],
+        "room_types_raw": [room_type(), room_type(room_type_id="R2", hotel_id="H2")],
+        "bookings_raw": [booking(), booking(booking_id="B2", **july)],
+        "payments_raw": [payment(payment_id=f"P{number}", booking_id=f"B{number}") for number in (1, 2, 3)],
+        "room_inventory_raw": [room_count(), room_count(**july), room_count(**july), room_count(occupied_rooms=-1)],
+    }
+    warehouse = Warehouse.temporary(spark, Extract(spark, write_extract(tmp_path, tables)))
+
+    def contents():
+        stored = warehouse.tables([*catalog.SILVER.values(), *catalog.GOLD, catalog.RECONCILIATION])
+        return {name: bag(table) for name, table in stored.items()}
+
+    refresh.build_silver(warehouse)
+    refresh.build_gold(warehouse)
+    hotels = frame(spark, HOTELS.schema, [hotel(total_rooms=900), hotel(hotel_id="H2")])
+    batch = hotels, rows(booking(booking_id="B3", hotel_id="H2"))
+    monkeypatch.setattr(RevenueRollup, "catch_up", lambda rollup: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        batches.apply_batch(warehouse, *batch)
+    monkeypatch.undo()
+    batches.apply_batch(warehouse, *batch)
+    updated = contents()
+    assert [updated[f"silver.{entity.name}"].total() for entity in ENTITIES] == [1, 1, 2, 2, 2]
+    logged = bag(warehouse.run_events().where("step = 'incremental_refresh'"), "status")
+    assert logged == {("failed",): 1, ("success",): 1}
+    refresh.build_silver(warehouse)
+    refresh.build_gold(warehouse)
+    assert contents() == updated
+
+
+@pytest.mark.parametrize("extract", ["awkward", "empty"])
+def test_after_each_batch_the_dashboard_is_that_of_all_rows_so_far(spark, extracts, tmp_path, extract):
+    folder, states = extracts[extract], queries.incremental_refresh(spark, extracts[extract])
+    expected = f"""
+        SELECT months.*, count(payment_id) AS payment_count,
+               (sum(total_revenue) OVER ())::DECIMAL(28, 2) AS reconciled_revenue
+        FROM ({statement("gold_dashboard_monthly")}) months
+        LEFT JOIN ({statement("silver_bookings")}) ON date_trunc('month', checkin_date) = month
+        LEFT JOIN ({statement("silver_payments")}) USING (booking_id)
+        GROUP BY {", ".join(states.columns[1:-2])}
+    """
+    for batch, end in enumerate(["0001-01-01", "2025-09-01", "2025-11-01", "9999-01-01"]):
+        write_extract(tmp_path, {}, on_top_of=Path(folder))
+        for raw, feed in (("hotels_raw", "hotel_feed"), ("bookings_raw", "booking_feed")):
+            loaded = duckdb.read_parquet(f"{folder}/{raw}.parquet")
+            received = duckdb.read_parquet(f"{folder}/{feed}.parquet").filter(f"received_at < '{end}'")
+            loaded.union(received.select(*loaded.columns)).to_parquet(f"{tmp_path}/{raw}.parquet")
+        assert_same_table(states.where(f"batch = {batch}").drop("batch"), run_sql(expected, tmp_path))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import hashlib
 import json
 import re
 from collections import Counter
@@ -18,9 +17,12 @@ from nightaudit.cli import export, report, update
 from nightaudit.cli.refresh import main
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS
 from nightaudit.refresh.status import compare_tables, load_manifest, step_status
+from nightaudit.reports.queries import hotel_monthly_dashboard
 from nightaudit.sources.csv_text import CsvInputError
 from nightaudit.sources.tables import TableNotBuiltError
+from nightaudit.sources.versions import Draft
 from nightaudit.warehouse import catalog
+from tests.csv_by_hand import checksum_of
 from tests.rows import bag, booking, frame, hotel, payment, room_count, room_type
 
 SOURCE = {
@@ -78,7 +80,7 @@ def test_every_dataset_and_step_is_logged_under_one_run_id(refreshed, inputs):
     assert re.fullmatch(r"\d{8}T\d{6}Z", run_id)
     assert all(event.status == "success" and event.started_at < event.ended_at for event in events.values())
     for dataset, rows in SOURCE.items():
-        checksum = hashlib.sha256(Path(inputs, f"{dataset}.csv").read_bytes()).hexdigest()
+        checksum = checksum_of(Path(inputs, f"{dataset}.csv").read_bytes())
         assert (events[dataset].row_count, events[dataset].checksum) == (len(rows), checksum)
     counts = "hotels=1; room_types=1; bookings=2; payments=1; room_inventory=1; rejected_rows_this_run=3"
     assert events["silver_layer"].message == counts
@@ -105,6 +107,10 @@ def test_exports(refreshed, tmp_path, capsys):
     export.main(["--warehouse", refreshed.root, "database", "silver.bookings", "audit.etl_run_log"])
     printed = capsys.readouterr().out
     assert "1801.00" in printed and "silver.bookings: 2 rows" in printed
+    many = "SELECT id, repeat(hotel_name, 20) AS name FROM silver_hotels, range(500) ORDER BY id"
+    export.main(["--warehouse", refreshed.root, "sql", many, "--out", str(tmp_path / "all")])
+    lines = (tmp_path / "all" / "result-000000.csv").read_text().splitlines()
+    assert lines == ["id,name", *(f"{number},{'Lakeside' * 20}" for number in range(500))]
 
 
 @pytest.mark.parametrize("arguments", [["rebuild"], ["all"]])
@@ -127,7 +133,7 @@ def test_a_load_stops_at_the_first_bad_input(warehouse, inputs, tmp_path, bookin
         refresh.load_bronze(warehouse, faulty, run)
 
     assert [warehouse.raw(entity).count() for entity in (HOTELS, BOOKINGS, PAYMENTS)] == [1, 3, 2]
-    assert len(list(Path(warehouse.bronze(PAYMENTS).path).iterdir())) == 1
+    assert len(list(Path(warehouse.bronze(PAYMENTS).path).glob("v*"))) == 1
     events = {row.dataset: row for row in warehouse.run_events().collect() if row.run_id == run.id}
     assert {dataset: event.status for dataset, event in events.items()} == {
         "hotels_raw": "success",
@@ -149,12 +155,12 @@ def test_reloading_one_table_logs_just_that_table(warehouse, inputs):
 
 
 def test_a_refresh_that_broke_in_silver_resumes_from_stored_bronze(warehouse, inputs, monkeypatch):
-    def break_at_bookings(entity):
+    def break_at_bookings(entity, raw):
         if entity is BOOKINGS:
             raise RuntimeError("x" * 5000)
-        return Warehouse.cleaned_afresh(warehouse, entity)
+        Warehouse.store_clean(warehouse, entity, raw)
 
-    monkeypatch.setattr(warehouse, "cleaned_afresh", break_at_bookings)
+    monkeypatch.setattr(warehouse, "store_clean", break_at_bookings)
     with pytest.raises(RuntimeError):
         refresh.run_command("all", warehouse, inputs)
     failures = warehouse.run_events().where("status = 'failed'")
@@ -184,13 +190,37 @@ def test_settings_are_remembered_and_late_bookings_restate_a_month(spark, wareho
     late = [booking(booking_id="B4", city="Pune"), booking(booking_id="B5", checkin_date="2025-07-30")]
     folder = write_inputs(tmp_path / "late", bookings_raw=late)
     merge = ["merge", f"{folder}/bookings_raw.csv"]
-    for command in (["seed"], merge, ["recheck"], ["restate", "2025-08"], ["reconcile"]):
+    for command in (merge, ["recheck"], ["restate", "2025-08"], ["reconcile"]):
         update.main(["--warehouse", warehouse.root, *command])
     assert bag(warehouse.dashboard.read(), "month", "total_revenue") == {(date(2025, 8, 1), 9000): 1}
     warehouse.create_views()
     assert bag(spark.sql("SELECT sum(total_revenue) FROM gold_live_hotel_revenue")) == {(12_000,): 1}
-    assert [Path(folder).parent.name for folder in warehouse.superseded()] == ["dashboard_monthly"]
+    assert [Path(folder).parent.name for folder in warehouse.superseded()] == ["dashboard_monthly", "reconciliation"]
     assert bag(warehouse.monthly_reconciliation.read().where("diff <> 0"), "month") == {(date(2025, 7, 1),): 2}
+    assert bag(warehouse.reconciliation.read(), "diff") == {(3000,): 1, (1,): 1}
+
+    for command in ("build_gold", "build_silver", "build_gold"):
+        refresh.run_command(command, Warehouse(spark, warehouse.root))
+        by_hotel = hotel_monthly_dashboard(spark, warehouse.root)
+        assert bag(by_hotel, "sum(total_revenue)") == bag(warehouse.dashboard.read(), "sum(total_revenue)")
+        assert bag(by_hotel, "sum(total_revenue)") == {(12_000,): 1}
+    refresh.load_bronze(warehouse, inputs)
+    assert warehouse.raw(BOOKINGS).count() == 3
+
+
+def test_an_event_is_stored_before_the_next_table_is_replaced(warehouse, inputs, monkeypatch):
+    publish, logged = Draft.publish, []
+    monkeypatch.setattr(Draft, "publish", lambda draft: logged.append(warehouse.run_events().count()) or publish(draft))
+    refresh.load_bronze(warehouse, inputs)
+    assert logged == [0, 1, 2, 3, 4]
+
+
+def test_superseded_versions_do_not_count_towards_the_size(spark, warehouse):
+    sizes = set()
+    for _ in range(3):
+        warehouse.bronze(HOTELS).replace(frame(spark, HOTELS.schema, [hotel()]))
+        sizes.add(warehouse.stored_bytes())
+    assert len(sizes) == 1 and min(sizes) > 0
 
 
 def test_comparing_tables_counts_lost_repeats_and_changed_rows(spark):

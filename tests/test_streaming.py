@@ -14,7 +14,8 @@ from nightaudit.cli import stream
 from nightaudit.plans.entities import BOOKINGS
 from nightaudit.session import session_settings
 from nightaudit.streaming import bookings, intake, monitors
-from tests.rows import arrow_table, bag, booking, event, message, payment, room_count
+from tests.rows import arrow_table, bag, booking, event, many_bookings, message, payment, room_count
+from tests.workload import rows_read_by
 
 
 class Source:
@@ -122,6 +123,21 @@ def test_a_payment_waits_for_its_booking_and_loses_it_again(warehouse_with_hotel
     assert bag(job.read(), "payment_id", "matched", "hotel_id") == {("P1", False, None): 1}
 
 
+def test_a_small_batch_reads_a_small_share_of_the_stored_matches(spark, warehouse_with_hotels, source):
+    payments, stays = source(schemas.PAYMENTS), source(schemas.BOOKINGS)
+    history = many_bookings(spark, 300_000)
+    history.write.mode("append").parquet(str(stays.folder))
+    paid = history.selectExpr("*", "booking_id payment_id", "'Paid' payment_status", "total_amount paid_amount")
+    paid.to(schemas.PAYMENTS).write.mode("append").parquet(str(payments.folder))
+    job = bookings.match_payments(warehouse_with_hotels, payments.stream, stays.stream)
+    job.drain()
+    stays.send(booking(booking_id="B7", booking_date="2025-08-02", hotel_id="H2"))
+    payments.send(payment(booking_id="B8"))
+    assert rows_read_by(spark, job.drain) < 0.1 * 3 * 300_000
+    found = bag(job.read().where("hotel_id = 'H2' OR payment_id = 'P1'"), "payment_id", "hotel_id")
+    assert found == Counter([("B7", "H2"), ("P1", "H1")])
+
+
 def test_a_repeated_batch_of_room_counts_is_not_added_twice(warehouse_with_hotels, source):
     counts = source(schemas.ROOM_INVENTORY)
     counts.send(room_count(date="2025-07-01"), room_count(hotel_id="H9"))
@@ -156,3 +172,9 @@ def test_a_late_failure_joins_two_incidents(warehouse, source):
     events.send(failure(15))
     drain_with_crash(job)
     assert bag(job.read(), "minute(first_failed_at)", "minute(last_failed_at)", "failures") == {(5, 25, 4): 1}
+    events.send(failure(40), event(status="failed", started_at="2026-03-01 11:00:00"))
+    job.drain()
+    assert bag(warehouse.table(job.target).changes_since(2), "failures") == {(1,): 2}
+    events.send(failure(5), failure(4), failure(10), failure(40))
+    job.drain()
+    assert bag(job.read(), "minute(first_failed_at)", "failures") == Counter([(0, 1), (4, 7), (40, 2)])

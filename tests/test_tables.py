@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.schemas import BIGINT, TEXT, schema_of
 from nightaudit.sources.scratch import scratch_folder
-from nightaudit.sources.tables import DELETED, AppendTable, KeyedTable, SnapshotTable, TableNotBuiltError
+from nightaudit.sources.storage import Location
+from nightaudit.sources.tables import DELETED, AppendTable, GroupedTable, KeyedTable, SnapshotTable, TableNotBuiltError
 from tests.rows import bag, frame
 
 SCHEMA = schema_of(key=TEXT, value=BIGINT)
@@ -34,7 +35,7 @@ def test_failed_and_unpublished_writes_leave_the_table_as_it_was(spark, tmp_path
     table.replace(rows(a=1))
     with pytest.raises(Exception, match="broken"):
         table.replace(rows(b=2).repartition(2).withColumn("value", F.raise_error("broken").cast(BIGINT)))
-    assert len(list(tmp_path.iterdir())) == 1
+    assert len(list(tmp_path.glob("v*"))) == 1
     waiting = table.stage(rows(c=3))
     earlier_reader = table.read()
     waiting.publish()
@@ -64,6 +65,41 @@ def test_a_merge_writes_only_its_own_rows(spark, tmp_path, rows):
     assert bag(spark.read.parquet(table.versions()[-1].folder), "key", "value") == Counter([("b", 7), ("c", 7)])
 
 
+def test_a_merge_replaces_all_rows_of_a_group(spark, tmp_path):
+    table = GroupedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for pairs in (["a1", "a1", "b2", "c3"], ["a4", "b5", "b5"], ["a6", "a7"]):
+        table.merge(frame(spark, SCHEMA, [{"key": key, "value": int(value)} for key, value in pairs]))
+    expected = Counter([("a", 6), ("a", 7), ("b", 5), ("b", 5), ("c", 3)])
+    assert bag(table.read()) == bag(table.look_up(table.read())) == expected
+    table.compact(buckets=5)
+    assert bag(table.read()) == bag(table.look_up(table.read())) == expected
+
+
+def test_finding_the_current_version_takes_no_longer_after_many(spark, tmp_path, rows, monkeypatch):
+    table, reads, read_json = SnapshotTable(spark, str(tmp_path), SCHEMA), [], Location.read_json
+    draft = table.stage(rows(a=1))
+    monkeypatch.setattr(Location, "read_json", lambda file: reads.append(file) or read_json(file))
+    monkeypatch.delattr(Location, "glob")
+    counts = set()
+    for _ in range(30):
+        draft.publish()
+        reads.clear()
+        assert table.exists()
+        counts.add(len(reads))
+    assert len(counts) == 1
+
+
+def test_a_writer_that_died_while_publishing_does_no_harm(spark, tmp_path, rows):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows(a=1))
+    # The torn files are made up for the test.
+    (tmp_path / "_log" / "2.json").write_text('[{"numb')
+    Location(spark, f"{tmp_path}/_log/hint.json").write_text("")
+    assert bag(table.read()) == {("a", 1): 1}
+    table.replace(rows(b=2))
+    assert bag(table.read()) == {("b", 2): 1}
+
+
 def test_scratch_space_lies_under_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(scratch_folder(spark, "test").path).parent == Path(root)
