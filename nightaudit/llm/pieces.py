@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from nightaudit.llm.batches import grouped, in_blocks, text_bytes
-from nightaudit.llm.columns import packed_row, unpacked
+from nightaudit.llm.columns import let, packed_row, unpacked
 from nightaudit.llm.lattice import segment
 from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 40 * 1024 * 1024
 LONGEST_WORD_BYTES = 4096
 
 _PARCELS = "block long, parcel binary"
+_NO_WORDS = pa.array([], pa.list_(pa.int32()))
 # A block's number is its input partition and then its place in it. A region spans 64 partitions and 16 places.
 _PLACE_BITS = 24
 _REGION_MASK = ~(63 << _PLACE_BITS | 15)
@@ -39,6 +40,8 @@ _LANES_PER_REGION = 4096
 # The edges of the new words in this much text sort in a task's memory.
 _TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 _MOST_TASKS = 200_000
+_ANSWER_BYTES = 16 * 1024 * 1024
+_SPLIT_BYTES = 1024 * 1024
 
 
 def encode(
@@ -65,21 +68,21 @@ def encode(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, parcel in zip(batch["block"], batch["parcel"], strict=True):
-                distinct = splitter.words(_opened([parcel])["row"]).values.dictionary
+                distinct = splitter.split(_opened([parcel]))[0]
                 slots = np.arange(len(distinct), dtype=np.int32)
                 yield pa.record_batch({"word": distinct, "block": pa.repeat(number, len(slots)), "slot": slots})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for answers in in_blocks(batches, BLOCK_BYTES):
+        for answers in in_blocks(batches, _ANSWER_BYTES):
             numbers, order, offsets = grouped(answers["block"].to_numpy())
             ordered = answers.select(["slot", "ids"]).take(order)
             yield pa.record_batch({"block": numbers, "parcel": [_sealed(ordered[a:b]) for a, b in pairwise(offsets)]})
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         own = _opened(block["parcel"])
-        dictionary = _opened(answers["parcel"]).sort_by("slot")["ids"].combine_chunks() if answers else None
-        encoded = own.append_column("ids", _spelled_out(splitter.words(own["row"]), dictionary))
-        return pa.Table.from_batches(encoded.to_batches(max_chunksize=512))
+        dictionary = _opened(answers["parcel"]).sort_by("slot")["ids"].combine_chunks() if answers else _NO_WORDS
+        ids = [_spelled_out(slots, dictionary) for slots in splitter.split(own)[1]]
+        return own.append_column("ids", pa.chunked_array(ids))
 
     # In a fixed order, a task that is run again after a lost executor forms the same blocks as before.
     ordered = rows.sortWithinPartitions(F.xxhash64(F.col("row").cast("string")))
@@ -100,18 +103,12 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     This undoes ``encode`` up to the model's own normalisation, which at least turns U+2581 into a space. Control ids
     give nothing, null ids and those outside the model count as unknown, and bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id, adds_space = pa.array(model.surfaces, pa.binary()), model.unknown_id, model.adds_space
-
-    @F.arrow_udf("binary")
-    def joined(arrays: pa.Array) -> pa.Array:
-        numbers = arrays.values.fill_null(unknown_id).to_numpy()
-        parts = surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id))
-        texts = pc.binary_join(pa.ListArray.from_arrays(arrays.offsets, parts), b"")
-        if adds_space:
-            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-        return pc.if_else(arrays.is_valid(), texts, None)
-
-    return F.make_valid_utf8(joined(ids).cast("string"))
+    in_hex = [surface.hex() for surface in model.surfaces]
+    surfaces, unknown = F.split(F.lit(",".join(in_hex)), ","), F.lit(in_hex[model.unknown_id])
+    digits = F.array_join(F.transform(ids, lambda number: F.coalesce(F.get(surfaces, number), unknown)), "")
+    if model.adds_space:
+        digits = let(digits, lambda whole: F.when(whole.startswith("20"), F.substr(whole, F.lit(3))).otherwise(whole))
+    return F.make_valid_utf8(F.unhex(digits).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -134,9 +131,20 @@ class _Splitter:
             can_cut[before, after] = False
         return cls(can_cut, longest_word, b" " * model.adds_space, model.content if model.rewrites_text else None)
 
-    def words(self, rows: pa.ChunkedArray) -> pa.ListArray:
-        """For each row its words, dictionary-encoded; null for a null text."""
-        texts = self._normalized(pc.struct_field(rows, "text").combine_chunks())
+    def split(self, block: pa.Table) -> tuple[pa.Array, list[pa.ListArray]]:
+        """The block's distinct words, and for some rows at a time, the slots of their words among those."""
+        batches = (batch for part in in_blocks(block.to_batches(), _SPLIT_BYTES) for batch in part.to_batches())
+        parts = [self._words(self._normalized(pc.struct_field(batch["row"], "text"))) for batch in batches]
+        encoded = pa.chunked_array([part.values for part in parts]).dictionary_encode().chunks
+        slots = pa.chunked_array([chunk.indices for chunk in encoded], pa.int32()).combine_chunks()
+        starts = accumulate((len(part.values) for part in parts), initial=0)
+        slots_by_row = [
+            pa.ListArray.from_arrays(part.offsets, slots.slice(start, len(part.values)), mask=part.is_null())
+            for part, start in zip(parts, starts, strict=False)
+        ]
+        return encoded[-1].dictionary if encoded else pa.array([], pa.binary()), slots_by_row
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
         bounds = np.append(0, pc.binary_length(texts).fill_null(0).to_numpy().cumsum())
         data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
         cuts = np.ones(len(data) + 1, bool)
@@ -148,7 +156,7 @@ class _Splitter:
                 cuts[seam - np.argmax(data[seam::-1][:4] & 0xC0 != 0x80)] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words.dictionary_encode(), mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words, mask=texts.is_null())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer:
@@ -159,15 +167,15 @@ class _Splitter:
         return pa.array([text and text.replace(SPACE_MARK.encode(), b" ") for text in marked], pa.binary())
 
 
-def _spelled_out(words: pa.ListArray, dictionary: pa.ListArray | None) -> pa.ListArray:
-    """Each row's words replaced by their ids, given the ids for each slot of the dictionary."""
-    ids = (dictionary or pa.array([], pa.list_(pa.int32()))).take(words.values.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values, mask=words.is_null())
+def _spelled_out(slots: pa.ListArray, dictionary: pa.ListArray) -> pa.ListArray:
+    """Each row's slots replaced by the ids that the dictionary has in them."""
+    ids = dictionary.take(slots.values)
+    return pa.ListArray.from_arrays(ids.offsets.take(slots.offsets), ids.values, mask=slots.is_null())
 
 
 def _sealed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
