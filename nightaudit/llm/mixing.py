@@ -60,8 +60,9 @@ def calibrate(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[str]
     for it in proportion. One that the targets leave out, with no share for None, is never drawn. Targets that
     contradict each other are met as nearly as raking gets, the last dimension best.
 
-    A null text has no tokens but is drawn like the rest of its cell. The draw is a hash of ``doc_id``, text and seed,
-    so it survives retries, works for null ids, and treats repeated rows alike. An empty table gives no rows.
+    A null or empty text has no tokens. It is drawn like the rest of its categories, and never if one of them has no
+    tokens at all. The draw is a hash of ``doc_id``, text and seed, so it survives retries, works for null ids, and
+    treats repeated rows alike. An empty table gives no rows.
     """
     described = materialized(_described(docs, mixture, keep))
     return unpacked(_drawn(described, mixture), *mixture.targets, "n_tokens", "probability", "sampled")

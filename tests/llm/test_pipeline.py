@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from nightaudit.llm import licenses, merkle, mixing, quality, urls
+from nightaudit.llm.__main__ import main
 from nightaudit.sources.scratch import materialized
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_documents
 from tests.rows import bag
@@ -39,6 +40,12 @@ def test_a_whole_run_samples_and_encodes(spark, docs, tmp_path, size):
     assert 0.4 * size <= corpus_pipeline.run(spark, folder).where("round_trip").count() <= 0.8 * size
 
 
+def test_an_operator_runs_from_the_command_line(spark, docs, tmp_path):
+    folder = write_documents(docs([(1, prose(1)), (2, "short")]), tmp_path)
+    main(["quality_verdicts", "--data", folder, "--out", f"{folder}/out"])
+    assert bag(spark.read.parquet(f"{folder}/out"), "doc_id", "kept") == {(1, True): 1, (2, False): 1}
+
+
 @pytest.mark.parametrize(
     "operator",
     [
