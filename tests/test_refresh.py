@@ -109,8 +109,9 @@ def test_exports(refreshed, tmp_path, capsys):
     assert "1801.00" in printed and "silver.bookings: 2 rows" in printed
     many = "SELECT id, repeat(hotel_name, 20) AS name FROM silver_hotels, range(500) ORDER BY id"
     export.main(["--warehouse", refreshed.root, "sql", many, "--out", str(tmp_path / "all")])
-    lines = (tmp_path / "all" / "result-000000.csv").read_text().splitlines()
-    assert lines == ["id,name", *(f"{number},{'Lakeside' * 20}" for number in range(500))]
+    parts = [csv.DictReader(file.read_text().splitlines()) for file in sorted((tmp_path / "all").glob("*.csv"))]
+    expected = [{"id": str(number), "name": "Lakeside" * 20} for number in range(500)]
+    assert [record for part in parts for record in part] == expected
 
 
 @pytest.mark.parametrize("arguments", [["rebuild"], ["all"]])

@@ -1,33 +1,39 @@
-"""Measuring how much an action reads, from the task metrics that Spark keeps in the session's own process."""
+"""Measuring how much an action reads, from an event log that is kept just while it runs."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    store = spark.sparkContext._jsc.sc().statusStore()
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in _stages_of(spark, action))
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
 
 
 def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
-    store = spark.sparkContext._jsc.sc().statusStore()
-    stages = [store.taskList(stage, 0, 10_000) for stage in _stages_of(spark, action)]
-    metrics = [tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size())]
-    return max(each.get().shuffleReadMetrics().recordsRead() for each in metrics if each.isDefined())
-
-
-def _stages_of(spark: SparkSession, action: Callable[[], object]) -> range:
-    first = _new_stage(spark)
-    action()
-    return range(first, _new_stage(spark))
-
-
-def _new_stage(spark: SparkSession) -> int:
-    """Run a job of one stage and return that stage's id, once all earlier metrics have been recorded."""
-    spark.range(1).collect()
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().jobsList(None).head().stageIds().head()
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks
+    return tasks
