@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -28,6 +30,21 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. Its allocator would keep it, also while the worker is idle."""
+    pa.default_memory_pool().release_unused()
+
+
+def releasing_memory(task: BatchMap) -> BatchMap:
+    """The task, followed by ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     changes = np.ones(len(ordered), bool)

@@ -21,9 +21,13 @@ from nightaudit.operators.frames import literal_frame
 
 # How far below the worst piece a unigram model scores a character that it lacks.
 _UNKNOWN_PENALTY = 10.0
+# More than the 512 characters that the model format allows a piece.
+_SIZES = 1000
 
+_NODE = "struct<span int, end int, size int, id int, score double, bar double>"
 # The fold's state: the edges that were ever the best into their position, newest first, and a key to find each by.
-_TRELLIS = "struct<keys array<long>, nodes array<struct<start int, end int, id int, score double, bar double>>>"
+# The keys are one comma-separated text, which Spark searches many times faster than an array.
+_TRELLIS = f"struct<keys string, nodes array<{_NODE}>>"
 
 
 def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
@@ -35,7 +39,10 @@ def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
     keys = [name for name in words.columns if name != payload]
     pieces = literal_frame(words.sparkSession, model.pieces, StructType.fromDDL("piece string, id int, score double"))
     longest = max(len(text) for text, _, _ in model.pieces)
-    unknown_score = min(score for _, _, score in model.pieces) - _UNKNOWN_PENALTY
+    score = F.coalesce("score", F.lit(min(score for _, _, score in model.pieces) - _UNKNOWN_PENALTY))
+    if model.merges_pairs:
+        # Single characters are there before any merge.
+        score = F.when(F.col("size") == 1, float("inf")).otherwise(score)
 
     substrings = (
         words.withColumn("sort_prefix", F.xxhash64(*keys))
@@ -44,7 +51,8 @@ def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
         .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR size = 1")
-    edge = F.struct("end", "size", "id", F.coalesce("score", F.lit(unknown_score)).alias("score"))
+    span = (F.col("end") * _SIZES + F.col("size")).alias("span")
+    edge = F.struct(span, "end", "size", "id", score.alias("score"), score.alias("bar"))
     # Exactly one edge ends after the first character, and only that one carries the payload.
     slim = edges.withColumn(payload, F.when(F.col("end") == 1, F.col(payload)))
     lattices = slim.groupBy("sort_prefix", *keys).agg(
@@ -52,7 +60,7 @@ def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
     )
     best_path = F.aggregate(
         "edges",
-        F.struct(F.array(), F.array()).cast(_TRELLIS),
+        F.struct(F.lit(""), F.array()).cast(_TRELLIS),
         _earliest_merge if model.merges_pairs else _highest_sum,
         lambda trellis: _traced_back(trellis["nodes"], F.col("word"), model),
     )
@@ -62,12 +70,12 @@ def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
 def _highest_sum(trellis: Column, edge: Column) -> Column:
     """The unigram step. A node's key is its end, and its score that of the best path through it."""
     nodes = trellis["nodes"]
-    before = F.get(nodes, F.array_position(trellis["keys"], edge["end"] - edge["size"]).cast("int") - 1)
 
     def step(score: Column) -> Column:
         wins = (edge["size"] == 1) | (score >= F.get(nodes, 0)["score"])
-        return F.when(wins, _pushed(trellis, edge, edge["end"], score, score)).otherwise(trellis)
+        return F.when(wins, _pushed(trellis, edge["end"], _rescored(edge, score, score))).otherwise(trellis)
 
+    before = F.get(nodes, _place_of(edge["end"] - edge["size"], trellis))
     return let(F.coalesce(before["score"], F.lit(0.0)) + edge["score"], step)
 
 
@@ -80,29 +88,34 @@ def _earliest_merge(trellis: Column, edge: Column) -> Column:
     the lowest score among the merges that the rival still needs once the contested node is there.
     """
     nodes = trellis["nodes"]
-    tip, start = nodes[0], edge["end"] - edge["size"]
-
-    def span_to(end: Column) -> Column:
-        return F.shiftleft(start.cast("long"), 32) + end
+    tip = nodes[0]
 
     def step(place: Column) -> Column:
-        left, rival = nodes[place - 1], nodes[place - 2]
-        in_time = (rival["end"] > left["end"]) | ((tip["score"] > rival["score"]) & (edge["score"] > rival["bar"]))
-        still_needed = F.least(edge["score"], F.when(left["score"] < tip["score"], left["score"]))
-        merged = _pushed(trellis, edge, span_to(edge["end"]), F.least(still_needed, tip["score"]), still_needed)
-        return F.when((place > 0) & in_time, merged).otherwise(trellis)
+        left, rival = nodes[place], F.element_at(nodes, place)
+        in_time = (rival["size"] == 1) | ((tip["score"] > rival["score"]) & (edge["score"] > rival["bar"]))
+        waits_for_left = (left["score"] < tip["score"]) & (left["score"] < edge["score"])
+        bar = F.when(waits_for_left, left["score"]).otherwise(edge["score"])
+        delayed = _rescored(edge, F.least(left["score"], tip["score"]), bar)
+        merged = F.when((edge["score"] <= left["score"]) & (edge["score"] <= tip["score"]), edge).otherwise(delayed)
+        return F.when((place > 0) & in_time, _pushed(trellis, edge["span"], merged)).otherwise(trellis)
+
+    place_of_left = _place_of(edge["span"] - tip["size"] * (_SIZES + 1), trellis)
+    return F.when(edge["size"] == 1, _pushed(trellis, edge["span"], edge)).otherwise(let(place_of_left, step))
+
+
+def _place_of(key: Column, trellis: Column) -> Column:
+    """The index of the newest node with the key; -1 if there is none."""
+    return F.find_in_set(key.cast("string"), trellis["keys"]) - 1
+
 
-    at_once = F.lit(float("inf"))
-    character = _pushed(trellis, edge, span_to(edge["end"]), at_once, at_once)
-    place_of_left = F.array_position(trellis["keys"], span_to(tip["start"])).cast("int")
-    return F.when(edge["size"] == 1, character).otherwise(let(place_of_left, step))
+def _rescored(edge: Column, score: Column, bar: Column) -> Column:
+    unchanged = (edge[name].alias(name) for name in ("span", "end", "size", "id"))
+    return F.struct(*unchanged, score.alias("score"), bar.alias("bar"))
 
 
-def _pushed(trellis: Column, edge: Column, key: Column, score: Column, bar: Column) -> Column:
-    fields = {"start": edge["end"] - edge["size"], "end": edge["end"], "id": edge["id"], "score": score, "bar": bar}
-    node = F.struct(*(value.alias(name) for name, value in fields.items()))
+def _pushed(trellis: Column, key: Column, node: Column) -> Column:
     return F.struct(
-        F.concat(F.array(key.cast("long")), trellis["keys"]).alias("keys"),
+        F.concat(key.cast("string"), F.lit(","), trellis["keys"]).alias("keys"),
         F.concat(F.array(node), trellis["nodes"]).alias("nodes"),
     )
 
@@ -111,7 +124,7 @@ def _traced_back(nodes: Column, word: Column, model: PieceModel) -> Column:
     def step(path: Column, node: Column) -> Column:
         fallback = _ids_of_unknown(F.substring(word, node["end"], 1), model)
         ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(fallback)
-        longer = F.struct(node["start"].alias("start"), F.concat(ids, path["ids"]).alias("ids"))
+        longer = F.struct((node["end"] - node["size"]).alias("start"), F.concat(ids, path["ids"]).alias("ids"))
         return F.when(node["end"] == path["start"], longer).otherwise(path)
 
     empty = F.struct(F.length(word), F.array()).cast("struct<start int, ids array<int>>")

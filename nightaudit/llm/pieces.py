@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from nightaudit.llm.batches import grouped, in_blocks, text_bytes
+from nightaudit.llm.batches import grouped, in_blocks, release_memory, releasing_memory, text_bytes
 from nightaudit.llm.columns import let, packed_row, unpacked
 from nightaudit.llm.lattice import segment
 from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
@@ -60,11 +60,13 @@ def encode(
     tasks = min(text_bytes(docs) // _TEXT_BYTES_PER_TASK, _MOST_TASKS)
     tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << _PLACE_BITS
         for number, block in enumerate(in_blocks(batches, block_bytes), first):
             yield pa.record_batch({"block": [number], "parcel": [_sealed(block)]})
 
+    @releasing_memory
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, parcel in zip(batch["block"], batch["parcel"], strict=True):
@@ -72,6 +74,7 @@ def encode(
                 slots = np.arange(len(distinct), dtype=np.int32)
                 yield pa.record_batch({"word": distinct, "block": pa.repeat(number, len(slots)), "slot": slots})
 
+    @releasing_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for answers in in_blocks(batches, _ANSWER_BYTES):
             numbers, order, offsets = grouped(answers["block"].to_numpy())
@@ -79,10 +82,12 @@ def encode(
             yield pa.record_batch({"block": numbers, "parcel": [_sealed(ordered[a:b]) for a, b in pairwise(offsets)]})
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         own = _opened(block["parcel"])
         dictionary = _opened(answers["parcel"]).sort_by("slot")["ids"].combine_chunks() if answers else _NO_WORDS
-        ids = [_spelled_out(slots, dictionary) for slots in splitter.split(own)[1]]
-        return own.append_column("ids", pa.chunked_array(ids))
+        _, slots = splitter.split(own)
+        release_memory()
+        return own.append_column("ids", pa.chunked_array([_spelled_out(part, dictionary) for part in slots]))
 
     # In a fixed order, a task that is run again after a lost executor forms the same blocks as before.
     ordered = rows.sortWithinPartitions(F.xxhash64(F.col("row").cast("string")))
@@ -104,8 +109,8 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     give nothing, null ids and those outside the model count as unknown, and bytes that are not UTF-8 become U+FFFD.
     """
     in_hex = [surface.hex() for surface in model.surfaces]
-    surfaces, unknown = F.split(F.lit(",".join(in_hex)), ","), F.lit(in_hex[model.unknown_id])
-    digits = F.array_join(F.transform(ids, lambda number: F.coalesce(F.get(surfaces, number), unknown)), "")
+    surfaces = F.split(F.lit(",".join(in_hex)), ",")
+    digits = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "", in_hex[model.unknown_id])
     if model.adds_space:
         digits = let(digits, lambda whole: F.when(whole.startswith("20"), F.substr(whole, F.lit(3))).otherwise(whole))
     return F.make_valid_utf8(F.unhex(digits).cast("string"))
@@ -136,19 +141,19 @@ class _Splitter:
         batches = (batch for part in in_blocks(block.to_batches(), _SPLIT_BYTES) for batch in part.to_batches())
         parts = [self._words(self._normalized(pc.struct_field(batch["row"], "text"))) for batch in batches]
         encoded = pa.chunked_array([part.values for part in parts]).dictionary_encode().chunks
-        slots = pa.chunked_array([chunk.indices for chunk in encoded], pa.int32()).combine_chunks()
-        starts = accumulate((len(part.values) for part in parts), initial=0)
-        slots_by_row = [
-            pa.ListArray.from_arrays(part.offsets, slots.slice(start, len(part.values)), mask=part.is_null())
-            for part, start in zip(parts, starts, strict=False)
+        # Parts without any word get no chunk.
+        chunks, no_slots = (chunk.indices for chunk in encoded if len(chunk)), pa.array([], pa.int32())
+        slots = [
+            pa.ListArray.from_arrays(part.offsets, next(chunks) if len(part.values) else no_slots, mask=part.is_null())
+            for part in parts
         ]
-        return encoded[-1].dictionary if encoded else pa.array([], pa.binary()), slots_by_row
+        return encoded[-1].dictionary if encoded else pa.array([], pa.binary()), slots
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         bounds = np.append(0, pc.binary_length(texts).fill_null(0).to_numpy().cumsum())
         data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = self.can_cut[data[:-1], data[1:]]
+        cuts[1:-1] = self.can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts)
         for long in np.flatnonzero(np.diff(offsets) > self.longest_word):
@@ -175,7 +180,7 @@ def _spelled_out(slots: pa.ListArray, dictionary: pa.ListArray) -> pa.ListArray:
 
 def _sealed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7), use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
