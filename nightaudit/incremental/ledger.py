@@ -59,7 +59,7 @@ class Ledger(Dependants):
     def merge(self, raw: DataFrame) -> None:
         """Insert, update or delete the keys for which the batch has a better version than the stored one.
 
-        The raw rows are also added to bronze, so that rebuilding silver does not undo the merge.
+        The raw rows are added to bronze as often as they come, so that rebuilding silver does not undo the merge.
         """
         entity, warehouse = self.entity, self.warehouse
         warehouse.late_rows(entity).append(raw)

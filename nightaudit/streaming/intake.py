@@ -38,7 +38,14 @@ def deduplicate_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
 
 def quarantine_feed(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Append a reject record for each delivery whose booking breaks a rule or has no stored clean hotel. Stateless."""
+    """Append a reject record for each delivery whose booking breaks a rule or has no clean hotel at that moment.
+
+    Each batch is joined as a table, so a hot hotel is split in any session, and merged hotels count at once.
+    """
+    table = warehouse.table(catalog.REJECTED_MESSAGES)
     envelope = ["message_id", "received_at", "booking_id", "hotel_id"]
-    records = reject_records(BOOKINGS, feed, warehouse.hotels, warehouse.rules, *envelope)
-    return appending(warehouse, catalog.REJECTED_MESSAGES, records)
+
+    def append(messages: DataFrame, batch_id: int) -> None:
+        table.append(reject_records(BOOKINGS, messages, warehouse.hotels, warehouse.rules, *envelope), batch_id)
+
+    return StreamJob(warehouse, catalog.REJECTED_MESSAGES, feed.writeStream.foreachBatch(append))

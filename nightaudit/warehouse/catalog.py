@@ -47,6 +47,10 @@ def _appended(name: str, schema: StructType) -> Entry[AppendTable]:
     return Entry(name, partial(AppendTable, schema=schema))
 
 
+def _batched(name: str, schema: StructType) -> Entry[BatchTable]:
+    return Entry(name, partial(BatchTable, schema=schema))
+
+
 # Built by the refresh. Incremental updates and streams change these same silver tables.
 BRONZE = {entity: _replaced(f"bronze.{entity.dataset}", entity.schema) for entity in ENTITIES}
 SILVER = {
@@ -74,15 +78,13 @@ LIVE_HOTEL_REVENUE = _merged("gold.live_hotel_revenue", schemas.HOTEL_REVENUE, "
 MONTHLY_RECONCILIATION = _replaced("reports.monthly_reconciliation", schemas.MONTHLY_RECONCILIATION)
 
 # Kept current by streams.
-INGESTED = {
-    entity: Entry(f"bronze.streamed_{entity.dataset}", partial(BatchTable, schema=entity.schema)) for entity in ENTITIES
-}
+INGESTED = {entity: _batched(f"bronze.streamed_{entity.dataset}", entity.schema) for entity in ENTITIES}
 MESSAGES = _appended("bronze.booking_messages", schemas.MESSAGES)
 PAYMENT_LINKS = _merged("silver.payment_links", schemas.PAYMENT_LINKS, "booking_id", "payment_id")
 MATCHABLE_STAYS = _merged("silver.matchable_stays", schemas.MATCHABLE_STAYS, "booking_id")
 MATCHED_PAYMENTS = _merged("silver.matched_payments", schemas.MATCHED_PAYMENTS, "payment_id")
 CITY_OCCUPANCY = _replaced("gold.weekly_city_occupancy", schemas.CITY_OCCUPANCY)
-REJECTED_MESSAGES = _appended("audit.rejected_messages", schemas.REJECTED_MESSAGES)
+REJECTED_MESSAGES = _batched("audit.rejected_messages", schemas.REJECTED_MESSAGES)
 FEED_LATENESS = _merged("audit.feed_lateness", schemas.FEED_LATENESS, "hour_start")
 INCIDENTS = _merged("audit.failure_incidents", schemas.INCIDENTS, "step", "dataset", "first_failed_at")
 

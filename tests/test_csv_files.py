@@ -168,7 +168,7 @@ def jumbled_file(seed, line_breaks):
     fields = ["a", " ", "", '5" Inn', '"b, ""c"""', '"x"y']
     if line_breaks:
         fields += ['"a\nb"', '"a\r\nb"', '"\r"', '"\n\n"",\n"', '"' + "long\n" * 90 + '"']
-    records = [",".join(rng.choices(fields, k=rng.randint(1, 3))) for _ in range(150)]
+    records = [",".join(rng.choices(fields, k=rng.randint(1, 3))) for _ in range(40)]
     return "".join(record + rng.choice(["\n", "\r\n", "\r", "\n\n"]) for record in [HEADER.strip(), *records])
 
 

@@ -187,3 +187,13 @@ def test_planted_anomalies_come_first_with_their_reasons(spark):
     assert len(ranked) == len(stays)
     assert all(row.booking_id == row.main_reason for row in ranked[:5])
     assert (ranked[-1].anomaly_score, ranked[-1].main_reason) == (0, None)
+
+
+def test_far_outliers_and_unknown_values_have_bins_of_their_own(spark):
+    # Both common kinds lie far out, and each rare booking would hide among one of them if the bins ended there.
+    common = [{"total_amount": 3000 * 60}, {"booking_date": "2027-08-01"}] * 20 + [{}] * 40
+    stays = [booking(booking_id=f"B{number}", **change) for number, change in enumerate(common)]
+    stays += [booking(booking_id="total_for_stay", total_amount=3000 * 5000)]
+    stays += [booking(booking_id="lead_time", booking_date=None)]
+    first, second, third = anomaly_scores(frame(spark, BOOKINGS, stays), frame(spark, PAYMENTS, [])).head(3)
+    assert all(row.booking_id == row.main_reason and row.anomaly_score > third.anomaly_score for row in (first, second))
