@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -31,8 +33,10 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[p
 
 
 def release_memory() -> None:
-    """Return what Arrow has freed to the system. Its allocator would keep it, also while the worker is idle."""
+    """Return freed memory to the system. Arrow's allocator and glibc's would keep it, also while the worker is idle."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def releasing_memory(task: BatchMap) -> BatchMap:

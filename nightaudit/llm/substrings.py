@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from nightaudit.llm.batches import grouped, in_blocks, run_starts, text_bytes
+from nightaudit.llm.batches import grouped, in_blocks, releasing_memory, run_starts, text_bytes
 from nightaudit.llm.columns import packed_row, total, unpacked
 from nightaudit.session import session_settings
 from nightaudit.sources.scratch import materialized
@@ -94,6 +94,7 @@ def _repeated_windows(docs: DataFrame, window: int, block_bytes: int) -> DataFra
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * (text_bytes(docs) // (partitions * block_bytes) + 1)
 
+    @releasing_memory
     def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, block_bytes):
             ids, hashes, spread = _windows(block, window)
@@ -101,6 +102,7 @@ def _repeated_windows(docs: DataFrame, window: int, block_bytes: int) -> DataFra
             yield _by_bucket(spread[first] % buckets, ids[first], hashes[first], settled=False)
             yield _by_bucket(_spread_of(ids[later]) % buckets, ids[later], hashes[later], settled=True)
 
+    @releasing_memory
     def settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = hashes = np.empty(0, np.int64)
         for block in in_blocks(batches, 4 * block_bytes):
