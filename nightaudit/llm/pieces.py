@@ -2,7 +2,8 @@
 
 The segmentation itself is in ``lattice``. This module brings each distinct word there once and the ids back to the
 texts, without a row for each occurrence of a word. Documents are packed into compressed blocks. A block asks for its
-distinct words by their slots in its own dictionary, and meets the answers in the task that writes out its rows.
+distinct words by their slots in its own dictionary, and meets the answers in the task that writes out its rows. A
+block is never unpacked whole: its rows are read, and later written, a few at a time.
 
 Blocks share the work on a word within a region of at most 1,024 blocks. That splits the commonest words over many
 tasks, and bounds both the list of blocks that ask for a word and the number of blocks that a task answers.
@@ -10,9 +11,9 @@ tasks, and bounds both the list of blocks that ask for a word and the number of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from nightaudit.llm.batches import grouped, in_blocks, release_memory, releasing_memory, text_bytes
+from nightaudit.llm.batches import grouped, in_blocks, releasing_memory, text_bytes
 from nightaudit.llm.columns import let, packed_row, unpacked
 from nightaudit.llm.lattice import segment
 from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
@@ -31,8 +32,8 @@ from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
 BLOCK_BYTES = 40 * 1024 * 1024
 LONGEST_WORD_BYTES = 4096
 
-_PARCELS = "block long, parcel binary"
-_NO_WORDS = pa.array([], pa.list_(pa.int32()))
+_PARCELS = "block long, is_answer boolean, parcel binary"
+_ANSWER = pa.schema([("slot", pa.int32()), ("ids", pa.list_(pa.int32()))])
 # A block's number is its input partition and then its place in it. A region spans 64 partitions and 16 places.
 _PLACE_BITS = 24
 _REGION_MASK = ~(63 << _PLACE_BITS | 15)
@@ -41,7 +42,9 @@ _LANES_PER_REGION = 4096
 _TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 _MOST_TASKS = 200_000
 _ANSWER_BYTES = 16 * 1024 * 1024
-_SPLIT_BYTES = 1024 * 1024
+# A parcel is compressed in frames, and a frame is cut into words in parts.
+_FRAME_BYTES = 8 * 1024 * 1024
+_PART_BYTES = 1024 * 1024
 
 
 def encode(
@@ -53,7 +56,7 @@ def encode(
     table gives no rows. A character that the model lacks becomes its bytes, or one unknown id if the model has no
     byte pieces. A stretch of over ``longest_word`` bytes that offers no place to cut, such as one letter repeated, is
     segmented in parts of that length: it still decodes exactly, but the pieces at a seam may differ from the
-    package's. ``block_bytes`` is how much text a task holds at a time, and does not change the result.
+    package's. ``block_bytes`` is how much text shares one dictionary, and does not change the result.
     """
     splitter = _Splitter.of(model, longest_word)
     rows = docs.select(packed_row(docs))
@@ -64,13 +67,13 @@ def encode(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << _PLACE_BITS
         for number, block in enumerate(in_blocks(batches, block_bytes), first):
-            yield pa.record_batch({"block": [number], "parcel": [_sealed(block)]})
+            yield pa.record_batch({"block": [number], "is_answer": [False], "parcel": [_sealed(block)]})
 
     @releasing_memory
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, parcel in zip(batch["block"], batch["parcel"], strict=True):
-                distinct = splitter.split(_opened([parcel]))[0]
+                distinct, _ = _merged(splitter.split(part).values.dictionary for part in _parts(parcel))
                 slots = np.arange(len(distinct), dtype=np.int32)
                 yield pa.record_batch({"word": distinct, "block": pa.repeat(number, len(slots)), "slot": slots})
 
@@ -78,16 +81,21 @@ def encode(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for answers in in_blocks(batches, _ANSWER_BYTES):
             numbers, order, offsets = grouped(answers["block"].to_numpy())
-            ordered = answers.select(["slot", "ids"]).take(order)
-            yield pa.record_batch({"block": numbers, "parcel": [_sealed(ordered[a:b]) for a, b in pairwise(offsets)]})
+            ordered = answers.select(_ANSWER.names).cast(_ANSWER).take(order).combine_chunks()
+            parcels = [_sealed(ordered[start:end]) for start, end in pairwise(offsets)]
+            yield pa.record_batch({"block": numbers, "is_answer": [True] * len(parcels), "parcel": parcels})
 
-    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        release_memory()
-        own = _opened(block["parcel"])
-        dictionary = _opened(answers["parcel"]).sort_by("slot")["ids"].combine_chunks() if answers else _NO_WORDS
-        _, slots = splitter.split(own)
-        release_memory()
-        return own.append_column("ids", pa.chunked_array([_spelled_out(part, dictionary) for part in slots]))
+    @releasing_memory
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = {False: [], True: []}
+        for batch in batches:
+            for is_answer, parcel in zip(batch["is_answer"].to_pylist(), batch["parcel"], strict=True):
+                parcels[is_answer].append(parcel)
+        (own,), dictionary = parcels[False], _dictionary(parcels[True])
+        words = [splitter.split(part) for part in _parts(own)]
+        _, slots = _merged(each.values.dictionary for each in words)
+        for part, its_words, its_slots in zip(_parts(own), words, slots, strict=True):
+            yield pa.record_batch({"row": part, "ids": _spelled_out(its_words, dictionary.take(its_slots))})
 
     # In a fixed order, a task that is run again after a lost executor forms the same blocks as before.
     ordered = rows.sortWithinPartitions(F.xxhash64(F.col("row").cast("string")))
@@ -97,7 +105,8 @@ def encode(
     by_word = asked.withColumn("lane", F.pmod(lane, F.lit(tasks)).cast("int")).repartitionById(tasks, "lane")
     words = by_word.groupBy("word", "lane").agg(F.collect_list(F.struct("block", "slot")).alias("askers"))
     answers = segment(words, model, "askers").select(F.inline("askers"), "ids").mapInArrow(answer, _PARCELS)
-    met = blocks.groupBy("block").cogroup(answers.repartition(tasks, "block").groupBy("block"))
+    # Both sides are partitioned alike, so their union is grouped without another shuffle.
+    met = blocks.union(answers.repartition(tasks, "block")).groupBy("block")
     schema = StructType([*rows.schema]).add("ids", ArrayType(IntegerType()))
     return unpacked(met.applyInArrow(assemble, schema), "ids")
 
@@ -136,20 +145,9 @@ class _Splitter:
             can_cut[before, after] = False
         return cls(can_cut, longest_word, b" " * model.adds_space, model.content if model.rewrites_text else None)
 
-    def split(self, block: pa.Table) -> tuple[pa.Array, list[pa.ListArray]]:
-        """The block's distinct words, and for some rows at a time, the slots of their words among those."""
-        batches = (batch for part in in_blocks(block.to_batches(), _SPLIT_BYTES) for batch in part.to_batches())
-        parts = [self._words(self._normalized(pc.struct_field(batch["row"], "text"))) for batch in batches]
-        encoded = pa.chunked_array([part.values for part in parts]).dictionary_encode().chunks
-        # Parts without any word get no chunk.
-        chunks, no_slots = (chunk.indices for chunk in encoded if len(chunk)), pa.array([], pa.int32())
-        slots = [
-            pa.ListArray.from_arrays(part.offsets, next(chunks) if len(part.values) else no_slots, mask=part.is_null())
-            for part in parts
-        ]
-        return encoded[-1].dictionary if encoded else pa.array([], pa.binary()), slots
-
-    def _words(self, texts: pa.Array) -> pa.ListArray:
+    def split(self, rows: pa.StructArray) -> pa.ListArray:
+        """The words of each row's text, encoded with a dictionary of the distinct ones."""
+        texts = self._normalized(rows.field("text"))
         bounds = np.append(0, pc.binary_length(texts).fill_null(0).to_numpy().cumsum())
         data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
         cuts = np.ones(len(data) + 1, bool)
@@ -161,7 +159,7 @@ class _Splitter:
                 cuts[seam - np.argmax(data[seam::-1][:4] & 0xC0 != 0x80)] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words, mask=texts.is_null())
+        return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words.dictionary_encode(), mask=texts.is_null())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer:
@@ -172,20 +170,38 @@ class _Splitter:
         return pa.array([text and text.replace(SPACE_MARK.encode(), b" ") for text in marked], pa.binary())
 
 
-def _spelled_out(slots: pa.ListArray, dictionary: pa.ListArray) -> pa.ListArray:
-    """Each row's slots replaced by the ids that the dictionary has in them."""
-    ids = dictionary.take(slots.values)
-    return pa.ListArray.from_arrays(ids.offsets.take(slots.offsets), ids.values, mask=slots.is_null())
+def _merged(vocabularies: Iterable[pa.Array]) -> tuple[pa.Array, list[pa.Array]]:
+    """The distinct words of all the vocabularies, and for each of them the slots of its words among those."""
+    vocabularies = list(vocabularies)
+    encoded = pa.concat_arrays(vocabularies).dictionary_encode()
+    borders = accumulate(map(len, vocabularies), initial=0)
+    return encoded.dictionary, [encoded.indices[start:end] for start, end in pairwise(borders)]
+
+
+def _dictionary(answers: Iterable[pa.Scalar]) -> pa.ListArray:
+    """The ids of the word in each slot."""
+    table = pa.Table.from_batches([batch for parcel in answers for batch in _opened(parcel)], _ANSWER)
+    return table.sort_by("slot")["ids"].combine_chunks()
+
+
+def _spelled_out(words: pa.ListArray, spellings: pa.ListArray) -> pa.ListArray:
+    """Each row's words replaced by their ids, given the ids of each word of their dictionary."""
+    ids = spellings.take(words.values.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values, mask=words.is_null())
 
 
 def _sealed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table.combine_chunks())
+        for frame in in_blocks(table.to_batches(), _FRAME_BYTES):
+            writer.write_table(frame.combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
-def _opened(parcels: pa.ChunkedArray | list[pa.Scalar]) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for parcel in parcels)
+def _opened(parcel: pa.Scalar) -> pa.RecordBatchReader:
+    return pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _parts(block: pa.Scalar) -> Iterator[pa.StructArray]:
+    return (part["row"].combine_chunks() for part in in_blocks(_opened(block), _PART_BYTES))

@@ -63,6 +63,20 @@ def test_any_scores_give_the_packages_path(docs, tmp_path, kind):
     assert_same_ids_as_the_package(pieces.encode(docs(enumerate(samples)), own), own)
 
 
+def test_a_block_of_several_frames_with_parts_that_have_no_words(docs, model):
+    texts = [None, "", *(prose(number) for number in range(10))]
+    rows = docs(enumerate(texts)).withColumn("attachment", F.repeat(F.lit("x"), 900_000)).coalesce(1)
+    encoded = pieces.encode(rows, model).select("doc_id", "text", "ids").cache()
+    assert bag(encoded, "doc_id", "text") == dict.fromkeys(enumerate(texts), 1)
+    assert_same_ids_as_the_package(encoded, model)
+    encoded.unpersist()
+
+
+def test_blocks_meet_their_answers_without_a_further_shuffle(docs, model, capsys):
+    pieces.encode(docs([(1, "one"), (2, "two")]), model).explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
 def test_other_kinds_of_model_are_refused(tmp_path):
     with pytest.raises(ValueError, match="unigram and BPE"):
         handmade_model(tmp_path, WORD, {"▁a": -1})
