@@ -1,9 +1,12 @@
 """Document fingerprints as Merkle trees: equal roots mean equal texts, and branches that differ show what was edited.
 
-The leaves are paragraphs, each with the line feed that ends it. A section ends at a blank line. So that a long text
-without any still has branches, it also ends after about one paragraph in eight, chosen by the paragraph's own hash:
-an insertion then leaves all other sections as they were. All hashes are SHA-256, with a different prefix at each
-level. A tree is built inside its row, so fingerprinting shuffles nothing.
+A document is made of sections, and those of paragraphs, each with the line feed that ends it. A section ends at a
+blank line. So that a long text without any still has branches, it also ends after about one paragraph in eight,
+chosen by the paragraph's own hash: an insertion then leaves all other sections as they were. The leaves are each
+paragraph's sentences, so an edit can be located and measured even in a text of one paragraph.
+
+All hashes are SHA-256, with a different prefix at each level. A tree is built inside its row, so fingerprinting
+shuffles nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +19,10 @@ from pyspark.sql import functions as F
 from nightaudit.llm.columns import indices, let, matches, packed_row, total, unpacked
 from nightaudit.operators.joins import keep_unknown
 
+# Each pattern's matches cover a text without gaps, so no character escapes the hashes.
+_PARAGRAPH = r"[^\n]+\n?|\n"
+_SENTENCE = r"(?s).+?(?:[.?!]\s+|[。？！]\s*|\z)"
+
 
 def fingerprints(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Each row with its ``fingerprint``, which is the root, and its whole ``tree``.
@@ -28,38 +35,41 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFram
 
 
 def tree(text: Column | str) -> Column:
-    """The root. Every node has a ``hash`` and a ``length`` in code points; the root and sections have ``children``."""
+    """The root. Every node has a ``hash`` and a ``length`` in code points; all but sentences have ``children``."""
+
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_hash("sentence", sentence).alias("hash"), F.length(sentence).cast("long").alias("length"))
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), F.length(paragraph).cast("long").alias("length"))
+    def branch(paragraph: Column) -> Column:
+        return _parent("paragraph", F.transform(matches(paragraph, _SENTENCE), leaf))
 
-    def sections(paragraphs: Column, leaves: Column) -> Column:
+    def sections(paragraphs: Column, nodes: Column) -> Column:
         def ends_section(at: Column) -> Column:
-            return (at == F.size(leaves) - 1) | (leaves[at]["hash"] < "2") | ~paragraphs[at].rlike(r"\S")
+            return (at == F.size(nodes) - 1) | (nodes[at]["hash"] < "2") | ~paragraphs[at].rlike(r"\S")
 
         def cut(ends: Column) -> Column:
             def section(end: Column, number: Column) -> Column:
                 start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
-                return _parent("section", F.transform(F.sequence(start, end), lambda at: leaves[at]))
+                return _parent("section", F.transform(F.sequence(start, end), lambda at: nodes[at]))
 
             return F.transform(ends, section)
 
-        return let(F.filter(indices(F.size(leaves)), ends_section), cut)
+        return let(F.filter(indices(F.size(nodes)), ends_section), cut)
 
     def root(paragraphs: Column) -> Column:
-        return _parent("document", let(F.transform(paragraphs, leaf), lambda leaves: sections(paragraphs, leaves)))
+        return _parent("document", let(F.transform(paragraphs, branch), lambda nodes: sections(paragraphs, nodes)))
 
-    return let(matches(text, r"[^\n]+\n?|\n"), root)
+    return let(matches(text, _PARAGRAPH), root)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' text, from 0 to 1, that lies in paragraphs they both have, wherever these stand.
+    """The share of two trees' text, from 0 to 1, that lies in sentences they both have, wherever these stand.
 
-    A paragraph that a text repeats counts once. Equal texts, empty ones included, give 1.
+    A sentence that a text repeats counts once. Equal texts, empty ones included, give 1.
     """
 
-    def paragraphs(root: Column) -> Column:
-        leaves = F.flatten(root["children"]["children"])
+    def sentences(root: Column) -> Column:
+        leaves = F.flatten(F.flatten(root["children"]["children"])["children"])
         return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(":", leaf["length"], leaf["hash"])))
 
     def length(labels: Column) -> Column:
@@ -68,12 +78,12 @@ def likeness(one: Column, other: Column) -> Column:
     def shared(mine: Column, theirs: Column) -> Column:
         return 2 * length(F.array_intersect(mine, theirs)) / (length(mine) + length(theirs))
 
-    differing = let(paragraphs(one), lambda mine: let(paragraphs(other), lambda theirs: shared(mine, theirs)))
+    differing = let(sentences(one), lambda mine: let(sentences(other), lambda theirs: shared(mine, theirs)))
     return F.when(one["hash"] == other["hash"], 1.0).otherwise(differing)
 
 
 def first_edit(one: Column, other: Column) -> Column:
-    """The offset in code points of the first paragraph in which two trees differ; null if they are equal.
+    """The offset in code points of the first sentence in which two trees differ; null if they are equal.
 
     Only the first differing branch is descended.
     """
@@ -90,7 +100,7 @@ def first_edit(one: Column, other: Column) -> Column:
 
         return let(F.array_position(differs, True).cast("int") - 1, within)
 
-    return F.when(one["hash"] != other["hash"], offset(one, other, levels=2))
+    return F.when(one["hash"] != other["hash"], offset(one, other, levels=3))
 
 
 def new_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -18,14 +19,18 @@ def root_by_hand(text):
 
     sections = [""]
     for paragraph in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
-        sections[-1] += digest("paragraph", paragraph)
-        if digest("paragraph", paragraph)[0] in "01" or not paragraph.encode().strip():
+        ends = {stop.end() for stop in re.finditer(r"(?<=.)([.?!]\s+|[。？！]\s*)", paragraph, re.ASCII)}
+        sentences = (paragraph[start:end] for start, end in pairwise(sorted({0, *ends, len(paragraph)})))
+        node = digest("paragraph", "".join(digest("sentence", sentence) for sentence in sentences))
+        sections[-1] += node
+        if node[0] in "01" or not paragraph.encode().strip():
             sections.append("")
-    return digest("document", "".join(digest("section", leaves) for leaves in sections if leaves))
+    return digest("document", "".join(digest("section", nodes) for nodes in sections if nodes))
 
 
 def test_roots_match_a_tree_built_by_hand(docs):
     texts = [*ODD_TEXTS, "one\n", "one\n\n", "\none", "\n".join(map(str, range(50_000))), "x" * 1_000_000]
+    texts += ["One. Two?  Three!\n3.5 is... four", "一。二！ 三", prose(1, 100_000)]
     printed = merkle.fingerprints(with_clashing_columns(docs([(None, text) for text in texts * 2])))
     expected = {(text, root_by_hand(text), len(text or "")): 2 for text in texts}
     assert bag(printed, "text", "fingerprint", "tree.length") == expected
@@ -41,6 +46,8 @@ def test_likeness_and_the_first_edit(spark):
         ("aa\n\nbbb\nccc\n", "aa\n\nbbb\n"): (0.8, 8),
         ("aa\n\n", "aa\n\nbbbbbbbbbbbb"): (0.4, 4),
         ("aaa\nbbb\n", "bbb\naaa\n"): (1, 0),
+        ("One. Four.", "One. Five."): (0.5, 5),
+        ("a\nb. c. ", "a\nb. c. more"): (0.8, 8),
     }
     pairs = frame(spark, schema_of(one=TEXT, other=TEXT), [{"one": one, "other": other} for one, other in expected])
     trees = pairs.withColumns({"a": merkle.tree("one"), "b": merkle.tree("other")})
