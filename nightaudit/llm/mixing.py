@@ -2,38 +2,44 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) finds a factor for each category of each dimension. A
 document is drawn with the product of its categories' factors, at most 1. The fit needs only the token count of each
-combination of categories. Values that the targets do not name share one category, so the targets bound that table,
-however many sources there are. Documents are never shuffled.
+combination of categories, a cell. Few cells are raked in memory and many as a table, to the same factors, so there
+may be any number of sources. Documents are shuffled only to meet factors that are too many to broadcast.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.columns import fields_of, let, packed_row, unpacked, words
-from nightaudit.sources.scratch import materialized
+from nightaudit.llm.columns import fields_of, let, literal_table, packed_row, unpacked, words
+from nightaudit.operators.joins import lookup
+from nightaudit.sources.scratch import copied, materialized, scratch_folder
 
 # The target share of each value. None stands for null and for all values that are not named.
 Shares = Mapping[str | None, float]
 Cell = tuple[str | None, ...]
 
+_SWEEPS = 500
+_TOLERANCE = 1e-7
+# Contradictory targets push factors apart without end.
+_LEAST_FACTOR, _GREATEST_FACTOR = 1e-60, 1e60
+
 
 @dataclass(frozen=True)
 class Tempered:
     """Targets taken from the corpus: each value's share of the tokens, raised to ``power``, which lifts the small.
 
-    The ``named`` largest values get a share of their own, and all others one together.
+    Every value gets a share of its own, and so does null.
     """
 
     power: float = 0.7
-    named: int = 200
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,8 @@ class Mixture:
     """Targets for each dimension, and the ``fraction`` of the corpus's tokens to draw. Shares need not add up to 1.
 
     A dimension is a column of the documents, except that ``topic`` is derived by ``lexical_topic`` unless ``topics``
-    is None. Tokens are words, or the numbers in the column ``token_counts``.
+    is None. Tokens are words, or the numbers in the column ``token_counts``. Up to ``cells_in_memory`` cells are raked
+    without a Spark job for each step, which is faster and does not change the result.
     """
 
     targets: Mapping[str, Shares | Tempered] = field(
@@ -51,6 +58,7 @@ class Mixture:
     topics: int | None = 8
     token_counts: str | None = None
     seed: int = 42
+    cells_in_memory: int = 100_000
 
 
 def calibrate(docs: DataFrame, mixture: Mixture = Mixture(), keep: Sequence[str] | None = None) -> DataFrame:
@@ -83,25 +91,35 @@ def lexical_topic(tokens: Column, topics: int) -> Column:
 
 
 def rake(
-    cells: Mapping[Cell, int], targets: Sequence[Shares], budget: float, sweeps: int = 500, tolerance: float = 1e-7
+    cells: Mapping[Cell, int],
+    targets: Sequence[Shares],
+    budget: float,
+    sweeps: int = _SWEEPS,
+    tolerance: float = _TOLERANCE,
 ) -> list[dict[str | None, float]]:
     """For each dimension the factor of each category, such that the expected tokens meet the shares of the budget."""
     cells = {cell: tokens for cell, tokens in cells.items() if tokens and all(map(_share_of, targets, cell))}
+    if not cells:
+        return [{} for _ in targets]
     quotas = [_quotas(_margin(cells, axis), shares, budget) for axis, shares in enumerate(targets)]
-    factors = [dict.fromkeys(quota, 1.0) for quota in quotas]
-    weights = dict.fromkeys(cells, 1.0)
-    expected = dict(cells)
+    numbers = [{value: at for at, value in enumerate(quota)} for quota in quotas]
+    places = [np.array([number[cell[axis]] for cell in cells]) for axis, number in enumerate(numbers)]
+    wanted = [np.fromiter(quota.values(), float) for quota in quotas]
+    factors = [np.ones(len(quota)) for quota in quotas]
+    weights = np.ones(len(cells))
+    expected = tokens = np.fromiter(cells.values(), float)
     for _ in range(sweeps):
         before = expected
-        for axis, quota in enumerate(quotas):
-            steps = {value: quota[value] / drawn if drawn else 1.0 for value, drawn in _margin(expected, axis).items()}
-            factors[axis] = {value: factor * steps[value] for value, factor in factors[axis].items()}
-            weights = {cell: weight * steps[cell[axis]] for cell, weight in weights.items()}
-            expected = {cell: tokens * min(weights[cell], 1) for cell, tokens in cells.items()}
-        runaway = any(not 1e-60 < factor < 1e60 for each in factors for factor in each.values())
-        if runaway or math.dist(before.values(), expected.values()) <= tolerance * budget:
+        for place, quota, factor in zip(places, wanted, factors, strict=True):
+            drawn = np.bincount(place, expected)
+            steps = np.divide(quota, drawn, out=np.ones(len(quota)), where=drawn > 0)
+            factor *= steps
+            weights *= steps[place]
+            expected = tokens * np.minimum(weights, 1)
+        runaway = any(each.min() <= _LEAST_FACTOR or each.max() >= _GREATEST_FACTOR for each in factors)
+        if runaway or math.sqrt(np.square(before - expected).sum()) <= tolerance * budget:
             break
-    return factors
+    return [dict(zip(quota, factor.tolist(), strict=True)) for quota, factor in zip(quotas, factors, strict=True)]
 
 
 def _described(docs: DataFrame, mixture: Mixture, keep: Sequence[str] | None = None) -> DataFrame:
@@ -118,33 +136,101 @@ def _described(docs: DataFrame, mixture: Mixture, keep: Sequence[str] | None = N
 
 
 def _drawn(described: DataFrame, mixture: Mixture) -> DataFrame:
-    counts = materialized(described.groupBy(*mixture.targets).agg(F.sum("n_tokens").alias("n_tokens")))
-    categories = [_category(counts, name, target) for name, target in mixture.targets.items()]
-    found = counts.groupBy(F.array(*categories)).sum("n_tokens").collect()
-    cells = dict(sorted(((tuple(cell), tokens) for cell, tokens in found), key=repr))
-    shares = [
-        {value: tokens**target.power for value, tokens in _margin(cells, axis).items()}
-        if isinstance(target, Tempered)
-        else target
-        for axis, target in enumerate(mixture.targets.values())
-    ]
-    factors = rake(cells, shares, mixture.fraction * sum(cells.values()))
-    probability = F.least(math.prod(map(_factor_of, categories, factors)), F.lit(1.0))
-    return described.withColumn("probability", probability).withColumn("sampled", F.expr("draw < probability"))
+    targets = {f"_category{axis}": target for axis, target in enumerate(mixture.targets.values())}
+    categories = (_category(name, target) for name, target in mixture.targets.items())
+    rows = described.withColumns(dict(zip(targets, categories, strict=True)))
+    cells = materialized(rows.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
+    fit = _raked_in_memory if cells.count() <= mixture.cells_in_memory else _raked_as_table
+    for key, factors in zip(targets, fit(cells, targets, mixture.fraction), strict=True):
+        rows = lookup(rows, factors, key)
+    probability = F.least(math.prod(F.coalesce(f"{key}_factor", F.lit(0.0)) for key in targets), F.lit(1.0))
+    return rows.withColumn("probability", probability).withColumn("sampled", F.expr("draw < probability"))
+
 
+def _category(name: str, target: Shares | Tempered) -> Column:
+    """The ``_label`` of the dimension's value, or that of null if the target gives the value no share of its own."""
+    value = F.col(name)
+    if not isinstance(target, Tempered):
+        value = F.when(value.isin([each for each in target if each is not None]), value)
+    return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
 
-def _category(counts: DataFrame, name: str, target: Shares | Tempered) -> Column:
-    """The dimension's value if the target names it, else null."""
-    if isinstance(target, Tempered):
-        sizes = counts.dropna(subset=name).groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
-        target = dict(sizes.orderBy(F.desc("n_tokens"), name).take(target.named))
-    return F.when(F.col(name).isin([value for value in target if value is not None]), F.col(name))
 
+def _label(value: str | None) -> str:
+    """A value as a join key, under which null matches itself and differs from the empty text."""
+    return "" if value is None else f"={value}"
 
-def _factor_of(category: Column, factors: Mapping[str | None, float]) -> Column:
-    named = json.dumps({value: factor for value, factor in factors.items() if value is not None})
-    known = F.try_element_at(F.from_json(F.lit(named), "map<string, double>"), category)
-    return F.when(category.isNull(), factors.get(None, 0.0)).otherwise(F.coalesce(known, F.lit(0.0)))
+
+def _raked_in_memory(cells: DataFrame, targets: Mapping[str, Shares | Tempered], fraction: float) -> list[DataFrame]:
+    """For each key column of the cells, a table of its categories and their ``<key>_factor``."""
+    totals = {tuple(cell): tokens for *cell, tokens in sorted(cells.collect())}
+    shares = [
+        {value: tokens**target.power for value, tokens in _margin(totals, axis).items()}
+        if isinstance(target, Tempered)
+        else {_label(value): share for value, share in target.items()}
+        for axis, target in enumerate(targets.values())
+    ]
+    factors = rake(totals, shares, fraction * sum(totals.values()))
+    return [_small_table(cells, key, f"{key}_factor", each) for key, each in zip(targets, factors, strict=True)]
+
+
+def _raked_as_table(cells: DataFrame, targets: Mapping[str, Shares | Tempered], fraction: float) -> list[DataFrame]:
+    """The same tables by the steps of ``rake``, each an aggregate and a join. Only single totals are collected."""
+    budget = fraction * cells.agg(F.sum("tokens")).first()[0]
+    factors = {key: f"{key}_factor" for key in targets}
+    expected = F.col("tokens") * F.least(math.prod(map(F.col, factors.values())), F.lit(1.0))
+    least, greatest = (extreme(F.lit(1.0), *factors.values()) for extreme in (F.least, F.greatest))
+    runaway = (F.min(least) <= _LEAST_FACTOR) | (F.max(greatest) >= _GREATEST_FACTOR)
+    settled = F.sqrt(F.sum((F.col("before") - expected) ** 2)) <= _TOLERANCE * budget
+
+    unweighted = _with_quotas(cells, targets, budget).withColumns(dict.fromkeys(factors.values(), F.lit(1.0)))
+    folder = scratch_folder(cells.sparkSession, "cells")
+    cells = copied(unweighted, folder)
+    for _ in range(_SWEEPS):
+        cells = cells.withColumn("before", expected)
+        for key, factor in factors.items():
+            step = F.coalesce(F.try_divide(F.max(f"{key}_quota"), F.sum(expected)), F.lit(1.0))
+            stepped = lookup(cells, cells.groupBy(key).agg(step.alias("step")), key)
+            spent, folder = folder, scratch_folder(cells.sparkSession, "cells")
+            cells = copied(stepped.withColumn(factor, F.col(factor) * F.col("step")).drop("step"), folder)
+            spent.discard()
+        if cells.agg(F.coalesce(runaway | settled, F.lit(True))).first()[0]:
+            break
+    return [materialized(cells.groupBy(key).agg(F.max(factor).alias(factor))) for key, factor in factors.items()]
+
+
+def _with_quotas(cells: DataFrame, targets: Mapping[str, Shares | Tempered], budget: float) -> DataFrame:
+    """The cells that have a share in every dimension, with the ``<key>_quota`` of each of their categories."""
+    wanted = cells
+    for key, target in targets.items():
+        if isinstance(target, Tempered):
+            shares = cells.groupBy(key).agg((F.sum("tokens") ** target.power).alias(f"{key}_share"))
+        else:
+            shares = _small_table(cells, key, f"{key}_share", {_label(value): each for value, each in target.items()})
+        wanted = materialized(lookup(wanted, shares.where(f"{key}_share > 0"), key, how="inner"))
+    cells = wanted
+    for key in targets:
+        totals = F.sum("tokens").alias("available"), F.max(f"{key}_share").alias("share")
+        margin = materialized(wanted.groupBy(key).agg(*totals))
+        quota = F.least("available", F.col("share") * _tokens_per_share(margin, budget))
+        cells = lookup(cells, margin.select(key, quota.alias(f"{key}_quota")), key).drop(f"{key}_share")
+    return cells
+
+
+def _tokens_per_share(margin: DataFrame, budget: float) -> float:
+    """The rate that gives the ``_quotas``. It is raised to cover the categories that run out, until no more do."""
+    rate = 0.0
+    while True:
+        runs_out = F.col("available") <= F.col("share") * rate
+        totals = F.sum(F.when(runs_out, F.col("available")).otherwise(0)), F.sum(F.when(~runs_out, F.col("share")))
+        taken, open_shares = margin.agg(*totals).first()
+        if not open_shares or (budget - taken) / open_shares <= rate:
+            return rate
+        rate = (budget - taken) / open_shares
+
+
+def _small_table(beside: DataFrame, key: str, name: str, numbers: Mapping[str, float]) -> DataFrame:
+    records = ({key: label, name: float(number)} for label, number in numbers.items())
+    return F.broadcast(literal_table(beside.sparkSession, records, f"{key} string, {name} double"))
 
 
 def _share_of(shares: Shares, value: str | None) -> float:
@@ -162,7 +248,8 @@ def _quotas(available: Mapping[str | None, float], shares: Shares, budget: float
     """Divide the budget by the shares, scarcest category first, so that what one lacks goes to the rest."""
     quotas = {}
     waiting = sorted(available, key=lambda value: available[value] / shares[value])
-    for at, value in enumerate(waiting):
-        quotas[value] = min(available[value], budget * shares[value] / sum(shares[each] for each in waiting[at:]))
+    open_shares = [*accumulate(shares[value] for value in reversed(waiting))]
+    for value in waiting:
+        quotas[value] = min(available[value], budget * shares[value] / open_shares.pop())
         budget -= quotas[value]
     return quotas

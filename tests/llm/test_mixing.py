@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -60,10 +61,39 @@ def test_tempered_targets_hold_in_all_three_dimensions(spark, data_dir):
         assert tokens_by(drawn, dimension, "probability") == pytest.approx(expected, abs=budget / 500)
 
 
+def test_a_thousand_equal_sources_are_drawn_alike(docs):
+    drawn = mixing.calibrate(docs((at, "one two three", "en", f"s{at}") for at in range(1000)))
+    assert [row.probability for row in drawn.collect()] == pytest.approx([0.6] * 1000)
+
+
+@pytest.mark.parametrize("settings", [{}, {"cells_in_memory": 0}], ids=["in_memory", "as_table"])
+def test_each_of_many_sources_gets_its_tempered_share(docs, settings):
+    sizes = {None: 7, "": 30} | {f"s{at}": 1 + at % 50 for at in range(500)}
+    rows = docs((at, "w " * size, "en", source) for at, (source, size) in enumerate(sizes.items()))
+    drawn = mixing.calibrate(rows, Mixture({"source": Tempered()}, fraction=0.3, **settings)).collect()
+    rate = 0.3 * sum(sizes.values()) / sum(size**0.7 for size in sizes.values())
+    expected = {source: rate * size**0.7 for source, size in sizes.items()}
+    assert tokens_by(drawn, "source", "probability") == pytest.approx(expected)
+
+
+def test_raking_as_a_table_gives_the_probabilities_of_raking_in_memory(docs):
+    rng = random.Random(8)
+    sources = rng.choices(["hot", "books", "blog", None], [60, 20, 10, 10], k=2000)
+    common = [(at, "w " * 10, rng.choice(["en", "de", "fr", "xx", None]), source) for at, source in enumerate(sources)]
+    rows = docs([*common, (-1, "w", "en", "rare"), (-2, "", "en", "silent")])
+    mixture = Mixture({"source": Tempered(), "lang": {"en": 2, "de": 1, "xx": 0, None: 2}}, fraction=0.2)
+    in_memory, as_table = (
+        dict(mixing.calibrate(rows, each).select("doc_id", "probability").collect())
+        for each in (mixture, replace(mixture, cells_in_memory=0))
+    )
+    assert as_table == pytest.approx(in_memory, rel=1e-9)
+    assert (as_table[-1], as_table[-2]) == pytest.approx((1, 0), abs=1e-4)
+
+
 def test_odd_rows_are_drawn_alike_however_they_are_partitioned(docs):
     texts = [*ODD_TEXTS, prose(0, 100_000), *map(prose, range(50))]
     rows = with_clashing_columns(docs([(at or None, text, None, f"s{at}") for at, text in enumerate(texts)] * 2))
-    mixture = Mixture(dict.fromkeys(["source", "lang", "topic"], Tempered(power=1, named=3)), fraction=0.5)
+    mixture = Mixture(dict.fromkeys(["source", "lang", "topic"], Tempered(power=1)), fraction=0.5)
     sample = bag(mixing.sample(rows, mixture))
     assert 10 < len(sample) < 50 and sample <= bag(rows) and set(sample.values()) == {2}
     assert bag(mixing.sample(rows.repartition(5), mixture)) == sample
