@@ -8,7 +8,10 @@ notice nor a directory that very many files share costs more than a lookup.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +24,14 @@ from nightaudit.sources.scratch import materialized
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE_NAME = r"(?i)^((un)?licen[sc]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib|mit|bsd|apache\d?))?$"
 
-# A line is part of a notice if it has one of these.
+# Notices are sought around these. They do not say where a notice begins or ends.
 LEGAL_WORDS = (
     *("licens", "licenc", "copyright", "rights", "permi", "distribut", "warrant", "conditions", "software"),
     *("contributors", "public domain", "creative commons", "cc by", "cc-by", "cc0"),
 )
+_COMMENT_LINE = r"^\s*([#*;%!]|/[/*]|--|<!--)"
+# A window has over this part of its template's words. Out of context, "all rights" would pass for a reservation.
+_WINDOW_OVERLAP = 0.75
 
 
 def scan(
@@ -37,14 +43,23 @@ def scan(
     """Each row of ``repository``, ``path`` and ``text`` with its ``license``, ``similarity`` and ``declared_in``.
 
     ``templates`` are pairs of an identifier and a text, several to a licence if need be. Of the passages anywhere in
-    a file that reach the threshold the most similar decides, with ties going to the first identifier, and a bare
-    reservation of rights counts only if nothing else is found. ``declared_in`` is the path of the deciding file. A
-    licence file that matches nothing gives ``UNRECOGNISED`` to its directory, since the terms above may not hold
-    there. A file with no notice and no licence file above it gets nulls.
+    a file that reach the threshold the most similar marks the notice, lines and blocks before windows of words. In a
+    licence file the first does, since the terms of bundled works follow its own. Of the licences that the notice
+    resembles, the one that covers most of it decides: the weight of a template's terms that are there, less that of
+    those that are not. Ties go to the first identifier, and a bare reservation of rights counts only if nothing else
+    is found.
+
+    ``declared_in`` is the path of the deciding file. A licence file that matches nothing gives ``UNRECOGNISED`` to its
+    directory, since the terms above may not hold there. A file with no notice and no licence file above it gets nulls.
 
     A null text is empty. A file whose repository or path is null is judged by its own text, and neither inherits nor
     bequeaths. Repeated rows each get their result, and an empty table gives no rows.
     """
+    records = [{"template": at, "license": spdx, "text": text} for at, (spdx, text) in enumerate(templates)]
+    known = literal_table(files.sparkSession, records, "template int, license string, text string")
+    wordings = [tokens for _, tokens in sorted(known.select("template", _tokens("text")).collect())]
+    vocabulary = _vocabulary(known, len({record["license"] for record in records}))
+
     parts = matches("path", "[^/]+")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE_NAME), F.lit(False))
     read = files.select(
@@ -55,9 +70,10 @@ def scan(
         F.when(F.size(parts) > 0, F.slice(parts, 1, F.size(parts) - 1)).alias("directory"),
         is_license_file.alias("is_license_file"),
         _passages(text_or_empty(), is_license_file).alias("passages"),
+        _windows(text_or_empty(), wordings).alias("windows"),
     )
     listed = materialized(read)
-    found = listed.drop("passages").join(_best_matches(listed, templates, threshold), "file", "left")
+    found = listed.drop("passages", "windows").join(_best_matches(listed, vocabulary, threshold), "file", "left")
     unrecognised = _match(F.lit(2), F.lit(None).cast("double"), F.lit(UNRECOGNISED))
     own = F.coalesce("match", F.when(F.col("is_license_file"), unrecognised)).withField("declared_in", F.col("path"))
     judged = materialized(found.withColumn("match", own))
@@ -67,62 +83,171 @@ def scan(
     return unpacked(deciding.withColumn("similarity", -F.col("closeness_rank")), "license", "similarity", "declared_in")
 
 
+def _is_legal(passage: Column) -> Column:
+    return let(F.lower(passage), lambda lower: F.exists(F.lit([*LEGAL_WORDS]), lambda word: lower.contains(word)))
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared: each line with a legal word, each run of such lines, and a licence file's title and whole."""
+    """The line, paragraph and comment block around each legal word, and a licence file's title and whole.
+
+    Neighbouring lines or paragraphs that each have a legal word are also taken together.
+    """
+
+    # The numbers of a span's first and last line are packed into one, since Spark dedupes structs in quadratic time.
+    def merged(spans: Column) -> Column:
+        starts = F.filter(spans, lambda span, at: span.isNotNull() & F.get(spans, at - 1).isNull())
+        ends = F.filter(spans, lambda span, at: span.isNotNull() & F.get(spans, at + 1).isNull())
+        return F.zip_with(starts, ends, lambda start, end: _packed(_high(start), _low(end)))
+
+    def passages(lines: Column) -> Column:
+        def lines_like(pattern: str) -> Column:
+            return F.transform(lines, lambda line, at: F.when(line.rlike(pattern), _packed(at, at)))
+
+        def text_of(span: Column) -> Column:
+            return F.trim(F.array_join(F.slice(lines, _high(span) + 1, _low(span) - _high(span) + 1), " "))
+
+        def legal_with_runs(spans: Column) -> Column:
+            legal = F.transform(spans, lambda span: F.when(_is_legal(text_of(span)), span))
+            return let(legal, lambda marked: F.concat(F.array_compact(marked), merged(marked)))
+
+        title = F.get(F.array_compact(lines_like(r"\S")), 0) + 1
+        spans = F.concat(
+            legal_with_runs(F.array_compact(lines_like(r"\p{L}"))),
+            legal_with_runs(let(lines_like(r"[\p{L}\d]"), merged)),
+            F.filter(let(lines_like(_COMMENT_LINE), merged), lambda span: _is_legal(text_of(span))),
+            F.array(F.when(is_license_file, title), F.when(is_license_file, _packed(F.lit(0), F.size(lines) - 1))),
+        )
+        distinct = F.array_distinct(F.array_compact(spans))
+        return F.transform(distinct, lambda span: _passage(text_of(span), _high(span), _low(span)))
+
+    return F.when(is_license_file | _is_legal(text), let(F.split(text, r"\R"), passages)).otherwise(F.array())
+
+
+def _windows(text: Column, wordings: Sequence[Sequence[str]]) -> Column:
+    """Stretches of as many words as a template has, which find a notice inside a long line or amid other text.
+
+    A template is laid over the text wherever both have the same word pair with a legal word, across line breaks too.
+    """
+    anchors = defaultdict(list)
+    for template, wording in enumerate(wordings):
+        for offset, pair in enumerate(map(" ".join, pairwise(wording))):
+            if any(word in pair for word in LEGAL_WORDS):
+                anchors[pair].append({"template": template, "offset": offset})
+    places = F.from_json(F.lit(json.dumps(anchors)), "map<string, array<struct<template long, offset long>>>")
+    templates = F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>")
+
+    def alignments(pair: Column, at: Column) -> Column:
+        def aligned(place: Column) -> Column:
+            return _packed(F.greatest(at - place["offset"], F.lit(0)), place["template"])
+
+        return F.when(pair.isin([*anchors]), F.transform(F.try_element_at(places, pair), aligned))
+
+    def windows(flat: Column) -> Column:
+        tokens, lines = flat["tokens"], flat["lines"]
 
-    def is_legal(passage: Column) -> Column:
-        return let(F.lower(passage), lambda lower: F.exists(F.lit([*LEGAL_WORDS]), lambda word: lower.contains(word)))
+        def window(alignment: Column) -> Column:
+            start, wording = _high(alignment), F.get(templates, _low(alignment))
+            stretch = F.slice(tokens, start + 1, F.size(wording))
+            overlap = F.size(F.array_intersect(wording, stretch)) / F.size(F.array_distinct(wording))
+            first, last = F.get(lines, start), F.get(lines, start + F.size(stretch) - 1)
+            return F.when(overlap > _WINDOW_OVERLAP, _passage(F.array_join(stretch, " "), first, last))
 
-    def in_run(line: Column) -> Column:
-        return F.when(is_legal(line), line).when(line.rlike(r"\p{L}"), "\n")
+        found = F.array_distinct(F.flatten(F.array_compact(F.transform(_pairs(tokens), alignments))))
+        return F.array_compact(F.transform(found, window))
 
-    lines = F.split(text, r"\R")
-    runs = F.split(F.array_join(F.transform(lines, in_run), " "), "\n")
-    notices = F.when(is_legal(text), F.filter(F.concat(lines, runs), is_legal)).otherwise(F.array())
-    title = F.regexp_extract(text, r"\S.*(\R.*)?", 0)
-    passages = F.concat(notices, F.when(is_license_file, F.array(text, title)).otherwise(F.array()))
-    return F.array_distinct(F.transform(passages, lambda passage: F.trim(passage)))
+    def flattened(by_line: Column) -> Column:
+        lines = F.transform(by_line, lambda tokens, at: F.array_repeat(at, F.size(tokens)))
+        return F.struct(F.flatten(by_line).alias("tokens"), F.flatten(lines).alias("lines"))
 
+    by_line = F.transform(F.split(text, r"\R"), _tokens)
+    return F.when(_is_legal(text), let(let(by_line, flattened), windows)).otherwise(F.array())
 
-def _best_matches(listed: DataFrame, templates: Iterable[tuple[str, str]], threshold: float) -> DataFrame:
+
+def _passage(text: Column, first_line: Column, last_line: Column) -> Column:
+    return F.struct(text.alias("text"), first_line.alias("first_line"), last_line.alias("last_line"))
+
+
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high.cast("long"), 32) + low
+
+
+def _high(packed: Column) -> Column:
+    return F.shiftright(packed, 32).cast("int")
+
+
+def _low(packed: Column) -> Column:
+    return (packed % 2**32).cast("int")
+
+
+def _best_matches(listed: DataFrame, vocabulary: DataFrame, threshold: float) -> DataFrame:
     """For each ``file`` that has one: its best ``match``."""
-    passages = listed.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
-    counts = _term_counts(passages.select("passage", "text").distinct(), "passage")
+    texts = listed.withColumns({"whole": F.size("passages"), "texts": F.concat("passages", "windows")})
+    numbered = texts.selectExpr("file", "is_license_file", "whole", "posexplode(texts) AS (at, found)")
+    passages = numbered.selectExpr(
+        "file", "is_license_file", "found.*", "at >= whole AS is_window", "unhex(md5(found.text)) AS passage"
+    )
+    counts = _term_counts(passages.select("passage", "text").dropDuplicates(["passage"]), "passage")
     # The vocabulary is bounded by the templates. A term outside it weighs as little as one that all templates share.
-    vocabulary = F.broadcast(_vocabulary(listed, templates))
-    weighted = counts.join(vocabulary, "term", "left").withColumn("weight", F.expr("tf * coalesce(idf, 1)"))
+    weighted = counts.join(F.broadcast(vocabulary), "term", "left").withColumn("weight", F.expr("tf * nvl(idf, 1)"))
     norms = weighted.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     products = weighted.select("passage", "weight", F.inline("postings"))
-    dots = products.groupBy("passage", "template", "license").agg(F.expr("sum(weight * unit_weight) AS dot"))
+    dots = products.groupBy("passage", "template", "license").agg(
+        F.expr("sum(weight * unit_weight) AS dot"),
+        F.expr("round(2 * sum(term_weight) - max(template_weight), 6) AS cover"),
+    )
     similar = dots.join(norms, "passage").withColumn("cosine", F.expr("round(dot / norm, 9)"))
-    match = _match((F.col("license") == RESERVED).cast("int"), F.col("cosine"), F.col("license"))
-    best = similar.where(F.col("cosine") >= threshold).groupBy("passage").agg(F.min(match).alias("match"))
-    return lookup(passages, best, "passage", how="inner").groupBy("file").agg(F.min("match").alias("match"))
+    reached = similar.where(F.col("cosine") >= threshold).groupBy("passage", "license")
+    by_license = reached.agg(F.max("cover").alias("cover"), F.max("cosine").alias("cosine"))
+    match = _match((F.col("license") == RESERVED).cast("int"), F.col("cosine"), F.col("license")).alias("match")
+    readings = by_license.groupBy("passage").agg(F.collect_list(F.struct(match, "cover")).alias("readings"))
+    found = lookup(passages.drop("text"), readings, "passage", how="inner")
+    return _decided(found.select("*", F.inline("readings")).drop("readings"))
 
 
-def _vocabulary(beside: DataFrame, templates: Iterable[tuple[str, str]]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf`` among licences and its ``postings`` in their unit vectors."""
-    records = [{"template": at, "license": spdx, "text": text} for at, (spdx, text) in enumerate(templates)]
-    texts = literal_table(beside.sparkSession, records, "template int, license string, text string")
-    licenses = len({record["license"] for record in records})
+def _decided(readings: DataFrame) -> DataFrame:
+    """Each file's ``match`` among the readings of its passages. Only those that overlap its notice compete."""
+    in_file = Window.partitionBy("file")
+    place = F.when(F.col("is_license_file"), F.col("last_line")).alias("place")
+    notice = F.min(F.struct("match.kind_rank", place, "is_window", "match", "first_line", "last_line"))
+    near = readings.withColumn("notice", notice.over(in_file)).where(
+        "match.kind_rank = notice.kind_rank AND first_line <= notice.last_line AND last_line >= notice.first_line"
+    )
+    # The passage that fits the notice's licence best shows which other licences the same words could belong to.
+    fit = F.when(F.expr("match.license = notice.match.license"), F.struct("match.closeness_rank", "passage"))
+    fitted = near.withColumn("closest", F.min(fit).over(in_file))
+    rivals = F.collect_set(F.when(F.expr("passage = closest.passage"), F.col("match.license")))
+    competing = fitted.withColumn("rivals", rivals.over(in_file)).where("array_contains(rivals, match.license)")
+    widest = F.min(F.struct((-F.col("cover")).alias("cover_rank"), "is_window", "match"))
+    return competing.groupBy("file").agg(widest["match"].alias("match"))
+
+
+def _vocabulary(templates: DataFrame, licenses: int) -> DataFrame:
+    """Each ``term`` of the templates with its ``idf`` among licences and its ``postings`` in their vectors."""
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    counts = _term_counts(texts, "template", "license").withColumn("idf", 1 + F.log(licenses / holders))
-    norm = F.expr("sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template))")
-    unit = counts.withColumn("unit_weight", F.expr("tf * idf") / norm)
-    postings = F.collect_list(F.struct("template", "license", "unit_weight"))
-    return unit.groupBy("term", "idf").agg(postings.alias("postings"))
+    counts = _term_counts(templates, "template", "license").withColumn("idf", 1 + F.log(licenses / holders))
+    weighted = counts.selectExpr(
+        "*",
+        "tf * idf AS term_weight",
+        "sum(tf * idf) OVER (PARTITION BY template) AS template_weight",
+        "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS unit_weight",
+    )
+    postings = F.collect_list(F.struct("template", "license", "term_weight", "template_weight", "unit_weight"))
+    return weighted.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The words and word pairs of each ``text``, with ``tf``, their count on a logarithmic scale."""
+    with_pairs = let(_tokens("text"), lambda tokens: F.concat(tokens, _pairs(tokens)))
+    terms = texts.select(*keys, F.explode(with_pairs).alias("term"))
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
-    def with_pairs(tokens: Column) -> Column:
-        pairs = F.transform(tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1)))
-        return F.concat(tokens, F.array_compact(pairs))
 
-    plain = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = texts.select(*keys, F.explode(let(matches(plain, r"\d+\.\d+|[\p{L}\d]+"), with_pairs)).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+def _tokens(text: Column | str) -> Column:
+    return matches(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\d+\.\d+|[\p{L}\d]+")
+
+
+def _pairs(tokens: Column) -> Column:
+    return F.array_compact(F.transform(tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1))))
 
 
 def _match(kind_rank: Column, similarity: Column, spdx: Column) -> Column:

@@ -43,6 +43,41 @@ def test_notices_are_recognised_wherever_they_stand(files):
     assert dict(scanned.select("text", "license").collect()) == expected
 
 
+def test_a_notice_is_judged_whole_and_not_by_a_fragment(files):
+    two_clauses = NOTICES["BSD-2-Clause"]
+    third_clause = (
+        "Neither the name of the University of Exampleton nor the\n"
+        "names of its contributors may be used to endorse or promote\n"
+        "products derived from this\n"
+        "software without specific prior written permission."
+    )
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDER AND ITS CONTRIBUTORS "AS IS".'
+    expected = {}
+    for spdx, clauses in {"BSD-2-Clause": [two_clauses], "BSD-3-Clause": [two_clauses, third_clause]}.items():
+        notice = "\n\n".join([*clauses, disclaimer])
+        texts = {"lib/LICENSE": notice, "lib/a.c": "code", "b.c": header(notice), "c.txt": "\n".join(notice.split())}
+        expected |= {(spdx, path, text, spdx): 1 for path, text in texts.items()}
+    assert bag(licenses.scan(files(row[:3] for row in expected)), *FILES.names, "license") == expected
+
+
+def test_a_longer_notice_elsewhere_in_the_file_does_not_win_by_its_length(files):
+    bundled = NOTICES["BSD-3-Clause"].replace("the copyright holder", "Example Ltd.")
+    text = f"{NOTICES['Apache-2.0']}\n\nOne helper comes with these terms:\n\n{bundled}"
+    assert licenses.scan(files([("r", "LICENSE", text)])).first().license == "Apache-2.0"
+
+
+def test_notices_are_found_inside_long_lines(files):
+    notices = {notice: spdx for spdx, notice in NOTICES.items()} | {
+        "Released under the MIT License.": "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "They stood up for all rights of the tenants.": None,
+        "Wir arbeiten mit Software.": None,
+    }
+    expected = {" ".join(f"{prose(1, 2000)} {each} {prose(2, 2000)}".split()): spdx for each, spdx in notices.items()}
+    scanned = licenses.scan(files(("r", f"{at:02}.txt", text) for at, text in enumerate(expected)))
+    assert [row.license for row in scanned.orderBy("path").collect()] == [*expected.values()]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(files):
     def counts(text):
         tokens = re.findall(r"\d+\.\d+|[a-z\d]+", text.lower())
