@@ -20,7 +20,7 @@ from nightaudit.llm.piece_model import PieceModel
 from nightaudit.operators.frames import literal_frame
 
 # How far below the worst piece a unigram model scores a character that it lacks.
-_UNKNOWN_PENALTY = 10.0
+UNKNOWN_PENALTY = 10.0
 # More than the 512 characters that the model format allows a piece.
 _SIZES = 1000
 
@@ -39,7 +39,7 @@ def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
     keys = [name for name in words.columns if name != payload]
     pieces = literal_frame(words.sparkSession, model.pieces, StructType.fromDDL("piece string, id int, score double"))
     longest = max(len(text) for text, _, _ in model.pieces)
-    score = F.coalesce("score", F.lit(min(score for _, _, score in model.pieces) - _UNKNOWN_PENALTY))
+    score = F.coalesce("score", F.lit(min(score for _, _, score in model.pieces) - UNKNOWN_PENALTY))
     if model.merges_pairs:
         # Single characters are there before any merge.
         score = F.when(F.col("size") == 1, float("inf")).otherwise(score)

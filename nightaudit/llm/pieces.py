@@ -27,6 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from nightaudit.llm.batches import grouped, in_blocks, releasing_memory, text_bytes
 from nightaudit.llm.columns import let, packed_row, unpacked
 from nightaudit.llm.lattice import segment
+from nightaudit.llm.long_words import segment_long
 from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
 
 BLOCK_BYTES = 40 * 1024 * 1024
@@ -55,10 +56,10 @@ def encode(
     A null text has null ids and an empty one has none. Ids of rows play no part, repeated rows stay, and an empty
     table gives no rows. A character that the model lacks becomes its bytes, or one unknown id if the model has no
     byte pieces. A stretch of over ``longest_word`` bytes that offers no place to cut, such as one letter repeated, is
-    segmented in parts of that length: it still decodes exactly, but the pieces at a seam may differ from the
-    package's. ``block_bytes`` is how much text shares one dictionary, and does not change the result.
+    segmented whole by ``long_words``, in the task that writes out its block. ``block_bytes`` is how much text shares
+    one dictionary. Neither setting changes the result.
     """
-    splitter = _Splitter.of(model, longest_word)
+    splitter = _Splitter.of(model)
     rows = docs.select(packed_row(docs))
     tasks = min(text_bytes(docs) // _TEXT_BYTES_PER_TASK, _MOST_TASKS)
     tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
@@ -74,8 +75,9 @@ def encode(
         for batch in batches:
             for number, parcel in zip(batch["block"], batch["parcel"], strict=True):
                 distinct, _ = _merged(splitter.split(part).values.dictionary for part in _parts(parcel))
-                slots = np.arange(len(distinct), dtype=np.int32)
-                yield pa.record_batch({"word": distinct, "block": pa.repeat(number, len(slots)), "slot": slots})
+                slots = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= longest_word).astype(np.int32)
+                short = distinct.take(slots)
+                yield pa.record_batch({"word": short, "block": pa.repeat(number, len(slots)), "slot": slots})
 
     @releasing_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +93,12 @@ def encode(
         for batch in batches:
             for is_answer, parcel in zip(batch["is_answer"].to_pylist(), batch["parcel"], strict=True):
                 parcels[is_answer].append(parcel)
-        (own,), dictionary = parcels[False], _dictionary(parcels[True])
+        (own,) = parcels[False]
         words = [splitter.split(part) for part in _parts(own)]
-        _, slots = _merged(each.values.dictionary for each in words)
+        distinct, slots = _merged(each.values.dictionary for each in words)
+        long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > longest_word).astype(np.int32)
+        unasked = {"slot": long, "ids": segment_long(distinct.take(long).to_pylist(), model)}
+        dictionary = _dictionary(parcels[True], pa.record_batch(unasked, schema=_ANSWER))
         for part, its_words, its_slots in zip(_parts(own), words, slots, strict=True):
             yield pa.record_batch({"row": part, "ids": _spelled_out(its_words, dictionary.take(its_slots))})
 
@@ -133,17 +138,16 @@ class _Splitter:
     """
 
     can_cut: np.ndarray
-    longest_word: int
     prefix: bytes
     normalizer: bytes | None
 
     @classmethod
-    def of(cls, model: PieceModel, longest_word: int) -> _Splitter:
+    def of(cls, model: PieceModel) -> _Splitter:
         can_cut = np.ones((256, 256), bool)
         can_cut[:, 0x80:0xC0] = False
         for before, after in {pair for text, _, _ in model.pieces for pair in pairwise(text.encode())}:
             can_cut[before, after] = False
-        return cls(can_cut, longest_word, b" " * model.adds_space, model.content if model.rewrites_text else None)
+        return cls(can_cut, b" " * model.adds_space, model.content if model.rewrites_text else None)
 
     def split(self, rows: pa.StructArray) -> pa.ListArray:
         """The words of each row's text, encoded with a dictionary of the distinct ones."""
@@ -153,10 +157,6 @@ class _Splitter:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = self.can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[bounds] = True
-        offsets = np.flatnonzero(cuts)
-        for long in np.flatnonzero(np.diff(offsets) > self.longest_word):
-            for seam in range(offsets[long] + self.longest_word, offsets[long + 1], self.longest_word):
-                cuts[seam - np.argmax(data[seam::-1][:4] & 0xC0 != 0x80)] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         return pa.ListArray.from_arrays(offsets.searchsorted(bounds), words.dictionary_encode(), mask=texts.is_null())
@@ -178,9 +178,9 @@ def _merged(vocabularies: Iterable[pa.Array]) -> tuple[pa.Array, list[pa.Array]]
     return encoded.dictionary, [encoded.indices[start:end] for start, end in pairwise(borders)]
 
 
-def _dictionary(answers: Iterable[pa.Scalar]) -> pa.ListArray:
+def _dictionary(answers: Iterable[pa.Scalar], unasked: pa.RecordBatch) -> pa.ListArray:
     """The ids of the word in each slot."""
-    table = pa.Table.from_batches([batch for parcel in answers for batch in _opened(parcel)], _ANSWER)
+    table = pa.Table.from_batches([unasked, *(batch for parcel in answers for batch in _opened(parcel))], _ANSWER)
     return table.sort_by("slot")["ids"].combine_chunks()
 
 

@@ -63,6 +63,21 @@ def test_any_scores_give_the_packages_path(docs, tmp_path, kind):
     assert_same_ids_as_the_package(pieces.encode(docs(enumerate(samples)), own), own)
 
 
+def test_long_stretches_without_a_place_to_cut_get_the_packages_ids(docs, model):
+    runs = [f"a{mark * length}b" for mark in ("x", " ", "=", "ре", "the") for length in (4095, 4097, 9001)]
+    letters = "".join(random.Random(7).choices("acgt", k=30_000))
+    assert_same_ids_as_the_package(pieces.encode(docs(enumerate([*runs, letters, "x" * 300_000])), model), model)
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_the_length_from_which_a_word_is_long_does_not_change_its_ids(docs, tmp_path, kind):
+    rng = random.Random(kind)
+    texts = sorted({*"▁abc", *("".join(rng.choices("aabbc▁", k=rng.randint(2, 5))) for _ in range(500))})
+    own = handmade_model(tmp_path, kind, {text: -rng.randint(1, 25) for text in texts})
+    samples = ["".join(rng.choices("aaabbbcc ", k=length)) + "z" for length in [*range(200), 10_000]]
+    assert_same_ids_as_the_package(pieces.encode(docs(enumerate(samples)), own, longest_word=8), own)
+
+
 def test_a_block_of_several_frames_with_parts_that_have_no_words(docs, model):
     texts = [None, "", *(prose(number) for number in range(10))]
     rows = docs(enumerate(texts)).withColumn("attachment", F.repeat(F.lit("x"), 900_000)).coalesce(1)
