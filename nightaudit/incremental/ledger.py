@@ -65,7 +65,7 @@ class Ledger(Dependants):
         warehouse.late_rows(entity).append(raw)
         self.recheck()
         rows, ranked, notes = silver.normalised(entity, raw), silver.ranked_row(entity), self._notes()
-        held = self.table.entries(rows).withColumns(notes).select(entity.key, ranked.alias("held"), *notes)
+        held = self.table.entries(rows, exact=False).withColumns(notes).select(entity.key, ranked.alias("held"), *notes)
         contest = lookup(silver.winners(entity, rows), held, entity.key)
         better = contest.where(F.isnull("held") | (ranked < F.col("held")))
         judged = silver.with_validity(entity, better, warehouse.clean_parent(entity), warehouse.rules)

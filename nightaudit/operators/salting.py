@@ -14,7 +14,7 @@ _PIECES_PER_SHARE = 4
 
 def needs_salt(rows: DataFrame, table: DataFrame) -> bool:
     """Whether the join would be shuffled with nothing to split its hot keys. A stream cannot be measured in advance."""
-    return not rows.isStreaming and not _splits_hot_keys(rows.sparkSession) and not _fits_broadcast(table)
+    return not rows.isStreaming and not _splits_hot_keys(rows.sparkSession) and not fits_broadcast(table)
 
 
 def salted(rows: DataFrame, table: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +48,7 @@ def _splits_hot_keys(spark: SparkSession) -> bool:
     return singles_out or settings.numShufflePartitions() <= exact_up_to
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= _sql_settings(table.sparkSession).autoBroadcastJoinThreshold()
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightaudit.operators import sieve
 from nightaudit.operators.dedupe import first_per_key
 from nightaudit.operators.frames import literal_frame, stacked
-from nightaudit.operators.joins import keep_known, keep_unknown
+from nightaudit.operators.joins import keep_known
 from nightaudit.schemas import BIGINT, BOOLEAN, INT, schema_of, types_of
 from nightaudit.sources.storage import Location
 from nightaudit.sources.versions import Draft, Version, VersionLog
@@ -155,21 +156,25 @@ class KeyedTable(SnapshotTable):
     def read(self) -> DataFrame:
         return self._overlaid().where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
-    def entries(self, wanted: DataFrame | None = None) -> DataFrame:
+    def entries(self, wanted: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """Rows and tombstones, with the ``DELETED`` flag: all, or those that match the key columns of ``wanted``.
 
-        It needs to have the first key column. Its hash slots are collected, of which there are 2 ** 20.
+        It needs to have the first key column. Its hash slots are collected, of which there are 2 ** 20. A caller that
+        does not mind the entries of a few other keys can turn ``exact`` off, which spares a large batch a shuffle.
         """
         if wanted is None:
             return self._overlaid().drop(_VERSION, _SLOT)
         current, keys = self._log.current(), [key for key in self.keys if key in wanted.columns]
-        slots = np.sort(wanted.select(self._slot()).distinct().toArrow()[0].to_numpy()) if current else None
-        found = keep_known(self._scan(current, slots), wanted.select(*keys).distinct(), *keys)
+        if not current:
+            return self._scan(current).drop(_VERSION, _SLOT)
+        slots, counts = (column.to_numpy() for column in wanted.groupBy(self._slot()).count().toArrow().columns)
+        matching = sieve.picked if exact else sieve.candidates
+        found = matching(self._scan(current, np.sort(slots)), wanted.select(*keys), int(counts.sum()))
         return (self._newest(found) if len(current) > 1 else found).drop(_VERSION, _SLOT)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
+    def look_up(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The present rows among ``entries``."""
-        return self.entries(wanted).where(f"NOT {DELETED}").selectExpr(*self.schema.names)
+        return self.entries(wanted, exact).where(f"NOT {DELETED}").selectExpr(*self.schema.names)
 
     def plus(self, amounts: DataFrame) -> DataFrame:
         """The amounts, one row per key, with the stored values of the same columns added to them."""
@@ -227,7 +232,7 @@ class KeyedTable(SnapshotTable):
         if len(current) == 1:
             return self._scan(current)
         changes = self._scan(current[1:])
-        untouched = keep_unknown(self._scan(current[:1]), self._keys_of(changes), *self.keys)
+        untouched = sieve.without(self._scan(current[:1]), self._keys_of(changes))
         return untouched.unionByName(self._newest(changes) if len(current) > 2 else changes)
 
     def _keys_of(self, changes: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, action))
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in _task_metrics(spark, action))
+
+
 def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, action))
 
