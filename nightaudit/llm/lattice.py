@@ -1,8 +1,9 @@
-"""Segmenting words into SentencePiece ids on a relational lattice, in Spark SQL alone.
+"""Segmenting words into SentencePiece ids on a relational lattice.
 
 A word's substrings, up to the length of the longest piece, are joined to the piece table. The matches are the edges
 of its lattice. A Viterbi fold goes through them from left to right, keeps one surviving edge into each position, and
-traces the survivors back from the word's end.
+traces the survivors back from the word's end. It takes the edges as they leave the join, for thousands of words in
+step, so they are never sorted or gathered into lists.
 
 Which edge survives depends on the kind of model. Unigram scores are log-probabilities, so the highest sum wins. BPE
 scores only say which merge comes first, and their sum means nothing. There a longer edge wins if its merge comes
@@ -11,11 +12,18 @@ before the one that would use up its left part. Either way the path is the one t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightaudit.llm.columns import let, matches
+from nightaudit.llm.batches import grouped, in_blocks
 from nightaudit.llm.piece_model import PieceModel
 from nightaudit.operators.frames import literal_frame
 
@@ -23,116 +31,136 @@ from nightaudit.operators.frames import literal_frame
 UNKNOWN_PENALTY = 10.0
 # More than the 512 characters that the model format allows a piece.
 _SIZES = 1000
-
-_NODE = "struct<span int, end int, size int, id int, score double, bar double>"
-# The fold's state: the edges that were ever the best into their position, newest first, and a key to find each by.
-# The keys are one comma-separated text, which Spark searches many times faster than an array.
-_TRELLIS = f"struct<keys string, nodes array<{_NODE}>>"
+_NONE = -1
+_FOLD_BYTES = 2 * 1024 * 1024
 
 
-def segment(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
-    """Add ``ids`` to rows that have a non-empty ``word`` and are distinct apart from the column named by ``payload``.
+def edges(words: DataFrame, model: PieceModel, payload: str) -> DataFrame:
+    """The edges of each non-empty ``word``, in order of ``end`` and ``size``. The first carries the ``payload`` column.
 
-    Nothing is shuffled if the rows are already partitioned by some of those other columns. The piece table is
-    broadcast; its size is the model's.
+    A character that the model lacks has the ``id`` -1 and its bytes in ``unknown``. The piece table, whose size is the
+    model's, is broadcast. Nothing is shuffled, so the edges of a word stay next to each other.
     """
-    keys = [name for name in words.columns if name != payload]
-    pieces = literal_frame(words.sparkSession, model.pieces, StructType.fromDDL("piece string, id int, score double"))
+    numbered = ((text, number) for text, number, _ in model.pieces)
+    pieces = literal_frame(words.sparkSession, numbered, StructType.fromDDL("piece string, id int"))
     longest = max(len(text) for text, _, _ in model.pieces)
-    score = F.coalesce("score", F.lit(min(score for _, _, score in model.pieces) - UNKNOWN_PENALTY))
-    if model.merges_pairs:
-        # Single characters are there before any merge.
-        score = F.when(F.col("size") == 1, float("inf")).otherwise(score)
-
     substrings = (
-        words.withColumn("sort_prefix", F.xxhash64(*keys))
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
         .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
     )
-    edges = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR size = 1")
-    span = (F.col("end") * _SIZES + F.col("size")).alias("span")
-    edge = F.struct(span, "end", "size", "id", score.alias("score"), score.alias("bar"))
-    # Exactly one edge ends after the first character, and only that one carries the payload.
-    slim = edges.withColumn(payload, F.when(F.col("end") == 1, F.col(payload)))
-    lattices = slim.groupBy("sort_prefix", *keys).agg(
-        F.first(payload, ignorenulls=True).alias(payload), F.sort_array(F.collect_list(edge)).alias("edges")
+    matched = substrings.join(F.broadcast(pieces), "piece", "left").where("id IS NOT NULL OR size = 1")
+    return matched.select(
+        "end",
+        "size",
+        F.coalesce("id", F.lit(_NONE)).alias("id"),
+        F.when(F.isnull("id"), F.col("piece").cast("binary")).alias("unknown"),
+        F.when(F.col("end") == 1, F.col(payload)).alias("payload"),
     )
-    best_path = F.aggregate(
-        "edges",
-        F.struct(F.lit(""), F.array()).cast(_TRELLIS),
-        _earliest_merge if model.merges_pairs else _highest_sum,
-        lambda trellis: _traced_back(trellis["nodes"], F.col("word"), model),
-    )
-    return lattices.select(*words.columns, best_path.alias("ids"))
-
-
-def _highest_sum(trellis: Column, edge: Column) -> Column:
-    """The unigram step. A node's key is its end, and its score that of the best path through it."""
-    nodes = trellis["nodes"]
 
-    def step(score: Column) -> Column:
-        wins = (edge["size"] == 1) | (score >= F.get(nodes, 0)["score"])
-        return F.when(wins, _pushed(trellis, edge["end"], _rescored(edge, score, score))).otherwise(trellis)
 
-    before = F.get(nodes, _place_of(edge["end"] - edge["size"], trellis))
-    return let(F.coalesce(before["score"], F.lit(0.0)) + edge["score"], step)
-
-
-def _earliest_merge(trellis: Column, edge: Column) -> Column:
-    """The BPE step. The nodes that end at a position are the symbols that successively end the text up to there.
-
-    A node's key is its span. Its score is the lowest among the merges that build it, which says when it is complete.
-    An edge joins the newest node, the ``tip``, to the node on its ``left``. It loses if the ``rival``, the next symbol
-    to end where that one does, is complete no later than the tip, or if it does not score above the rival's ``bar``:
-    the lowest score among the merges that the rival still needs once the contested node is there.
+@dataclass(frozen=True)
+class Viterbi:
+    """The fold over a model's ``edges``. ``scores`` go by id, and the last is that of an unknown character."""
+
+    scores: np.ndarray
+    merges_pairs: bool
+    unknown_id: int
+    byte_ids: np.ndarray
+
+    @classmethod
+    def of(cls, model: PieceModel) -> Viterbi:
+        _, numbers, known = map(list, zip(*model.pieces, strict=True))
+        scores = np.full(len(model.surfaces) + 1, min(known) - UNKNOWN_PENALTY)
+        scores[numbers] = known
+        return cls(scores, model.merges_pairs, model.unknown_id, np.array(model.byte_ids, np.int32))
+
+    def paths(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """The payloads and the ids of the words in one partition of ``edges``, some thousands at a time."""
+        for lattices in _whole_words(batches):
+            ends, sizes, ids = (lattices[name].to_numpy() for name in ("end", "size", "id"))
+            fold = _earliest_merges if self.merges_pairs else _highest_sums
+            survivors = fold(ends, sizes, self.scores[ids])
+            path = lattices.select(["end", "size", "id", "unknown"]).take(_traced_back(survivors, ends, sizes))
+            yield lattices["payload"].filter(ends == 1).combine_chunks(), self._ids_along(path)
+
+    def _ids_along(self, path: pa.Table) -> pa.ListArray:
+        ids, counts = path["id"].to_numpy(), np.ones(len(path), np.int32)
+        fallback = self.unknown_id
+        if len(self.byte_ids):
+            counts = pc.binary_length(path["unknown"]).fill_null(1).to_numpy()
+            fallback = self.byte_ids[np.frombuffer(b"".join(path["unknown"].drop_null().to_numpy()), np.uint8)]
+        ids = ids.repeat(counts)
+        ids[ids == _NONE] = fallback
+        starts = (counts.cumsum() - counts)[pc.equal(path["end"], path["size"]).to_numpy()]
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+
+
+def _whole_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same edges, in tables that do not end in the middle of a word."""
+    unfinished = []
+    for block in in_blocks(batches, _FOLD_BYTES):
+        rows = pa.concat_tables([*unfinished, block])
+        last_word = np.flatnonzero(rows["end"].to_numpy() == 1)[-1]
+        unfinished = [rows.slice(last_word)]
+        if last_word:
+            yield rows.slice(0, last_word)
+    yield from unfinished
+
+
+def _steps(ends: np.ndarray, sizes: np.ndarray, shortest: int) -> Iterator[np.ndarray]:
+    """The edges of at least the given size, from left to right. A step has at most one of each word."""
+    chosen = np.flatnonzero(sizes >= shortest)
+    _, order, offsets = grouped(ends[chosen].astype(np.int64) * _SIZES + sizes[chosen])
+    return (chosen[order[start:end]] for start, end in pairwise(offsets))
+
+
+def _highest_sums(ends: np.ndarray, sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The surviving edge into each position, for a unigram model. Positions are counted on from word to word."""
+    positions, survivors = np.cumsum(sizes == 1) - 1, np.flatnonzero(sizes == 1)
+    best = np.full(len(survivors), -np.inf)
+    for edge in _steps(ends, sizes, 1):
+        at = positions[edge]
+        total = np.where(ends[edge] > sizes[edge], best[at - sizes[edge]], 0.0) + scores[edge]
+        wins = total >= best[at]
+        best[at[wins]], survivors[at[wins]] = total[wins], edge[wins]
+    return survivors
+
+
+def _earliest_merges(ends: np.ndarray, sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The same for a BPE model. The winners into a position are the symbols that successively end the text up to there.
+
+    The lowest score among the merges that build a symbol says when it is ``complete``. An edge joins the newest symbol,
+    the ``tip``, to the one on its ``left``. It loses if the ``rival``, the next symbol to end where that one does, is
+    complete no later than the tip, or if it does not score above the rival's ``bar``: the lowest score among the merges
+    that the rival still needs once the contested symbol is there.
     """
-    nodes = trellis["nodes"]
-    tip = nodes[0]
-
-    def step(place: Column) -> Column:
-        left, rival = nodes[place], F.element_at(nodes, place)
-        in_time = (rival["size"] == 1) | ((tip["score"] > rival["score"]) & (edge["score"] > rival["bar"]))
-        waits_for_left = (left["score"] < tip["score"]) & (left["score"] < edge["score"])
-        bar = F.when(waits_for_left, left["score"]).otherwise(edge["score"])
-        delayed = _rescored(edge, F.least(left["score"], tip["score"]), bar)
-        merged = F.when((edge["score"] <= left["score"]) & (edge["score"] <= tip["score"]), edge).otherwise(delayed)
-        return F.when((place > 0) & in_time, _pushed(trellis, edge["span"], merged)).otherwise(trellis)
-
-    place_of_left = _place_of(edge["span"] - tip["size"] * (_SIZES + 1), trellis)
-    return F.when(edge["size"] == 1, _pushed(trellis, edge["span"], edge)).otherwise(let(place_of_left, step))
-
-
-def _place_of(key: Column, trellis: Column) -> Column:
-    """The index of the newest node with the key; -1 if there is none."""
-    return F.find_in_set(key.cast("string"), trellis["keys"]) - 1
-
-
-def _rescored(edge: Column, score: Column, bar: Column) -> Column:
-    unchanged = (edge[name].alias(name) for name in ("span", "end", "size", "id"))
-    return F.struct(*unchanged, score.alias("score"), bar.alias("bar"))
-
-
-def _pushed(trellis: Column, key: Column, node: Column) -> Column:
-    return F.struct(
-        F.concat(key.cast("string"), F.lit(","), trellis["keys"]).alias("keys"),
-        F.concat(F.array(node), trellis["nodes"]).alias("nodes"),
-    )
-
-
-def _traced_back(nodes: Column, word: Column, model: PieceModel) -> Column:
-    def step(path: Column, node: Column) -> Column:
-        fallback = _ids_of_unknown(F.substring(word, node["end"], 1), model)
-        ids = F.when(node["id"].isNotNull(), F.array(node["id"])).otherwise(fallback)
-        longer = F.struct((node["end"] - node["size"]).alias("start"), F.concat(ids, path["ids"]).alias("ids"))
-        return F.when(node["end"] == path["start"], longer).otherwise(path)
-
-    empty = F.struct(F.length(word), F.array()).cast("struct<start int, ids array<int>>")
-    return F.aggregate(nodes, empty, step)["ids"]
-
-
-def _ids_of_unknown(character: Column, model: PieceModel) -> Column:
-    if not model.byte_ids:
-        return F.array(F.lit(model.unknown_id))
-    byte_ids = F.from_json(F.lit(str(model.byte_ids)), "array<int>")
-    return F.transform(matches(F.hex(character), ".."), lambda digits: byte_ids[F.conv(digits, 16, 10).cast("int")])
+    # Single characters are there before any merge.
+    is_symbol = sizes == 1
+    positions, tips = np.cumsum(is_symbol) - 1, np.flatnonzero(is_symbol)
+    spans, rivals = positions * _SIZES + sizes, np.full(len(sizes), _NONE)
+    complete, bar = np.full((2, len(sizes)), np.inf)
+    for edge in _steps(ends, sizes, 2):
+        tip, score = tips[positions[edge]], scores[edge]
+        span_of_left = spans[edge] - sizes[tip] * (_SIZES + 1)
+        left = spans.searchsorted(span_of_left)
+        rival = rivals[left]
+        in_time = (rival == _NONE) | ((complete[tip] > complete[rival]) & (score > bar[rival]))
+        wins = (spans[left] == span_of_left) & is_symbol[left] & in_time
+        without_left = np.minimum(complete[tip], score)
+        complete[edge] = np.minimum(complete[left], without_left)
+        bar[edge] = np.where(complete[left] < without_left, complete[left], score)
+        is_symbol[edge] = wins
+        rivals[tip[wins]] = tips[positions[edge[wins]]] = edge[wins]
+    return tips
+
+
+def _traced_back(survivors: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The survivors that lead to the end of each word, in order."""
+    ends, sizes = ends[survivors], sizes[survivors]
+    on_path = np.zeros(len(survivors), bool)
+    at = np.flatnonzero(np.append(ends[1:] == 1, True))
+    while len(at):
+        on_path[at] = True
+        at = (at - sizes[at])[ends[at] > sizes[at]]
+    return survivors[on_path]

@@ -1,7 +1,7 @@
-"""The Viterbi fold of ``lattice`` for words that are too long for Spark SQL.
+"""The Viterbi fold of ``lattice`` for words that are too long to fold in step with others.
 
-There the fold copies its state at every edge, so its time grows with the square of a word's length. Nor can such a
-word be segmented in parts: in a run of one letter, every piece boundary can depend on where the run begins or ends.
+There such a word would be alone in nearly every step, and pay for a set of array operations at each edge. Nor can
+it be segmented in parts: in a run of one letter, every piece boundary can depend on where the run begins or ends.
 Here the same edges survive by the same rules, in one pass over the whole word.
 """
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from nightaudit.llm.batches import grouped, in_blocks, releasing_memory, text_bytes
 from nightaudit.llm.columns import let, packed_row, unpacked
-from nightaudit.llm.lattice import segment
+from nightaudit.llm.lattice import Viterbi, edges
 from nightaudit.llm.long_words import segment_long
 from nightaudit.llm.piece_model import SPACE_MARK, PieceModel
 
@@ -39,7 +39,7 @@ _ANSWER = pa.schema([("slot", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _PLACE_BITS = 24
 _REGION_MASK = ~(63 << _PLACE_BITS | 15)
 _LANES_PER_REGION = 4096
-# The edges of the new words in this much text sort in a task's memory.
+# The words that this much text asks for sort in a task's memory.
 _TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 _MOST_TASKS = 200_000
 _ANSWER_BYTES = 16 * 1024 * 1024
@@ -59,7 +59,7 @@ def encode(
     segmented whole by ``long_words``, in the task that writes out its block. ``block_bytes`` is how much text shares
     one dictionary. Neither setting changes the result.
     """
-    splitter = _Splitter.of(model)
+    splitter, viterbi = _Splitter.of(model), Viterbi.of(model)
     rows = docs.select(packed_row(docs))
     tasks = min(text_bytes(docs) // _TEXT_BYTES_PER_TASK, _MOST_TASKS)
     tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
@@ -81,7 +81,7 @@ def encode(
 
     @releasing_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for answers in in_blocks(batches, _ANSWER_BYTES):
+        for answers in in_blocks(starmap(_addressed, viterbi.paths(batches)), _ANSWER_BYTES):
             numbers, order, offsets = grouped(answers["block"].to_numpy())
             ordered = answers.select(_ANSWER.names).cast(_ANSWER).take(order).combine_chunks()
             parcels = [_sealed(ordered[start:end]) for start, end in pairwise(offsets)]
@@ -109,7 +109,7 @@ def encode(
     asked = blocks.mapInArrow(ask, "word binary, block long, slot int").withColumn("word", F.col("word").cast("string"))
     by_word = asked.withColumn("lane", F.pmod(lane, F.lit(tasks)).cast("int")).repartitionById(tasks, "lane")
     words = by_word.groupBy("word", "lane").agg(F.collect_list(F.struct("block", "slot")).alias("askers"))
-    answers = segment(words, model, "askers").select(F.inline("askers"), "ids").mapInArrow(answer, _PARCELS)
+    answers = edges(words, model, "askers").mapInArrow(answer, _PARCELS)
     # Both sides are partitioned alike, so their union is grouped without another shuffle.
     met = blocks.union(answers.repartition(tasks, "block")).groupBy("block")
     schema = StructType([*rows.schema]).add("ids", ArrayType(IntegerType()))
@@ -178,6 +178,12 @@ def _merged(vocabularies: Iterable[pa.Array]) -> tuple[pa.Array, list[pa.Array]]
     return encoded.dictionary, [encoded.indices[start:end] for start, end in pairwise(borders)]
 
 
+def _addressed(askers: pa.ListArray, ids: pa.ListArray) -> pa.RecordBatch:
+    """Each word's ids, once for every block and slot that asked for it."""
+    addresses = pa.RecordBatch.from_struct_array(askers.flatten())
+    return addresses.append_column("ids", ids.take(askers.value_parent_indices()))
+
+
 def _dictionary(answers: Iterable[pa.Scalar], unasked: pa.RecordBatch) -> pa.ListArray:
     """The ids of the word in each slot."""
     table = pa.Table.from_batches([unasked, *(batch for parcel in answers for batch in _opened(parcel))], _ANSWER)

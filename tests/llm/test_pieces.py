@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from nightaudit.llm import pieces, queries
+from nightaudit.llm import lattice, pieces, queries
 from nightaudit.llm.piece_model import PieceModel
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.rows import bag
@@ -116,3 +116,19 @@ def test_tables_without_any_word(docs, model, texts):
     encoded = pieces.encode(docs(enumerate(texts)), model).withColumn("back", pieces.decode("ids", model))
     expected = [(None if text is None else [], text) for text in texts]
     assert [(row.ids, row.back) for row in encoded.collect()] == expected
+
+
+def test_edges_go_from_the_join_to_the_fold_without_being_gathered(docs, model, capsys):
+    pieces.encode(docs([(1, "one"), (2, "two")]), model).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [piece" in plan and plan.count("partial_collect_list") == 1
+
+
+def test_a_word_whose_edges_span_several_batches_is_folded_whole(spark, model, monkeypatch):
+    texts = ["a", "unbelievably" * 5, "x" * 90, "a\U0001f9ffb", "the"]
+    words = spark.createDataFrame([(f" {text}", text) for text in texts], "word string, text string")
+    batches = lattice.edges(words, model, "text").toArrow().to_batches(7)
+    monkeypatch.setattr(lattice, "_FOLD_BYTES", 1000)
+    paths = lattice.Viterbi.of(model).paths(batches)
+    found = [pair for names, ids in paths for pair in zip(names.to_pylist(), ids.to_pylist(), strict=True)]
+    assert found == [(text, SentencePieceProcessor(model_proto=model.content).encode(text)) for text in texts]
