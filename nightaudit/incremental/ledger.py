@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.joins import keep_known, lookup
+from nightaudit.operators import sieve
+from nightaudit.operators.joins import lookup
 from nightaudit.plans import silver
 from nightaudit.plans.entities import BOOKINGS, PAYMENTS, Entity
 from nightaudit.schemas import REVENUE_SHARE
@@ -33,10 +34,12 @@ class Dependants:
         if changes is None:
             rows, clean = self.table.entries(), parents.read()
         else:
-            changed = changes.select(key).distinct()
-            is_filed_by_parent = self.table.keys[0] == key
-            rows = self.table.entries(changed) if is_filed_by_parent else keep_known(self.table.entries(), changed, key)
-            clean = parents.look_up(changed)
+            changed = changes.select(key)
+            if self.table.keys[0] == key:
+                rows = self.table.entries(changed)
+            else:
+                rows = sieve.picked(self.table.entries(), changed, changed.count())
+            clean = parents.look_up(changed, exact=False)
         judged = silver.with_validity(self.entity, rows.withColumns(self._notes()), clean, self.warehouse.rules)
         self.table.merge(judged.where(F.col("valid") == F.col(DELETED)), ~F.col("valid"), follows=latest)
 

@@ -32,6 +32,8 @@ def candidates(rows: DataFrame, keys: DataFrame, count: int | None = None) -> Da
 
 def picked(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
     """Exactly the rows that match ``keys``. Null keys match nothing."""
+    if count == 0:
+        return rows.limit(0)
     likely = rows if fits_broadcast(keys) else candidates(rows, keys, count)
     return keep_known(likely, keys.distinct(), *keys.columns)
 

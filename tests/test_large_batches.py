@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from nightaudit.incremental.batches import update_silver
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.operators import sieve
+from nightaudit.plans.entities import HOTELS
 from nightaudit.session import session_settings
-from tests.rows import bag, many_bookings
+from tests.rows import bag, frame, hotel, many_bookings
 from tests.workload import rows_shuffled_by
 
 STORED, CHANGED = 40_000, 400
@@ -50,3 +52,9 @@ def test_merging_and_reading_shuffle_little_besides_the_amended_bookings(spark,
         assert bag(ledger.bookings(), "count(*)", "count_if(total_amount = 1)") == {(STORED, CHANGED): 1}
 
     assert rows_shuffled_by(spark, merge_and_read) < STORED / 4
+
+
+def test_dropping_a_hotel_shuffles_little_besides_its_bookings(spark, ledger):
+    dropped = frame(spark, HOTELS.schema, [hotel(hotel_id="H2", total_rooms=900)])
+    assert rows_shuffled_by(spark, lambda: update_silver(ledger.warehouse, hotels=dropped)) < STORED / 4
+    assert bag(ledger.bookings(), "hotel_id") == {("H1",): STORED - CHANGED}
