@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from nightaudit.incremental.batches import update_silver
 from nightaudit.incremental.ledger import BookingLedger
+from nightaudit.incremental.revenue import RevenueRollup
 from nightaudit.operators import sieve
 from nightaudit.plans.entities import HOTELS
 from nightaudit.session import session_settings
+from nightaudit.warehouse import catalog
 from tests.rows import bag, frame, hotel, many_bookings
 from tests.workload import rows_shuffled_by
 
@@ -58,3 +60,14 @@ def test_dropping_a_hotel_shuffles_little_besides_its_bookings(spark, ledger):
     dropped = frame(spark, HOTELS.schema, [hotel(hotel_id="H2", total_rooms=900)])
     assert rows_shuffled_by(spark, lambda: update_silver(ledger.warehouse, hotels=dropped)) < STORED / 4
     assert bag(ledger.bookings(), "hotel_id") == {("H1",): STORED - CHANGED}
+
+
+def test_revenue_follows_a_batch_without_a_shuffle_of_all_bookings(spark, ledger):
+    def merge_and_catch_up():
+        ledger.merge(amendments(spark, 0))
+        rollup.catch_up()
+
+    rollup = RevenueRollup(ledger, catalog.LIVE_HOTEL_REVENUE)
+    rollup.catch_up()
+    assert rows_shuffled_by(spark, merge_and_catch_up) < STORED / 4
+    assert bag(rollup.read(), "sum(total_revenue)") == {(3000 * (STORED - CHANGED),): 1}
