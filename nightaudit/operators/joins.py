@@ -6,7 +6,8 @@ Beyond that it shuffles, and adaptive execution splits the oversized partitions
 Spark makes that split only if both inputs come straight from a shuffle and nothing downstream relies on the join's
 partitioning, which a plain join next to a ``groupBy`` on the same key does not satisfy. Joining on the key's hash as
 well as the key gives the join a partitioning of its own, so the split always applies and later aggregates combine
-their rows before they shuffle. The hash also makes a far better sort prefix than the ids do.
+their rows before they shuffle. The hash also makes a far better sort prefix than the ids do. It has only 32 bits,
+since it travels with every row and cannot be compressed.
 
 In a session whose settings rule that split out, hot keys are salted instead, at the price of a counting pass.
 """
@@ -48,6 +49,6 @@ def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     other_keys = [f"_other_{key}" for key in keys]
     for key, other_key in zip(keys, other_keys, strict=True):
         table = table.withColumnRenamed(key, other_key)
-    hashed = rows.withColumn("_hash", F.expr(f"xxhash64({', '.join(keys)})"))
-    equalities = [f"_hash = xxhash64({', '.join(other_keys)})", *(f"{key} = _other_{key}" for key in keys)]
+    hashed = rows.withColumn("_hash", F.expr(f"hash({', '.join(keys)})"))
+    equalities = [f"_hash = hash({', '.join(other_keys)})", *(f"{key} = _other_{key}" for key in keys)]
     return hashed.join(table, F.expr(" AND ".join(equalities)), how).drop("_hash", *other_keys)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from nightaudit.operators.frames import literal_frame, row_counts, stacked
 from nightaudit.refresh.bronze import DatasetLoad
@@ -14,6 +15,8 @@ from nightaudit.schemas import BIGINT, TEXT, schema_of
 from nightaudit.warehouse import Warehouse, catalog
 from nightaudit.warehouse.run_log import BUILD_GOLD, BUILD_SILVER, FAILED, LOAD_BRONZE, SUCCESS, WHOLE_STEP, Run
 
+_BUCKETS = 1024
+
 
 def load_manifest(warehouse: Warehouse, loads: Sequence[DatasetLoad]) -> DataFrame:
     """Control totals of each table of a successful load, to compare with the source's: rows, nulls and characters."""
@@ -56,7 +59,8 @@ def step_status(warehouse: Warehouse, run: Run) -> DataFrame:
 def compare_tables(first: Mapping[str, DataFrame], second: Mapping[str, DataFrame]) -> DataFrame:
     """For each table, its rows in both states and how many of the first are missing or changed in the second.
 
-    Rows are compared by all their values. Repeats count, and nulls equal nulls.
+    Rows are compared by a 128-bit digest of all their values. Repeats count, and nulls equal nulls. The digests are
+    first summed in buckets where they are read, and only those of the buckets whose sums differ are shuffled.
     """
     spark = next(iter(first.values())).sparkSession
     copies = [_copies_of_each_row(name, rows, second[name]) for name, rows in first.items()]
@@ -74,6 +78,25 @@ def compare_tables(first: Mapping[str, DataFrame], second: Mapping[str, DataFram
 
 
 def _copies_of_each_row(name: str, first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.selectExpr("struct(*) AS row", "true AS early").union(second.selectExpr("struct(*)", "false"))
-    counted = both.groupBy("row").agg(F.expr("count_if(early) AS _first"), F.expr("count_if(NOT early) AS _second"))
-    return counted.drop("row").withColumn("table_name", F.lit(name))
+    """How often each row is in either state. The rows of an unchanged bucket are counted together."""
+    both = first.selectExpr("struct(*) AS row", "1L AS sign").union(second.selectExpr("struct(*)", "-1L"))
+    digests = both.select("sign", *_digest(both.schema["row"].dataType))
+    bucketed = digests.withColumn("bucket", F.col("low").bitwiseAND(_BUCKETS - 1))
+    counts = F.expr("count_if(sign > 0) AS _first"), F.expr("count_if(sign < 0) AS _second")
+    quarters = (f"shiftright(shiftleft({half}, {skipped}), 32)" for half in ("low", "high") for skipped in (0, 32))
+    cancel_out = " AND ".join(f"try_sum(sign * {term}) <=> 0" for term in ("1", *quarters))
+    buckets = bucketed.groupBy("bucket").agg(*counts, F.expr(cancel_out).alias("unchanged"))
+    doubtful = bucketed.join(F.broadcast(buckets.where("NOT unchanged")), "bucket", "left_semi")
+    counted = stacked([buckets.where("unchanged"), doubtful.groupBy("low", "high").agg(*counts)])
+    return counted.select("_first", "_second", F.lit(name).alias("table_name"))
+
+
+def _digest(schema: StructType) -> list[Column]:
+    """The two halves of the digest of ``row``. Spark's hashes pass over nulls, so their places are hashed as well."""
+    parts = []
+    for field in schema:
+        value = F.col("row")[field.name]
+        parts += [F.isnull(value), value]
+        if isinstance(field.dataType, (ArrayType, StructType)):
+            parts.append(F.to_json(value))
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("low", "high")]

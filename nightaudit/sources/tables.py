@@ -75,7 +75,8 @@ class AppendTable(Table):
         return [self.path] if Location(self.spark, self.path).exists() else []
 
     def append(self, rows: DataFrame) -> None:
-        rows.to(self.schema).write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
+        writer = rows.to(self.schema).write.partitionBy(*self.partition_by).mode("append")
+        writer.parquet(self.path, compression=_codec(self.spark))
 
 
 class BatchTable(Table):
@@ -270,9 +271,15 @@ class GroupedTable(KeyedTable):
         return keep_known(rows, rows.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION)), *self.keys, _VERSION)
 
 
+def _codec(spark: SparkSession) -> str:
+    """The session's choice if it has made one. Spark's default does little for ids that lie in the order of a hash."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def _filled(draft: Draft, writer: DataFrameWriter) -> Draft:
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     try:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft.folder.path)
+        writer.parquet(draft.folder.path, compression=_codec(draft.log.spark))
     except Exception:
         draft.discard()
         raise

@@ -10,6 +10,7 @@ from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup
 from nightaudit.operators import sieve
 from nightaudit.plans.entities import HOTELS
+from nightaudit.refresh.status import compare_tables
 from nightaudit.session import session_settings
 from nightaudit.warehouse import catalog
 from tests.rows import bag, frame, hotel, many_bookings
@@ -71,3 +72,14 @@ def test_revenue_follows_a_batch_without_a_shuffle_of_all_bookings(spark, ledger
     rollup.catch_up()
     assert rows_shuffled_by(spark, merge_and_catch_up) < STORED / 4
     assert bag(rollup.read(), "sum(total_revenue)") == {(3000 * (STORED - CHANGED),): 1}
+
+
+def test_comparing_states_shuffles_little_besides_what_differs(spark):
+    stored = spark.range(0, 10 * STORED, numPartitions=2).selectExpr("id AS a", "id AS b")
+    first = stored.union(spark.sql("VALUES (1L, NULL), (2L, 2L), (NULL, NULL)"))
+    second = stored.union(spark.sql("VALUES (NULL, 1L), (NULL, NULL)"))
+
+    def compare():
+        assert bag(compare_tables({"t": first}, {"t": second})) == {("t", 10 * STORED + 3, 10 * STORED + 2, 2): 1}
+
+    assert rows_shuffled_by(spark, compare) < STORED
