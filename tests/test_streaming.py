@@ -15,7 +15,7 @@ from nightaudit.plans.entities import BOOKINGS
 from nightaudit.session import session_settings
 from nightaudit.streaming import bookings, intake, monitors
 from tests.rows import arrow_table, bag, booking, event, many_bookings, message, payment, room_count
-from tests.workload import rows_read_by
+from tests.workload import rows_read_by, rows_shuffled_by
 
 
 class Source:
@@ -138,6 +138,20 @@ def test_a_small_batch_reads_a_small_share_of_the_stored_matches(spark, warehous
     assert found == Counter([("B7", "H2"), ("P1", "H1")])
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_few_stored_matches(spark, warehouse_with_hotels, source):
+    payments, stays = source(schemas.PAYMENTS), source(schemas.BOOKINGS)
+    history = many_bookings(spark, 40_000)
+    history.write.mode("append").parquet(str(stays.folder))
+    paid = history.selectExpr("*", "booking_id payment_id", "'Paid' payment_status", "total_amount paid_amount")
+    paid.to(schemas.PAYMENTS).write.mode("append").parquet(str(payments.folder))
+    job = bookings.match_payments(warehouse_with_hotels, payments.stream, stays.stream)
+    job.drain()
+    stays.send(*(booking(booking_id=f"B{number}", booking_date="2025-08-02", hotel_id="H2") for number in range(400)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled_by(spark, job.drain) < 20_000
+    assert bag(job.read(), "hotel_id") == {("H1",): 39_600, ("H2",): 400}
+
+
 def test_a_repeated_batch_of_room_counts_is_not_added_twice(warehouse_with_hotels, source):
     counts = source(schemas.ROOM_INVENTORY)
     counts.send(room_count(date="2025-07-01"), room_count(hotel_id="H9"))
