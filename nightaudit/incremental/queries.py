@@ -95,9 +95,8 @@ def booking_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dashboard_with_checks(warehouse: Warehouse, batch: int) -> DataFrame:
-    per_booking = warehouse.payments.groupBy("booking_id").count()
-    paid = lookup(warehouse.bookings, per_booking, "booking_id", how="inner")
-    payments = paid.groupBy(gold.checkin_month()).agg(F.sum("count").alias("payment_count"))
+    paid = lookup(warehouse.payments, warehouse.bookings, "booking_id", how="inner")
+    payments = paid.groupBy(gold.checkin_month()).agg(F.count("*").alias("payment_count"))
     reconciled = warehouse.reconciliation.read().where("check_name = 'revenue_check'").first().silver_value
     months = warehouse.dashboard.read().join(payments, "month", "left").fillna(0, "payment_count")
     revenue = F.lit(reconciled).cast(MONEY_SUM).alias("reconciled_revenue")

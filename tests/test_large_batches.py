@@ -9,7 +9,7 @@ from nightaudit.incremental.batches import update_silver
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup
 from nightaudit.operators import sieve
-from nightaudit.plans.entities import HOTELS
+from nightaudit.plans.entities import HOTELS, PAYMENTS
 from nightaudit.refresh.status import compare_tables
 from nightaudit.session import session_settings
 from nightaudit.warehouse import catalog
@@ -83,3 +83,10 @@ def test_comparing_states_shuffles_little_besides_what_differs(spark):
         assert bag(compare_tables({"t": first}, {"t": second})) == {("t", 10 * STORED + 3, 10 * STORED + 2, 2): 1}
 
     assert rows_shuffled_by(spark, compare) < STORED
+
+
+def test_payments_follow_their_bookings_without_a_shuffle_of_either_table(spark, ledger):
+    columns = ("*", "booking_id payment_id", "'Paid' payment_status", "total_amount paid_amount")
+    ledger.warehouse.store_clean(PAYMENTS, many_bookings(spark, STORED).selectExpr(*columns).to(PAYMENTS.schema))
+    assert rows_shuffled_by(spark, lambda: update_silver(ledger.warehouse, bookings=amendments(spark, -1))) < STORED / 2
+    assert ledger.warehouse.payments.count() == STORED - CHANGED
