@@ -64,9 +64,9 @@ def typed_rows(scanned: ScannedLines, schema: StructType, options: CsvOptions =
     records = scanned.records(layouts).withColumn("fields", split_fields(F.col("record")))
     complaint = F.concat(F.lit("A record is longer than the header: "), F.col("record"))
     fits = F.expr("size(fields) <= array_max(layout) + 1")
-    fitting = F.when(fits, F.col("fields")).otherwise(F.raise_error(complaint))
-    texts = (_text_column(at, name, options.null_tokens) for at, name in enumerate(schema.names))
-    named = records.withColumn("fields", fitting).select(*texts)
+    fitting = F.when(fits, _texts_in_order(options.null_tokens)).otherwise(F.raise_error(complaint))
+    texts = (F.col("texts")[at].alias(name) for at, name in enumerate(schema.names))
+    named = records.withColumn("texts", fitting).select(*texts)
     return named.select(*(_typed_column(column, options.date_format) for column in schema))
 
 
@@ -148,8 +148,9 @@ def _as_text(value: Column, data_type: DataType) -> Column:
 
 
 @cache
-def _text_column(at: int, name: str, null_tokens: tuple[str, ...]) -> Column:
-    return without_null_tokens(F.expr(f"get(fields, layout[{at}])"), null_tokens).alias(name)
+def _texts_in_order(null_tokens: tuple[str, ...]) -> Column:
+    # An expression for each column would take Spark's generated method past the 8,000 bytes that the JVM compiles.
+    return F.transform("layout", lambda place: without_null_tokens(F.get("fields", place), null_tokens))
 
 
 @cache

@@ -15,6 +15,7 @@ from nightaudit.plans.entities import BOOKINGS, HOTELS, ROOM_INVENTORY
 from nightaudit.quality import queries as quality
 from nightaudit.reports import queries as reports
 from nightaudit.session import session_settings
+from nightaudit.sources.csv_files import read_csv
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make an oversized partition.
 NO_BROADCAST = {
@@ -62,6 +63,13 @@ def test_a_landed_file_is_split_into_records_once(data, plan_of):
     assert plan.count("regexp_extract_all(CASE") == 1
 
 
+def test_bookings_are_parsed_by_code_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "bookings.csv").write_text("booking_id\nB1\n")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read_csv(spark, str(tmp_path), BOOKINGS.schema).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("job", [silver.clean_table, rejects.rejected_rows])
 def test_a_hot_hotel_is_split_when_hotels_are_too_many_to_broadcast(spark, plan_of, job):
     hotels = spark.range(3000).selectExpr(
