@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _PARTS, _PART_DIGITS = 2, 15
@@ -18,11 +18,17 @@ _PARTS, _PART_DIGITS = 2, 15
 _POSITION_MASK = 2**33 - 1
 
 
-def line_sums(line: Column, position: Column) -> Column:
-    """Aggregate over the lines of one block, whose positions are consecutive."""
-    digest, weight = F.sha2(line, 256), position.bitwiseAND(_POSITION_MASK).cast("decimal(10)")
-    digits = (F.substring(digest, 1 + at * _PART_DIGITS, _PART_DIGITS) for at in range(_PARTS))
-    parts = (F.conv(part, 16, 10).cast("long").cast("decimal(19)") for part in digits)
+def with_line_hashes(lines: DataFrame, line: Column) -> DataFrame:
+    """Add the numbers that ``line_sums`` adds up. Within the aggregate, a line would be hashed anew for every sum."""
+    digits = (F.substring("_digest", 1 + at * _PART_DIGITS, _PART_DIGITS) for at in range(_PARTS))
+    parts = {f"_part{at}": F.conv(part, 16, 10).cast("long").cast("decimal(19)") for at, part in enumerate(digits)}
+    return lines.withColumn("_digest", F.sha2(line, 256)).withColumns(parts).drop("_digest")
+
+
+def line_sums(position: Column) -> Column:
+    """Aggregate over the hashed lines of one block, whose positions are consecutive."""
+    weight = position.bitwiseAND(_POSITION_MASK).cast("decimal(10)")
+    parts = (F.col(f"_part{at}") for at in range(_PARTS))
     return F.array(*(F.struct(F.sum(part).alias("plain"), F.sum(part * weight).alias("weighted")) for part in parts))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType
 
 from nightaudit.operators.frames import literal_frame
 from nightaudit.schemas import BIGINT, INT, schema_of
-from nightaudit.sources.checksums import input_checksum, line_sums
+from nightaudit.sources.checksums import input_checksum, line_sums, with_line_hashes
 from nightaudit.sources.csv_text import CsvInputError, has_unclosed_quote, record_texts
 
 _FIRST_LINE = r"\A[\r\n]*+([^\r\n]*+)"
@@ -70,15 +70,15 @@ class ScannedLines:
         # A line leaves the state as it is, flips it, or settles it whatever it was.
         settles = F.max(F.expr("if(from_outside = from_inside, struct(position, from_inside AS inside), NULL)"))
         flips = F.collect_list(F.expr("if(from_outside AND NOT from_inside, position, NULL)"))
-        has_text = F.validate_utf8(value).rlike(r"[^\r\n]")
-        summaries = numbered.groupBy("block_id", "file", "file_size", "block").agg(
+        hashed = with_line_hashes(numbered, value).withColumn("has_text", F.validate_utf8(value).rlike(r"[^\r\n]"))
+        summaries = hashed.groupBy("block_id", "file", "file_size", "block").agg(
             F.min("position").alias("first"),
             F.max("position").alias("last"),
-            F.min(F.when(has_text, F.struct("position", "value"))).alias("opening"),
+            F.min(F.when(F.col("has_text"), F.struct("position", "value"))).alias("opening"),
             F.bool_or("from_outside").alias("opens_quotes"),
             settles.alias("settled"),
             flips.alias("flips"),
-            line_sums(value, F.col("position")).alias("sums"),
+            line_sums(F.col("position")).alias("sums"),
         )
         brief = summaries.withColumns(
             {

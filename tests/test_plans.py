@@ -15,7 +15,7 @@ from nightaudit.plans.entities import BOOKINGS, HOTELS, ROOM_INVENTORY
 from nightaudit.quality import queries as quality
 from nightaudit.reports import queries as reports
 from nightaudit.session import session_settings
-from nightaudit.sources.csv_files import read_csv
+from nightaudit.sources.csv_files import read_csv, scan_input
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make an oversized partition.
 NO_BROADCAST = {
@@ -70,6 +70,15 @@ def test_bookings_are_parsed_by_code_short_enough_for_the_jvm_to_compile(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+def test_a_line_is_hashed_once_for_the_checksum(spark, tmp_path, plan_of, monkeypatch):
+    (tmp_path / "bookings.csv").write_text("booking_id\nB1\n")
+    frames, plans = type(spark.range(0)), []
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    scan_input(spark, str(tmp_path))
+    assert "".join(plans).count("sha2(") == 1
+
+
 @pytest.mark.parametrize("job", [silver.clean_table, rejects.rejected_rows])
 def test_a_hot_hotel_is_split_when_hotels_are_too_many_to_broadcast(spark, plan_of, job):
     hotels = spark.range(3000).selectExpr(
