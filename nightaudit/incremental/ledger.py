@@ -69,10 +69,9 @@ class Ledger(Dependants):
         self.recheck()
         rows, ranked, notes = silver.normalised(entity, raw), silver.ranked_row(entity), self._notes()
         held = self.table.entries(rows, exact=False).withColumns(notes).select(entity.key, ranked.alias("held"), *notes)
-        contest = lookup(silver.winners(entity, rows), held, entity.key)
-        better = contest.where(F.isnull("held") | (ranked < F.col("held")))
-        judged = silver.with_validity(entity, better, warehouse.clean_parent(entity), warehouse.rules)
-        self.table.merge(judged, ~F.col("valid"), follows=warehouse.parent_version(entity))
+        with warehouse.judged_winners(entity, rows) as judged:
+            better = lookup(judged, held, entity.key).where(F.isnull("held") | (ranked < F.col("held")))
+            self.table.merge(better, ~F.col("valid"), follows=warehouse.parent_version(entity))
 
 
 class BookingLedger(Ledger):

@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], hashed: str | None = None
+) -> DataFrame:
     """The first row of each key in the given order.
 
     Spark applies the limit of one row per key before the shuffle as well as after it, so however often a key repeats,
     at most one of its rows leaves each input partition. The key's hash leads the sort because Spark compares an
     8-byte prefix before it looks at a row, and ids like ``BK0000121575`` all begin alike. A hash of more than 32
     bits would only add to the shuffle.
+
+    ``hashed`` names a column that already holds a hash of the keys. Each partition of the result is then sorted by it.
     """
-    position = F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(hashed or F.hash(*keys), *keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.joins import keep_known, keep_unknown
+from nightaudit.operators.joins import keep_known, keep_unknown, lookup
 from nightaudit.operators.salting import fits_broadcast
 
 _WORDS = 4
@@ -42,11 +42,27 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that ``picked`` leaves out. They may be read twice, so they should come from storage."""
     if fits_broadcast(keys):
         return keep_unknown(rows, keys, *keys.columns)
-    blocks, passes = _bloom_filter(keys)
-    doubtful, certain = (rows.join(blocks, passes, how) for how in ("left_semi", "left_anti"))
+    doubtful, certain = _split(rows, keys)
     return certain.unionByName(keep_unknown(doubtful, keys, *keys.columns))
 
 
+def flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, with a ``flag`` on exactly those that ``picked`` keeps. They may be read twice. No key may repeat."""
+    marks = keys.withColumn(flag, F.lit(True))
+    if fits_broadcast(marks):
+        marked = lookup(rows, marks, *keys.columns)
+    else:
+        doubtful, certain = _split(rows, keys)
+        marked = certain.unionByName(lookup(doubtful, marks, *keys.columns), allowMissingColumns=True)
+    return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the keys, and those whose key is certainly not."""
+    blocks, passes = _bloom_filter(keys)
+    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+
 def _bloom_filter(keys: DataFrame, count: int | None = None) -> tuple[DataFrame, Column]:
     """The blocks, and the condition on which a row joins its block if its key may be among the keys."""
     size = min((keys.count() if count is None else count) // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)

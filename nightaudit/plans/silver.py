@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.predicates import all_of, holds
 from nightaudit.operators.dedupe import first_per_key
-from nightaudit.operators.joins import flag_known, keep_known
+from nightaudit.operators.joins import flag_known, keep_known, keep_unknown
 from nightaudit.plans.entities import Entity
 from nightaudit.rules import Rules
 from nightaudit.schemas import DATE
@@ -36,11 +36,14 @@ def keyed(entity: Entity, rows: DataFrame) -> DataFrame:
     return rows.where(f"{entity.key} <> ''")
 
 
-def winners(entity: Entity, rows: DataFrame, *last_tie_breaks: Column) -> DataFrame:
-    """One of the normalised rows per key, by ``preference``. An entity without a key keeps all its rows."""
+def winners(entity: Entity, rows: DataFrame, *last_tie_breaks: Column, hashed: str | None = None) -> DataFrame:
+    """One of the normalised rows per key, by ``preference``. An entity without a key keeps all its rows.
+
+    If ``hashed`` names a column that holds a hash of the key, each partition of the result is sorted by it.
+    """
     if not entity.key:
         return rows
-    return first_per_key(keyed(entity, rows), [entity.key], [*preference(entity), *last_tie_breaks])
+    return first_per_key(keyed(entity, rows), [entity.key], [*preference(entity), *last_tie_breaks], hashed)
 
 
 def accepted(entity: Entity, rows: DataFrame, parent: DataFrame | None, rules: Rules) -> DataFrame:
@@ -55,6 +58,11 @@ def with_validity(entity: Entity, rows: DataFrame, parent: DataFrame | None, rul
     return flagged.withColumn("valid", F.col("valid") & holds(passes_checks(entity, rules)))
 
 
+def missing_parents(entity: Entity, rows: DataFrame, parent: DataFrame) -> DataFrame:
+    """The keys that the normalised rows name and the clean ``parent`` lacks, each once."""
+    return keep_unknown(rows.select(entity.parent.key).distinct(), parent, entity.parent.key)
+
+
 def with_parent_flag(entity: Entity, rows: DataFrame, parent: DataFrame | None, flag: str) -> DataFrame:
     """All normalised rows, with a flag that is false for orphans."""
     return rows.withColumn(flag, F.lit(True)) if parent is None else flag_known(rows, parent, entity.parent.key, flag)

@@ -24,8 +24,8 @@ from nightaudit.sources.storage import Location
 from nightaudit.sources.versions import Draft, Version, VersionLog
 
 DELETED = "_deleted"
+SLOT = "_slot"
 _VERSION = "_version"
-_SLOT = "_slot"
 _BUCKET = "_bucket"
 _SLOT_BITS = 20
 _PAGE_ROWS = 1024
@@ -151,7 +151,7 @@ class KeyedTable(SnapshotTable):
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys, self.compact_after = list(keys), compact_after
-        marks = {DELETED: BOOLEAN, _VERSION: BIGINT, _SLOT: INT}
+        marks = {DELETED: BOOLEAN, _VERSION: BIGINT, SLOT: INT}
         self._stored_schema = schema_of(**types_of(schema), **types_of(hidden), **marks)
 
     def read(self) -> DataFrame:
@@ -164,14 +164,14 @@ class KeyedTable(SnapshotTable):
         does not mind the entries of a few other keys can turn ``exact`` off, which spares a large batch a shuffle.
         """
         if wanted is None:
-            return self._overlaid().drop(_VERSION, _SLOT)
+            return self._overlaid().drop(_VERSION, SLOT)
         current, keys = self._log.current(), [key for key in self.keys if key in wanted.columns]
         if not current:
-            return self._scan(current).drop(_VERSION, _SLOT)
+            return self._scan(current).drop(_VERSION, SLOT)
         slots, counts = (column.to_numpy() for column in wanted.groupBy(self._slot()).count().toArrow().columns)
         matching = sieve.picked if exact else sieve.candidates
         found = matching(self._scan(current, np.sort(slots)), wanted.select(*keys), int(counts.sum()))
-        return (self._newest(found) if len(current) > 1 else found).drop(_VERSION, _SLOT)
+        return (self._newest(found) if len(current) > 1 else found).drop(_VERSION, SLOT)
 
     def look_up(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The present rows among ``entries``."""
@@ -190,7 +190,11 @@ class KeyedTable(SnapshotTable):
         merges = [each for each in later if not each.is_full and Location(self.spark, each.folder).exists()]
         if later and len(merges) != later[0].number - number:
             return None
-        return self._scan(merges).drop(_VERSION, _SLOT)
+        return self._scan(merges).drop(_VERSION, SLOT)
+
+    def slotted(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``SLOT``, the hash by which files are sorted. Rows that come in its order are spared a sort."""
+        return rows if SLOT in rows.columns else rows.withColumn(SLOT, self._slot())
 
     def stage(self, rows: DataFrame, follows: int | None = None) -> Draft:
         return self._written(rows, F.lit(False), self._log.start(is_full=True, follows=follows))
@@ -216,14 +220,14 @@ class KeyedTable(SnapshotTable):
         self._written(self._overlaid(), F.col(DELETED), draft).publish()
 
     def _written(self, rows: DataFrame, deleted: Column, draft: Draft) -> Draft:
-        marks = {DELETED: deleted, _VERSION: F.lit(draft.version.number), _SLOT: self._slot()}
-        stamped = rows.withColumns(marks).to(self._stored_schema)
+        marks = {DELETED: deleted, _VERSION: F.lit(draft.version.number)}
+        stamped = self.slotted(rows).withColumns(marks).to(self._stored_schema)
         if draft.version.buckets:
-            bucket = F.shiftright(F.col(_SLOT).cast(BIGINT) * draft.version.buckets, _SLOT_BITS)
+            bucket = F.shiftright(F.col(SLOT).cast(BIGINT) * draft.version.buckets, _SLOT_BITS)
             dealt = stamped.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-            writer = dealt.sortWithinPartitions(_BUCKET, _SLOT).write.partitionBy(_BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, SLOT).write.partitionBy(_BUCKET)
         else:
-            writer = stamped.sortWithinPartitions(_SLOT).write
+            writer = stamped.sortWithinPartitions(SLOT).write
         return _filled(draft, writer.option("parquet.page.row.count.limit", _PAGE_ROWS))
 
     def _overlaid(self) -> DataFrame:
@@ -292,4 +296,4 @@ def _covering(slots: np.ndarray) -> str:
     lows, highs = slots[np.append(0, breaks + 1)], slots[np.append(breaks, -1)]
     if 2 * np.sum(highs - lows) > 1 << _SLOT_BITS:
         return "true"
-    return " OR ".join(f"({_SLOT} >= {low} AND {_SLOT} <= {high})" for low, high in zip(lows, highs, strict=True))
+    return " OR ".join(f"({SLOT} >= {low} AND {SLOT} <= {high})" for low, high in zip(lows, highs, strict=True))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from threading import Lock
 
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightaudit import schemas
+from nightaudit.operators import sieve
+from nightaudit.operators.salting import fits_broadcast
 from nightaudit.plans import gold, rejects, silver
 from nightaudit.plans.entities import BOOKINGS, ENTITIES, HOTELS, PAYMENTS, ROOM_INVENTORY, ROOM_TYPES, Entity
 from nightaudit.rules import Rules
-from nightaudit.sources.scratch import materialized, scratch_folder
-from nightaudit.sources.storage import Location
-from nightaudit.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from nightaudit.sources.scratch import copied, materialized, scratch_folder
+from nightaudit.sources.storage import Location, OwnFolder
+from nightaudit.sources.tables import SLOT, AppendTable, KeyedTable, SnapshotTable
 from nightaudit.warehouse import catalog
 from nightaudit.warehouse.audit_folders import EVENTS, REJECTS, AuditFolders
 from nightaudit.warehouse.reject_table import RejectTable
 from nightaudit.warehouse.run_log import RunLog
 
+_HAS_PARENT = "_has_parent"
 _RULES_FILE = "silver/rules.json"
 _RULES_BYTES = 16 * 1024 * 1024
 _SPLIT_BYTES = 32 * 1024 * 1024
@@ -207,11 +211,27 @@ class Warehouse(HotelData):
         What later batches will need stays behind as tombstones: rows that lack only a clean parent, and in the tables
         that take amendments, every invalid winner.
         """
-        table, rows = self.silver(entity), silver.winners(entity, silver.normalised(entity, raw))
-        if table.keys != [entity.key]:
-            rows = silver.accepted(entity, rows, None, self.rules).where(F.isnotnull(entity.parent.key))
-        judged = silver.with_validity(entity, rows, self.clean_parent(entity), self.rules)
-        table.reset(judged, deleted=~F.col("valid"), follows=self.parent_version(entity))
+        table, rows, follows = self.silver(entity), silver.normalised(entity, raw), self.parent_version(entity)
+        if table.keys == [entity.key]:
+            with self.judged_winners(entity, rows) as judged:
+                table.reset(judged, deleted=~F.col("valid"), follows=follows)
+            return
+        passed = silver.accepted(entity, silver.winners(entity, rows), None, self.rules)
+        named = passed.where(F.isnotnull(entity.parent.key))
+        judged = silver.with_validity(entity, named, self.clean_parent(entity), self.rules)
+        table.reset(judged, deleted=~F.col("valid"), follows=follows)
+
+    @contextmanager
+    def judged_winners(self, entity: Entity, rows: DataFrame) -> Iterator[DataFrame]:
+        """The best of the normalised rows for each key, with a column ``valid``. They can be read within the block.
+
+        Parents are looked up first, so that the shuffle and sort that choose the winners are also the last ones: they
+        spread a large parent's rows over all tasks and leave them in the order in which the silver table files them.
+        """
+        with self._with_parent_flag(entity, rows) as flagged:
+            best = silver.winners(entity, self.silver(entity).slotted(flagged), hashed=SLOT)
+            judged = silver.with_validity(entity, best, None, self.rules)
+            yield judged.withColumn("valid", F.col("valid") & F.col(_HAS_PARENT)).drop(_HAS_PARENT)
 
     def raw(self, entity: Entity) -> DataFrame:
         loaded = self._external_bronze.raw(entity) if self._external_bronze else self.bronze(entity).read()
@@ -270,6 +290,23 @@ class Warehouse(HotelData):
         folders = [folder for table in (*versioned, self.audit_folders) for folder in table.superseded()]
         return folders + [folder for folder in late if not folder.endswith(in_use)]
 
+    @contextmanager
+    def _with_parent_flag(self, entity: Entity, rows: DataFrame) -> Iterator[DataFrame]:
+        """Joining a parent that is too large to broadcast would shuffle every row, so only their distinct keys meet it.
+
+        Those that it lacks are stored for the block, which gives them a known size, and the rows are sieved by them.
+        """
+        parent = self.clean_parent(entity)
+        if parent is None or fits_broadcast(parent):
+            yield silver.with_parent_flag(entity, rows, parent, _HAS_PARENT)
+            return
+        folder = OwnFolder(self.spark, self.silver(entity).path, "missing-parents")
+        try:
+            flagged = sieve.flagged(rows, copied(silver.missing_parents(entity, rows, parent), folder), "_orphan")
+            yield flagged.withColumn(_HAS_PARENT, F.isnotnull(entity.parent.key) & ~F.col("_orphan")).drop("_orphan")
+        finally:
+            folder.discard()
+
 
 def open_data(spark: SparkSession, folder: str) -> HotelData:
     """The warehouse at the folder if a run has ever been logged there, and otherwise the folder as an extract."""

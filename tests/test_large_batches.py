@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +12,14 @@ from nightaudit.incremental.batches import update_silver
 from nightaudit.incremental.ledger import BookingLedger
 from nightaudit.incremental.revenue import RevenueRollup
 from nightaudit.operators import sieve
-from nightaudit.plans.entities import HOTELS, PAYMENTS
+from nightaudit.plans import silver
+from nightaudit.plans.entities import BOOKINGS, HOTELS, PAYMENTS
 from nightaudit.refresh.status import compare_tables
 from nightaudit.session import session_settings
+from nightaudit.sources.tables import DELETED, SLOT
 from nightaudit.warehouse import catalog
 from tests.rows import bag, frame, hotel, many_bookings
-from tests.workload import rows_shuffled_by
+from tests.workload import most_sorts_in_a_query, rows_shuffled_by
 
 STORED, CHANGED = 40_000, 400
 
@@ -34,6 +39,11 @@ def ledger(spark, warehouse_with_hotels):
     return ledger
 
 
+def at_two_hotels(spark):
+    """Bookings whose hotel varies, since Spark needs no shuffle to look up a constant."""
+    return many_bookings(spark, STORED).withColumn("hotel_id", F.expr("if(booking_id LIKE '%9', 'H2', 'H1')"))
+
+
 def amendments(spark, total_amount):
     changes = {"booking_date": F.expr("booking_date + 1"), "total_amount": F.lit(total_amount).cast("decimal(18,2)")}
     return many_bookings(spark, CHANGED).withColumns(changes)
@@ -49,6 +59,55 @@ def test_sieving_is_exact_with_repeated_and_null_keys(spark, monkeypatch, most_b
     assert bag(sieve.without(rows, keys.where("part > 5"))) == bag(rows)
 
 
+@pytest.mark.parametrize("most_blocks", [1, 1000], ids=["overfull", "roomy"])
+def test_flagging_keeps_every_row_and_marks_exactly_the_matches(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(sieve, "_MOST_BLOCKS", most_blocks)
+    rows = spark.range(9000).selectExpr("nullif(id % 3000, 7) AS key", "id % 2 AS value")
+    keys = spark.range(600).selectExpr("nullif(id, 7) AS key")
+    assert bag(sieve.flagged(rows, keys, "found")) == bag(rows, "*", "ifnull(key < 600, false)")
+
+
+def test_a_load_shuffles_its_bookings_only_once(spark, warehouse_with_hotels):
+    ledger = BookingLedger(warehouse_with_hotels)
+    assert rows_shuffled_by(spark, lambda: ledger.load(at_two_hotels(spark))) < 1.1 * STORED
+    assert ledger.bookings().count() == STORED
+
+
+def test_a_batch_is_not_shuffled_to_meet_its_hotels(spark, warehouse_with_hotels):
+    ledger = BookingLedger(warehouse_with_hotels)
+    ledger.load(many_bookings(spark, CHANGED))
+    # Each row is shuffled to collect its slot, to be chosen as the winner and to meet the stored version.
+    assert rows_shuffled_by(spark, lambda: ledger.merge(at_two_hotels(spark))) < 3.5 * STORED
+    assert ledger.bookings().count() == STORED
+
+
+def test_a_load_files_its_bookings_in_order_without_sorting_the_winners_again(spark, warehouse_with_hotels):
+    ledger = BookingLedger(warehouse_with_hotels)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2m"}):
+        assert most_sorts_in_a_query(spark, lambda: ledger.load(at_two_hotels(spark))) == 2
+    files = [pq.read_table(file)[SLOT].to_pylist() for file in Path(ledger.table.path).glob("v*/*.parquet")]
+    assert sum(map(len, files)) == STORED and all(slots == sorted(slots) for slots in files)
+
+
+@pytest.mark.parametrize("limit", ["-1", "4k"], ids=["many missing hotels", "few missing hotels"])
+def test_bookings_of_missing_hotels_become_tombstones_when_the_hotels_are_many(spark, warehouse, limit):
+    def versions(day):
+        hotel_id = f"concat(' H', nullif((int(substr(booking_id, 2)) + {day}) % 5050, 7))"
+        changes = {"hotel_id": F.expr(hotel_id), "booking_date": F.expr(f"booking_date + {day}")}
+        return many_bookings(spark, 9000 - 1000 * day).withColumns(changes)
+
+    columns = ("concat('H', id) hotel_id", "md5(string(id)) hotel_name", "'Delhi' city", "int(id % 99) total_rooms")
+    warehouse.store_clean(HOTELS, spark.range(5000).selectExpr(*columns))
+    ledger = BookingLedger(warehouse)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        ledger.load(versions(0).union(versions(1)))
+        ledger.merge(versions(3))
+    winners = silver.winners(BOOKINGS, silver.normalised(BOOKINGS, versions(0).union(versions(1)).union(versions(3))))
+    expected = silver.with_validity(BOOKINGS, winners, warehouse.hotels, warehouse.rules)
+    assert bag(ledger.table.entries(), *winners.columns, f"NOT {DELETED}") == bag(expected)
+    assert len(list(Path(ledger.table.path).glob("[!_]*"))) == len(ledger.table.versions())
+
+
 def test_merging_and_reading_shuffle_little_besides_the_amended_bookings(spark, ledger):
     def merge_and_read():
         ledger.merge(amendments(spark, 1))

@@ -22,7 +22,20 @@ def most_rows_shuffled_to_a_task(spark: SparkSession, action: Callable[[], objec
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in _task_metrics(spark, action))
 
 
+def most_sorts_in_a_query(spark: SparkSession, action: Callable[[], object]) -> int:
+    def sorts(plan: dict) -> int:
+        return (plan["nodeName"] == "Sort") + sum(map(sorts, plan["children"]))
+
+    return max(sorts(event["sparkPlanInfo"]) for event in _events(spark, action) if "sparkPlanInfo" in event)
+
+
 def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    tasks = [event["Task Metrics"] for event in _events(spark, action) if "Task Metrics" in event]
+    assert tasks
+    return tasks
+
+
+def _events(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -37,7 +50,4 @@ def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dic
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    assert tasks
-    return tasks
+        return list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
